@@ -87,9 +87,7 @@ def analyse_resumably(
         keys, chunks = (rows.join(done, list(CHUNK_KEY), "left_anti") for rows in (keys, chunks))
     batches = [chunks]
     if instalments > 1:
-        batches = [share.select(chunks) for share in split_chunks(keys, instalments)] or [
-            chunks.limit(0)
-        ]
+        batches = [share.select(chunks) for share in split_chunks(keys, instalments)]
 
     side_input = None if corrections is None else load_corrections(corrections)
     for batch in batches[:stop_after]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,14 @@ from eventloom.errors import InputError, StoreError
 from eventloom.operators.chunking import (
     ChunkRange,
     assign_chunks,
-    chunks_spanned,
+    blocks_in_range,
+    chunks_of_blocks,
     count_blocks,
     number_events,
     split_chunks,
 )
 from eventloom.operators.columns import select_flat_columns
-from eventloom.runtime import broadcast_if_small, measure
+from eventloom.runtime import measure
 from eventloom.schema import DEFAULT_CHUNK_SIZE
 from eventloom.sources.event_sources import EventSource
 from eventloom.sources.event_store import EVENTS, EventStore
@@ -99,45 +100,29 @@ def ingest_resumably(
     state = ledger.snapshot()
     if state.notes.get("completed_load") == request:
         return True
-    if state.notes.get("planned_load") != request:
+    if state.notes.get("planned_load") == request:
+        resolved = SampleSet(sample_set, measure(ledger.read(_LISTING, state)))
+    else:
         resolved, problems = _resolve(store, manifests, sample_set, source, strict)
-        blocks = count_blocks(source.read(resolved), source.order, for_join=False)
-        plan = {_LISTING: resolved.listing.frame, _BLOCKS: blocks, PROBLEMS: problems}
-        keys = blocks.select("dataset", F.explode(_chunks_of_block(chunk_size)).alias("chunkindex"))
-        ranges = [(share.first, share.last) for share in split_chunks(keys, instalments)]
-        notes = {"planned_load": request, "planned_ranges": ranges}
+        counted = count_blocks(source.read(resolved), source.order).frame
+        shares = split_chunks(chunks_of_blocks(counted, chunk_size), instalments)
+        plan = {_LISTING: resolved.listing.frame, _BLOCKS: counted, PROBLEMS: problems}
+        notes = {"planned_load": request, "planned_ranges": list(map(astuple, shares))}
         state = ledger.commit(state, {**ledger.write_all(plan), _STAGED: []}, notes)
 
-    resolved = SampleSet(sample_set, measure(ledger.read(_LISTING, state)))
     events, _ = _flat(source.read(resolved))
-    blocks = ledger.read(_BLOCKS, state)
     ranges = [ChunkRange(*ends) for ends in state.notes["planned_ranges"]]
     for share in ranges[len(state.parts(_STAGED)) :][:stop_after]:
-        needed = _blocks_in(share, blocks, chunk_size)
-        chunks = share.select(number_events(events, needed, chunk_size, source.order))
+        blocks = blocks_in_range(ledger.read(_BLOCKS, state), share, chunk_size)
+        chunks = share.select(number_events(events, blocks, chunk_size, source.order))
         part = store.write_part(_labelled(chunks, source, resolved))
         state = ledger.commit(state, {_STAGED: [*state.parts(_STAGED), part]})
     if len(state.parts(_STAGED)) < len(ranges):
         return False
-
-    if not ranges:
-        nothing = number_events(events, blocks, chunk_size, source.order)
-        part = store.write_part(_labelled(nothing, source, resolved))
-        state = ledger.commit(state, {_STAGED: [part]})
     _publish_staged(store, state, request)
     return True
 
 
-def _chunks_of_block(chunk_size: int):
-    return chunks_spanned(F.col("_offset"), F.col("_events"), chunk_size)
-
-
-def _blocks_in(share: ChunkRange, blocks: DataFrame, chunk_size: int) -> DataFrame:
-    """The blocks with an event in this share. Joining them drops all other events early."""
-    touches = F.exists(_chunks_of_block(chunk_size), lambda n: share.contains(F.col("dataset"), n))
-    return broadcast_if_small(blocks.where(touches))
-
-
 def _publish_staged(store: EventStore, state: Snapshot, request: dict) -> None:
     planned = store.ledger.read(_BLOCKS, state).agg(F.sum("_events")).first()[0] or 0
     stored = sum(part.rows for part in state.parts(_STAGED))

@@ -3,16 +3,65 @@
 from __future__ import annotations
 
 import math
+from dataclasses import astuple, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.learning.linear import Features, LinearModel, load_models, save_models
+from eventloom.functions.batches import as_matrix
+from eventloom.functions.values import as_double
+from eventloom.learning.linear import Features
+from eventloom.runtime import collect_bounded, local_frame
+from eventloom.sources.results import save_result
+from eventloom.stats.correlations import pairwise_moments
 
 # Added to the diagonal of the correlation matrix, so that redundant features can be inverted.
 _RIDGE = 1e-3
 _TRIM_DEVIATIONS = 5
+_MODEL_SCHEMA = "features array<string>, mean array<double>, precision array<array<double>>"
+
+
+@dataclass(frozen=True)
+class GaussianModel:
+    """The mean and inverse covariance of named features."""
+
+    features: list[str]
+    mean: list[float]
+    precision: list[list[float]]
+
+    @classmethod
+    def fit(cls, events: DataFrame, features: Features) -> GaussianModel:
+        """Estimate the model in one pass over the events."""
+        size = len(features)
+        moments = pairwise_moments(events, list(features.values()), F.lit("")).where("n > 0")
+        mean, covariance = np.zeros(size), np.zeros((size, size))
+        for row in collect_bounded(moments, size * size, "covariances"):
+            covariance[row.b, row.a] = row.sum_ab / row.n if row.both_vary else 0.0
+            if row.a == row.b:
+                mean[row.a] = row.mean_a
+
+        spread = np.sqrt(np.where(np.diag(covariance) > 0, np.diag(covariance), 1.0))
+        scale = np.outer(spread, spread)
+        variances, directions = np.linalg.eigh(covariance / scale)
+        precision = (directions / (np.abs(variances) + _RIDGE)) @ directions.T / scale
+        return cls(list(features), mean.tolist(), precision.tolist())
+
+    def judge(self, features: Features) -> Column:
+        """A struct of each event's ``anomaly_score`` and ``main_cause``."""
+        names, mean, precision = self.features, np.array(self.mean), np.array(self.precision)
+
+        def judge_batch(*columns: pa.Array) -> pa.Array:
+            offsets = np.nan_to_num(as_matrix(columns) - mean[:, None], posinf=0.0, neginf=0.0)
+            shares = offsets * (precision @ offsets)
+            distance = pa.array(np.sqrt(np.maximum(shares.sum(axis=0), 0.0)))
+            cause = pa.array(names).take(shares.argmax(axis=0))
+            return pa.StructArray.from_arrays([distance, cause], ["anomaly_score", "main_cause"])
+
+        judge = F.arrow_udf(judge_batch, "anomaly_score double, main_cause string")
+        # Unless told not to, Spark would call the function once for a filter and again for output.
+        return judge.asNondeterministic()(*(as_double(features[name]) for name in names))
 
 
 def score_anomalies(events: DataFrame, features: Features, model_path: str) -> DataFrame:
@@ -23,53 +72,10 @@ def score_anomalies(events: DataFrame, features: Features, model_path: str) -> D
     otherwise widen it and hide each other. ``main_cause`` names the feature that adds most to the
     score. A null feature counts as typical: failed reconstruction is not what is being looked for.
     """
-    spark = events.sparkSession
-    names = [f"_feature_{name}" for name in features]
-    described = events.withColumns(dict(zip(names, features.values())))
-
-    rough = _with_distance(described, _fit(described, names))
-    ordinary = F.col("_squared") <= len(names) + _TRIM_DEVIATIONS * math.sqrt(2 * len(names))
-    trimmed = rough.withColumns({name: F.when(ordinary, F.col(name)) for name in names})
-    save_models(spark, model_path, _fit(trimmed, names))
-
-    cause = F.array_position("_shares", F.array_max("_shares")).cast("int") - 1
-    return _with_distance(described, load_models(spark, model_path)).select(
-        *events.columns,
-        F.sqrt(F.greatest("_squared", F.lit(0.0))).alias("anomaly_score"),
-        F.get(F.lit(list(features)), cause).alias("main_cause"),
-    )
-
-
-def _fit(events: DataFrame, names: list[str]) -> list[LinearModel]:
-    """The mean, then each row of the inverse covariance, from one aggregate over the events."""
-    lower = np.tril_indices(len(names))
-    means, covariances = events.agg(
-        F.array(*map(F.avg, names)),
-        F.array(*(F.covar_pop(names[i], names[j]) for i, j in zip(*lower))),
-    ).first()
-
-    covariance = np.zeros((len(names), len(names)))
-    covariance[lower] = [value or 0.0 for value in covariances]
-    spread = np.sqrt(np.diag(covariance))
-    spread = np.where(spread > 1e-9, spread, 1.0)
-    scale = np.outer(spread, spread)
-    variances, directions = np.linalg.eigh(covariance / scale)
-    inverse = (directions / (np.maximum(variances, 0) + _RIDGE)) @ directions.T / scale
-    rows = [[mean or 0.0 for mean in means], *inverse.tolist()]
-    return [LinearModel(coefficients=dict(zip(names, row))) for row in rows]
-
-
-def _with_distance(events: DataFrame, model: list[LinearModel]) -> DataFrame:
-    """Add the ``_squared`` distance, and the ``_shares`` that the features have in it."""
-    mean, *inverse = model
-    centred = {
-        f"{name}_offset": F.coalesce(F.col(name) - centre, F.lit(0.0))
-        for name, centre in mean.coefficients.items()
-    }
-    offsets = dict(zip(mean.coefficients, map(F.col, centred)))
-    shares = [offset * row.predict(offsets) for offset, row in zip(offsets.values(), inverse)]
-    return (
-        events.withColumns(centred)
-        .withColumn("_shares", F.array(*shares))
-        .withColumn("_squared", sum(F.col("_shares")[place] for place in range(len(shares))))
-    )
+    rough = GaussianModel.fit(events, features).judge(features)["anomaly_score"]
+    limit = math.sqrt(len(features) + _TRIM_DEVIATIONS * math.sqrt(2 * len(features)))
+    refitted = GaussianModel.fit(events.where(rough <= limit), features)
+
+    table = local_frame(events.sparkSession, [astuple(refitted)], _MODEL_SCHEMA)
+    model = GaussianModel(*save_result(model_path, "model", table).first())
+    return events.withColumn("_verdict", model.judge(features)).select(*events.columns, "_verdict.*")

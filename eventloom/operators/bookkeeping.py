@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.values import any_of, column, holds
 from eventloom.operators.accumulators import merge_partials
 from eventloom.operators.catalog import DATA, is_kind
-from eventloom.operators.running import max_before, rows_before, with_running
+from eventloom.operators.running import max_before, measure_running, rows_before, with_running
 from eventloom.runtime import checkpoint
 from eventloom.schema import COLLISION_ID, SOURCE_KEY
 
@@ -63,7 +63,7 @@ def covered_lumi_ranges(events: DataFrame) -> DataFrame:
     identified = events.dropna(subset=["runnum", "lumisec"])
     counts = checkpoint(identified.groupBy(*run, "lumisec", "file_id").count())
     sections = counts.select(*run, "lumisec").distinct()
-    ranked = with_running(sections, run, ["lumisec"], {"place": rows_before()}, for_join=True)
+    ranked = measure_running(sections, run, ["lumisec"], {"place": rows_before()}).join_side()
     # Along consecutive sections, the number and its place rise together.
     stretch = (F.col("lumisec") - F.col("place")).alias("stretch")
     return (

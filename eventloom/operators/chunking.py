@@ -1,8 +1,9 @@
 """Cutting each dataset's events into numbered chunks.
 
 An event's place in its dataset is the number of events before it. That number is found in two
-steps, so that neither a large dataset nor a large file ends up in one task: blocks of at most
-65,536 entries are counted and given offsets, then events are ranked within short spans of blocks.
+steps, so that neither a large dataset nor a large file ends up in one task. First, blocks of a few
+thousand entries are counted and given offsets. Then events are ranked within bounded spans of
+blocks, which takes at most one shuffle of the events and leaves each span's events together.
 """
 
 from __future__ import annotations
@@ -14,12 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.operators.columns import require_distinct_names
-from eventloom.operators.running import rows_before, sum_before, sum_overall, with_running
-from eventloom.runtime import collect_bounded, local_frame
+from eventloom.operators.running import (
+    measure_running,
+    rows_before,
+    sum_before,
+    sum_overall,
+    with_running,
+)
+from eventloom.runtime import Measured, broadcast_if_small, collect_bounded, local_frame, measure
 from eventloom.schema import CHUNK_KEY, DEFAULT_CHUNK_SIZE
 
-BLOCK_BITS = 16
-SPAN_BITS = 19
+# A block covers 2**BLOCK_BITS entries of a file, and a span about 2**SPAN_BITS events at most.
+BLOCK_BITS = 12
+SPAN_BITS = 20
+# Smaller files are shuffled together even if they need not be, or the store would inherit them.
+MIN_EVENTS_PER_UNMOVED_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -27,7 +37,7 @@ class ReadOrder:
     """How a dataset's events line up: by the ``files`` columns, then by the integer ``row``.
 
     No two events of a dataset may tie. ``gapless`` promises that each file's rows count 0, 1, 2 and
-    so on, and then events are numbered where they lie, without a shuffle.
+    so on, and then events can be numbered where they lie, without a shuffle.
     """
 
     files: tuple[str, ...] = ("file_id",)
@@ -35,14 +45,13 @@ class ReadOrder:
     gapless: bool = False
 
     @property
-    def block_key(self) -> list[str]:
-        """The columns that identify a block."""
-        return ["dataset", *self.files, "_block"]
+    def file_key(self) -> list[str]:
+        """The columns that identify a file of a dataset."""
+        return ["dataset", *self.files]
 
-    def with_block(self, events: DataFrame) -> DataFrame:
-        """Label each event with its block inside its file."""
-        block = F.shiftright(F.col(self.row).cast("long"), BLOCK_BITS)
-        return events.withColumn("_block", block)
+    def part_of_file(self, bits: int) -> Column:
+        """Which run of ``2**bits`` entries of its file an event lies in."""
+        return F.shiftright(F.col(self.row).cast("long"), bits)
 
 
 def assign_chunks(
@@ -59,16 +68,38 @@ def assign_chunks(
     return number_events(events, count_blocks(events, order), chunk_size, order, first_chunks)
 
 
-def count_blocks(events: DataFrame, order: ReadOrder, for_join: bool = True) -> DataFrame:
+def count_blocks(events: DataFrame, order: ReadOrder) -> Measured:
     """One row per block, with its ``_events`` and the ``_offset`` of the first in the dataset."""
-    counts = order.with_block(events).groupBy(order.block_key).agg(F.count("*").alias("_events"))
-    offset = {"_offset": sum_before("_events")}
-    return with_running(counts, ["dataset"], order.block_key[1:], offset, for_join)
+    block = order.part_of_file(BLOCK_BITS).alias("_block")
+    counts = events.groupBy(*order.file_key, block).agg(F.count("*").alias("_events"))
+    offset, in_order = {"_offset": sum_before("_events")}, [*order.files, "_block"]
+    return measure_running(counts, ["dataset"], in_order, offset, **_block_totals())
+
+
+def chunks_of_blocks(blocks: DataFrame, chunk_size: int) -> DataFrame:
+    """The key of each chunk that a block contributes to."""
+    return blocks.select("dataset", F.explode(_chunks_of_block(chunk_size)).alias("chunkindex"))
+
+
+def blocks_in_range(blocks: DataFrame, chunks: ChunkRange, chunk_size: int) -> Measured:
+    """The blocks with an event in these chunks. Numbering only them skips all other events."""
+    numbers = _chunks_of_block(chunk_size)
+    touching = blocks.where(F.exists(numbers, lambda n: chunks.contains(F.col("dataset"), n)))
+    return measure(touching, **_block_totals())
+
+
+def _chunks_of_block(chunk_size: int) -> Column:
+    return chunks_spanned(F.col("_offset"), F.col("_events"), chunk_size)
+
+
+def _block_totals() -> dict[str, Column]:
+    events = F.coalesce(F.sum("_events"), F.lit(0))
+    return {"events": events, "file_starts": F.count(F.when(F.col("_block") == 0, 1))}
 
 
 def number_events(
     events: DataFrame,
-    blocks: DataFrame,
+    blocks: Measured,
     chunk_size: int,
     order: ReadOrder,
     first_chunks: Mapping[str, int] | None = None,
@@ -78,27 +109,67 @@ def number_events(
         raise ValueError(f"chunk size must be a positive 32-bit integer, not {chunk_size}")
     require_distinct_names([*events.columns, "chunkindex", "pos"])
 
-    placed = order.with_block(events).join(blocks, order.block_key)
-    if order.gapless:
-        ordinal = F.col("_offset") + F.col(order.row) % (1 << BLOCK_BITS)
+    events_per_file = blocks.metrics["events"] / max(blocks.metrics["file_starts"], 1)
+    if order.gapless and events_per_file >= MIN_EVENTS_PER_UNMOVED_FILE:
+        placed = _count_in_place(events, blocks.frame, order)
+    elif blocks.is_small:
+        placed = _rank_in_spans_of_dataset(events, blocks, order)
     else:
-        span = Window.partitionBy("dataset", "_span").orderBy("_offset", order.row)
-        so_far = span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        placed = placed.withColumn("_span", F.shiftright("_offset", SPAN_BITS))
-        ordinal = F.first("_offset").over(so_far) + F.row_number().over(span) - 1
-    placed = placed.withColumn("_ordinal", ordinal)
+        placed = _rank_in_spans_of_file(events, blocks.frame, order)
 
-    chunkindex = whole_quotient(F.col("_ordinal"), chunk_size)
+    ordinal = F.col("_ordinal")
+    chunkindex = whole_quotient(ordinal, chunk_size)
     if first_chunks:
-        firsts = local_frame(events.sparkSession, first_chunks.items(), "dataset string, _first int")
+        schema = "dataset string, _first_chunk int"
+        firsts = local_frame(events.sparkSession, first_chunks.items(), schema)
         placed = placed.join(firsts, "dataset", "left")
-        chunkindex += F.coalesce("_first", F.lit(0))
-    numbers = {
-        "chunkindex": chunkindex.cast("int"),
-        "pos": (F.col("_ordinal") % chunk_size).cast("int"),
-    }
-    helpers = ("_block", "_events", "_offset", "_span", "_ordinal", "_first")
-    return placed.withColumns(numbers).drop(*helpers)
+        chunkindex += F.coalesce("_first_chunk", F.lit(0))
+    numbers = {"chunkindex": chunkindex.cast("int"), "pos": (ordinal % chunk_size).cast("int")}
+    return placed.withColumns(numbers).drop(*set(placed.columns) - set(events.columns))
+
+
+def _count_in_place(events: DataFrame, blocks: DataFrame, order: ReadOrder) -> DataFrame:
+    """Add each file's offset to its row numbers. No event moves while the file list is small."""
+    files = broadcast_if_small(_united_blocks(blocks, order.file_key))
+    skipped = F.shiftleft("_first_block", BLOCK_BITS)
+    placed = events.join(files, order.file_key).where(_in_united_blocks(order))
+    return placed.withColumn("_ordinal", F.col("_offset") + F.col(order.row) - skipped)
+
+
+def _rank_in_spans_of_dataset(events: DataFrame, blocks: Measured, order: ReadOrder) -> DataFrame:
+    """Broadcast the offsets, and shuffle into spans that are short enough to occupy all cores."""
+    fair_share = blocks.metrics["events"] // events.sparkSession.sparkContext.defaultParallelism
+    bits = min(max(fair_share.bit_length() - 2, BLOCK_BITS), SPAN_BITS)
+    spans = blocks.join_side(blocks.frame.withColumn("_span", F.shiftright("_offset", bits)))
+    in_blocks = events.withColumn("_block", order.part_of_file(BLOCK_BITS))
+    return _rank(in_blocks.join(spans, [*order.file_key, "_block"]), ["dataset", "_span"], order)
+
+
+def _rank_in_spans_of_file(events: DataFrame, blocks: DataFrame, order: ReadOrder) -> DataFrame:
+    """Let one shuffle serve both the join with the offsets and the ranking."""
+    key = [*order.file_key, "_span"]
+    span_of_block = F.shiftright("_block", SPAN_BITS - BLOCK_BITS)
+    spans = _united_blocks(blocks.withColumn("_span", span_of_block), key)
+    in_spans = events.withColumn("_span", order.part_of_file(SPAN_BITS))
+    return _rank(in_spans.join(spans, key).where(_in_united_blocks(order)), key, order)
+
+
+def _united_blocks(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
+    return blocks.groupBy(*key).agg(
+        F.min("_offset").alias("_offset"),
+        F.min("_block").alias("_first_block"),
+        F.max("_block").alias("_last_block"),
+    )
+
+
+def _in_united_blocks(order: ReadOrder) -> Column:
+    return order.part_of_file(BLOCK_BITS).between(F.col("_first_block"), F.col("_last_block"))
+
+
+def _rank(events: DataFrame, span_key: Sequence[str], order: ReadOrder) -> DataFrame:
+    span = Window.partitionBy(*span_key).orderBy("_offset", order.row)
+    start = F.first("_offset").over(span.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return events.withColumn("_ordinal", start + F.row_number().over(span) - 1)
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -131,8 +202,11 @@ class ChunkRange:
         return frame.where(self.contains(*map(F.col, CHUNK_KEY)))
 
 
+NO_CHUNKS = ChunkRange(("", 0), ("", -1))
+
+
 def split_chunks(keys: DataFrame, shares: int) -> list[ChunkRange]:
-    """Divide the chunks that occur in ``keys`` into at most ``shares`` ranges of equal count."""
+    """Divide the chunks that occur in ``keys`` into 1 to ``shares`` ranges of equal count."""
     if shares < 1:
         raise ValueError("work cannot be divided into less than one share")
     places = {"place": rows_before(), "total": sum_overall(F.lit(1))}
@@ -142,4 +216,4 @@ def split_chunks(keys: DataFrame, shares: int) -> list[ChunkRange]:
         F.min(key), F.max(key)
     )
     rows = sorted(collect_bounded(ends, shares, "chunk ranges"))
-    return [ChunkRange(tuple(first), tuple(last)) for _, first, last in rows]
+    return [ChunkRange(tuple(first), tuple(last)) for _, first, last in rows] or [NO_CHUNKS]

@@ -6,11 +6,12 @@ expressions, needs neither chunks nor Python workers, and is the faster choice w
 
 from __future__ import annotations
 
+import itertools
 import operator
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
 
@@ -40,13 +41,14 @@ FINAL_MERGE_FAN_IN = 32
 class Chunk:
     """One whole chunk: ``chunk[name]`` is a NumPy array with a value per event, in event order.
 
-    Nulls are NaN in float columns and masked in the others. Columns that the chunk lacks are absent.
+    Nulls are NaN in float columns and masked in the others. A column that the chunk lacks is absent.
     """
 
     dataset: str
     chunkindex: int
     columns: Mapping[str, np.ndarray]
     side_input: Any = None
+    nulls: Mapping[str, np.ndarray] = field(default_factory=dict)
 
     @property
     def size(self) -> int:
@@ -63,6 +65,10 @@ class Chunk:
         """The column, or ``fill`` for every event if the chunk lacks it."""
         return self.columns[name] if name in self.columns else np.full(self.size, fill)
 
+    def is_null(self, name: str) -> np.ndarray:
+        """Where a column is null, as opposed to NaN."""
+        return self.nulls[name] if name in self.nulls else np.full(self.size, name not in self)
+
 
 class Processor(ABC):
     """An analysis that turns each chunk into a few rows, which are then merged.
@@ -221,24 +227,31 @@ def _call_on_chunks(
 def _chunks_of(batch: pa.RecordBatch, side_input: Any) -> Iterator[Chunk]:
     """Convert each column once for the whole batch and hand out slices of it."""
     struct = batch["columns"]
-    vectors = [
-        (field.name, _to_numpy(lists.values), lists.offsets.to_pylist(), lists.is_valid().to_pylist())
-        for field, lists in zip(struct.type, struct.flatten())
-    ]
+    vectors = {kind.name: _Vectors(lists) for kind, lists in zip(struct.type, struct.flatten())}
     for row, key in enumerate(zip(*(batch[name].to_pylist() for name in CHUNK_KEY))):
-        columns = {
-            name: values[offsets[row] : offsets[row + 1]]
-            for name, values, offsets, present in vectors
-            if present[row]
-        }
-        yield Chunk(*key, columns, side_input)
-
-
-def _to_numpy(values: pa.Array) -> np.ndarray:
-    if not values.null_count or pa.types.is_floating(values.type):
-        return values.to_numpy(zero_copy_only=False, writable=True)
-    filled = _to_numpy(values.fill_null(pa.scalar(0).cast(values.type)))
-    return np.ma.masked_array(filled, _to_numpy(values.is_null()))
+        columns, nulls = {}, {}
+        for name, vector in vectors.items():
+            if span := vector.spans[row]:
+                columns[name] = vector.values[span]
+                if vector.nulls is not None and vector.nulls[span].any():
+                    nulls[name] = vector.nulls[span]
+                    if columns[name].dtype.kind != "f":
+                        columns[name] = np.ma.masked_array(columns[name], nulls[name])
+        yield Chunk(*key, columns, side_input, nulls)
+
+
+class _Vectors:
+    """One column of a batch of chunks: all values end to end, and each chunk's span of them."""
+
+    def __init__(self, lists: pa.ListArray) -> None:
+        values, self.nulls = lists.values, None
+        if values.null_count:
+            self.nulls = values.is_null().to_numpy(zero_copy_only=False, writable=True)
+            if not pa.types.is_floating(values.type):
+                values = values.fill_null(pa.scalar(0).cast(values.type))
+        self.values = values.to_numpy(zero_copy_only=False, writable=True)
+        ends = zip(itertools.pairwise(lists.offsets.to_pylist()), lists.is_valid().to_pylist())
+        self.spans = [slice(*span) if present else None for span, present in ends]
 
 
 def _lists_of_rows(tables: Iterable[Table | None], fields: Sequence[pa.Field]) -> pa.ListArray:
@@ -248,7 +261,7 @@ def _lists_of_rows(tables: Iterable[Table | None], fields: Sequence[pa.Field]) -
         if table is None:
             lists.append(nothing)
         else:
-            arrays = [pa.array(table[field.name], field.type) for field in fields]
+            arrays = [pa.array(table[output.name], output.type) for output in fields]
             lists.append(pa.StructArray.from_arrays(arrays, fields=fields))
     offsets = pa.array(np.cumsum([len(rows) for rows in lists]), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(lists))

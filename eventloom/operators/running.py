@@ -8,7 +8,7 @@ slice, and only one subtotal per slice border is carried across.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -76,27 +76,37 @@ def with_running(
     by: Sequence[str],
     order: Sequence[ColumnOrName],
     aggregates: Mapping[str, Running],
-    for_join: bool = False,
 ) -> DataFrame:
-    """Add running aggregates per ``by`` group, in an ``order`` that has no ties within a group.
+    """Add running aggregates per ``by`` group, in an ``order`` that has no ties within a group."""
+    return measure_running(frame, by, order, aggregates).frame
+
+
+def measure_running(
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    aggregates: Mapping[str, Running],
+    **metrics: Column,
+) -> Measured:
+    """``with_running`` for a table that will be joined, with its size and further ``metrics``.
 
     The slices are checkpointed, because their borders come from a sample and must not move when a
-    lost task is run again. With ``for_join``, a result measured to be small is marked for broadcast.
+    lost task is run again.
     """
     ranged = frame.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-    sliced = measure(ranged, last_slice=F.max(_SLICE))
+    sliced = measure(ranged, last_slice=F.max(_SLICE), **metrics)
 
     window = Window.partitionBy(_SLICE, *by).orderBy(*order)
     result = sliced.frame.withColumns({n: a.over_rows(window) for n, a in aggregates.items()})
     carried = dict.fromkeys(aggregates, F.lit(None))
     if sliced.metrics["last_slice"]:
         same_piece = all_of(column(n).eqNullSafe(F.col("_piece")[n]) for n in (_SLICE, *by))
-        result = result.join(F.broadcast(_carries(sliced.frame, by, aggregates)), same_piece, "left")
+        carries = F.broadcast(_carries(sliced.frame, by, aggregates))
+        result = result.join(carries, same_piece, "left")
         carried = {name: F.col("_carry")[name] for name in aggregates}
 
     totals = {name: a.combine(column(name), carried[name]) for name, a in aggregates.items()}
-    result = result.withColumns(totals).drop(_SLICE, "_piece", "_carry")
-    return sliced.join_side(result) if for_join else result
+    return replace(sliced, frame=result.withColumns(totals).drop(_SLICE, "_piece", "_carry"))
 
 
 def _carries(sliced: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.values import ColumnOrName, all_of, column, finite, holds, record
+from eventloom.functions.values import (
+    ColumnOrName,
+    all_of,
+    as_double,
+    column,
+    holds,
+    is_finite,
+    record,
+)
 from eventloom.operators.histograms import Fill, cumulative, fill_many, with_empty_cells
 
 # Up to this rank Spark limits each group before the shuffle (windowGroupLimitThreshold).
@@ -85,10 +92,19 @@ class Thresholds:
         """The candidates in the order in which an event starts failing them."""
         return sorted(set(self.candidates), reverse=self.upper)
 
-    def tightest_passed(self) -> Column:
-        """The place in ``loosest_first`` of the last cut an event passes; null unless finite."""
-        passes = operator.lt if self.upper else operator.ge
-        return sum(passes(finite(self.value), t).cast("int") for t in self.loosest_first) - 1
+    def passes(self, threshold: float) -> Column:
+        """Whether an event with a finite value passes one of the cuts."""
+        value = as_double(self.value)
+        return value < threshold if self.upper else value >= threshold
+
+    def tightest_passed(self, first: int = 0, last: int | None = None) -> Column:
+        """By bisection, the place in ``loosest_first`` of the last cut that an event passes."""
+        last = len(self.loosest_first) - 1 if last is None else last
+        if first == last:
+            return F.lit(first)
+        middle = (first + last + 1) // 2
+        tighter, looser = self.tightest_passed(middle, last), self.tightest_passed(first, middle - 1)
+        return F.when(self.passes(self.loosest_first[middle]), tighter).otherwise(looser)
 
 
 def scan_thresholds(
@@ -100,10 +116,11 @@ def scan_thresholds(
     grid then give all looser ones, so the cost does not grow with the number of combinations.
     """
     sums = list(values)
+    passes_any = all_of(is_finite(a.value) & a.passes(a.loosest_first[0]) for a in grid.values())
     cells = (
-        events.groupBy(*(axis.tightest_passed().alias(name) for name, axis in grid.items()))
+        events.where(passes_any)
+        .groupBy(*(axis.tightest_passed().alias(name) for name, axis in grid.items()))
         .agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        .where(all_of(F.col(name) >= 0 for name in grid))
     )
     places = {name: range(len(axis.loosest_first)) for name, axis in grid.items()}
     scan = with_empty_cells(cells, places, sums=sums)
@@ -129,7 +146,5 @@ def top_events(
     if not 0 < k <= MAX_TOP_EVENTS:
         raise ValueError(f"k must be 1 to {MAX_TOP_EVENTS}")
     best_first = Window.partitionBy(*by).orderBy(column(value).desc(), *tie_breakers)
-    ranked = events.where(finite(value).isNotNull()).withColumn(
-        "place", F.row_number().over(best_first)
-    )
+    ranked = events.where(is_finite(value)).withColumn("place", F.row_number().over(best_first))
     return ranked.where(F.col("place") <= k)

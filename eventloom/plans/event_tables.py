@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.values import column, literal
-from eventloom.functions.vectors import checksum, count_where
 from eventloom.operators import chunking, chunks, columns
+from eventloom.operators.processors import process_chunks
 from eventloom.plans.common import ANGLE_PLUS_PHOTONS, DERIVED, JET_ANGLE, PHOTONS, SMALL_CHUNK_SIZE
+from eventloom.plans.processors import VectorSummary
 from eventloom.runtime import work_folder
-from eventloom.schema import ANALYSIS_COLUMNS, CHUNK_KEY, EVENT_KEY, SOURCE_KEY
+from eventloom.schema import ANALYSIS_COLUMNS, EVENT_KEY, SOURCE_KEY
 from eventloom.sources.results import save_reports, save_result
 from eventloom.sources.tables import read_table
 from eventloom.stats import profiles
@@ -70,17 +71,7 @@ def pack_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = chunking.assign_chunks(read_table(spark, data_dir, "collisions"), SMALL_CHUNK_SIZE)
     packed = chunks.pack_chunks(numbered, ANALYSIS_COLUMNS)
     written = save_result(work_folder(spark, "pack_chunks"), "chunks", packed)
-
-    vectors = F.array(*(chunks.vector(name).cast("array<double>") for name in ANALYSIS_COLUMNS))
-    values = F.col("values")
-    return written.select(*CHUNK_KEY, F.posexplode(vectors).alias("place", "values")).select(
-        *CHUNK_KEY,
-        F.get(literal(list(ANALYSIS_COLUMNS), "array<string>"), "place").alias("column_name"),
-        F.array_size(values).alias("size"),
-        count_where(values, F.isnull).alias("n_null"),
-        F.get(values, 0).alias("first_value"),
-        checksum(values).alias("checksum"),
-    )
+    return process_chunks(written, VectorSummary())
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from eventloom.schema import (
     PILEUP,
 )
 from eventloom.sources.tables import read_table, read_tables
-from eventloom.stats import counting, fits, profiles, sampling
+from eventloom.stats import correlations, counting, fits, profiles, sampling
 from eventloom.stats.cumulative import roc_curve
 
 SIGNAL_WINDOW = (110, 140)
@@ -59,7 +59,7 @@ def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among ten main quantities in recorded data, signal and background."""
     scores = [JET_BB_SCORE, JET_CC_SCORE, JET_CC_VS_BB_SCORE]
     names = [MET, PILEUP, "ak8puppijet1_tau32", JET_PT, JET_ETA, JET_MASS, JET_N2, *scores]
-    return profiles.column_correlations(_events_of_kind(spark, data_dir), names, ["kind"])
+    return correlations.column_correlations(_events_of_kind(spark, data_dir), names, "kind")
 
 
 def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

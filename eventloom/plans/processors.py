@@ -99,6 +99,26 @@ class CandidateCount(Processor):
         return {"n_events": [chunk.size], "n_selected": [selected.sum()]}
 
 
+class VectorSummary(Processor):
+    """Figures by which a packed chunk can be checked against its source, a row per column."""
+
+    columns = ANALYSIS_COLUMNS
+    schema = "column_name string, size int, n_null int, first_value double, checksum double"
+    keys = ("dataset", "chunkindex", "column_name")
+
+    def process(self, chunk: Chunk) -> Table:
+        values = np.array(list(chunk.columns.values()), np.float64)
+        nulls = np.array([chunk.is_null(name) for name in chunk.columns])
+        magnitudes = np.where(np.isfinite(values) & ~nulls, np.abs(values), 0.0)
+        return {
+            "column_name": list(chunk.columns),
+            "size": np.full(len(values), chunk.size),
+            "n_null": nulls.sum(axis=1),
+            "first_value": np.ma.masked_array(values[:, 0], nulls[:, 0]),
+            "checksum": magnitudes @ np.arange(1.0, chunk.size + 1),
+        }
+
+
 def momentum_log_and_rank(chunk: Chunk) -> Table:
     """Each jet's log momentum, and its rank in the chunk: shared on ties, 0 if unmeasured."""
     pt = chunk[JET_PT].astype(np.float64)

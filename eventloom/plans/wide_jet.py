@@ -75,8 +75,8 @@ MIN_CONTROL_JET_PT = 400
 FIT_PT_AXIS = Axis([MIN_CONTROL_JET_PT, 600])
 
 
-def _regions() -> Column:
-    """The list of regions that an event can enter, judged by what no energy shift changes."""
+def _region() -> Column:
+    """The region that an event can enter, judged by what no energy shift changes; else null."""
     good_jet = (
         (F.col("passjson") == 1)
         & (F.col("ak8puppijet0_istightvjet") == 1)
@@ -98,8 +98,8 @@ def _regions() -> Column:
         & (F.abs("vmuoloose0_eta") < 2.1)
         & within(angle_between("vmuoloose0_phi", JET_PHI), math.tau / 3, math.inf)
     )
-    signal, muon = F.lit([SIGNAL_REGION]), F.lit([MUON_REGION])
-    return F.when(good_jet, F.when(no_top_quark, signal).when(recoiling_muon & separate_b_jet, muon))
+    region = F.when(no_top_quark, SIGNAL_REGION).when(recoiling_muon & separate_b_jet, MUON_REGION)
+    return F.when(good_jet, region)
 
 
 def _tag() -> Column:
@@ -113,8 +113,12 @@ def select_candidates(events: DataFrame, corrections: DataFrame) -> DataFrame:
     ``events`` need ``kind``. Adds ``region``, ``tag``, ``weight`` and the shifted ``pt`` and
     ``met``. Recorded events have only the nominal variation, with weight 1.
     """
-    # As a filter, a condition on this many computed columns takes Spark minutes to plan.
-    in_region = events.withColumn("region", F.explode(_regions()))
+    # The explode keeps Spark from pushing this long condition down, which takes minutes to plan.
+    in_region = (
+        events.withColumn("region", F.array(_region()))
+        .withColumn("region", F.explode_outer("region"))
+        .where(F.col("region").isNotNull())
+    )
     corrected = attach_corrections(in_region.withColumn("tag", _tag()), corrections, CORRECTIONS)
 
     weights = weight_variations(event_weight(), CORRECTIONS)
@@ -197,8 +201,8 @@ def wide_jet_histograms(
     bins = F.concat(F.array(*varied.values()), if_nominal.otherwise(F.array()))
     boson = F.when(F.col("ak8puppijet0_ishadronicv") == 1, boson_match()).otherwise("no_boson")
     by = ["process", "region", "tag", "boson", "variation"]
-    entries = triggered.withColumn("boson", boson).select(
-        *by, "weight", F.posexplode(bins).alias("place", "bin")
+    entries = triggered.withColumns({"boson": boson, "bins": bins}).select(
+        *by, "weight", F.posexplode_outer("bins").alias("place", "bin")
     )
     axes = {"histogram": F.get(F.lit([*varied, *control]), "place"), "bin": F.col("bin")}
     return fill_histogram(entries, axes, "weight", by)

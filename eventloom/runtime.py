@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventloom.errors import EventloomError, TooLargeError
 from eventloom.functions.values import column
+from eventloom.session import WIDE_ROWS, default_settings
 
 log = logging.getLogger(__name__)
 
@@ -55,12 +56,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with default_settings(frame.sparkSession, WIDE_ROWS):
+        return frame.checkpoint()
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with the figures observed while it was written."""
+    """A table that rests on a checkpoint, with the figures observed while that was written."""
 
     frame: DataFrame
     rows: int
@@ -139,6 +141,6 @@ def concurrently(
     spark: SparkSession, action: Callable[[_Item], _Result], items: Iterable[_Item]
 ) -> list[_Result]:
     """Submit one independent Spark action per item, so that their stages share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with default_settings(spark, WIDE_ROWS), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

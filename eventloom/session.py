@@ -1,19 +1,22 @@
-"""A Spark session with settings that suit this library. Any other session works too."""
+"""Spark settings that suit this library. It gives the same results in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark fuses a stage into one method. For dozens of columns the JVM optimises that method late or
+# never, and the stage then runs up to ten times slower than with one small method per operator.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **WIDE_ROWS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where the following step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A store has a folder per dataset; listing a few hundred takes less time than starting a job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording the Python call site of every expression dominates planning for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +28,16 @@ def build_session(
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, supply those of ``settings`` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

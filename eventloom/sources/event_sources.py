@@ -13,7 +13,7 @@ from eventloom.functions.values import column
 from eventloom.operators.chunking import ReadOrder
 from eventloom.operators.columns import fail_where, require_distinct_names
 from eventloom.runtime import collect_bounded, local_frame
-from eventloom.sources.files import literal_path, opened_locations
+from eventloom.sources.files import open_parquet, opened_locations
 from eventloom.sources.filesystem import Location
 from eventloom.sources.manifests import SampleSet
 
@@ -72,9 +72,7 @@ class FileSource:
         if not listed:
             return local_frame(spark, [], f"{labels}, {self.schema}" if self.schema else labels)
 
-        reader = spark.read.options(mergeSchema=True, ignoreMissingFiles=False)
-        reader = reader.schema(self.schema) if self.schema else reader
-        scan = reader.parquet(*(literal_path(f"{root}/{path}") for path in listed))
+        scan = open_parquet(spark, (f"{root}/{path}" for path in listed), self.schema)
         require_distinct_names(["dataset", "file_pos", "row_pos", *scan.columns])
 
         uris = opened_locations(scan)
@@ -84,11 +82,9 @@ class FileSource:
         files = sample_set.numbered_files().join(
             local_frame(spark, opened, "path string, _uri string"), "path"
         )
-        labelled = scan.select(
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.row_index").alias("row_pos"),
-            "*",
-        ).join(sample_set.listing.join_side(files.select("_uri", "dataset", "file_pos")), "_uri", "left")
+        origins = sample_set.listing.join_side(files.select("_uri", "dataset", "file_pos"))
+        places = {"_uri": F.col("_metadata.file_path"), "row_pos": F.col("_metadata.row_index")}
+        labelled = scan.withColumns(places).join(origins, "_uri", "left")
         stray = F.concat(F.lit("read a file that is not listed: "), "_uri")
         return fail_where(labelled, F.col("dataset").isNull(), stray).select(
             "dataset", "file_pos", "row_pos", *map(column, scan.columns)

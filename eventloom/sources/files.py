@@ -1,18 +1,31 @@
-"""Matching the files that a scan opened with the paths that were asked for."""
+"""Opening exactly the given files, and telling from a row which of them it came from."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.runtime import local_frame
-
-
-def literal_path(path: str) -> str:
-    """Escape a path so that Spark does not read it as a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+from eventloom.session import default_settings
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def open_parquet(spark: SparkSession, paths: Iterable[str], schema: str | None) -> DataFrame:
+    """Scan paths, taken literally. Without a ``schema``, those of the files are united by name."""
+    # Left alone, Spark starts a task per path as soon as there are more than 32.
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            4 * spark.sparkContext.defaultParallelism
+        ),
+    }
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    with default_settings(spark, listing):
+        return reader.parquet(*(_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths))
 
 
 def opened_locations(scan: DataFrame) -> dict[str, str]:

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from eventloom.errors import StoreError
 from eventloom.runtime import concurrently
+from eventloom.session import WIDE_ROWS, default_settings
+from eventloom.sources.files import open_parquet
 from eventloom.sources.filesystem import Location
 
 DEFAULT_COMPRESSION = "zstd"
@@ -92,7 +94,8 @@ class Ledger:
         folder = f"{re.sub(r'[^A-Za-z0-9]+', '_', table)[:64]}/{uuid.uuid4().hex}"
         written = Observation()
         writer = frame.observe(written, F.count("*").alias("rows")).write.options(**self._options)
-        writer.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
+        with default_settings(frame.sparkSession, WIDE_ROWS):
+            writer.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         schema = frame.drop(*partition_by).schema.toNullable().toDDL()
         return Part(folder, schema, written.get["rows"])
 
@@ -110,7 +113,7 @@ class Ledger:
         paths: dict[str, list[str]] = {}
         for part in parts:
             paths.setdefault(part.schema, []).append(self.path(part))
-        return [self.spark.read.schema(schema).parquet(*group) for schema, group in paths.items()]
+        return [open_parquet(self.spark, group, schema) for schema, group in paths.items()]
 
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """A whole table as of a snapshot, by default the newest."""

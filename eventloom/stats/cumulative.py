@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.values import ColumnOrName, column, is_finite, ratio
-from eventloom.operators.running import sum_overall, sum_through, with_running
+from eventloom.operators.running import measure_running, sum_overall, sum_through, with_running
+from eventloom.runtime import concurrently
 
 
 def roc_curve(
@@ -57,23 +58,17 @@ def distance_from_pool(events: DataFrame, value: ColumnOrName, by: Sequence[str]
     at one of them. Groups are therefore never compared at other groups' values.
     """
     values = events.where(is_finite(value)).select(*by, column(value).alias("value"))
-
-    def distribution(group: Sequence[str], name: str, for_join: bool) -> DataFrame:
-        counts = values.groupBy(*group, "value").count()
-        totals = {"through": sum_through("count"), "n": sum_overall("count")}
-        through, n = F.col("through"), F.col("n")
-        return with_running(counts, group, ["value"], totals, for_join).select(
-            *group,
-            "value",
-            n.alias(f"{name}_n"),
-            ((through - F.col("count")) / n).alias(f"{name}_before"),
-            (through / n).alias(f"{name}_at"),
-        )
-
-    gaps = (F.abs(F.col(f"own_{side}") - F.col(f"pool_{side}")) for side in ("before", "at"))
+    totals = {"through": sum_through("count"), "n": sum_overall("count")}
+    own, pool = concurrently(
+        events.sparkSession,
+        lambda key: measure_running(values.groupBy(*key, "value").count(), key, ["value"], totals),
+        [by, []],
+    )
+    before, at = (F.col("through") - F.col("count")) / F.col("n"), F.col("through") / F.col("n")
+    pooled = pool.frame.select("value", before.alias("pool_before"), at.alias("pool_at"))
+    gap = F.greatest(F.abs(before - F.col("pool_before")), F.abs(at - F.col("pool_at")))
     return (
-        distribution(by, "own", for_join=False)
-        .join(distribution([], "pool", for_join=True), "value")
+        own.frame.join(pool.join_side(pooled), "value")
         .groupBy(*by)
-        .agg(F.max("own_n").alias("n"), F.max(F.greatest(*gaps)).alias("distance"))
+        .agg(F.max("n").alias("n"), F.max(gap).alias("distance"))
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,34 +35,6 @@ def profile_columns(
     )
 
 
-def column_correlations(events: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group, the Pearson coefficient of each two columns over events where both are finite.
-
-    It is null where either column is constant. That is decided from the extremes, since rounding
-    can leave a constant column with a tiny variance.
-    """
-    names = sorted(columns)
-    pairs = [{"a": a, "b": b} for a, b in itertools.combinations(range(len(names)), 2)]
-    first, second = F.get("values", "a"), F.get("values", "b")
-    both = first.isNotNull() & second.isNotNull()
-    paired = (
-        events.select(*by, F.array(*map(finite, names)).alias("values"))
-        .select(*by, "values", F.inline(literal(pairs, "array<struct<a:int,b:int>>")))
-        .select(*by, "a", "b", F.when(both, first).alias("x"), F.when(both, second).alias("y"))
-    )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return (
-        paired.groupBy(*by, "a", "b")
-        .agg(
-            *(F.get(F.lit(names), side).alias(f"column_{side}") for side in "ab"),
-            F.count("x").alias("n"),
-            F.when(varies, pearson).alias("correlation"),
-        )
-        .drop("a", "b")
-    )
-
-
 def approximate_quantiles(
     events: DataFrame,
     columns: Sequence[str],

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.functions.batches import rows_by_label
 from eventloom.functions.values import ColumnOrName, as_double, is_finite, literal, ratio
 from eventloom.operators.accumulators import merge_partials
 from eventloom.runtime import collect_bounded, measure
@@ -105,10 +106,7 @@ def _replica_sums(batches: Iterator[pa.RecordBatch], replicas: int) -> Iterator[
     for batch in batches:
         seeds = batch["seed"].to_numpy().view(np.uint64)
         terms = np.stack([np.ones(len(batch)), batch["w"].to_numpy(), batch["wx"].to_numpy()])
-        datasets = batch["dataset"].dictionary_encode()
-        codes = datasets.indices.to_numpy()
-        members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-        for name, rows in zip(datasets.dictionary.to_pylist(), members):
+        for name, rows in rows_by_label(batch["dataset"]):
             total = totals.setdefault(name, np.zeros((3, replicas + 1)))
             total[:, 0] += terms[:, rows].sum(axis=1)
             for start in range(0, len(rows), _EVENTS_PER_STEP):

@@ -6,8 +6,7 @@ No job sets a watermark. Files arrive weeks late and every row has to count.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.functions.values import column
+from eventloom.session import WIDE_ROWS, default_settings
 from eventloom.sources.ledger import Ledger, Part, Snapshot, unite
 
 Tables = Mapping[str, Sequence[Part]]
@@ -88,7 +88,7 @@ class StreamJob(ABC):
             .foreachBatch(self.deliver)
             .trigger(**trigger)
         )
-        with _default_settings(stream.sparkSession, self.settings):
+        with default_settings(stream.sparkSession, {**WIDE_ROWS, **self.settings}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -96,19 +96,6 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class KeyedTable:
     """A table whose rows are inserted, replaced or removed by key.
 
