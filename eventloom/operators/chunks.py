@@ -89,9 +89,14 @@ def expand_chunks(chunks: DataFrame, keep: Mapping[str, Column] | None = None) -
     keep = keep or {}
     positions = F.when(chunk_length() > 0, F.sequence(F.lit(0), chunk_length() - 1))
     vectors = (F.coalesce(vector(name), F.array()).alias(name) for name in element_types(chunks))
-    events = F.inline(F.arrays_zip(unless_problem(positions).alias("pos"), *vectors))
-    kept = flag_chunks(chunks).withColumns(keep)
-    return kept.select(*CHUNK_KEY, events, *keep)
+    events = F.arrays_zip(unless_problem(positions).alias("pos"), *vectors)
+    # Ahead of a plain ``inline`` Spark would zip the vectors a second time, to test for emptiness.
+    return (
+        flag_chunks(chunks)
+        .select(*CHUNK_KEY, events.alias("_events"), *named(keep))
+        .select(*CHUNK_KEY, F.inline_outer("_events"), *keep)
+        .where(F.col("pos").isNotNull())
+    )
 
 
 def problem(column_name: Column, reason: str) -> Column:

@@ -75,12 +75,16 @@ def pivot_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     if records.isStreaming or len(columns) <= MAX_COLUMNS_IN_ONE_AGGREGATE:
         return _pivot_by_aggregate(fetched, columns)
 
-    by_name = F.map_from_entries(F.sort_array(F.collect_list(F.struct("column_name", "data"))))
-    winners = latest_records(fetched).repartition(*CHUNK_KEY)
-    gathered = winners.groupBy(*CHUNK_KEY).agg(by_name.alias("by_name"))
-    vectors = {name: typed_vector(F.col("by_name")[name], kind) for name, kind in columns.items()}
-    sizes = F.transform_values("by_name", lambda _, data: real_length(data))
-    return gathered.select(*CHUNK_KEY, record(**vectors).alias("columns"), sizes.alias("sizes"))
+    winners = latest_records(fetched).withColumn("length", real_length(F.col("data")))
+    envelopes = F.collect_list(F.struct("column_name", "data"))
+    lengths = F.sort_array(F.collect_list(F.struct("column_name", "length")))
+    gathered = (
+        winners.repartition(*CHUNK_KEY)
+        .groupBy(*CHUNK_KEY)
+        .agg(F.map_from_entries(envelopes).alias("data"), F.map_from_entries(lengths).alias("sizes"))
+    )
+    vectors = {name: typed_vector(F.col("data")[name], kind) for name, kind in columns.items()}
+    return gathered.select(*CHUNK_KEY, record(**vectors).alias("columns"), "sizes")
 
 
 def _pivot_by_aggregate(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:

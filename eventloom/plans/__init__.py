@@ -4,3 +4,26 @@ Every plan is a function ``(spark, data_dir) -> DataFrame``. A plan that writes
 under ``spark.checkpoint.dir`` and logs where it is. Beside each module, ``<module>_sql`` states the
 same results in DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def find_plans() -> dict[str, Plan]:
+    """Every plan in this package, by name."""
+    modules = (importlib.import_module(m.name) for m in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

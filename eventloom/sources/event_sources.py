@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.errors import InputError
@@ -50,6 +50,13 @@ class TableSource:
         return self.events.drop("dataset").join(files, "file_id")
 
 
+def catalog_of_folder(spark: SparkSession, root: str) -> DataFrame:
+    """A file catalog of everything below ``root``, for sites that keep none of their own."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    path = F.substr("path", F.lit(len(Location(spark, root).qualified()) + 2))
+    return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"))
+
+
 @dataclass(frozen=True)
 class FileSource:
     """Parquet files at their catalog paths below ``root``.

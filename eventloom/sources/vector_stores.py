@@ -26,9 +26,9 @@ from eventloom.sources.results import warn_about
 
 RECORDS = "records"
 
-# By default Parquet first looks at the size of a page after 100 records, which is far too late when
-# a record holds half a million values.
-_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+# A record may hold half a million values. Readers decode or skip a row group as a whole, so groups
+# are kept small, and their size is checked from the first record on and not only after a hundred.
+_WRITE_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def _timestamp(moment: datetime) -> Column:
