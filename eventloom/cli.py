@@ -17,12 +17,21 @@ from eventloom.jobs.derive import derive_events, derive_fragments
 from eventloom.jobs.ingest import ingest, ingest_resumably
 from eventloom.operators.chunks import preview_chunks, preview_events
 from eventloom.plans import find_plans
-from eventloom.schema import DEFAULT_CHUNK_SIZE
+from eventloom.schema import (
+    COLLISIONS_SCHEMA,
+    DEFAULT_CHUNK_SIZE,
+    FRAGMENTS_SCHEMA,
+    LONG_RECORDS_SCHEMA,
+    PARTIAL_RESULTS_SCHEMA,
+)
 from eventloom.session import build_session
 from eventloom.sources.event_sources import FileSource, catalog_of_folder
 from eventloom.sources.event_store import EventStore
 from eventloom.sources.results import save_result
 from eventloom.sources.vector_stores import FragmentStore, LongStore
+from eventloom.streaming.base import read_arrivals
+from eventloom.streaming.chunks import ChunkAssembly, LiveDerivation, RunningTotals
+from eventloom.streaming.events import ContinuousIngest, HourlyMonitor, LiveHistogram
 
 LAYOUTS = {"events": EventStore, "long": LongStore, "fragments": FragmentStore}
 
@@ -48,7 +57,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         catalog = spark.read.parquet(options.catalog)
     else:
         catalog = catalog_of_folder(spark, options.files)
-    source, store = FileSource(catalog, options.files), EventStore(spark, options.store)
+    source = FileSource(catalog, options.files, options.format)
+    store = EventStore(spark, options.store)
     load = options.manifest, options.sample_set, source, store, options.chunk_size
     if options.instalments:
         ingest_resumably(*load, instalments=options.instalments, strict=options.strict)
@@ -90,6 +100,25 @@ def _view(spark: SparkSession, options: argparse.Namespace) -> None:
     events.show(options.events, truncate=False)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a store or result current with the files that arrive in a folder."""
+    if options.ingest:
+        job, schema = ContinuousIngest(EventStore(spark, options.output)), COLLISIONS_SCHEMA
+    elif options.monitor:
+        job, schema = HourlyMonitor(spark, options.output), COLLISIONS_SCHEMA
+    elif options.histogram:
+        job, schema = LiveHistogram(spark, options.output, options.histogram), COLLISIONS_SCHEMA
+    elif options.processor:
+        job, schema = ChunkAssembly(spark, options.output, options.processor()), LONG_RECORDS_SCHEMA
+    elif options.derivation:
+        job, schema = LiveDerivation(spark, options.output, options.derivation), FRAGMENTS_SCHEMA
+    else:
+        job, schema = RunningTotals(spark, options.output), PARTIAL_RESULTS_SCHEMA
+    stream = read_arrivals(spark, options.inbox, options.schema or schema, options.files_per_batch)
+    job.start(stream, options.interval).awaitTermination()
+    job.read().show()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made plan on a folder of tables."""
     result = find_plans()[options.plan](spark, options.data)
@@ -100,8 +129,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _user_code(name: str) -> object:
     """Import ``module:attribute``, and let that module travel to the executors with the tasks."""
+    if ":" not in name:
+        raise argparse.ArgumentTypeError(f"expected module:attribute, not '{name}'")
     found = pkgutil.resolve_name(name)
-    cloudpickle.register_pickle_by_value(sys.modules[found.__module__])
+    cloudpickle.register_pickle_by_value(sys.modules[name.partition(":")[0]])
     return found
 
 
@@ -125,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--manifest", required=True, help="a JSON file, or a folder of them")
     sub.add_argument("--sample-set", required=True)
     sub.add_argument("--files", required=True, help="the folder that the listed paths start from")
+    sub.add_argument("--format", default="parquet", help="the Spark file format of those files")
     sub.add_argument("--catalog", help="a table of file_id and path; by default, --files is listed")
     sub.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE)
     sub.add_argument("--strict", **strict)
@@ -147,6 +179,20 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("columns", nargs="+")
     sub.add_argument("--events", type=int, default=10)
 
+    sub = command(_stream)
+    sub.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    sub.add_argument("--output", required=True)
+    sub.add_argument("--schema", help="their columns in DDL, if not the standard ones")
+    sub.add_argument("--files-per-batch", type=int, default=1000)
+    sub.add_argument("--interval", help="such as '5 minutes'; without it, catch up and stop")
+    job = sub.add_mutually_exclusive_group(required=True)
+    job.add_argument("--ingest", action="store_true", help="append events to an event store")
+    job.add_argument("--monitor", action="store_true", help="count events per hour of recording")
+    job.add_argument("--histogram", type=_user_code, help="module:function that aggregates events")
+    job.add_argument("--processor", type=_user_code, help="module:ProcessorClass for long records")
+    job.add_argument("--derivation", type=_user_code, help="module:DERIVATION for fragments")
+    job.add_argument("--totals", action="store_true", help="add up per-chunk results")
+
     sub = command(_run)
     sub.add_argument("plan", choices=find_plans(), metavar="PLAN")
     sub.add_argument("--data", required=True, help="the folder of the tables")

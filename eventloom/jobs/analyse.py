@@ -79,7 +79,7 @@ def analyse_resumably(
     state = ledger.snapshot()
     identity = [store.ledger.root, type(processor).__qualname__, processor.schema]
     if state.notes.get("analysis", identity) != identity:
-        raise StoreError(f"{output} holds the results of another analysis: {state.notes['analysis']}")
+        raise StoreError(f"{output} belongs to another analysis: {state.notes['analysis']}")
 
     keys, chunks = store.chunk_keys(processor.columns), store.chunks(processor.columns)
     if state.parts(CHUNK_RESULTS):

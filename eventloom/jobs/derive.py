@@ -9,9 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.operators.chunks import derive_vector, expand_chunks, screen_chunks, version_of
+from eventloom.operators.chunks import (
+    derive_vector,
+    expand_chunks,
+    pack_chunks,
+    screen_chunks,
+    version_of,
+)
 from eventloom.operators.columns import Screened, derive_column
 from eventloom.operators.fragments import CREATED, REFRESHED, refresh_action, to_fragments
+from eventloom.operators.processors import Chunk, Table, map_chunks
 from eventloom.runtime import measure
 from eventloom.schema import CHUNK_KEY, EVENT_KEY
 from eventloom.sources.event_store import EventStore
@@ -26,28 +33,53 @@ class Derivation:
     inputs: Sequence[str]
     formula: Callable[..., Column]
 
-    def fragments(self, chunks: DataFrame) -> DataFrame:
-        """One fragment per chunk that holds only the new vector."""
-        return to_fragments(derive_vector(chunks, self.name, self.inputs, self.formula))
+    def vectors(self, chunks: DataFrame) -> DataFrame:
+        """A chunk frame of only the new column."""
+        return derive_vector(chunks, self.name, self.inputs, self.formula)
+
+    def events(self, inputs: DataFrame) -> DataFrame:
+        """The events with the new column in place of its inputs."""
+        derived = derive_column(inputs, self.name, self.inputs, self.formula)
+        return derived.drop(*set(self.inputs) - {self.name})
+
+
+@dataclass(frozen=True)
+class ChunkDerivation:
+    """The columns of ``schema``, which NumPy code computes from a whole chunk's ``inputs``."""
+
+    schema: str
+    inputs: Sequence[str]
+    function: Callable[[Chunk], Table]
+
+    def vectors(self, chunks: DataFrame) -> DataFrame:
+        """A chunk frame of only the new columns."""
+        return map_chunks(chunks, self.function, self.schema)
+
+    def events(self, inputs: DataFrame) -> DataFrame:
+        """The numbered events with the new columns in place of their inputs."""
+        types = {name: kind for name, kind in inputs.dtypes if name in self.inputs}
+        return expand_chunks(self.vectors(pack_chunks(inputs, types)))
 
 
 def derive_events(
-    store: EventStore, derivation: Derivation, datasets: Collection[str] | None = None
+    store: EventStore,
+    derivation: Derivation | ChunkDerivation,
+    datasets: Collection[str] | None = None,
 ) -> int:
-    """Append the column to an event store, for all or some datasets, and return its version."""
-    inputs = store.scan(derivation.inputs, datasets)
-    derived = derive_column(inputs, derivation.name, derivation.inputs, derivation.formula)
-    return store.append_columns(derived, [derivation.name])
+    """Append to an event store, for all or some datasets, and return the new version."""
+    return store.append_columns(derivation.events(store.scan(derivation.inputs, datasets)))
 
 
-def derive_fragments(store: FragmentStore, derivation: Derivation, strict: bool = False) -> DataFrame:
+def derive_fragments(
+    store: FragmentStore, derivation: Derivation | ChunkDerivation, strict: bool = False
+) -> DataFrame:
     """Append the column to every chunk of a fragment store, and return the new fragments.
 
     Chunks whose inputs are absent or misaligned get nothing. They are listed in the store's
     ``rejected_chunks``, or with ``strict`` fail the job, which then appends nothing at all.
     """
     sound, rejected = screen_chunks(store.chunks(derivation.inputs), derivation.inputs, strict)
-    return store.append(derivation.fragments(sound), rejected_chunks=rejected)
+    return store.append(to_fragments(derivation.vectors(sound)), rejected_chunks=rejected)
 
 
 def refresh_fragments(store: FragmentStore, derivation: Derivation) -> DataFrame:
@@ -65,12 +97,12 @@ def refresh_fragments(store: FragmentStore, derivation: Derivation) -> DataFrame
     if actions.metrics["due"]:
         due = actions.join_side(actions.frame.where(needs_work))
         stale = store.chunks(derivation.inputs).join(due, list(CHUNK_KEY), "left_semi")
-        store.append(derivation.fragments(stale))
+        store.append(to_fragments(derivation.vectors(stale)))
     return actions.frame
 
 
 def view_events(store: FragmentStore, schema: str, strict: bool = False) -> Screened:
-    """Expand the newest vectors into event rows: the key, then the columns and types of ``schema``."""
+    """Expand the newest vectors into event rows: the key, then the columns of ``schema``."""
     declared = T.StructType.fromDDL(schema)
     sound, rejected = screen_chunks(store.chunks(declared.names), strict=strict)
     events = expand_chunks(sound)

@@ -71,7 +71,8 @@ def ingest(
     if chunk_size is not None:
         events = assign_chunks(events, chunk_size, source.order)
     report = store.ledger.write_all({PROBLEMS: problems})
-    written = (store.upsert if upsert else store.replace)(_labelled(events, source, resolved), report)
+    publish = store.upsert if upsert else store.replace
+    written = publish(_labelled(events, source, resolved), report)
     snapshot = store.ledger.snapshot()
     warn_about(store.ledger, snapshot, [PROBLEMS])
     return IngestReport(written, skipped, store.ledger.read(PROBLEMS, snapshot))
@@ -166,7 +167,7 @@ def _resolve(
         manifests = read_manifest_files(store.spark, manifests)
     resolved = resolve_sample_set(manifests, source.catalog, name)
     unreadable = unreadable_manifests(manifests).select(
-        F.lit("unreadable manifest"), F.lit(None).cast("string"), F.col("manifest_id").cast("string")
+        F.lit("unreadable manifest"), F.lit(None), F.col("manifest_id").cast("string")
     )
     unknown = resolved.unknown_paths.select(F.lit("unknown path"), "dataset", "path")
     problems = unreadable.union(unknown).toDF("problem", "dataset", "subject")

@@ -48,20 +48,20 @@ class GaussianModel:
         precision = (directions / (np.abs(variances) + _RIDGE)) @ directions.T / scale
         return cls(list(features), mean.tolist(), precision.tolist())
 
-    def judge(self, features: Features) -> Column:
+    def assess(self, features: Features) -> Column:
         """A struct of each event's ``anomaly_score`` and ``main_cause``."""
         names, mean, precision = self.features, np.array(self.mean), np.array(self.precision)
 
-        def judge_batch(*columns: pa.Array) -> pa.Array:
+        def assess_batch(*columns: pa.Array) -> pa.Array:
             offsets = np.nan_to_num(as_matrix(columns) - mean[:, None], posinf=0.0, neginf=0.0)
             shares = offsets * (precision @ offsets)
             distance = pa.array(np.sqrt(np.maximum(shares.sum(axis=0), 0.0)))
             cause = pa.array(names).take(shares.argmax(axis=0))
             return pa.StructArray.from_arrays([distance, cause], ["anomaly_score", "main_cause"])
 
-        judge = F.arrow_udf(judge_batch, "anomaly_score double, main_cause string")
+        assess = F.arrow_udf(assess_batch, "anomaly_score double, main_cause string")
         # Unless told not to, Spark would call the function once for a filter and again for output.
-        return judge.asNondeterministic()(*(as_double(features[name]) for name in names))
+        return assess.asNondeterministic()(*(as_double(features[name]) for name in names))
 
 
 def score_anomalies(events: DataFrame, features: Features, model_path: str) -> DataFrame:
@@ -72,10 +72,11 @@ def score_anomalies(events: DataFrame, features: Features, model_path: str) -> D
     otherwise widen it and hide each other. ``main_cause`` names the feature that adds most to the
     score. A null feature counts as typical: failed reconstruction is not what is being looked for.
     """
-    rough = GaussianModel.fit(events, features).judge(features)["anomaly_score"]
+    rough = GaussianModel.fit(events, features).assess(features)["anomaly_score"]
     limit = math.sqrt(len(features) + _TRIM_DEVIATIONS * math.sqrt(2 * len(features)))
     refitted = GaussianModel.fit(events.where(rough <= limit), features)
 
     table = local_frame(events.sparkSession, [astuple(refitted)], _MODEL_SCHEMA)
     model = GaussianModel(*save_result(model_path, "model", table).first())
-    return events.withColumn("_verdict", model.judge(features)).select(*events.columns, "_verdict.*")
+    assessed = events.withColumn("_assessment", model.assess(features))
+    return assessed.select("*", "_assessment.*").drop("_assessment")

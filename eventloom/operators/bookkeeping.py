@@ -1,4 +1,4 @@
-"""Knowing which collisions a sample holds: copies, certified sections, covered and missing ranges."""
+"""Which collisions a sample holds: copies, certified sections, covered and missing ranges."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from eventloom.functions.values import any_of, column, holds
 from eventloom.operators.accumulators import merge_partials
 from eventloom.operators.catalog import DATA, is_kind
 from eventloom.operators.running import max_before, measure_running, rows_before, with_running
-from eventloom.runtime import checkpoint
+from eventloom.runtime import checkpoint, lookup_side
 from eventloom.schema import COLLISION_ID, SOURCE_KEY
 
 UNKNOWN_RUN = -1
@@ -20,17 +20,18 @@ UNKNOWN_RUN = -1
 def drop_repeated_collisions(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep the first copy, by file and entry, of each collision, and count them in ``n_copies``.
 
-    Recorded datasets overlap, so they share one pool; simulated ones reuse event numbers, so each is
-    its own. An event with an incomplete identifier has no copies. Copies collapse inside each task
-    before the one shuffle, however many there are.
+    Recorded datasets overlap, so they share one pool; simulated ones reuse event numbers, so each
+    is its own. An event with an incomplete identifier has no copies. Copies collapse inside each
+    task before the one shuffle, however many there are.
     """
     pools = catalog.where(is_kind(DATA)).select("dataset", F.lit(True).alias("_recorded"))
     own_pool = F.when(F.col("_recorded").isNull(), F.col("dataset"))
     anonymous = any_of(F.col(name).isNull() for name in COLLISION_ID)
     apart = [F.when(anonymous, F.col(name)) for name in SOURCE_KEY]
     first = F.min_by(F.struct(*map(column, events.columns)), F.struct(*SOURCE_KEY))
+    # Spark sorts to group, and does so fastest with the most varied key, the event number, first.
     return (
-        events.join(pools, "dataset", "left")
+        events.join(lookup_side(pools), "dataset", "left")
         .groupBy(*reversed(COLLISION_ID), own_pool, *apart)
         .agg(first.alias("_event"), F.count("*").alias("n_copies"))
         .select("_event.*", "n_copies")
@@ -42,7 +43,8 @@ def certified_events(events: DataFrame, ranges: DataFrame) -> DataFrame:
     ranges = ranges.select(F.col("runnum").alias("_run"), "first_lumisec", "last_lumisec")
     section = F.col("lumisec")
     inside = section.between(F.col("first_lumisec"), F.coalesce("last_lumisec", section))
-    return events.join(ranges, (F.col("runnum") == F.col("_run")) & inside, "left_semi")
+    same_run = F.col("runnum") == F.col("_run")
+    return events.join(lookup_side(ranges), same_run & inside, "left_semi")
 
 
 def compare_with_quality_flag(events: DataFrame, certified: DataFrame) -> DataFrame:

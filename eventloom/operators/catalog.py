@@ -1,14 +1,12 @@
-"""What the dataset catalog says about each event.
-
-The catalog is joined without a hint. Spark knows its size from the file and broadcasts it while it
-is under ``spark.sql.autoBroadcastJoinThreshold``.
-"""
+"""What the dataset catalog says about each event."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.runtime import lookup_side
+
 DATA, SIGNAL, BACKGROUND = "data", "signal", "background"
 UNKNOWN_PROCESS = "unknown"
 
@@ -16,21 +14,26 @@ UNKNOWN_PROCESS = "unknown"
 def of_kind(events: DataFrame, catalog: DataFrame, *kinds: str) -> DataFrame:
     """Keep the events of datasets of the given kinds, or of any known kind, and add ``kind``."""
     wanted = F.col("kind").isin(*kinds) if kinds else F.col("kind").isNotNull()
-    return events.join(catalog.where(wanted).select("dataset", "kind"), "dataset")
+    return events.join(lookup_side(catalog.where(wanted).select("dataset", "kind")), "dataset")
+
+
+def with_kind(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``kind`` to all events; it is null for a dataset that the catalog does not classify."""
+    return events.join(lookup_side(catalog.select("dataset", "kind")), "dataset", "left")
 
 
 def is_kind(kind: str) -> Column:
-    """True for events that ``of_kind`` labelled with this kind."""
+    """True for rows whose ``kind`` is this one."""
     return F.col("kind") == kind
 
 
 def recorded(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep the events that the detector recorded, with their columns unchanged."""
     names = catalog.where(is_kind(DATA)).select(F.col("dataset").alias("_recorded"))
-    return events.join(names, F.col("dataset") == F.col("_recorded"), "left_semi")
+    return events.join(lookup_side(names), F.col("dataset") == F.col("_recorded"), "left_semi")
 
 
 def with_process(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the ``process`` that each row's dataset belongs to, ``unknown`` if there is none."""
-    labelled = rows.join(catalog.select("dataset", "process"), "dataset", "left")
+    labelled = rows.join(lookup_side(catalog.select("dataset", "process")), "dataset", "left")
     return labelled.withColumn("process", F.coalesce("process", F.lit(UNKNOWN_PROCESS)))

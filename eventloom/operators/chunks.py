@@ -145,7 +145,9 @@ def split_on_problem(flagged: DataFrame) -> Screened:
     )
 
 
-def screen_chunks(chunks: DataFrame, required: Sequence[str] = (), strict: bool = False) -> Screened:
+def screen_chunks(
+    chunks: DataFrame, required: Sequence[str] = (), strict: bool = False
+) -> Screened:
     """Set aside chunks that lack a required vector or are misaligned; if ``strict``, fail."""
     return split_on_problem(flag_chunks(chunks, required, strict))
 
@@ -153,7 +155,7 @@ def screen_chunks(chunks: DataFrame, required: Sequence[str] = (), strict: bool
 def derive_vector(
     chunks: DataFrame, name: str, inputs: Sequence[str], formula: Callable[..., Column]
 ) -> DataFrame:
-    """A chunk frame of only the vector that ``formula`` computes, event by event, from ``inputs``."""
+    """A chunk frame of only the vector that ``formula`` computes from each event's ``inputs``."""
     values = unless_problem(elementwise(formula, [vector(n) for n in inputs]))
     return chunk_frame(flag_chunks(chunks, inputs), {name: values}, size_of(inputs[0]))
 
@@ -186,7 +188,7 @@ def unpivot_columns(
 
 
 def preview_events(events: DataFrame, n: int = 10, key: Sequence[str] = EVENT_KEY) -> DataFrame:
-    """The first ``n`` events by key. Each task keeps only its own first ``n``; nothing is sorted."""
+    """The first ``n`` events by key. Each task keeps only its own first ``n``."""
     if not 0 <= n <= MAX_PREVIEW_EVENTS:
         raise ValueError(f"a preview shows 0 to {MAX_PREVIEW_EVENTS} events")
     return events.orderBy(*key).limit(n)

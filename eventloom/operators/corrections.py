@@ -46,7 +46,7 @@ class Correction:
         """The edges of each axis, from -inf to inf, and each square's place in ``results``."""
         if dimensions not in self._grids:
             bounds = [
-                np.array([(c[f"{axis}_low"], c[f"{axis}_high"]) for c in self._cells]).reshape(-1, 2)
+                np.reshape([(c[f"{axis}_low"], c[f"{axis}_high"]) for c in self._cells], (-1, 2))
                 for axis in _AXES[:dimensions]
             ]
             edges = [_edges(pairs.ravel()) for pairs in bounds]

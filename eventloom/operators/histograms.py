@@ -135,7 +135,7 @@ def with_empty_cells(
 
 
 def cumulative(value: str, axis: str, by: Sequence[str], from_top: bool = False) -> Column:
-    """A cell's value plus that of all lower bins of ``axis``, or all higher ones if ``from_top``."""
+    """A cell's value plus that of all lower bins of ``axis``, or higher ones if ``from_top``."""
     along = Window.partitionBy(*by).orderBy(F.desc(axis) if from_top else axis)
     return F.sum(value).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 

@@ -41,7 +41,7 @@ FINAL_MERGE_FAN_IN = 32
 class Chunk:
     """One whole chunk: ``chunk[name]`` is a NumPy array with a value per event, in event order.
 
-    Nulls are NaN in float columns and masked in the others. A column that the chunk lacks is absent.
+    Nulls are NaN in float columns and masked in the others. Columns the chunk lacks are absent.
     """
 
     dataset: str
@@ -119,7 +119,7 @@ def partial_results(outcomes: DataFrame) -> DataFrame:
 
 
 def process_chunks(chunks: DataFrame, processor: Processor, side_input: Any = None) -> DataFrame:
-    """The unmerged rows that the processor returns for each chunk. An unsound chunk fails the job."""
+    """The unmerged rows that the processor returns for each chunk. A bad chunk fails the job."""
     return partial_results(chunk_outcomes(chunks, processor, side_input, strict=True))
 
 
@@ -152,7 +152,9 @@ def map_chunks(
     return chunk_frame(mapped, {name: F.col("rows")[name] for name in names}, F.array_size("rows"))
 
 
-def reduce_chunks(chunks: DataFrame, process: Callable[[Chunk], Any], side_input: Any = None) -> Any:
+def reduce_chunks(
+    chunks: DataFrame, process: Callable[[Chunk], Any], side_input: Any = None
+) -> Any:
     """Add up results that are not tables, but picklable objects with ``+=``; None without chunks.
 
     Each task folds its own chunks and a second stage folds those, so only a few objects come back.

@@ -80,7 +80,8 @@ def rechunk_records(records: DataFrame, chunk_size: int, strict: bool = False) -
     )
     sound, rejected = split_on_problem(fail_on_problem(flagged) if strict else flagged)
     places = {"offset": sum_before("length"), "total": sum_overall("length")}
-    placed = measure(_overlaps(with_running(sound, ["dataset"], ["chunkindex"], places), chunk_size))
+    lined_up = with_running(sound, ["dataset"], ["chunkindex"], places)
+    placed = measure(_overlaps(lined_up, chunk_size))
 
     pieces = _cut_pieces(winners.join(placed.join_side(), list(CHUNK_KEY)))
     blanks = _blank_pieces(outlines.join(sound, list(CHUNK_KEY), "left_semi"), placed.frame)
@@ -90,7 +91,7 @@ def rechunk_records(records: DataFrame, chunk_size: int, strict: bool = False) -
 def _overlaps(chunks: DataFrame, chunk_size: int) -> DataFrame:
     """One row per old and new chunk that share events.
 
-    They share ``count`` events, from position ``source`` in the old chunk and ``target`` in the new.
+    They share ``count`` events, from position ``source`` in the old one and ``target`` in the new.
     """
     offset, length = F.col("offset"), F.col("length")
     begin = F.col("new_chunk") * chunk_size
@@ -148,11 +149,12 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     def of_real_pieces(aggregate: Callable[[Column], Column], value: Column) -> Column:
         return F.coalesce(aggregate(F.when(F.col("count") > 0, value)), aggregate(value))
 
+    piece = F.struct("target", "gap", "ints", "floats")
     gathered = (
         pieces.withColumn("gap", gap)
         .groupBy(*RECORD_KEY)
         .agg(
-            F.sort_array(F.collect_list(F.struct("target", "gap", "ints", "floats"))).alias("pieces"),
+            F.sort_array(F.collect_list(piece)).alias("pieces"),
             F.max("target").alias("size"),
             of_real_pieces(F.max, F.col("floats").isNotNull()).alias("is_float"),
             of_real_pieces(F.min, F.col("dtype")).alias("first_dtype"),
@@ -161,9 +163,9 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     )
 
     def joined(element_type: str) -> Column:
-        def padded(piece: Column) -> Column:
-            nulls = F.array_repeat(F.lit(None).cast(element_type), piece["gap"])
-            return F.concat(nulls, typed_vector(piece, element_type))
+        def padded(part: Column) -> Column:
+            nulls = F.array_repeat(F.lit(None).cast(element_type), part["gap"])
+            return F.concat(nulls, typed_vector(part, element_type))
 
         return F.flatten(F.transform("pieces", padded))
 

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.values import mapping, record
+from eventloom.functions.values import literal, mapping, quoted, record
 from eventloom.functions.vectors import real_length, typed_vector
 from eventloom.operators.chunks import expand_chunks, fail_on_problem, problem, screen_chunks
 from eventloom.operators.columns import require_distinct_names
@@ -74,17 +74,26 @@ def pivot_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     fetched = filter_by_column_name(records, columns)
     if records.isStreaming or len(columns) <= MAX_COLUMNS_IN_ONE_AGGREGATE:
         return _pivot_by_aggregate(fetched, columns)
+    return _pivot_by_gathering(latest_records(fetched), columns)
 
-    winners = latest_records(fetched).withColumn("length", real_length(F.col("data")))
-    envelopes = F.collect_list(F.struct("column_name", "data"))
-    lengths = F.sort_array(F.collect_list(F.struct("column_name", "length")))
-    gathered = (
-        winners.repartition(*CHUNK_KEY)
+
+def _pivot_by_gathering(winners: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    # Each record's vector is converted before the shuffle, into a slot named after its type.
+    data = F.col("data")
+    wanted_type = literal(dict(columns), "map<string,string>")[F.col("column_name")]
+    types = sorted(set(columns.values()))
+    slots = {kind: F.when(wanted_type == kind, typed_vector(data, kind)) for kind in types}
+    typed = winners.withColumns({"slots": record(**slots), "length": real_length(data)})
+
+    vectors = F.map_from_entries(F.collect_list(F.struct("column_name", "slots")))
+    sizes = F.map_from_entries(F.sort_array(F.collect_list(F.struct("column_name", "length"))))
+    picked = {name: F.col(f"vectors.{quoted(name)}.{kind}") for name, kind in columns.items()}
+    return (
+        typed.repartition(*CHUNK_KEY)
         .groupBy(*CHUNK_KEY)
-        .agg(F.map_from_entries(envelopes).alias("data"), F.map_from_entries(lengths).alias("sizes"))
+        .agg(vectors.alias("vectors"), sizes.alias("sizes"))
+        .select(*CHUNK_KEY, record(**picked).alias("columns"), "sizes")
     )
-    vectors = {name: typed_vector(F.col("data")[name], kind) for name, kind in columns.items()}
-    return gathered.select(*CHUNK_KEY, record(**vectors).alias("columns"), "sizes")
 
 
 def _pivot_by_aggregate(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -110,7 +110,7 @@ def measure_running(
 
 
 def _carries(sliced: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
-    """What each group that crosses a border gets from its other slices: two rows a slice at most."""
+    """What each group that crosses a border gets from other slices: at most two rows a slice."""
     subtotals = sliced.groupBy(_SLICE, *by).agg(
         *(a.aggregate(a.value).alias(name) for name, a in aggregates.items())
     )

@@ -81,7 +81,7 @@ def n_minus_one(
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Candidate cuts on one quantity: ``value >= t`` for each ``t``, or ``value < t`` if ``upper``."""
+    """Candidate cuts on one quantity: ``value >= t``, or if ``upper``, ``value < t``."""
 
     value: ColumnOrName
     candidates: Sequence[float]
@@ -103,7 +103,8 @@ class Thresholds:
         if first == last:
             return F.lit(first)
         middle = (first + last + 1) // 2
-        tighter, looser = self.tightest_passed(middle, last), self.tightest_passed(first, middle - 1)
+        tighter = self.tightest_passed(middle, last)
+        looser = self.tightest_passed(first, middle - 1)
         return F.when(self.passes(self.loosest_first[middle]), tighter).otherwise(looser)
 
 
@@ -112,8 +113,8 @@ def scan_thresholds(
 ) -> DataFrame:
     """For every combination of thresholds, sum each of ``values`` over the events that pass.
 
-    Each event is counted once, at the tightest combination it passes. Cumulative sums over the small
-    grid then give all looser ones, so the cost does not grow with the number of combinations.
+    Each event is counted once, at the tightest combination it passes. Cumulative sums over the
+    small grid then give all looser ones, so the cost hardly grows with the number of combinations.
     """
     sums = list(values)
     passes_any = all_of(is_finite(a.value) & a.passes(a.loosest_first[0]) for a in grid.values())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.values import holds
+from eventloom.runtime import lookup_side
 
 
 def _bit() -> Column:
@@ -21,14 +22,15 @@ def _any_set(mask: str) -> Column:
 def with_trigger_flags(
     events: DataFrame, menu: DataFrame, flags: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Add a flag per entry of ``flags``: whether any of its triggers fired. No event is added or lost."""
+    """Give every event a flag per entry of ``flags``: whether any of those triggers fired."""
     masks = menu.groupBy("runnum").agg(
         *(
             F.bit_or(F.when(F.col("trigger_name").isin(*names), _bit())).alias(flag)
             for flag, names in flags.items()
         )
     )
-    return events.join(masks, "runnum", "left").withColumns({f: holds(_any_set(f)) for f in flags})
+    masked = events.join(lookup_side(masks), "runnum", "left")
+    return masked.withColumns({flag: holds(_any_set(flag)) for flag in flags})
 
 
 def trigger_counts(events: DataFrame, menu: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def trigger_counts(events: DataFrame, menu: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        words.join(masks, "runnum")
+        words.join(lookup_side(masks), "runnum")
         .groupBy("dataset", "trigger_name")
         .agg(
             F.sum("count").alias("n_active"),

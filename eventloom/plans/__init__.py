@@ -19,7 +19,8 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def find_plans() -> dict[str, Plan]:
     """Every plan in this package, by name."""
-    modules = (importlib.import_module(m.name) for m in pkgutil.iter_modules(__path__, f"{__name__}."))
+    found = pkgutil.iter_modules(__path__, f"{__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from eventloom.functions.axes import clamped_bin
 from eventloom.functions.values import all_finite, as_double, is_finite, ratio, within
 from eventloom.operators import weights
-from eventloom.operators.catalog import BACKGROUND, DATA, SIGNAL, is_kind, of_kind
+from eventloom.operators.catalog import BACKGROUND, DATA, SIGNAL, is_kind, of_kind, with_process
 from eventloom.operators.corrections import attach_corrections
-from eventloom.runtime import work_folder
+from eventloom.runtime import lookup_side, work_folder
 from eventloom.schema import JET_ETA, JET_MASS, JET_N2, JET_PT, PILEUP, SOURCE_KEY, WEIGHT
 from eventloom.sources.results import save_reports, save_result
 from eventloom.sources.tables import read_table, read_tables
@@ -73,11 +73,12 @@ def decorrelate_substructure(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = events.where(
         is_finite(JET_N2) & within(JET_PT, 300, 1500) & within(JET_MASS, 10, 400)
     ).withColumns(cell)
-    multijet = taken.join(catalog.where(F.col("process") == "multijet"), "dataset", "left_semi")
+    multijet = with_process(taken, catalog).where(F.col("process") == "multijet")
     quantiles = weighted_quantile(multijet, JET_N2, WEIGHT, MULTIJET_PASS_SHARE, list(cell))
     saved = save_result(work_folder(spark, "decorrelate_substructure"), "quantile_map", quantiles)
     shifted = (as_double(JET_N2) - F.col("threshold")).alias("n2_shifted")
-    return taken.join(saved, list(cell), "left").select(*SOURCE_KEY, "threshold", shifted)
+    mapped = taken.join(lookup_side(saved), list(cell), "left")
+    return mapped.select(*SOURCE_KEY, "threshold", shifted)
 
 
 def clipped_jet_response(spark: SparkSession, data_dir: str) -> DataFrame:

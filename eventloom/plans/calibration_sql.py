@@ -30,11 +30,13 @@ WITH {EVENTS},
 used AS (
     SELECT dataset, kind, {clamped("npu::DOUBLE / 2", 39)} AS bin FROM events WHERE isfinite(npu)),
 recorded AS (
-    SELECT bin, count(*) / sum(count(*)) OVER () AS share FROM used WHERE kind = 'data' GROUP BY bin),
+    SELECT bin, count(*) / sum(count(*)) OVER () AS share
+    FROM used WHERE kind = 'data' GROUP BY bin),
 simulated AS (
     SELECT dataset, bin, count(*) AS n, n / sum(n) OVER (PARTITION BY dataset) AS sim_share
     FROM used WHERE kind IN ('signal', 'background') GROUP BY dataset, bin)
-SELECT dataset, bin, n, sim_share, coalesce(share, 0) AS data_share, data_share / sim_share AS factor
+SELECT dataset, bin, n, sim_share, coalesce(share, 0) AS data_share,
+       data_share / sim_share AS factor
 FROM simulated LEFT JOIN recorded USING (bin)
 """
 
@@ -44,7 +46,8 @@ cells AS (
     SELECT [{clamped("npu::DOUBLE / 10", 5)}, {clamped("(pt - 300) / 100", 5)},
             {clamped("nak4puppijetspt30", 5)}] AS bins,
            count(*) FILTER (kind = 'background') AS n, count(*) FILTER (kind = 'data') AS target
-    FROM events WHERE isfinite(npu) AND isfinite(pt) AND nak4puppijetspt30 IS NOT NULL GROUP BY ALL),
+    FROM events WHERE isfinite(npu) AND isfinite(pt) AND nak4puppijetspt30 IS NOT NULL
+    GROUP BY ALL),
 raked AS (
     SELECT 0 AS step, bins, n, target, 1::DOUBLE AS factor FROM cells
     UNION ALL

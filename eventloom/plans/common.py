@@ -14,6 +14,7 @@ from eventloom.schema import JET_BB_SCORE, JET_PT
 
 MAIN_SAMPLE_SET = "test_skim"
 SMALL_CHUNK_SIZE = 256
+MEDIUM_CHUNK_SIZE = 4096
 
 MASS_RANGE = (40, 240)
 MASS_AXIS = RegularAxis(20, *MASS_RANGE)

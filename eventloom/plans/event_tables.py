@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from eventloom.functions.values import column, literal
 from eventloom.operators import chunking, chunks, columns
 from eventloom.operators.processors import process_chunks
-from eventloom.plans.common import ANGLE_PLUS_PHOTONS, DERIVED, JET_ANGLE, PHOTONS, SMALL_CHUNK_SIZE
+from eventloom.operators.record_checks import store_inventory
+from eventloom.plans.common import (
+    ANGLE_PLUS_PHOTONS,
+    DERIVED,
+    JET_ANGLE,
+    MEDIUM_CHUNK_SIZE,
+    PHOTONS,
+    SMALL_CHUNK_SIZE,
+)
 from eventloom.plans.processors import VectorSummary
 from eventloom.runtime import work_folder
-from eventloom.schema import ANALYSIS_COLUMNS, EVENT_KEY, SOURCE_KEY
+from eventloom.schema import ANALYSIS_COLUMNS, DTYPE_NAMES, EVENT_KEY, SOURCE_KEY
 from eventloom.sources.results import save_reports, save_result
 from eventloom.sources.tables import read_table
+from eventloom.sources.vector_stores import LongStore
 from eventloom.stats import profiles
 
 DELIVERY_SCHEMA = f"""
@@ -74,6 +83,18 @@ def pack_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_chunks(written, VectorSummary())
 
 
+def export_long_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the numeric columns of all events as a long store, and return its inventory.
+
+    This is the layout for readers that fetch one column of one chunk at a time.
+    """
+    events = read_table(spark, data_dir, "collisions")
+    types = {n: kind for n, kind in events.drop(*SOURCE_KEY).dtypes if kind in DTYPE_NAMES}
+    packed = chunks.pack_chunks(chunking.assign_chunks(events, MEDIUM_CHUNK_SIZE), types)
+    store = LongStore(spark, work_folder(spark, "export_long_store"))
+    return store_inventory(store.replace(chunks.unpivot_columns(packed)))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every float column of every dataset, to spot missing columns and failed values."""
     events = read_table(spark, data_dir, "collisions")

@@ -41,6 +41,18 @@ UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (dataset, chunkin
 GROUP BY ALL
 """
 
+EXPORT_LONG_STORE_SQL = """
+WITH datasets AS (SELECT dataset, count(*) AS n FROM collisions GROUP BY ALL),
+numeric AS (
+    SELECT column_name,
+           MAP {'FLOAT': 'float32', 'INTEGER': 'int32', 'BIGINT': 'int64'}[data_type] AS dtypes
+    FROM information_schema.columns
+    WHERE table_name = 'collisions' AND column_name NOT IN ('file_id', 'entry'))
+SELECT dataset, column_name, (n + 4095) // 4096 AS n_records, n_records AS n_chunks,
+       0::BIGINT AS n_chunks_missing, n AS n_values, dtypes
+FROM datasets, numeric WHERE dtypes IS NOT NULL
+"""
+
 PROFILE_COLUMNS_SQL = """
 WITH numbers AS (
     SELECT dataset, COLUMNS(* EXCLUDE (dataset, recorded_at, photon_pt, theory_weights))::DOUBLE

@@ -20,7 +20,8 @@ chunks AS (
 
 _EACH_VECTOR = " UNION ALL ".join(
     f"""SELECT fragment_id, dataset, chunkindex, '{name}' AS column_name, "columns".{name}.dtype,
-            "columns".{name}.data::DOUBLE[] AS v, try_cast("columns".{name}.data AS BIGINT[]) AS ints
+            "columns".{name}.data::DOUBLE[] AS v,
+            try_cast("columns".{name}.data AS BIGINT[]) AS ints
         FROM chunk_fragments WHERE "columns".{name} IS NOT NULL"""
     for name in _ALL.values()
 )
@@ -101,7 +102,8 @@ UNPIVOT_COLUMNS_SQL = f"""
 WITH {_HELD},
 typed AS (SELECT *, column_name IN ('npholoose', 'triggerbits', 'passjson') AS whole FROM newest)
 SELECT dataset, chunkindex, column_name, (i - 1)::INT AS pos, dtype,
-       CASE WHEN whole THEN ints[i] END AS int_value, CASE WHEN NOT whole THEN v[i] END AS float_value
+       CASE WHEN whole THEN ints[i] END AS int_value,
+       CASE WHEN NOT whole THEN v[i] END AS float_value
 FROM typed, {aligned_positions("v")}
 """
 

@@ -38,7 +38,8 @@ _ENERGY_SHIFTS = "".join(
     f"""
     UNION ALL
     SELECT dataset, '{shift}', w, ak8puppijet0_pt_{shift},
-           sqrt((met * cos(angle) + metxcorr{shift}) ** 2 + (met * sin(angle) + metycorr{shift}) ** 2)
+           sqrt((met * cos(angle) + metxcorr{shift}) ** 2
+                + (met * sin(angle) + metycorr{shift}) ** 2)
     FROM angled"""
     for shift in ("jesup", "jesdown", "jerup", "jerdown")
 )

@@ -93,7 +93,7 @@ def learn_simulation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     names = (PILEUP, MET, JET_PT, JET_ETA)
     # The quantity itself lets the model shift its mean; its distance from typical, its spread.
     features = {name: _feature(name) for name in names}
-    features |= {f"{name}_spread": F.abs(features[name] - FEATURE_VALUES[name][1]) for name in names}
+    features |= {f"{n}_spread": F.abs(features[n] - FEATURE_VALUES[n][1]) for n in names}
     used = of_kind(events.where(all_finite(*names)), catalog, DATA, BACKGROUND)
     model = work_folder(spark, "learn_simulation_weights")
     weighted = supervised.learn_weights(used, features, is_kind(DATA), model)

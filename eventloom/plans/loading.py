@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventloom.errors import UnknownSampleSet
 from eventloom.functions.axes import RegularAxis
-from eventloom.functions.values import as_double, event_weight
+from eventloom.functions.values import as_double, event_weight, finite
 from eventloom.jobs.analyse import analyse_events
 from eventloom.jobs.derive import Derivation, derive_events
 from eventloom.jobs.ingest import ingest, ingest_new_files, ingest_resumably
@@ -19,7 +19,7 @@ from eventloom.operators.columns import select_flat_columns
 from eventloom.operators.histograms import Fill
 from eventloom.operators.processors import HistogramProcessor
 from eventloom.plans.common import ANGLE_PLUS_PHOTONS, DERIVED, MAIN_SAMPLE_SET, SMALL_CHUNK_SIZE
-from eventloom.runtime import collect_bounded, work_folder
+from eventloom.runtime import collect_bounded, lookup_side, work_folder
 from eventloom.schema import CHUNK_KEY, JET_PT, MET, SOURCE_KEY, WEIGHT
 from eventloom.sources import manifests
 from eventloom.sources.event_sources import TableSource
@@ -93,12 +93,15 @@ def upsert_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load half of a sample set, stop, finish in a second run, and list each chunk's extent."""
+    """Load half of a sample set, stop, finish in a second run, and list each chunk's extent.
+
+    A third run finds the load complete and does nothing.
+    """
     bodies, source = _sample_inputs(spark, data_dir)
     store = EventStore(spark, work_folder(spark, "resume_ingest"))
     load = bodies, MAIN_SAMPLE_SET, source, store, SMALL_CHUNK_SIZE
-    ingest_resumably(*load, instalments=2, stop_after=1)
-    ingest_resumably(*load)
+    for stop_after in (1, None, None):
+        ingest_resumably(*load, instalments=2, stop_after=stop_after)
     return (
         store.scan(SOURCE_KEY)
         .groupBy(*CHUNK_KEY)
@@ -111,7 +114,7 @@ def ingest_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files, events = read_tables(spark, data_dir, "source_files", "collisions")
     on_time = files.where(F.col("arrived_at") < F.lit(FIRST_LOAD_CUTOFF).cast("timestamp_ntz"))
     store = EventStore(spark, work_folder(spark, "ingest_late_files"))
-    for offered in (events.join(on_time, "file_id", "left_semi"), events, events):
+    for offered in (events.join(lookup_side(on_time), "file_id", "left_semi"), events, events):
         ingest_new_files(offered, store, SMALL_CHUNK_SIZE)
     return (
         store.scan([*SOURCE_KEY, "load_number"])
@@ -169,3 +172,23 @@ def store_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.scan([MET, DERIVED], with_versions=True).select(
         *SOURCE_KEY, "dataset", MET, DERIVED, F.col(f"{DERIVED}_version").alias("version")
     )
+
+
+def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold an appended column into the stored events, so that readers no longer need a join.
+
+    Returns each dataset's events and the count and sum of the column's finite values.
+    """
+    store = EventStore(spark, work_folder(spark, "compact_event_store"))
+    store.replace(select_flat_columns(read_table(spark, data_dir, "collisions"))[0])
+    derive_events(store, ANGLE_PLUS_PHOTONS)
+    store.compact()
+    return (
+        store.scan([DERIVED])
+        .groupBy("dataset")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count(finite(DERIVED)).alias("n_derived"),
+            F.sum(finite(DERIVED)).alias("sum_derived"),
+        )
+    )

@@ -94,3 +94,9 @@ SELECT file_id, entry, dataset, pfmet,
        if(kind = 'signal', 2, 1) AS version
 FROM events
 """
+
+COMPACT_EVENT_STORE_SQL = """
+SELECT dataset, count(*) AS n_events, count(*) FILTER (isfinite(x)) AS n_derived,
+       sum(x) FILTER (isfinite(x)) AS sum_derived
+FROM (SELECT dataset, ak4puppijet1_dphi08::DOUBLE + npholoose AS x FROM collisions) GROUP BY ALL
+"""

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from eventloom.functions.values import record
 from eventloom.functions.vectors import checksum
 from eventloom.jobs.analyse import analyse, analyse_events, analyse_resumably
+from eventloom.jobs.derive import derive_fragments
 from eventloom.operators import accumulators, chunks, columns, processors
 from eventloom.operators.catalog import with_process
 from eventloom.operators.chunking import assign_chunks
 from eventloom.operators.histograms import cumulative, regroup
+from eventloom.plans.common import MEDIUM_CHUNK_SIZE
 from eventloom.plans.processors import (
+    LOG_AND_RANK,
     HardJetSummary,
     JetMassSpectrum,
     MissingMomentumSpectrum,
-    momentum_log_and_rank,
     object_histograms,
 )
 from eventloom.runtime import checkpoint, work_folder
@@ -62,17 +64,28 @@ def process_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a NumPy processor straight on the event table, cut into chunks of the default size."""
+    """Run a NumPy processor straight on the event table, which is cut into chunks on the way."""
     processor = MissingMomentumSpectrum()
-    numbered = assign_chunks(read_table(spark, data_dir, "collisions"))
+    numbered = assign_chunks(read_table(spark, data_dir, "collisions"), MEDIUM_CHUNK_SIZE)
     return processors.run_processor(chunks.pack_chunks(numbered, processor.columns), processor)
 
 
 def map_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two new values per event from a function of the whole chunk: log momentum and its rank."""
     momenta = FragmentStore(spark, table_path(data_dir, "chunk_fragments")).chunks([JET_PT])
-    mapped = processors.map_chunks(momenta, momentum_log_and_rank, "log_pt double, pt_rank int")
-    return chunks.expand_chunks(mapped)
+    return chunks.expand_chunks(LOG_AND_RANK.vectors(momenta))
+
+
+def append_mapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append two columns made by NumPy code to a copy of the fragment store, and use one of them.
+
+    Returns the events that the stored rank marks as the hardest of their chunks.
+    """
+    table = FragmentStore(spark, table_path(data_dir, "chunk_fragments"))
+    store = table.copy_to(work_folder(spark, "append_mapped_columns"))
+    derive_fragments(store, LOG_AND_RANK)
+    events = chunks.expand_chunks(store.chunks([JET_PT, "log_pt", "pt_rank"]))
+    return events.where(F.col("pt_rank") == 1).drop("pt_rank")
 
 
 def run_processors_together(spark: SparkSession, data_dir: str) -> DataFrame:

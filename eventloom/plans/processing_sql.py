@@ -53,13 +53,23 @@ WITH {EVENTS} SELECT dataset, {bin_of("met", 0, 10)} AS bin, {SUMS} FROM events
 MAP_CHUNKS_SQL = f"""
 WITH {merged_fragments(pt="ak8puppijet0_pt")},
 events AS (
-    SELECT dataset, chunkindex, generate_subscripts(pt, 1) AS i, unnest(pt)::DOUBLE AS x FROM merged)
+    SELECT dataset, chunkindex, generate_subscripts(pt, 1) AS i, unnest(pt)::DOUBLE AS x
+    FROM merged)
 SELECT dataset, chunkindex, (i - 1)::INT AS pos, if(isfinite(x) AND x > 0, ln(x), -999) AS log_pt,
-       if(isfinite(x), rank() OVER (PARTITION BY dataset, chunkindex, isfinite(x) ORDER BY x DESC), 0)
-           ::INT AS pt_rank
+       if(isfinite(x),
+          rank() OVER (PARTITION BY dataset, chunkindex, isfinite(x) ORDER BY x DESC),
+          0)::INT AS pt_rank
 FROM events
 """
 
+APPEND_MAPPED_COLUMNS_SQL = f"""
+WITH {merged_fragments(pt="ak8puppijet0_pt")},
+events AS (SELECT dataset, chunkindex, generate_subscripts(pt, 1) AS i, unnest(pt) AS x FROM merged)
+SELECT dataset, chunkindex, (i - 1)::INT AS pos, x AS ak8puppijet0_pt,
+       if(x > 0, ln(x::DOUBLE), -999) AS log_pt
+FROM events WHERE isfinite(x) QUALIFY x = max(x) OVER (PARTITION BY dataset, chunkindex)
+"""
+
 RUN_PROCESSORS_TOGETHER_SQL = f"""
 WITH {EVENTS},
 jets AS (

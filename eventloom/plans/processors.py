@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.axes import clamped_bin
 from eventloom.functions.values import event_weight, finite
+from eventloom.jobs.derive import ChunkDerivation
 from eventloom.operators.histograms import Fill, fill_arrays
 from eventloom.operators.processors import Chunk, HistogramProcessor, Processor, Table
 from eventloom.plans.common import MASS_AXIS, MAX_MET, MET_AXIS, MIN_JET_MASS, MIN_JET_PT, PHOTONS
@@ -131,6 +132,9 @@ def momentum_log_and_rank(chunk: Chunk) -> Table:
     }
 
 
+LOG_AND_RANK = ChunkDerivation("log_pt double, pt_rank int", [JET_PT], momentum_log_and_rank)
+
+
 def object_histograms() -> list[HistogramProcessor]:
     """Three independent histograms: photon counts, muon momenta and the momenta of narrow jets."""
     weight, photons, muon = event_weight(), F.col(PHOTONS), "vmuoloose0_pt"

@@ -44,7 +44,7 @@ def cutflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def n_minus_one_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cut variable's histogram with all the other cuts applied, to judge that cut alone."""
+    """Each cut variable's histogram with all the other cuts applied, to study that cut alone."""
     cuts = {
         "pt": has_hard_jet(),
         "mass": finite(JET_MASS) >= MIN_JET_MASS,

@@ -25,7 +25,15 @@ from eventloom.functions.kinematics import (
     shifted_met,
 )
 from eventloom.functions.values import any_of, event_weight, finite, holds, ratio, record, within
-from eventloom.operators.catalog import BACKGROUND, DATA, SIGNAL, is_kind, of_kind, with_process
+from eventloom.operators.catalog import (
+    BACKGROUND,
+    DATA,
+    SIGNAL,
+    is_kind,
+    of_kind,
+    with_kind,
+    with_process,
+)
 from eventloom.operators.chunks import expand_chunks, screen_chunks
 from eventloom.operators.corrections import attach_corrections, weight_variations
 from eventloom.operators.histograms import fill_histogram
@@ -188,8 +196,7 @@ def wide_jet_histograms(
 
     A region takes only the events that one of its own triggers selected.
     """
-    kinds = catalog.select("dataset", "kind")
-    labelled = with_process(events, catalog).join(kinds, "dataset", "left")
+    labelled = with_kind(with_process(events, catalog), catalog)
     candidates = select_candidates(with_trigger_flags(labelled, menu, TRIGGERS), corrections)
     is_signal_region = F.col("region") == SIGNAL_REGION
     triggered = candidates.where(

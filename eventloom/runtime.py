@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_CONCURRENT_JOBS = 4
+# How much larger a table is assumed to be in memory than in compressed files.
+_UNPACKING_FACTOR = 16
 
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
@@ -120,6 +122,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return measure(frame).join_side()
 
 
+def lookup_side(table: DataFrame) -> DataFrame:
+    """Prepare a stored join side: broadcast if its files are small, else left to a shuffle.
+
+    Lookups go by dataset or run, the most skewed keys there are, so whether they shuffle the events
+    should not depend on the session's broadcast threshold.
+    """
+    on_disk = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(table) if on_disk * _UNPACKING_FACTOR <= MAX_BROADCAST_BYTES else table
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that must be small; a larger one is an error, never a partial answer."""
     rows = frame.limit(limit + 1).collect()

@@ -94,3 +94,15 @@ def fragments_schema(element_types: dict[str, str]) -> str:
         "fragment_id bigint, dataset string, chunkindex bigint, "
         f"columns struct<{vectors}>, written_at timestamp_ntz"
     )
+
+
+FRAGMENTS_SCHEMA = fragments_schema(
+    {
+        "ak4puppijet1_dphi08": "float",
+        "npholoose": "int",
+        JET_PT: "float",
+        "triggerbits": "bigint",
+        "passjson": "boolean",
+        "derived": "float",
+    }
+)

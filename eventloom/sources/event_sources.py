@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
@@ -13,7 +14,7 @@ from eventloom.functions.values import column
 from eventloom.operators.chunking import ReadOrder
 from eventloom.operators.columns import fail_where, require_distinct_names
 from eventloom.runtime import collect_bounded, local_frame
-from eventloom.sources.files import open_parquet, opened_locations
+from eventloom.sources.files import open_files, opened_locations, with_origin
 from eventloom.sources.filesystem import Location
 from eventloom.sources.manifests import SampleSet
 
@@ -37,7 +38,7 @@ class EventSource(Protocol):
 
 @dataclass(frozen=True)
 class TableSource:
-    """Events that carry ``file_id`` and ``entry``, from any format that Spark can read."""
+    """Events in one table, where ``file_id`` and ``entry`` say where each came from."""
 
     catalog: DataFrame
     events: DataFrame
@@ -46,8 +47,8 @@ class TableSource:
     def read(self, sample_set: SampleSet) -> DataFrame:
         """Join the events to the set's file list, which is broadcast if it is small."""
         mention = (F.col("mention")[name].alias(f"_{name}") for name in ("manifest_id", "place"))
-        files = sample_set.listing.join_side(sample_set.files.select("file_id", "dataset", *mention))
-        return self.events.drop("dataset").join(files, "file_id")
+        files = sample_set.files.select("file_id", "dataset", *mention)
+        return self.events.drop("dataset").join(sample_set.listing.join_side(files), "file_id")
 
 
 def catalog_of_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -59,40 +60,42 @@ def catalog_of_folder(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FileSource:
-    """Parquet files at their catalog paths below ``root``.
+    """Files at their catalog paths below ``root``, in any file format that Spark reads.
 
     Their schemas are united by column name, unless a ``schema`` is declared.
     """
 
     catalog: DataFrame
     root: str
+    file_format: str = "parquet"
     schema: str | None = None
+    options: Mapping[str, str] | None = None
     order: ClassVar[ReadOrder] = ReadOrder(("file_pos",), "row_pos", gapless=True)
 
     def read(self, sample_set: SampleSet) -> DataFrame:
         """Scan only the listed files, adding ``dataset``, ``file_pos`` and ``row_pos``."""
         spark = self.catalog.sparkSession
         root = Location(spark, self.root).qualified()
-        paths = sample_set.files.select("path").distinct()
-        listed = [row.path for row in collect_bounded(paths, MAX_FILES_PER_SCAN, "files in a set")]
-        labels = "dataset string, file_pos int, row_pos bigint"
-        if not listed:
-            return local_frame(spark, [], f"{labels}, {self.schema}" if self.schema else labels)
-
-        scan = open_parquet(spark, (f"{root}/{path}" for path in listed), self.schema)
-        require_distinct_names(["dataset", "file_pos", "row_pos", *scan.columns])
-
-        uris = opened_locations(scan)
-        if skipped := [path for path in listed if f"{root}/{path}" not in uris]:
-            raise InputError(f"{len(skipped)} listed files cannot be scanned, such as '{skipped[0]}'")
-        opened = [(path, uris[f"{root}/{path}"]) for path in listed]
-        files = sample_set.numbered_files().join(
-            local_frame(spark, opened, "path string, _uri string"), "path"
-        )
+        listed = collect_bounded(sample_set.files.select("path"), MAX_FILES_PER_SCAN, "files")
+        locations = {row.path: f"{root}/{row.path}" for row in listed}
+        if not locations:
+            return local_frame(spark, [], "dataset string, file_pos int, row_pos bigint")
+
+        scan = open_files(spark, locations.values(), self.schema, self.file_format, self.options)
+        labels = ["dataset", "file_pos", "row_pos"]
+        require_distinct_names([*labels, *scan.columns])
+        files = sample_set.numbered_files().join(_uris(scan, locations), "path")
         origins = sample_set.listing.join_side(files.select("_uri", "dataset", "file_pos"))
-        places = {"_uri": F.col("_metadata.file_path"), "row_pos": F.col("_metadata.row_index")}
-        labelled = scan.withColumns(places).join(origins, "_uri", "left")
+        labelled = with_origin(scan, self.file_format).join(origins, "_uri", "left")
         stray = F.concat(F.lit("read a file that is not listed: "), "_uri")
-        return fail_where(labelled, F.col("dataset").isNull(), stray).select(
-            "dataset", "file_pos", "row_pos", *map(column, scan.columns)
-        )
+        checked = fail_where(labelled, F.col("dataset").isNull(), stray)
+        return checked.select(*labels, *map(column, scan.columns))
+
+
+def _uris(scan: DataFrame, locations: Mapping[str, str]) -> DataFrame:
+    """Each path's ``_uri``. Spark silently skips some file names, which must not go unnoticed."""
+    opened = opened_locations(scan)
+    if skipped := [path for path, location in locations.items() if location not in opened]:
+        raise InputError(f"{len(skipped)} listed files cannot be scanned, such as '{skipped[0]}'")
+    pairs = ((path, opened[location]) for path, location in locations.items())
+    return local_frame(scan.sparkSession, pairs, "path string, _uri string")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,17 +66,14 @@ class EventStore:
         self.ledger.commit(base, {**extended, **(tables or {})})
         return extended[EVENTS][-1].rows
 
-    def append_columns(self, events: DataFrame, columns: Sequence[str]) -> int:
+    def append_columns(self, columns: DataFrame) -> int:
         """Store new columns, or newer values of old ones, and return their version, from 1.
 
-        ``events`` must hold every stored event of the datasets it covers, once. Only their keys and
-        ``columns`` are written.
+        ``columns`` has the key and the new values of every stored event of the datasets it covers.
         """
         base = self._loaded_snapshot()
-        key = _key_of(base)
-        require_distinct_names([*key, *columns])
-        require_columns(events.columns, [*key, *columns], "the append")
-        part = self.write_part(events.select(*key, *map(column, columns)), COLUMNS, clustered=True)
+        self._require_same_key(columns, base)
+        part = self.write_part(columns, COLUMNS, clustered=True)
         for name in _datasets(part):
             if _fingerprint([part], name) != _fingerprint(base.parts(EVENTS), name):
                 raise StoreError(f"the new columns do not match the stored events of '{name}'")
@@ -88,6 +84,13 @@ class EventStore:
         )
         return version
 
+    def compact(self) -> int:
+        """Rewrite many small loads and all appended columns as one part, which reads the same."""
+        base = self._loaded_snapshot()
+        part = self.write_part(self.scan(), clustered=False)
+        self.ledger.commit(base, {EVENTS: [part], COLUMNS: []})
+        return part.rows
+
     def scan(
         self,
         columns: Sequence[str] | None = None,
@@ -134,16 +137,18 @@ class EventStore:
         """The first unused chunk number of each stored dataset, known without reading events."""
         return _next_chunks(self.ledger.snapshot())
 
-    def write_part(self, events: DataFrame, table: str = EVENTS, clustered: bool = False) -> Part:
+    def write_part(
+        self, events: DataFrame, table: str = EVENTS, clustered: bool | None = None
+    ) -> Part:
         """Write and confirm events without publishing them.
 
-        Numbered events already lie together by dataset. Others, unless ``clustered``, are shuffled
-        into tasks of even size, so that a large dataset is split and a small one makes one file.
+        Events that are not ``clustered`` by dataset are first shuffled into tasks of even size, so
+        that a large dataset is split and a small one makes one file. Numbering clusters events.
         """
         key = _key_for(events.columns)
         require_distinct_names([*events.columns, _FOLDER])
         placed = events.withColumn(_FOLDER, F.xxhash64("dataset"))
-        if not clustered and "pos" not in key:
+        if not ("pos" in key if clustered is None else clustered):
             placed = placed.hint("rebalance", _FOLDER)
         part = self.ledger.write(placed, table, [_FOLDER])
 
@@ -199,7 +204,7 @@ class EventStore:
         names: Sequence[str],
         datasets: Collection[str] | None,
     ) -> DataFrame:
-        """Each dataset's values from the newest part that covers it, as ``_new`` and ``_version``."""
+        """Each dataset's ``_new`` values from the newest part that has it, and its ``_version``."""
         open_datasets = {n for part in parts for n in _datasets(part)}
         if datasets is not None:
             open_datasets &= set(datasets)

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventloom.runtime import local_frame
+from eventloom.operators.running import rows_before, with_running
+from eventloom.runtime import checkpoint, local_frame
 from eventloom.session import default_settings
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def open_parquet(spark: SparkSession, paths: Iterable[str], schema: str | None) -> DataFrame:
+def open_files(
+    spark: SparkSession,
+    paths: Iterable[str],
+    schema: str | None,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Scan paths, taken literally. Without a ``schema``, those of the files are united by name."""
     # Left alone, Spark starts a task per path as soon as there are more than 32.
     listing = {
@@ -23,9 +31,24 @@ def open_parquet(spark: SparkSession, paths: Iterable[str], schema: str | None)
             4 * spark.sparkContext.defaultParallelism
         ),
     }
-    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+    reader = spark.read.options(mergeSchema=schema is None).options(**(options or {}))
     with default_settings(spark, listing):
-        return reader.parquet(*(_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths))
+        return reader.load(literal_paths, file_format, schema)
+
+
+def with_origin(scan: DataFrame, file_format: str) -> DataFrame:
+    """Add each row's file as ``_uri``, and its place in that file, from 0, as ``row_pos``.
+
+    Only Parquet knows its row numbers. Rows of other formats are counted in the order of reading,
+    which costs a shuffle and a checkpoint.
+    """
+    origin = F.col("_metadata")
+    if file_format == "parquet":
+        return scan.withColumns({"_uri": origin["file_path"], "row_pos": origin["row_index"]})
+    order = {"_split": origin["file_block_start"], "_read": F.monotonically_increasing_id()}
+    as_read = checkpoint(scan.withColumns({"_uri": origin["file_path"], **order}))
+    return with_running(as_read, ["_uri"], list(order), {"row_pos": rows_before()}).drop(*order)
 
 
 def opened_locations(scan: DataFrame) -> dict[str, str]:

@@ -39,10 +39,15 @@ class Location:
 
     def create_text(self, text: str) -> bool:
         """Make this file appear with its whole content at once; false if it already exists."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = Location(self._spark, f"{self.qualified()}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._system.rename(draft, self._path)
+        return draft.move_to(self.qualified())
+
+    def move_to(self, path: str) -> bool:
+        """Rename this file or folder; false if the new name is taken."""
+        target = Location(self._spark, path)
+        return not target.exists() and self._system.rename(self._path, target._path)

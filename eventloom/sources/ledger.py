@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventloom.errors import StoreError
 from eventloom.runtime import concurrently
 from eventloom.session import WIDE_ROWS, default_settings
-from eventloom.sources.files import open_parquet
+from eventloom.sources.files import open_files
 from eventloom.sources.filesystem import Location
 
 DEFAULT_COMPRESSION = "zstd"
@@ -65,12 +65,11 @@ class Ledger:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._options = {"compression": DEFAULT_COMPRESSION, **(options or {})}
+        self._seen_version = 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest commit, or an earlier one."""
-        if version is None:
-            names = Location(self.spark, f"{self.root}/_commits").names()
-            version = max((int(m[1]) for m in map(_COMMIT_NAME.fullmatch, names) if m), default=0)
+        version = self._newest_version() if version is None else version
         if version == 0:
             return Snapshot()
         body = json.loads(self._commit_file(version).read_text())
@@ -113,7 +112,7 @@ class Ledger:
         paths: dict[str, list[str]] = {}
         for part in parts:
             paths.setdefault(part.schema, []).append(self.path(part))
-        return [open_parquet(self.spark, group, schema) for schema, group in paths.items()]
+        return [open_files(self.spark, group, schema) for schema, group in paths.items()]
 
     def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
         """A whole table as of a snapshot, by default the newest."""
@@ -123,7 +122,7 @@ class Ledger:
         return unite(self.scans(parts))
 
     def unlisted_folders(self) -> list[str]:
-        """Superseded and unfinished parts. They may be removed once nothing reads or writes them."""
+        """Superseded and unfinished parts, which may be removed once no job is using them."""
         listed = {part.folder for parts in self.snapshot().tables.values() for part in parts}
         return [
             f"{self.root}/{table}/{name}"
@@ -132,6 +131,16 @@ class Ledger:
             if re.fullmatch(r"[0-9a-f]{32}", name) and f"{table}/{name}" not in listed
         ]
 
+    def _newest_version(self) -> int:
+        """List the commits, of which a stream makes thousands, once; later look for the next."""
+        if not self._seen_version:
+            names = Location(self.spark, f"{self.root}/_commits").names()
+            versions = (int(match[1]) for match in map(_COMMIT_NAME.fullmatch, names) if match)
+            self._seen_version = max(versions, default=0)
+        while self._commit_file(self._seen_version + 1).exists():
+            self._seen_version += 1
+        return self._seen_version
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:010d}.json")
 

@@ -1,6 +1,6 @@
 """Sample manifests: JSON bodies of the form ``{sample set: {dataset: [path, ...]}}``.
 
-A manifest may come in instalments, as rows of ``manifest_id`` and ``body``. The ids give their order.
+A manifest may come in instalments, as rows of ``manifest_id`` and ``body``, in order of their ids.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ class SampleSet:
 
 
 def resolve_sample_set(manifests: DataFrame, catalog: DataFrame, name: str) -> SampleSet:
-    """Find a sample set's files. A path listed twice under a dataset counts where it first stood."""
+    """Find a sample set's files. A path listed twice for a dataset counts where it first stood."""
     mentions = (
         manifest_entries(manifests)
         .where(F.col("sample_set") == name)

@@ -11,8 +11,6 @@ from eventloom.sources.ledger import Ledger, Snapshot
 
 log = logging.getLogger(__name__)
 
-REJECTED_CHUNKS = "rejected_chunks"
-
 
 def save_results(
     path: str, results: Mapping[str, DataFrame], reports: Mapping[str, DataFrame] | None = None

@@ -62,7 +62,7 @@ class _VectorStore:
         return unite(self._scans())
 
     def replace(self, records: DataFrame, **reports: DataFrame) -> DataFrame:
-        """Make ``records`` the whole content, numbered if they have no ids; return them as stored."""
+        """Make ``records`` the whole content, with new ids if need be; return them as stored."""
         return self._publish(self.ledger.snapshot().emptied(), records, 0, reports)
 
     def append(self, records: DataFrame, **reports: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ class _VectorStore:
         if "written_at" not in records.columns:
             records = records.withColumn("written_at", _timestamp(datetime.now(UTC)))
         others = [name for name in records.columns if name != self.id_column]
-        written = self.ledger.write_all({RECORDS: records.select(self.id_column, *others), **reports})
+        records = records.select(self.id_column, *others)
+        written = self.ledger.write_all({RECORDS: records, **reports})
 
         (part,) = written[RECORDS]
         (stored,) = self.ledger.scans([part])
@@ -106,7 +107,7 @@ class _VectorStore:
 
 
 class LongStore(_VectorStore):
-    """One record per column of a chunk. Files are sorted by column, so readers can skip the rest."""
+    """One record per column of a chunk. Files are sorted by column, so readers skip the rest."""
 
     id_column = "record_id"
     file_order = ("column_name", *CHUNK_KEY)

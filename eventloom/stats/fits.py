@@ -100,7 +100,8 @@ def fit_peak(
         x = model.low + (group["strip"].to_numpy()[:, None] + (nodes + 1) / 2) * strip_width
         return pd.DataFrame([(*key, group["n"].sum(), *model.fit(x.ravel(), weights.ravel()))])
 
-    schema = f"{strips.select(*by, 'n').schema.toDDL()}, share double, position double, width double"
+    known = strips.select(*by, "n").schema.toDDL()
+    schema = f"{known}, share double, position double, width double"
     return strips.groupBy(*by).applyInPandas(fit_group, schema).where(F.col("n") >= min_events)
 
 

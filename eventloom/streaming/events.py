@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,17 +89,18 @@ class HourlyMonitor(StreamJob):
         )
         hour = F.col("hour_start")
         arrived = measure(sums, first=F.min(hour).cast("string"), last=F.max(hour).cast("string"))
+        touched = arrived.join_side(arrived.frame.select(_HOUR).distinct())
 
-        unseen = arrived.frame.select(_COLLISION).dropna()
-        terms = [arrived.frame]
+        unseen, terms = arrived.frame.select(_COLLISION).dropna(), [arrived.frame]
         if self._hours.exists(state):
-            touched = arrived.join_side(arrived.frame.select(_HOUR).distinct())
+            terms.append(self._hours.read(state, touched))
+        if nearby := [p for p in state.parts("collisions") if _overlap(p.details, arrived.metrics)]:
             span = (F.lit(arrived.metrics[end]).cast("timestamp_ntz") for end in ("first", "last"))
-            seen = self.ledger.read("collisions", state).where(hour.between(*span))
+            seen = unite(self.ledger.scans(nearby)).where(hour.between(*span))
             unseen = unseen.join(seen.join(touched, _HOUR, "left_semi"), _COLLISION, "left_anti")
-            terms.append(self._hours.read(state, touched))
 
-        part = self.ledger.write(unseen.sortWithinPartitions(hour), "collisions")
+        written = self.ledger.write(unseen.sortWithinPartitions(hour), "collisions")
+        part = replace(written, details=arrived.metrics)
         terms.append(self.ledger.scans([part])[0].withColumn("n_collisions", F.lit(1)))
         return {
             "collisions": [*state.parts("collisions"), part],
@@ -115,6 +117,11 @@ class HourlyMonitor(StreamJob):
         )
 
 
+def _overlap(a: Mapping[str, str | None], b: Mapping[str, str | None]) -> bool:
+    """Whether two spans of hours share one. The span of an empty batch has no ends."""
+    return bool(a["first"] and b["first"]) and a["first"] <= b["last"] and b["first"] <= a["last"]
+
+
 def _start_of_hour(moment: Column) -> Column:
     """Truncate a wall-clock time. ``date_trunc`` would move it through the session's time zone."""
     fields = (F.year(moment), F.month(moment), F.day(moment), F.hour(moment))

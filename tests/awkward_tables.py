@@ -220,7 +220,8 @@ class _Maker:
             factors = self.pick([0.5, 1.25]), self.pick([None, 1.5]), self.pick([None, 0.25])
             rows.append((correction_id, name, *x, *y, *factors))
         numbers = ("x_low", "x_high", "y_low", "y_high", "factor", "factor_up", "factor_down")
-        return _table(rows, correction_id=_LONG, correction=_TEXT, **dict.fromkeys(numbers, _DOUBLE))
+        types = dict.fromkeys(numbers, _DOUBLE)
+        return _table(rows, correction_id=_LONG, correction=_TEXT, **types)
 
 
 _PATHS = {
@@ -248,8 +249,8 @@ def _manifests() -> pa.Table:
         "Test_Skim": {"007": [unlisted]},
     }
     ignored = json.dumps({"test_skim": {"wrong": [unlisted]}})
-    corrupted = [ignored[:-1], ignored + "x", ignored * 2, f"[{ignored}]", ignored.replace('"', "'")]
-    bodies = [json.dumps(first), None, "", "null", *corrupted, json.dumps(second), json.dumps(first)]
+    broken = [ignored[:-1], ignored + "x", ignored * 2, f"[{ignored}]", ignored.replace('"', "'")]
+    bodies = [json.dumps(first), None, "", "null", *broken, json.dumps(second), json.dumps(first)]
     return _table(list(enumerate(bodies, -2))[::-1], manifest_id=_LONG, body=_TEXT)
 
 

@@ -54,7 +54,8 @@ def test_a_range_of_chunks_is_numbered_as_in_the_whole(frame, any_join_strategy,
 
 
 def test_ranges_divide_the_chunks_evenly(frame):
-    keys = frame("dataset string, chunkindex int", [(d, n) for d in "abb" for n in range(0, 60, 10)])
+    rows = [(dataset, number) for dataset in "abb" for number in range(0, 60, 10)]
+    keys = frame("dataset string, chunkindex int", rows)
     shares = chunking.split_chunks(keys, 3)
     assert [(share.first, share.last) for share in shares] == [
         (("a", 0), ("a", 30)),

@@ -44,7 +44,8 @@ def test_numpy_and_spark_find_the_same_cell(frame):
     assert loaded["c"].lookup(np.array(values), factor="factor_up").tolist() == expected
     assert loaded["absent"].lookup(np.array(values)).tolist() == [1.0] * 7
     events = frame("x double", [(value,) for value in values])
-    attached = corrections.attach_corrections(events, table, {"c": ["x"], "absent": ["x"]}).collect()
+    inputs = {"c": ["x"], "absent": ["x"]}
+    attached = corrections.attach_corrections(events, table, inputs).collect()
     assert [row.c_correction.factor_up for row in attached] == expected
     assert {row.absent_correction.factor for row in attached} == {1.0}
 
@@ -54,7 +55,7 @@ def test_datasets_that_cannot_be_normalised_are_explained(frame):
     catalog = [("data", "data", None), ("fine", None, 2.0), ("no_xsec", "signal", math.nan)]
     weighted, unscaled = normalise_to_luminosity(
         frame("dataset string, scale1fb float", weights.items()),
-        frame("dataset string, kind string, xsec_pb double", [*catalog, ("cancels", "signal", 1.0)]),
+        frame("dataset string, kind string, xsec_pb double", [*catalog, ("cancels", None, 1.0)]),
         luminosity=10,
     )
     assert_rows(weighted.dropna().drop("scale1fb"), [("data", 1.0), ("fine", 20.0)])

@@ -39,7 +39,7 @@ def test_quantile_estimates_are_close_in_rank(spark, tables, events):
 
 def test_overlap_estimates_are_close_to_exact_counts(spark, tables, events):
     identified = events[events.kind == "data"].dropna(subset=["runnum", "lumisec", "evtnum"])
-    sets = {name: set(zip(g.runnum, g.lumisec, g.evtnum)) for name, g in identified.groupby("dataset")}
+    sets = {n: set(zip(g.runnum, g.lumisec, g.evtnum)) for n, g in identified.groupby("dataset")}
     rows = sorted(recorded_data.approx_dataset_overlap(spark, tables).collect())
     assert [row[:2] for row in rows] == list(itertools.combinations(sorted(sets), 2))
     for a, b, in_a, in_b, in_either, shared in rows:
@@ -82,8 +82,8 @@ def test_correlations_survive_large_offsets_and_constant_columns(frame):
     rows = [("k", 1e12 + n, 1e12 - 2 * n, 0.1, 1.0 if n == 0 else None) for n in range(50)]
     events = frame("kind string, a double, b double, flat double, rare double", rows).repartition(4)
     found = column_correlations(events, ["a", "b", "flat", "rare"], "kind").where("column_a = 'a'")
-    expected = [("k", "a", "b", 50, -1.0), ("k", "a", "flat", 50, None), ("k", "a", "rare", 1, None)]
-    assert_rows(found, expected)
+    expected = [("b", 50, -1.0), ("flat", 50, None), ("rare", 1, None)]
+    assert_rows(found.drop("kind", "column_a"), expected)
 
 
 def test_one_pass_gives_the_same_peak_as_iterating_over_all_values(frame):

@@ -7,6 +7,7 @@ import pytest
 from eventloom import cli
 from eventloom.errors import InputError, SchemaError, StoreError, UnknownSampleSet
 from eventloom.jobs.ingest import ingest, ingest_new_files, ingest_resumably
+from eventloom.session import default_settings
 from eventloom.sources.event_sources import FileSource, catalog_of_folder
 from eventloom.sources.event_store import EventStore
 from eventloom.sources.results import load_result
@@ -96,6 +97,25 @@ def test_a_source_column_may_not_be_called_dataset(site):
         site.load()
 
 
+def test_text_files_keep_their_order_across_splits(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text("k\n" + "".join(f"{k}\n" for k in range(500)))
+    (tmp_path / "manifest.json").write_text(json.dumps({"main": {"d": ["a.csv"]}}))
+    root, store = str(tmp_path / "files"), EventStore(spark, tmp_path / "store")
+    source = FileSource(catalog_of_folder(spark, root), root, "csv", "k int", {"header": "true"})
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        ingest(str(tmp_path / "manifest.json"), "main", source, store, chunk_size=100)
+    assert_rows(store.scan(["k"]), [("d", *divmod(k, 100), k) for k in range(500)])
+
+
+def test_a_listed_file_that_spark_would_skip_is_an_error(site, frame):
+    site.write_file("_hidden.parquet", FILES[C])
+    site.write_manifest("2.json", json.dumps({"odd": {"d": [C, "_hidden.parquet"]}}))
+    catalog = frame("file_id int, path string", enumerate([C, "_hidden.parquet"]))
+    with pytest.raises(InputError, match="_hidden.parquet"):
+        ingest(site.manifests, "odd", FileSource(catalog, site.files), site.store)
+
+
 def test_a_resumed_load_equals_an_unbroken_one(site):
     site.load("other")
     assert not site.load(job=ingest_resumably, instalments=3, stop_after=1)
@@ -125,7 +145,13 @@ def test_late_files_get_new_chunks_once(spark, frame, tmp_path):
     assert [ingest_new_files(frame(schema, rows), store, 2) for rows in offers] == [3, 2, 0]
     assert_rows(
         store.scan(["file_id", "load_number"]),
-        [("a", 0, 0, 5, 1), ("a", 0, 1, 5, 1), ("a", 1, 0, 5, 1), ("a", 2, 0, 1, 2), ("b", 0, 0, 2, 2)],
+        [
+            ("a", 0, 0, 5, 1),
+            ("a", 0, 1, 5, 1),
+            ("a", 1, 0, 5, 1),
+            ("a", 2, 0, 1, 2),
+            ("b", 0, 0, 2, 2),
+        ],
     )
 
 

@@ -37,7 +37,8 @@ def test_events_survive_every_layout_unchanged(spark, values, chunk_size):
     schema = "dataset string, chunkindex int, pos int, x double, bits bigint, flag boolean"
     packed = chunks.pack_chunks(local_frame(spark, rows[::-1], schema), TYPES)
     long = chunks.unpivot_columns(packed).withColumn("record_id", F.lit(1))
-    stored = fragments.to_fragments(records.pivot_columns(long, TYPES), F.lit(1).alias("fragment_id"))
+    pivoted = records.pivot_columns(long, TYPES)
+    stored = fragments.to_fragments(pivoted, F.lit(1).alias("fragment_id"))
     assert_rows(chunks.expand_chunks(fragments.merge_fragments(stored)), rows)
 
 
@@ -78,7 +79,7 @@ def test_strict_mode_refuses_repeated_records_and_passes_sound_ones(frame):
         return records.records_to_events(stored, {"a": "int"}, strict=True)[0].count()
 
     assert count(first) == 1
-    with pytest.raises(PySparkException, match="repeated record in dataset 'd', chunk 0, column 'a'"):
+    with pytest.raises(PySparkException, match="repeated record .* chunk 0, column 'a'"):
         count(first, second)
 
 

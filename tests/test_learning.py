@@ -78,7 +78,11 @@ def test_a_lone_event_gets_a_neutral_prediction(frame, tmp_path):
 def test_an_odd_combination_of_common_values_ranks_high(frame, tmp_path):
     a, noise, c = np.random.default_rng(2).normal(size=(3, 500))
     ordinary = zip(["ordinary"] * 500, a, a + noise / 10, c)
-    planted = [("combination", 1.5, -1.5, 0.0), ("extreme", 0.0, 0.0, 1e4), ("blank", None, None, None)]
+    planted = [
+        ("combination", 1.5, -1.5, 0.0),
+        ("extreme", 0.0, 0.0, 1e4),
+        ("blank", None, None, None),
+    ]
     events = frame("name string, a double, b double, c double", [*ordinary, *planted])
     features = {name: F.col(name) for name in "abc"}
     ranked = score_anomalies(events, features, tmp_path).orderBy(F.desc("anomaly_score")).collect()

@@ -90,7 +90,8 @@ def test_events_of_large_files_are_numbered_without_a_shuffle(spark, explain):
     events = spark.range(300_000).select(
         F.lit("d").alias("dataset"), F.lit(0).alias("file_id"), F.col("id").alias("entry")
     )
-    assert explain(chunking.assign_chunks(events, order=chunking.ReadOrder(gapless=True))).shuffles == 0
+    numbered = chunking.assign_chunks(events, order=chunking.ReadOrder(gapless=True))
+    assert explain(numbered).shuffles == 0
 
 
 def test_one_huge_file_is_numbered_by_all_tasks(spark):

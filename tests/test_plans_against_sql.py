@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,8 +20,21 @@ def statement_of(plan) -> str | None:
 EXACT_PLANS = {name: plan for name, plan in find_plans().items() if statement_of(plan)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons side by side, since one alone leaves most cores idle."""
+
+    def compare(plan, data_dir):
+        assert_matches_sql(plan(spark, data_dir), statement_of(plan), data_dir)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["plan"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["standard_tables", "awkward_tables"])
 @pytest.mark.parametrize("plan", EXACT_PLANS.values(), ids=list(EXACT_PLANS))
-def test_plan_matches_its_sql(spark, request, plan, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(plan(spark, data_dir), statement_of(plan), data_dir)
+def test_plan_matches_its_sql(comparisons, plan, tables):
+    comparisons[plan, tables].result()

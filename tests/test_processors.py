@@ -58,7 +58,8 @@ def test_the_merged_result_does_not_depend_on_chunk_size(events, chunk_size):
 
 
 def test_expression_processors_agree_with_numpy_and_with_running_alone(events, tmp_path):
-    spectrum = HistogramProcessor("x", ["x", "w"], [Fill({"bin": AXIS.index("x")}, weight=F.col("w"))])
+    weighted = Fill({"bin": AXIS.index("x")}, weight=F.col("w"))
+    spectrum = HistogramProcessor("x", ["x", "w"], [weighted])
     heavy = HistogramProcessor("heavy", ["w"], [Fill({"bin": AXIS.index("w")}, F.col("w") > 1)])
     results = analyse_events(events(2), [spectrum, heavy], tmp_path)
     assert_rows(results["x"], HISTOGRAM)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventloom.errors import SchemaError, StoreError
 from eventloom.jobs.derive import (
+    ChunkDerivation,
     Derivation,
     derive_events,
     derive_fragments,
@@ -111,7 +112,7 @@ def test_the_newest_append_wins_dataset_by_dataset(spark, store, tmp_path):
 @pytest.mark.parametrize("positions", [[0], [0, 0], [0, 2], [0, 1, 1]])
 def test_an_append_must_cover_its_datasets_exactly(store, frame, positions):
     with pytest.raises(StoreError, match="do not match the stored events of '007'"):
-        store.append_columns(frame(EVENTS, [("007", 0, pos, 1.0, 1) for pos in positions]), ["a"])
+        store.append_columns(frame(EVENTS, [("007", 0, pos, 1.0, 1) for pos in positions]))
 
 
 def test_an_upsert_drops_all_of_a_dataset_and_touches_no_other(store, frame):
@@ -130,6 +131,15 @@ def test_chunk_numbers_are_never_given_twice(store, frame):
     assert_rows(store.scan(), [*ROWS, ("sig", 1, 0, 0.0, None)])
 
 
+def test_numpy_columns_are_appended_and_compaction_folds_them_in(store):
+    derive_events(store, ChunkDerivation("sum double", ["a"], lambda c: {"sum": c["a"].cumsum()}))
+    expected = [(*row, total) for row, total in zip(ROWS, [0.5, 2.0, 2.0])]
+    assert_rows(store.scan(), expected)
+    store.compact()
+    assert_rows(store.scan(), expected)
+    assert len(store.scan().inputFiles()) == 2
+
+
 def test_a_rerun_replaces_the_skims(frame, tmp_path):
     events = frame(EVENTS, ROWS)
     for cut in (0, 1.75):
@@ -160,7 +170,8 @@ def test_a_strict_derivation_appends_nothing_if_one_chunk_is_bad(fragment_store)
 
 def test_a_second_refresh_appends_nothing(fragment_store):
     def actions(derivation):
-        return [row.action for row in sorted(refresh_fragments(fragment_store, derivation).collect())]
+        rows = sorted(refresh_fragments(fragment_store, derivation).collect())
+        return [row.action for row in rows]
 
     assert actions(TOTAL) == ["refreshed", "blocked", "kept"]
     assert actions(TOTAL) == ["kept", "blocked", "kept"]

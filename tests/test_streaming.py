@@ -1,11 +1,14 @@
 """Each job takes three batches and crashes twice on the way: before and after publishing one."""
 
+import math
+import operator
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from eventloom import cli
 from eventloom.jobs.derive import Derivation
 from eventloom.operators.histograms import fill_histogram
 from eventloom.runtime import local_frame
@@ -81,13 +84,15 @@ def test_late_and_repeated_events_update_their_hour(spark, tmp_path, feed):
     # This hour does not exist in the session's time zone, which skips it for summer time.
     march, june = datetime(2024, 3, 10, 2), datetime(2024, 6, 1)
     late = march.replace(minute=59)
-    schema = "dataset string, recorded_at timestamp_ntz, runnum int, lumisec int, evtnum int, pfmet float"
+    schema = """
+        dataset string, recorded_at timestamp_ntz, runnum int, lumisec int, evtnum int, pfmet float
+    """
     *_, hours = feed(
         HourlyMonitor(spark, tmp_path / "out"),
         schema,
         [("d", march, 1, 1, 1, 10.0), ("d", june, 1, 1, 1, None)],
         [("d", None, 1, 1, 5, 1.0)],
-        [("d", late, 1, 1, 1, 20.0), ("d", late, 1, 1, 2, float("nan")), ("d", late, 1, None, 3, 0.0)],
+        [("d", late, 1, 1, 1, 20.0), ("d", late, 1, 1, 2, math.nan), ("d", late, 1, None, 3, 0.0)],
     )
     assert_rows(hours, [("d", march, 4, 2, 1, 10.0), ("d", june, 1, 1, 1, None)])
 
@@ -109,7 +114,7 @@ def test_a_chunk_is_processed_when_complete_and_again_when_renewed(spark, tmp_pa
 
 
 def test_a_derived_vector_is_inserted_removed_and_restored(spark, tmp_path, feed):
-    job = LiveDerivation(spark, tmp_path / "out", Derivation("total", ["a", "b"], lambda a, b: a + b))
+    job = LiveDerivation(spark, tmp_path / "out", Derivation("total", ["a", "b"], operator.add))
     states = feed(
         job,
         FRAGMENTS,
@@ -136,6 +141,15 @@ def test_a_retry_takes_back_even_a_wildly_wrong_attempt(spark, tmp_path, feed):
     assert totals == [{1: 1e30, 2: 1.0}, {1: 0.75}, {1: 0.75}]
 
 
+def test_the_command_line_catches_up_and_stops(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "out")
+    frame(LONG_RECORDS_SCHEMA, [long_record(1, 0, "x", [1.0])]).write.parquet(inbox)
+    processor = ["--processor", "tests.examples:Spectrum"]
+    cli.main(["stream", "--inbox", inbox, "--output", output, *processor])
+    assert ChunkAssembly(spark, output, Spectrum()).read().first().status == "done"
+
+
 def test_merging_the_parts_of_a_keyed_table_changes_no_row(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(base, "MAX_PARTS", 2)
     ledger, expected = Ledger(spark, tmp_path), {}

@@ -1,5 +1,6 @@
 """The complete search against a plain loop over events, and its fit against known signals."""
 
+import itertools
 import math
 import re
 from collections import defaultdict
@@ -29,16 +30,18 @@ def stored_events(tables):
     chunks = defaultdict(dict)
     for _, dataset, chunk, name, data, *_ in winners:
         if name in ANALYSIS_COLUMNS:
-            chunks[dataset, chunk][name] = data["ints"] if data["floats"] is None else data["floats"]
+            chunks[dataset, chunk][name] = data["ints"] or data["floats"] or []
     for (dataset, _), vectors in chunks.items():
-        if len(set(map(len, vectors.values()))) == 1 and {JET + "pt", JET + "msd"} <= vectors.keys():
+        aligned = len(set(map(len, vectors.values()))) == 1
+        if aligned and {JET + "pt", JET + "msd"} <= vectors.keys():
             for values in zip(*vectors.values()):
                 usable = {n: x for n, x in zip(vectors, values) if math.isfinite(x) and x != -999}
                 yield dataset, defaultdict(lambda: math.nan, usable)
 
 
 def region_of(e):
-    good_jet = abs(e[JET + "eta"]) < 2.5 and 40 <= e[JET + "msd"] < 240 and 0 <= e[JET + "n2sdb1"] < 0.3
+    central = abs(e[JET + "eta"]) < 2.5
+    good_jet = central and 40 <= e[JET + "msd"] < 240 and 0 <= e[JET + "n2sdb1"] < 0.3
     flags = e["passjson"], e[JET + "istightvjet"], e["neleloose"], e["ntau"]
     if not good_jet or flags != (1, 1, 0, 0):
         return None
@@ -69,10 +72,11 @@ def factor_of(cells, name, point, side):
 def variations_of(e, cells):
     """Name, jet momentum, missing momentum and weight of each variation of a simulated event."""
     sources = [*wide_jet.CORRECTIONS, "jes", "jer"]
-    for source, side in [("nominal", None), *((s, side) for s in sources for side in ("up", "down"))]:
+    for source, side in [("nominal", None), *itertools.product(sources, ("up", "down"))]:
         pt, met, weight = e[JET + "pt"], e["pfmet"], np.nan_to_num(e["scale1fb"], nan=1.0)
         for name, inputs in wide_jet.CORRECTIONS.items():
-            weight *= factor_of(cells, name, [e[n] for n in inputs], side if name == source else None)
+            point = [e[column] for column in inputs]
+            weight *= factor_of(cells, name, point, side if name == source else None)
         if source in ("jes", "jer"):
             pt = e[f"{JET}pt_{source}{side}"]
             met = math.hypot(
@@ -101,14 +105,17 @@ def test_the_search_equals_a_loop_over_events(spark, standard_tables):
         is_data, process = catalog[dataset]["kind"] == "data", catalog[dataset]["process"]
         for name, pt, met, weight in as_recorded if is_data else variations_of(e, cells):
             if (pt >= 450 and met < 140) if region == "signal" else pt >= 400:
-                expected[process or "unknown", region, name, int(e[JET + "msd"] // 10) - 3] += [weight]
+                mass_bin = int(e[JET + "msd"] // 10) - 3
+                expected[process or "unknown", region, name, mass_bin].append(weight)
 
     histograms = wide_jet.full_wide_jet_analysis(spark, standard_tables)
-    mass = regroup(histograms.where("histogram = 'jet_mass'"), ["process", "region", "variation", "bin"])
+    cell = ["process", "region", "variation", "bin"]
+    mass = regroup(histograms.where("histogram = 'jet_mass'"), cell)
     assert {key[1] for key in expected} == {"signal", "muon"}
     assert_rows(mass, [(*k, len(w), sum(w), sum(x * x for x in w)) for k, w in expected.items()])
 
-    entries = histograms.where("variation = 'nominal'").groupBy("histogram").agg(F.sum("n")).collect()
+    nominal = histograms.where("variation = 'nominal'")
+    entries = nominal.groupBy("histogram").agg(F.sum("n")).collect()
     assert len(entries) == 12 and len({total for _, total in entries}) == 1
 
 
@@ -123,7 +130,7 @@ def fit(frame, observed, variance=1e-9, **shifted_background):
     yields = {("data", "nominal"): observed, ("signal", "nominal"): SIGNAL}
     for variation, values in {"nominal": BACKGROUND, **shifted_background}.items():
         yields["background", variation] = values
-    rows = [(*key, "r", k, y, variance) for key, values in yields.items() for k, y in enumerate(values)]
+    rows = [(*key, "r", k, y, variance) for key in yields for k, y in enumerate(yields[key])]
     shifts = ["shape"] if shifted_background else []
     fitted = fit_signal_strength(frame(TEMPLATES, rows), ["region"], ["bin"], shifts)
     return {row.parameter: row for row in fitted.collect()}
