@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventloom.functions.values import column
 from eventloom.operators.columns import require_distinct_names
 from eventloom.operators.running import (
     measure_running,
@@ -22,7 +23,14 @@ from eventloom.operators.running import (
     sum_overall,
     with_running,
 )
-from eventloom.runtime import Measured, broadcast_if_small, collect_bounded, local_frame, measure
+from eventloom.runtime import (
+    Measured,
+    broadcast_if_small,
+    collect_bounded,
+    local_frame,
+    lookup_side,
+    measure,
+)
 from eventloom.schema import CHUNK_KEY, DEFAULT_CHUNK_SIZE
 
 # A block covers 2**BLOCK_BITS entries of a file, and a span about 2**SPAN_BITS events at most.
@@ -122,7 +130,7 @@ def number_events(
     if first_chunks:
         schema = "dataset string, _first_chunk int"
         firsts = local_frame(events.sparkSession, first_chunks.items(), schema)
-        placed = placed.join(firsts, "dataset", "left")
+        placed = placed.join(lookup_side(firsts), "dataset", "left")
         chunkindex += F.coalesce("_first_chunk", F.lit(0))
     numbers = {"chunkindex": chunkindex.cast("int"), "pos": (ordinal % chunk_size).cast("int")}
     return placed.withColumns(numbers).drop(*set(placed.columns) - set(events.columns))
@@ -137,9 +145,8 @@ def _count_in_place(events: DataFrame, blocks: DataFrame, order: ReadOrder) -> D
 
 
 def _rank_in_spans_of_dataset(events: DataFrame, blocks: Measured, order: ReadOrder) -> DataFrame:
-    """Broadcast the offsets, and shuffle into spans that are short enough to occupy all cores."""
-    fair_share = blocks.metrics["events"] // events.sparkSession.sparkContext.defaultParallelism
-    bits = min(max(fair_share.bit_length() - 2, BLOCK_BITS), SPAN_BITS)
+    """Broadcast the offsets, and shuffle the events into spans that may cross files."""
+    bits = _span_bits(events.sparkSession, blocks.metrics["events"])
     spans = blocks.join_side(blocks.frame.withColumn("_span", F.shiftright("_offset", bits)))
     in_blocks = events.withColumn("_block", order.part_of_file(BLOCK_BITS))
     return _rank(in_blocks.join(spans, [*order.file_key, "_block"]), ["dataset", "_span"], order)
@@ -172,6 +179,27 @@ def _rank(events: DataFrame, span_key: Sequence[str], order: ReadOrder) -> DataF
     return events.withColumn("_ordinal", start + F.row_number().over(span) - 1)
 
 
+def _span_bits(spark: SparkSession, events: int) -> int:
+    """The log of a span's length: long for good files, but short enough to occupy all cores."""
+    fair_share = events // spark.sparkContext.defaultParallelism
+    return min(max(fair_share.bit_length() - 2, BLOCK_BITS), SPAN_BITS)
+
+
+def cluster_by_dataset(events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle events so that a small dataset lies together and a large one in many even shares.
+
+    Each dataset is salted in proportion to its counted size. ``key`` is unique and ends in an
+    integer; events that differ little in it stay together.
+    """
+    counts = events.groupBy("dataset").agg(F.count("*").alias("_events"))
+    sizes = measure(counts, events=F.sum("_events"))
+    bits = _span_bits(events.sparkSession, sizes.metrics["events"] or 0)
+    neighbours = F.xxhash64(*key[:-1], F.shiftright(key[-1], BLOCK_BITS))
+    salt = F.pmod(neighbours, F.shiftright("_events", bits) + 1)
+    salted = events.join(sizes.join_side(), "dataset", "left").repartition("dataset", salt)
+    return salted.select(*map(column, events.columns))
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact for all 64 bits."""
     return F.call_function("div", dividend, F.lit(divisor))

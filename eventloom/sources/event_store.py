@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from eventloom.errors import SchemaError, StoreError
 from eventloom.functions.values import column
+from eventloom.operators.chunking import cluster_by_dataset
 from eventloom.operators.chunks import pack_chunks
 from eventloom.operators.columns import require_columns, require_distinct_names
 from eventloom.runtime import collect_bounded, local_frame
@@ -142,14 +143,13 @@ class EventStore:
     ) -> Part:
         """Write and confirm events without publishing them.
 
-        Events that are not ``clustered`` by dataset are first shuffled into tasks of even size, so
-        that a large dataset is split and a small one makes one file. Numbering clusters events.
+        Unless they lie ``clustered`` by dataset, as numbered events do, they are shuffled first.
         """
         key = _key_for(events.columns)
         require_distinct_names([*events.columns, _FOLDER])
-        placed = events.withColumn(_FOLDER, F.xxhash64("dataset"))
         if not ("pos" in key if clustered is None else clustered):
-            placed = placed.hint("rebalance", _FOLDER)
+            events = cluster_by_dataset(events, key)
+        placed = events.withColumn(_FOLDER, F.xxhash64("dataset"))
         part = self.ledger.write(placed, table, [_FOLDER])
 
         facts = [F.count("*").alias("events"), F.bit_xor(F.xxhash64(*key[1:])).alias("key_hash")]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventloom.runtime import concurrently
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of them."""
@@ -17,4 +19,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several tables."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
