@@ -95,8 +95,7 @@ def _view(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.layout == "events":
         events = preview_events(store.scan(options.columns), options.events, store.scan([]).columns)
     else:
-        chunks = store.chunks(dict.fromkeys(options.columns, "double"))
-        events = preview_chunks(chunks, options.events)
+        events = preview_chunks(store.chunks(options.columns), options.events)
     events.show(options.events, truncate=False)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from eventloom.errors import StoreError
 from eventloom.operators.chunking import split_chunks
-from eventloom.operators.chunks import split_on_problem
+from eventloom.operators.chunks import Columns, split_on_problem
 from eventloom.operators.corrections import load_corrections
 from eventloom.operators.processors import (
     HistogramProcessor,
     Processor,
     chunk_outcomes,
     partial_results,
+    run_on_events,
     run_together,
 )
 from eventloom.runtime import checkpoint
@@ -33,10 +34,10 @@ class ChunkStore(Protocol):
 
     ledger: Ledger
 
-    def chunks(self, columns: Mapping[str, str]) -> DataFrame:
+    def chunks(self, columns: Columns) -> DataFrame:
         """A chunk frame of only these columns."""
 
-    def chunk_keys(self, columns: Mapping[str, str]) -> DataFrame:
+    def chunk_keys(self, columns: Columns) -> DataFrame:
         """The keys of those chunks, possibly repeated."""
 
 
@@ -54,6 +55,9 @@ def analyse(
     finds the corrections, by name, in ``chunk.side_input``.
     """
     side_input = None if corrections is None else load_corrections(corrections)
+    if isinstance(store, EventStore) and not processor.needs_whole_chunks:
+        merged = run_on_events(store.scan(list(processor.columns)), processor, side_input)
+        return save_result(output, RESULT, merged)
     outcomes = chunk_outcomes(store.chunks(processor.columns), processor, side_input, strict)
     return _merge_and_save(checkpoint(outcomes), processor, output)
 
@@ -70,7 +74,8 @@ def analyse_resumably(
     """Like ``analyse``, but process only the chunks that have no saved outcome in ``output`` yet.
 
     They are worked off in ranges of chunk keys, and each range's outcomes are published when it is
-    done, so a restart counts every chunk exactly once. Returns None if chunks remain.
+    done, so a restart counts every chunk exactly once. Returns None if chunks remain. An outcome
+    is kept even if its chunk is rewritten later; take a new ``output`` to start afresh.
 
     Args:
         stop_after: end this run after so many instalments, to fit a time slot

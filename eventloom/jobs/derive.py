@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventloom.operators.chunk_arrays import Chunk, Table
 from eventloom.operators.chunks import (
     derive_vector,
     expand_chunks,
@@ -18,7 +19,7 @@ from eventloom.operators.chunks import (
 )
 from eventloom.operators.columns import Screened, derive_column
 from eventloom.operators.fragments import CREATED, REFRESHED, refresh_action, to_fragments
-from eventloom.operators.processors import Chunk, Table, map_chunks
+from eventloom.operators.processors import map_chunks
 from eventloom.runtime import measure
 from eventloom.schema import CHUNK_KEY, EVENT_KEY
 from eventloom.sources.event_store import EventStore

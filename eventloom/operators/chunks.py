@@ -13,7 +13,7 @@ column name, null where the chunk lacks that column:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ from eventloom.operators.columns import (
 )
 from eventloom.schema import CHUNK_KEY, EVENT_KEY
 
+# Column names, to be read as stored, or a mapping of names to the Spark element types wanted.
+Columns = Collection[str] | Mapping[str, str]
+
 MISSING_COLUMN = "missing column"
 LENGTH_MISMATCH = "length mismatch"
 MAX_PREVIEW_EVENTS = 100_000
@@ -67,15 +70,27 @@ def chunk_frame(frame: DataFrame, vectors: Mapping[str, Column], length: Column)
     return frame.select(*CHUNK_KEY, record(**vectors).alias("columns"), sizes.alias("sizes"))
 
 
-def pack_chunks(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Turn ``columns`` (name to element type) of numbered events into a chunk frame.
+def declared_values(columns: Columns) -> list[Column]:
+    """The named columns of event rows, cast if types are declared."""
+    if isinstance(columns, Mapping):
+        return [column(name).cast(kind).alias(name) for name, kind in columns.items()]
+    return [column(name) for name in columns]
+
+
+def with_element_types(chunks: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """A chunk frame with its vectors cast to the given element types."""
+    vectors = {name: vector(name).cast(f"array<{kind}>") for name, kind in types.items()}
+    return chunks.withColumn("columns", record(**vectors)).drop("dtypes")
+
+
+def pack_chunks(events: DataFrame, columns: Columns) -> DataFrame:
+    """Turn ``columns`` of numbered events into a chunk frame.
 
     Whole rows are collected and sorted together, so nulls keep their places and vectors stay
     aligned in whatever order the shuffle delivers events. The chunk size bounds every group.
     """
     require_columns(events.columns, [*EVENT_KEY, *columns], "packing")
-    typed = (column(name).cast(kind).alias(name) for name, kind in columns.items())
-    rows = F.sort_array(F.collect_list(F.struct("pos", *typed)))
+    rows = F.sort_array(F.collect_list(F.struct("pos", *declared_values(columns))))
     packed = events.repartition(*CHUNK_KEY).groupBy(*CHUNK_KEY).agg(rows.alias("rows"))
     return chunk_frame(packed, {n: F.col("rows")[n] for n in columns}, F.array_size("rows"))
 

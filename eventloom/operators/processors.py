@@ -6,18 +6,15 @@ expressions, needs neither chunks nor Python workers, and is the faster choice w
 
 from __future__ import annotations
 
-import itertools
 import operator
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,63 +24,44 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from eventloom.errors import InputError
 from eventloom.functions.values import column
 from eventloom.operators.accumulators import merge_partials
-from eventloom.operators.chunks import chunk_frame, flag_chunks, unless_problem
+from eventloom.operators.chunk_arrays import (
+    Chunk,
+    Table,
+    chunks_of,
+    events_as_chunks,
+    lists_of_rows,
+)
+from eventloom.operators.chunks import (
+    Columns,
+    chunk_frame,
+    declared_values,
+    flag_chunks,
+    unless_problem,
+)
 from eventloom.operators.columns import require_columns, require_distinct_names
 from eventloom.operators.histograms import Fill, fill_many
 from eventloom.runtime import MAX_BROADCAST_BYTES, collect_bounded
 from eventloom.schema import CHUNK_KEY
 
-Table = Mapping[str, ArrayLike]
 FINAL_MERGE_FAN_IN = 32
 
 
-@dataclass(frozen=True)
-class Chunk:
-    """One whole chunk: ``chunk[name]`` is a NumPy array with a value per event, in event order.
-
-    Nulls are NaN in float columns and masked in the others. Columns the chunk lacks are absent.
-    """
-
-    dataset: str
-    chunkindex: int
-    columns: Mapping[str, np.ndarray]
-    side_input: Any = None
-    nulls: Mapping[str, np.ndarray] = field(default_factory=dict)
-
-    @property
-    def size(self) -> int:
-        """The number of events."""
-        return len(next(iter(self.columns.values()), ()))
-
-    def __getitem__(self, name: str) -> np.ndarray:
-        return self.columns[name]
-
-    def __contains__(self, name: str) -> bool:
-        return name in self.columns
-
-    def get(self, name: str, fill: float = np.nan) -> np.ndarray:
-        """The column, or ``fill`` for every event if the chunk lacks it."""
-        return self.columns[name] if name in self.columns else np.full(self.size, fill)
-
-    def is_null(self, name: str) -> np.ndarray:
-        """Where a column is null, as opposed to NaN."""
-        return self.nulls[name] if name in self.nulls else np.full(self.size, name not in self)
-
-
 class Processor(ABC):
     """An analysis that turns each chunk into a few rows, which are then merged.
 
     Attributes:
-        columns: the columns to fetch, with the element type each should have
+        columns: the names to fetch, or a mapping of them to the element type each should have
         required: those of them without which a chunk is rejected
         schema: the columns that ``process`` returns, in DDL
         keys: the columns, ``dataset`` among them if wanted, by which ``merge`` groups
+        needs_whole_chunks: false if the merged result is the same however events are divided
     """
 
-    columns: Mapping[str, str]
+    columns: Columns
     required: Sequence[str] = ()
     schema: str
     keys: Sequence[str] = ("dataset",)
+    needs_whole_chunks: bool = True
 
     @abstractmethod
     def process(self, chunk: Chunk) -> Table:
@@ -128,6 +106,29 @@ def run_processor(chunks: DataFrame, processor: Processor, side_input: Any = Non
     return processor.merge(process_chunks(chunks, processor, side_input))
 
 
+def run_on_events(events: DataFrame, processor: Processor, side_input: Any = None) -> DataFrame:
+    """Process event rows where they lie, in batches of one dataset, and merge the results.
+
+    No event is shuffled, so this suits every processor that does not need whole chunks.
+    """
+    if processor.needs_whole_chunks:
+        raise ValueError("this processor needs whole chunks; pack the events and use run_processor")
+    require_columns(events.columns, processor.columns, "the processor")
+    row_type = T.StructType.fromDDL(processor.schema)
+    fields = list(to_arrow_schema(row_type))
+    fetch_side_input = _share(events.sparkSession, side_input)
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = fetch_side_input()
+        for batch in map(events_as_chunks, batches):
+            tables = map(processor.process, chunks_of(batch, shared))
+            yield batch.select(["dataset"]).append_column("rows", lists_of_rows(tables, fields))
+
+    output = T.StructType().add("dataset", "string").add("rows", T.ArrayType(row_type))
+    called = events.select("dataset", *declared_values(processor.columns)).mapInArrow(call, output)
+    return processor.merge(called.select("dataset", F.inline("rows")))
+
+
 def map_chunks(
     chunks: DataFrame, function: Callable[[Chunk], Table], schema: str, side_input: Any = None
 ) -> DataFrame:
@@ -164,7 +165,7 @@ def reduce_chunks(
 
     def process_and_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = fetch_side_input()
-        return _fold(process(chunk) for batch in batches for chunk in _chunks_of(batch, shared))
+        return _fold(process(chunk) for batch in batches for chunk in chunks_of(batch, shared))
 
     def fold_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _fold(pickle.loads(blob.as_py()) for batch in batches for blob in batch[0])
@@ -217,58 +218,15 @@ def _call_on_chunks(
         shared = fetch_side_input()
         for batch in batches:
             sound = batch["problem"].is_null().to_pylist()
-            chunks = _chunks_of(batch, shared)
+            chunks = chunks_of(batch, shared)
             tables = (function(chunk) if ok else None for chunk, ok in zip(chunks, sound))
-            yield batch.select(passed_on).append_column("rows", _lists_of_rows(tables, fields))
+            yield batch.select(passed_on).append_column("rows", lists_of_rows(tables, fields))
 
     vectors = F.when(F.col("problem").isNull(), F.col("columns")).alias("columns")
     output = flagged.select(*passed_on).schema.add("rows", T.ArrayType(row_type))
     return flagged.select(*passed_on, vectors).mapInArrow(call, output)
 
 
-def _chunks_of(batch: pa.RecordBatch, side_input: Any) -> Iterator[Chunk]:
-    """Convert each column once for the whole batch and hand out slices of it."""
-    struct = batch["columns"]
-    vectors = {kind.name: _Vectors(lists) for kind, lists in zip(struct.type, struct.flatten())}
-    for row, key in enumerate(zip(*(batch[name].to_pylist() for name in CHUNK_KEY))):
-        columns, nulls = {}, {}
-        for name, vector in vectors.items():
-            if span := vector.spans[row]:
-                columns[name] = vector.values[span]
-                if vector.nulls is not None and vector.nulls[span].any():
-                    nulls[name] = vector.nulls[span]
-                    if columns[name].dtype.kind != "f":
-                        columns[name] = np.ma.masked_array(columns[name], nulls[name])
-        yield Chunk(*key, columns, side_input, nulls)
-
-
-class _Vectors:
-    """One column of a batch of chunks: all values end to end, and each chunk's span of them."""
-
-    def __init__(self, lists: pa.ListArray) -> None:
-        values, self.nulls = lists.values, None
-        if values.null_count:
-            self.nulls = values.is_null().to_numpy(zero_copy_only=False, writable=True)
-            if not pa.types.is_floating(values.type):
-                values = values.fill_null(pa.scalar(0).cast(values.type))
-        self.values = values.to_numpy(zero_copy_only=False, writable=True)
-        ends = zip(itertools.pairwise(lists.offsets.to_pylist()), lists.is_valid().to_pylist())
-        self.spans = [slice(*span) if present else None for span, present in ends]
-
-
-def _lists_of_rows(tables: Iterable[Table | None], fields: Sequence[pa.Field]) -> pa.ListArray:
-    nothing = pa.array([], pa.struct(fields))
-    lists = [nothing]
-    for table in tables:
-        if table is None:
-            lists.append(nothing)
-        else:
-            arrays = [pa.array(table[output.name], output.type) for output in fields]
-            lists.append(pa.StructArray.from_arrays(arrays, fields=fields))
-    offsets = pa.array(np.cumsum([len(rows) for rows in lists]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(lists))
-
-
 @dataclass(frozen=True)
 class HistogramProcessor:
     """A named histogram whose ``fills`` are expressions on the declared ``columns``."""

@@ -6,7 +6,7 @@ lies in ``ints`` or ``floats``. Where a column was written again, the highest ``
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from eventloom.functions.values import literal, mapping, quoted, record
 from eventloom.functions.vectors import real_length, typed_vector
 from eventloom.operators.chunks import expand_chunks, fail_on_problem, problem, screen_chunks
 from eventloom.operators.columns import require_distinct_names
-from eventloom.runtime import measure
-from eventloom.schema import CHUNK_KEY, EVENT_KEY, RECORD_KEY
+from eventloom.runtime import collect_bounded, measure
+from eventloom.schema import CHUNK_KEY, DTYPE_NAMES, EVENT_KEY, RECORD_KEY
 
 # An aggregate copies all the vectors it holds for each record it takes in. Beyond this many
 # columns it is cheaper to drop superseded records first and then simply gather the rest.
@@ -64,6 +64,21 @@ def latest_records(records: DataFrame) -> DataFrame:
     return winners.select("record_id", *RECORD_KEY, "data")
 
 
+def stored_types(records: DataFrame, names: Collection[str]) -> dict[str, str]:
+    """The element type to read each column in, found without reading a vector.
+
+    It is the stored one if all records agree on a type that Spark has, else ``bigint`` or, where
+    floats occur, ``double``.
+    """
+    dtype = F.col("data.dtype")
+    spark_types = literal({name: kind for kind, name in DTYPE_NAMES.items()}, "map<string,string>")
+    agreed = F.when(F.min(dtype) == F.max(dtype), F.try_element_at(spark_types, F.min(dtype)))
+    widest = F.when(F.bool_or(dtype.startswith("float")), "double").otherwise("bigint")
+    columns = filter_by_column_name(records, names).groupBy("column_name")
+    found = dict(collect_bounded(columns.agg(F.coalesce(agreed, widest)), len(names), "columns"))
+    return {name: found.get(name, "double") for name in names}
+
+
 def pivot_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Gather the winning records of ``columns`` (name to element type) into a chunk frame.
 

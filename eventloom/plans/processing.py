@@ -11,9 +11,7 @@ from eventloom.jobs.analyse import analyse, analyse_events, analyse_resumably
 from eventloom.jobs.derive import derive_fragments
 from eventloom.operators import accumulators, chunks, columns, processors
 from eventloom.operators.catalog import with_process
-from eventloom.operators.chunking import assign_chunks
 from eventloom.operators.histograms import cumulative, regroup
-from eventloom.plans.common import MEDIUM_CHUNK_SIZE
 from eventloom.plans.processors import (
     LOG_AND_RANK,
     HardJetSummary,
@@ -64,10 +62,9 @@ def process_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a NumPy processor straight on the event table, which is cut into chunks on the way."""
-    processor = MissingMomentumSpectrum()
-    numbered = assign_chunks(read_table(spark, data_dir, "collisions"), MEDIUM_CHUNK_SIZE)
-    return processors.run_processor(chunks.pack_chunks(numbered, processor.columns), processor)
+    """Run a NumPy processor straight on the event table: fetch its columns, process and merge."""
+    events = read_table(spark, data_dir, "collisions")
+    return processors.run_on_events(events, MissingMomentumSpectrum())
 
 
 def map_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

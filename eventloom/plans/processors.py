@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from eventloom.functions.axes import clamped_bin
 from eventloom.functions.values import event_weight, finite
 from eventloom.jobs.derive import ChunkDerivation
+from eventloom.operators.chunk_arrays import Chunk, Table
 from eventloom.operators.histograms import Fill, fill_arrays
-from eventloom.operators.processors import Chunk, HistogramProcessor, Processor, Table
+from eventloom.operators.processors import HistogramProcessor, Processor
 from eventloom.plans.common import MASS_AXIS, MAX_MET, MET_AXIS, MIN_JET_MASS, MIN_JET_PT, PHOTONS
 from eventloom.schema import (
     ABSENT,
@@ -47,6 +48,7 @@ class JetMassSpectrum(Processor):
     required = (JET_PT, JET_MASS)
     schema = HISTOGRAM_SCHEMA
     keys = ("dataset", "bin")
+    needs_whole_chunks = False
 
     def process(self, chunk: Chunk) -> Table:
         weights = _weights(chunk, chunk.side_input["pileup"].lookup(chunk.get(PILEUP)))
@@ -61,6 +63,7 @@ class MissingMomentumSpectrum(Processor):
     required = (MET,)
     schema = HISTOGRAM_SCHEMA
     keys = ("dataset", "bin")
+    needs_whole_chunks = False
 
     def process(self, chunk: Chunk) -> Table:
         return fill_arrays(MET_AXIS, chunk[MET], _weights(chunk))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from eventloom.errors import SchemaError, StoreError
 from eventloom.functions.values import column
 from eventloom.operators.chunking import cluster_by_dataset
-from eventloom.operators.chunks import pack_chunks
+from eventloom.operators.chunks import Columns, pack_chunks
 from eventloom.operators.columns import require_columns, require_distinct_names
 from eventloom.runtime import collect_bounded, local_frame
 from eventloom.schema import CHUNK_KEY, EVENT_KEY, SOURCE_KEY
@@ -126,8 +126,8 @@ class EventStore:
                 wanted += [f"{name}_version" for name in names]
         return events.select(*key, *map(column, wanted))
 
-    def chunks(self, columns: Mapping[str, str]) -> DataFrame:
-        """The given columns (name to element type) as a chunk frame."""
+    def chunks(self, columns: Columns) -> DataFrame:
+        """The given columns as a chunk frame."""
         return pack_chunks(self.scan(list(columns)), columns)
 
     def chunk_keys(self, columns: Iterable[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.errors import StoreError
+from eventloom.operators.chunks import Columns, with_element_types
 from eventloom.operators.columns import require_columns
 from eventloom.operators.fragments import (
     compact_fragments,
@@ -18,7 +19,7 @@ from eventloom.operators.fragments import (
     merge_fragments,
     vector_names,
 )
-from eventloom.operators.records import filter_by_column_name, pivot_columns
+from eventloom.operators.records import filter_by_column_name, pivot_columns, stored_types
 from eventloom.schema import CHUNK_KEY
 from eventloom.sources.filesystem import Location
 from eventloom.sources.ledger import Ledger, Part, Snapshot, unite
@@ -112,9 +113,11 @@ class LongStore(_VectorStore):
     id_column = "record_id"
     file_order = ("column_name", *CHUNK_KEY)
 
-    def chunks(self, columns: Mapping[str, str]) -> DataFrame:
-        """The given columns (name to element type) as a chunk frame."""
-        return pivot_columns(self.records(), columns)
+    def chunks(self, columns: Columns) -> DataFrame:
+        """The newest vectors of the given columns as a chunk frame."""
+        records = self.records()
+        types = columns if isinstance(columns, Mapping) else stored_types(records, columns)
+        return pivot_columns(records, types)
 
     def chunk_keys(self, columns: Collection[str]) -> DataFrame:
         """The chunk key of every record of these columns, read without its vector."""
@@ -146,12 +149,13 @@ class FragmentStore(_VectorStore):
         require_columns(known, columns, f"a read of {self.ledger.root}")
         return unite(narrowed)
 
-    def chunks(self, columns: Collection[str], as_of: datetime | None = None) -> DataFrame:
+    def chunks(self, columns: Columns, as_of: datetime | None = None) -> DataFrame:
         """The newest vectors as a chunk frame, or those that were newest just before ``as_of``."""
         fragments = self.fragments(columns)
         if as_of is not None:
             fragments = fragments.where(F.col("written_at") < _timestamp(as_of))
-        return merge_fragments(fragments, list(columns))
+        merged = merge_fragments(fragments, list(columns))
+        return with_element_types(merged, columns) if isinstance(columns, Mapping) else merged
 
     def chunk_keys(self, columns: Collection[str]) -> DataFrame:
         """The chunk key of every fragment that holds any of these vectors."""

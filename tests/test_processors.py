@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from eventloom.errors import SchemaError, StoreError
 from eventloom.jobs.analyse import analyse, analyse_events, analyse_resumably
 from eventloom.operators import accumulators, processors
-from eventloom.operators.chunks import expand_chunks, pack_chunks
+from eventloom.operators.chunks import element_types, expand_chunks, pack_chunks, unpivot_columns
+from eventloom.operators.fragments import to_fragments
 from eventloom.operators.histograms import Fill
 from eventloom.operators.processors import HistogramProcessor
 from eventloom.schema import LONG_RECORDS_SCHEMA
+from eventloom.sources.event_store import EventStore
 from eventloom.sources.results import load_result
-from eventloom.sources.vector_stores import LongStore
+from eventloom.sources.vector_stores import FragmentStore, LongStore
 from tests.builders import files_below, long_record
 from tests.comparison import assert_rows
 from tests.examples import AXIS, Spectrum
@@ -57,6 +59,26 @@ def test_the_merged_result_does_not_depend_on_chunk_size(events, chunk_size):
     assert_rows(processors.run_processor(chunks, Spectrum()), HISTOGRAM)
 
 
+def test_an_additive_processor_needs_no_chunks(events):
+    processor = Spectrum()
+    with pytest.raises(ValueError, match="whole chunks"):
+        processors.run_on_events(events(1), processor)
+    processor.needs_whole_chunks = False
+    assert_rows(processors.run_on_events(events(1).coalesce(1), processor), HISTOGRAM)
+
+
+def test_one_processor_runs_on_all_three_stores(spark, events, tmp_path):
+    kinds = EventStore, LongStore, FragmentStore
+    stores = [kind(spark, tmp_path / kind.__name__) for kind in kinds]
+    stores[0].replace(events(2).withColumn("x", F.col("x").cast("float")))
+    stores[1].replace(unpivot_columns(stores[0].chunks(["x", "w"])))
+    stores[2].replace(to_fragments(stores[1].chunks(["x", "w"])))
+    for store in stores:
+        assert element_types(store.chunks(["x"])) == {"x": "float"}
+        assert element_types(store.chunks(Spectrum.columns)) == Spectrum.columns
+        assert_rows(analyse(store, Spectrum(), tmp_path / "out"), HISTOGRAM)
+
+
 def test_expression_processors_agree_with_numpy_and_with_running_alone(events, tmp_path):
     weighted = Fill({"bin": AXIS.index("x")}, weight=F.col("w"))
     spectrum = HistogramProcessor("x", ["x", "w"], [weighted])
