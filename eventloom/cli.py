@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from eventloom.errors import EventloomError
 from eventloom.jobs.analyse import RESULT, analyse, analyse_resumably
 from eventloom.jobs.derive import derive_events, derive_fragments
-from eventloom.jobs.ingest import ingest, ingest_resumably
+from eventloom.jobs.ingest import ResumableLoad, ingest
 from eventloom.operators.chunks import preview_chunks, preview_events
 from eventloom.plans import find_plans
 from eventloom.schema import (
@@ -61,7 +61,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     store = EventStore(spark, options.store)
     load = options.manifest, options.sample_set, source, store, options.chunk_size
     if options.instalments:
-        ingest_resumably(*load, instalments=options.instalments, strict=options.strict)
+        ResumableLoad(*load, options.instalments, options.strict, options.label).run()
     else:
         print(f"stored {ingest(*load, strict=options.strict, upsert=options.upsert).events} events")
 
@@ -159,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--catalog", help="a table of file_id and path; by default, --files is listed")
     sub.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE)
     sub.add_argument("--strict", **strict)
+    sub.add_argument("--label", default="", help="a new one repeats a finished resumable load")
     mode = sub.add_mutually_exclusive_group()
     mode.add_argument("--upsert", action="store_true", help="keep the store's other datasets")
     mode.add_argument("--instalments", **instalments)

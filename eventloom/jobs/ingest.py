@@ -66,7 +66,7 @@ def ingest(
         chunk_size: events per chunk; None keeps a table's own key of file and entry instead
         strict: fail on an unreadable manifest or an unknown path instead of reporting it
     """
-    resolved, problems = _resolve(store, manifests, sample_set, source, strict)
+    resolved, problems = _resolve(manifests, sample_set, source, strict)
     events, skipped = _flat(source.read(resolved))
     if chunk_size is not None:
         events = assign_chunks(events, chunk_size, source.order)
@@ -78,60 +78,73 @@ def ingest(
     return IngestReport(written, skipped, store.ledger.read(PROBLEMS, snapshot))
 
 
-def ingest_resumably(
-    manifests: str | DataFrame,
-    sample_set: str,
-    source: EventSource,
-    store: EventStore,
-    chunk_size: int = DEFAULT_CHUNK_SIZE,
-    instalments: int = 16,
-    stop_after: int | None = None,
-    strict: bool = False,
-) -> bool:
-    """Load a sample set in instalments that outlast a stop, and return whether it is complete.
+class ResumableLoad:
+    """A load of a sample set in instalments, which survives being stopped.
 
     The first run saves the file list and every file's offset, so that no restart can renumber a
-    chunk. Each instalment is a range of whole chunks and is written once. Readers keep the old
-    content until the last one is stored. Once this load is complete, a further run does nothing.
+    chunk. Each instalment is a range of whole chunks, reads only its own files, and is written
+    once. Readers keep the store's old content until the last one is in.
 
     Args:
-        stop_after: end this run after so many instalments, to fit a time slot
+        label: tells this load from an earlier one of the same set; change it to load again
     """
-    ledger, request = store.ledger, {"sample_set": sample_set, "chunk_size": chunk_size}
-    state = ledger.snapshot()
-    if state.notes.get("completed_load") == request:
+
+    def __init__(
+        self,
+        manifests: str | DataFrame,
+        sample_set: str,
+        source: EventSource,
+        store: EventStore,
+        chunk_size: int = DEFAULT_CHUNK_SIZE,
+        instalments: int = 16,
+        strict: bool = False,
+        label: str = "",
+    ) -> None:
+        self._manifests, self._name = manifests, sample_set
+        self._source, self._store = source, store
+        self._chunk_size, self._instalments, self._strict = chunk_size, instalments, strict
+        self._ledger, self._identity = store.ledger, [sample_set, chunk_size, label]
+
+    def run(self, stop_after: int | None = None) -> bool:
+        """Carry on, for at most ``stop_after`` instalments, and return whether the load is done."""
+        state = self._ledger.snapshot()
+        if state.notes.get("completed_load") == self._identity:
+            return True
+        if state.notes.get("planned_load") != self._identity:
+            state = self._plan(state)
+
+        sample_set = SampleSet(self._name, measure(self._ledger.read(_LISTING, state)))
+        pending = state.notes["planned_ranges"][len(state.parts(_STAGED)) :]
+        for ends in pending[:stop_after]:
+            state = self._stage(state, sample_set, ChunkRange(*ends))
+        if stop_after is not None and stop_after < len(pending):
+            return False
+        self._publish(state)
         return True
-    if state.notes.get("planned_load") == request:
-        resolved = SampleSet(sample_set, measure(ledger.read(_LISTING, state)))
-    else:
-        resolved, problems = _resolve(store, manifests, sample_set, source, strict)
-        counted = count_blocks(source.read(resolved), source.order).frame
-        shares = split_chunks(chunks_of_blocks(counted, chunk_size), instalments)
-        plan = {_LISTING: resolved.listing.frame, _BLOCKS: counted, PROBLEMS: problems}
-        notes = {"planned_load": request, "planned_ranges": list(map(astuple, shares))}
-        state = ledger.commit(state, {**ledger.write_all(plan), _STAGED: []}, notes)
-
-    events, _ = _flat(source.read(resolved))
-    ranges = [ChunkRange(*ends) for ends in state.notes["planned_ranges"]]
-    for share in ranges[len(state.parts(_STAGED)) :][:stop_after]:
-        blocks = blocks_in_range(ledger.read(_BLOCKS, state), share, chunk_size)
-        chunks = share.select(number_events(events, blocks, chunk_size, source.order))
-        part = store.write_part(_labelled(chunks, source, resolved))
-        state = ledger.commit(state, {_STAGED: [*state.parts(_STAGED), part]})
-    if len(state.parts(_STAGED)) < len(ranges):
-        return False
-    _publish_staged(store, state, request)
-    return True
-
-
-def _publish_staged(store: EventStore, state: Snapshot, request: dict) -> None:
-    planned = store.ledger.read(_BLOCKS, state).agg(F.sum("_events")).first()[0] or 0
-    stored = sum(part.rows for part in state.parts(_STAGED))
-    if stored != planned:
-        raise StoreError(f"the source changed during the load: {planned} events became {stored}")
-    tables = {EVENTS: state.parts(_STAGED), PROBLEMS: state.parts(PROBLEMS)}
-    published = store.ledger.commit(state.emptied(), tables, {"completed_load": request})
-    warn_about(store.ledger, published, [PROBLEMS])
+
+    def _plan(self, state: Snapshot) -> Snapshot:
+        sample_set, problems = _resolve(self._manifests, self._name, self._source, self._strict)
+        blocks = count_blocks(self._source.read(sample_set), self._source.order).frame
+        shares = split_chunks(chunks_of_blocks(blocks, self._chunk_size), self._instalments)
+        plan = {_LISTING: sample_set.listing.frame, _BLOCKS: blocks, PROBLEMS: problems}
+        notes = {"planned_load": self._identity, "planned_ranges": list(map(astuple, shares))}
+        return self._ledger.commit(state, {**self._ledger.write_all(plan), _STAGED: []}, notes)
+
+    def _stage(self, state: Snapshot, sample_set: SampleSet, share: ChunkRange) -> Snapshot:
+        blocks = blocks_in_range(self._ledger.read(_BLOCKS, state), share, self._chunk_size)
+        events, _ = _flat(self._source.read(sample_set, only=blocks.frame))
+        chunks = share.select(number_events(events, blocks, self._chunk_size, self._source.order))
+        part = self._store.write_part(_labelled(chunks, self._source, sample_set))
+        return self._ledger.commit(state, {_STAGED: [*state.parts(_STAGED), part]})
+
+    def _publish(self, state: Snapshot) -> None:
+        planned = self._ledger.read(_BLOCKS, state).agg(F.sum("_events")).first()[0] or 0
+        stored = sum(part.rows for part in state.parts(_STAGED))
+        if stored != planned:
+            raise StoreError(f"the source changed meanwhile: {planned} events became {stored}")
+        tables = {EVENTS: state.parts(_STAGED), PROBLEMS: state.parts(PROBLEMS)}
+        published = self._ledger.commit(state.emptied(), tables, {"completed_load": self._identity})
+        warn_about(self._ledger, published, [PROBLEMS])
 
 
 def ingest_new_files(
@@ -161,10 +174,10 @@ def ingest_new_files(
 
 
 def _resolve(
-    store: EventStore, manifests: str | DataFrame, name: str, source: EventSource, strict: bool
+    manifests: str | DataFrame, name: str, source: EventSource, strict: bool
 ) -> tuple[SampleSet, DataFrame]:
     if isinstance(manifests, str):
-        manifests = read_manifest_files(store.spark, manifests)
+        manifests = read_manifest_files(source.catalog.sparkSession, manifests)
     resolved = resolve_sample_set(manifests, source.catalog, name)
     unreadable = unreadable_manifests(manifests).select(
         F.lit("unreadable manifest"), F.lit(None), F.col("manifest_id").cast("string")

@@ -39,14 +39,11 @@ class LinearModel:
 
 def fit_log_odds(events: DataFrame, features: Features, label: Column) -> LinearModel:
     """Logistic regression of a boolean label. With one class or none, the model is a constant."""
-    examples = _examples(events, features, label).persist()
-    try:
-        total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positive in (0, total):
-            return LinearModel(math.log((positive + 1) / (total - positive + 1)))
-        fitted = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5).fit(examples)
-    finally:
-        examples.unpersist()
+    total, positive = events.agg(F.count("*"), F.count_if(label)).first()
+    if positive in (0, total):
+        return LinearModel(math.log((positive + 1) / (total - positive + 1)))
+    learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
+    fitted = learner.fit(_examples(events, features, label))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.tolist())))
 
 

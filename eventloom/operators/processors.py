@@ -188,6 +188,8 @@ def _all_sound(chunks: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 
 def _share(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Broadcast an object of bounded size, with its code, and return how a task obtains it."""
+    if value is None:
+        return lambda: None
     pickled = cloudpickle.dumps(value)
     if len(pickled) > MAX_BROADCAST_BYTES:
         raise TooLargeError(f"a side input of {len(pickled)} bytes should be joined as a table")

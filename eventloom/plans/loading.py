@@ -13,7 +13,7 @@ from eventloom.functions.axes import RegularAxis
 from eventloom.functions.values import as_double, event_weight, finite
 from eventloom.jobs.analyse import analyse_events
 from eventloom.jobs.derive import Derivation, derive_events
-from eventloom.jobs.ingest import ingest, ingest_new_files, ingest_resumably
+from eventloom.jobs.ingest import ResumableLoad, ingest, ingest_new_files
 from eventloom.operators.catalog import SIGNAL, is_kind, recorded
 from eventloom.operators.columns import select_flat_columns
 from eventloom.operators.histograms import Fill
@@ -99,9 +99,9 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bodies, source = _sample_inputs(spark, data_dir)
     store = EventStore(spark, work_folder(spark, "resume_ingest"))
-    load = bodies, MAIN_SAMPLE_SET, source, store, SMALL_CHUNK_SIZE
+    load = ResumableLoad(bodies, MAIN_SAMPLE_SET, source, store, SMALL_CHUNK_SIZE, instalments=2)
     for stop_after in (1, None, None):
-        ingest_resumably(*load, instalments=2, stop_after=stop_after)
+        load.run(stop_after)
     return (
         store.scan(SOURCE_KEY)
         .groupBy(*CHUNK_KEY)

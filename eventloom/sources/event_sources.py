@@ -32,8 +32,11 @@ class EventSource(Protocol):
     catalog: DataFrame
     order: ClassVar[ReadOrder]
 
-    def read(self, sample_set: SampleSet) -> DataFrame:
-        """The events of the set's files. Columns that start with ``_`` only serve ``order``."""
+    def read(self, sample_set: SampleSet, only: DataFrame | None = None) -> DataFrame:
+        """The events of the set's files, or of those whose ``order.file_key`` occurs in ``only``.
+
+        Columns that start with ``_`` serve ``order`` and are not meant to be stored.
+        """
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,10 @@ class TableSource:
     events: DataFrame
     order: ClassVar[ReadOrder] = ReadOrder(("_manifest_id", "_place"), "entry")
 
-    def read(self, sample_set: SampleSet) -> DataFrame:
+    def read(self, sample_set: SampleSet, only: DataFrame | None = None) -> DataFrame:
         """Join the events to the set's file list, which is broadcast if it is small."""
         mention = (F.col("mention")[name].alias(f"_{name}") for name in ("manifest_id", "place"))
-        files = sample_set.files.select("file_id", "dataset", *mention)
+        files = _among(sample_set.files.select("file_id", "dataset", *mention), only, self.order)
         return self.events.drop("dataset").join(sample_set.listing.join_side(files), "file_id")
 
 
@@ -72,11 +75,12 @@ class FileSource:
     options: Mapping[str, str] | None = None
     order: ClassVar[ReadOrder] = ReadOrder(("file_pos",), "row_pos", gapless=True)
 
-    def read(self, sample_set: SampleSet) -> DataFrame:
+    def read(self, sample_set: SampleSet, only: DataFrame | None = None) -> DataFrame:
         """Scan only the listed files, adding ``dataset``, ``file_pos`` and ``row_pos``."""
         spark = self.catalog.sparkSession
         root = Location(spark, self.root).qualified()
-        listed = collect_bounded(sample_set.files.select("path"), MAX_FILES_PER_SCAN, "files")
+        files = _among(sample_set.numbered_files, only, self.order)
+        listed = collect_bounded(files.select("path"), MAX_FILES_PER_SCAN, "files")
         locations = {row.path: f"{root}/{row.path}" for row in listed}
         if not locations:
             return local_frame(spark, [], "dataset string, file_pos int, row_pos bigint")
@@ -84,7 +88,7 @@ class FileSource:
         scan = open_files(spark, locations.values(), self.schema, self.file_format, self.options)
         labels = ["dataset", "file_pos", "row_pos"]
         require_distinct_names([*labels, *scan.columns])
-        files = sample_set.numbered_files().join(_uris(scan, locations), "path")
+        files = files.join(_uris(scan, locations), "path")
         origins = sample_set.listing.join_side(files.select("_uri", "dataset", "file_pos"))
         labelled = with_origin(scan, self.file_format).join(origins, "_uri", "left")
         stray = F.concat(F.lit("read a file that is not listed: "), "_uri")
@@ -92,6 +96,10 @@ class FileSource:
         return checked.select(*labels, *map(column, scan.columns))
 
 
+def _among(files: DataFrame, only: DataFrame | None, order: ReadOrder) -> DataFrame:
+    return files if only is None else files.join(only, order.file_key, "left_semi")
+
+
 def _uris(scan: DataFrame, locations: Mapping[str, str]) -> DataFrame:
     """Each path's ``_uri``. Spark silently skips some file names, which must not go unnoticed."""
     opened = opened_locations(scan)

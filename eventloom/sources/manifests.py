@@ -6,6 +6,7 @@ A manifest may come in instalments, as rows of ``manifest_id`` and ``body``, in
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,7 @@ class SampleSet:
         unknown = F.col("file_id").isNull() & F.col("path").isNotNull()
         return self.listing.frame.where(unknown).select("dataset", "path")
 
+    @cached_property
     def numbered_files(self) -> DataFrame:
         """``files`` with ``file_pos``, each file's place in its dataset, from 0."""
         numbered = with_running(self.files, ["dataset"], ["mention"], {"file_pos": rows_before()})

@@ -6,7 +6,7 @@ import pytest
 
 from eventloom import cli
 from eventloom.errors import InputError, SchemaError, StoreError, UnknownSampleSet
-from eventloom.jobs.ingest import ingest, ingest_new_files, ingest_resumably
+from eventloom.jobs.ingest import ResumableLoad, ingest, ingest_new_files
 from eventloom.session import default_settings
 from eventloom.sources.event_sources import FileSource, catalog_of_folder
 from eventloom.sources.event_store import EventStore
@@ -118,24 +118,28 @@ def test_a_listed_file_that_spark_would_skip_is_an_error(site, frame):
 
 def test_a_resumed_load_equals_an_unbroken_one(site):
     site.load("other")
-    assert not site.load(job=ingest_resumably, instalments=3, stop_after=1)
+    assert not site.load(job=ResumableLoad, instalments=3).run(stop_after=1)
     assert site.stored().count() == 2
     finished = files_below(site.folder / "store")
 
+    # Neither a changed manifest nor damage, made up here, to a finished file affects the rest.
     site.write_manifest("0.json", json.dumps({"main": {"sig": [C]}}))
-    assert site.load(job=ingest_resumably)
+    (site.folder / "files" / C).write_text("not Parquet")
+    assert site.load(job=ResumableLoad).run()
     assert_rows(site.stored(), STORED)
     complete = files_below(site.folder / "store")
     assert finished.items() < complete.items()
-    assert site.load(job=ingest_resumably)
+    assert site.load(job=ResumableLoad).run()
     assert files_below(site.folder / "store") == complete
 
 
 def test_a_load_is_not_published_if_its_source_shrank_midway(site):
-    site.load(job=ingest_resumably, instalments=2, stop_after=1)
+    site.load(job=ResumableLoad, instalments=2).run(stop_after=1)
     site.write_file(A, {"pfmet": [0.25]})
     with pytest.raises(StoreError, match="7 events became 6"):
-        site.load(job=ingest_resumably)
+        site.load(job=ResumableLoad).run()
+    assert site.load(job=ResumableLoad, instalments=1, label="again").run()
+    assert site.stored().count() == 6
 
 
 def test_late_files_get_new_chunks_once(spark, frame, tmp_path):
