@@ -22,6 +22,7 @@ from eventloom.operators.processors import (
 )
 from eventloom.runtime import checkpoint
 from eventloom.schema import CHUNK_KEY
+from eventloom.session import SCALAR_ROWS, default_settings
 from eventloom.sources.event_store import EventStore
 from eventloom.sources.ledger import Ledger
 from eventloom.sources.results import save_result, save_results
@@ -57,7 +58,8 @@ def analyse(
     side_input = None if corrections is None else load_corrections(corrections)
     if isinstance(store, EventStore) and not processor.needs_whole_chunks:
         merged = run_on_events(store.scan(list(processor.columns)), processor, side_input)
-        return save_result(output, RESULT, merged)
+        with default_settings(store.spark, SCALAR_ROWS):
+            return save_result(output, RESULT, merged)
     outcomes = chunk_outcomes(store.chunks(processor.columns), processor, side_input, strict)
     return _merge_and_save(checkpoint(outcomes), processor, output)
 

@@ -182,7 +182,7 @@ def _rank(events: DataFrame, span_key: Sequence[str], order: ReadOrder) -> DataF
 def _span_bits(spark: SparkSession, events: int) -> int:
     """The log of a span's length: long for good files, but short enough to occupy all cores."""
     fair_share = events // spark.sparkContext.defaultParallelism
-    return min(max(fair_share.bit_length() - 2, BLOCK_BITS), SPAN_BITS)
+    return min(max(fair_share.bit_length() - 3, BLOCK_BITS), SPAN_BITS)
 
 
 def cluster_by_dataset(events: DataFrame, key: Sequence[str]) -> DataFrame:

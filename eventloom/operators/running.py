@@ -96,17 +96,20 @@ def measure_running(
     ranged = frame.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
     sliced = measure(ranged, last_slice=F.max(_SLICE), **metrics)
 
+    slices = (sliced.metrics["last_slice"] or 0) + 1
+    rows, carried = sliced.frame, dict.fromkeys(aggregates, F.lit(None))
+    if slices > 1:
+        # Hashing would give some tasks several slices and others none.
+        rows = rows.repartitionById(slices, _SLICE)
     window = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    result = sliced.frame.withColumns({n: a.over_rows(window) for n, a in aggregates.items()})
-    carried = dict.fromkeys(aggregates, F.lit(None))
-    if sliced.metrics["last_slice"]:
+    rows = rows.withColumns({name: a.over_rows(window) for name, a in aggregates.items()})
+    if slices > 1:
         same_piece = all_of(column(n).eqNullSafe(F.col("_piece")[n]) for n in (_SLICE, *by))
-        carries = F.broadcast(_carries(sliced.frame, by, aggregates))
-        result = result.join(carries, same_piece, "left")
+        rows = rows.join(F.broadcast(_carries(sliced.frame, by, aggregates)), same_piece, "left")
         carried = {name: F.col("_carry")[name] for name in aggregates}
 
     totals = {name: a.combine(column(name), carried[name]) for name, a in aggregates.items()}
-    return replace(sliced, frame=result.withColumns(totals).drop(_SLICE, "_piece", "_carry"))
+    return replace(sliced, frame=rows.withColumns(totals).drop(_SLICE, "_piece", "_carry"))
 
 
 def _carries(sliced: DataFrame, by: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:

@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 # never, and the stage then runs up to ten times slower than with one small method per operator.
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Spark weighs an Arrow batch after every row unless the limit is this value. Rows of scalars are
+# bounded by their count alone, and reach Python twice as fast without the weighing.
+SCALAR_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 SETTINGS = {
     **WIDE_ROWS,
     "spark.ui.enabled": "false",

@@ -43,5 +43,11 @@ def test_running_aggregates_cross_slice_borders(frame, descending):
     assert_rows(result.frame, expected)
 
 
+def test_one_group_is_shared_evenly_among_all_tasks(spark):
+    placed = with_running(spark.range(20_000), [], ["id"], {"place": rows_before()})
+    loads = placed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") == F.col("id")))
+    assert [n for _, n in loads.collect()] == pytest.approx([5000] * 4, rel=0.4)
+
+
 def test_no_rows_give_no_rows(frame):
     assert with_running(frame("k int", []), [], ["k"], {"place": rows_before()}).collect() == []
