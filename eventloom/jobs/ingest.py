@@ -82,8 +82,8 @@ class ResumableLoad:
     """A load of a sample set in instalments, which survives being stopped.
 
     The first run saves the file list and every file's offset, so that no restart can renumber a
-    chunk. Each instalment is a range of whole chunks, reads only its own files, and is written
-    once. Readers keep the store's old content until the last one is in.
+    chunk. Each instalment is a range of whole chunks, asks the source for only its own files, and
+    is written once. Readers keep the store's old content until the last one is in.
 
     Args:
         label: tells this load from an earlier one of the same set; change it to load again

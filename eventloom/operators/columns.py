@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,15 @@ def select_flat_columns(frame: DataFrame) -> tuple[DataFrame, list[str]]:
     return frame.drop(*skipped), skipped
 
 
+def unsigned_as_signed(frame: DataFrame) -> DataFrame:
+    """Turn unsigned 64-bit columns, which Spark reads as decimals, into bigints of equal bits."""
+    half, whole = (F.lit(Decimal(2**bits)) for bits in (63, 64))
+    unsigned = {f.name: column(f.name) for f in frame.schema if f.dataType == T.DecimalType(20, 0)}
+    return frame.withColumns(
+        {n: F.when(x >= half, x - whole).otherwise(x).cast("long") for n, x in unsigned.items()}
+    )
+
+
 def expand_struct(frame: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """Lift the fields of one struct to the top level, after the columns in ``keep``."""
     fields = frame.schema[name].dataType.names

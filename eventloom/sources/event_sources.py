@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventloom.errors import InputError
 from eventloom.functions.values import column
 from eventloom.operators.chunking import ReadOrder
-from eventloom.operators.columns import fail_where, require_distinct_names
+from eventloom.operators.columns import fail_where, require_distinct_names, unsigned_as_signed
 from eventloom.runtime import collect_bounded, local_frame
 from eventloom.sources.files import open_files, opened_locations, with_origin
 from eventloom.sources.filesystem import Location
@@ -93,7 +93,7 @@ class FileSource:
         labelled = with_origin(scan, self.file_format).join(origins, "_uri", "left")
         stray = F.concat(F.lit("read a file that is not listed: "), "_uri")
         checked = fail_where(labelled, F.col("dataset").isNull(), stray)
-        return checked.select(*labels, *map(column, scan.columns))
+        return unsigned_as_signed(checked.select(*labels, *map(column, scan.columns)))
 
 
 def _among(files: DataFrame, only: DataFrame | None, order: ReadOrder) -> DataFrame:

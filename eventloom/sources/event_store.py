@@ -110,17 +110,9 @@ class EventStore:
         wanted = [name for name in (known if columns is None else columns) if name not in key]
         require_columns(known, wanted, f"a scan of {self.ledger.root}")
 
-        # Columns that were always appended together are joined together.
-        histories: dict[tuple[int, ...], list[str]] = {}
-        holdings = [_column_names([part]) for part in appended]
-        for name in wanted:
-            history = tuple(place for place, held in enumerate(holdings) if name in held)
-            if history:
-                histories.setdefault(history, []).append(name)
-
         events = self._read(snapshot.parts(EVENTS), datasets)
-        for history, names in histories.items():
-            newest = self._newest_values([appended[p] for p in history], key, names, datasets)
+        for names, parts in _by_history(wanted, appended):
+            newest = self._newest_values(parts, key, names, datasets)
             events = _overlay(events.join(newest, key, "left"), names, with_versions)
             if with_versions:
                 wanted += [f"{name}_version" for name in names]
@@ -132,7 +124,7 @@ class EventStore:
 
     def chunk_keys(self, columns: Iterable[str]) -> DataFrame:
         """The key of every chunk, once per event. All chunks have all columns."""
-        return self.scan(list(columns)).select(*CHUNK_KEY)
+        return self.scan([]).select(*CHUNK_KEY)
 
     def next_chunks(self) -> dict[str, int]:
         """The first unused chunk number of each stored dataset, known without reading events."""
@@ -217,6 +209,16 @@ class EventStore:
         return unite(pieces)
 
 
+def _by_history(names: Iterable[str], parts: Sequence[Part]) -> list[tuple[list[str], list[Part]]]:
+    """Group the appended ones among ``names`` by the parts that hold them, for one join a group."""
+    holdings = [_column_names([part]) for part in parts]
+    groups: dict[tuple[int, ...], list[str]] = {}
+    for name in names:
+        if history := tuple(place for place, held in enumerate(holdings) if name in held):
+            groups.setdefault(history, []).append(name)
+    return [(group, [parts[place] for place in history]) for history, group in groups.items()]
+
+
 def _overlay(joined: DataFrame, names: Sequence[str], with_versions: bool) -> DataFrame:
     """Take the appended values where there are any, else what was first stored."""
     version = F.col("_version")

@@ -97,6 +97,14 @@ def test_a_source_column_may_not_be_called_dataset(site):
         site.load()
 
 
+def test_unsigned_trigger_words_keep_their_bits(site):
+    site.write_file(C, {"triggerBits": pa.array([2**64 - 1, 2**63, 2**53 + 1], pa.uint64())})
+    site.load("other")
+    words = site.store.scan(["triggerBits"]).select("triggerBits")
+    assert words.dtypes == [("triggerBits", "bigint")]
+    assert_rows(words, [(-1,), (-(2**63),), (2**53 + 1,)])
+
+
 def test_text_files_keep_their_order_across_splits(spark, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "a.csv").write_text("k\n" + "".join(f"{k}\n" for k in range(500)))
