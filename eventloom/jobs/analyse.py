@@ -20,7 +20,7 @@ from eventloom.operators.processors import (
     run_on_events,
     run_together,
 )
-from eventloom.runtime import checkpoint
+from eventloom.runtime import checkpoint, lookup_side
 from eventloom.schema import CHUNK_KEY
 from eventloom.session import SCALAR_ROWS, default_settings
 from eventloom.sources.event_store import EventStore
@@ -90,7 +90,7 @@ def analyse_resumably(
 
     keys, chunks = store.chunk_keys(processor.columns), store.chunks(processor.columns)
     if state.parts(CHUNK_RESULTS):
-        done = ledger.read(CHUNK_RESULTS, state).select(*CHUNK_KEY)
+        done = lookup_side(ledger.read(CHUNK_RESULTS, state).select(*CHUNK_KEY))
         keys, chunks = (rows.join(done, list(CHUNK_KEY), "left_anti") for rows in (keys, chunks))
     batches = [chunks]
     if instalments > 1:

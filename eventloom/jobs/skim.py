@@ -1,40 +1,71 @@
-"""Writing smaller event tables for the regions of an analysis."""
+"""Smaller event tables for the regions of an analysis."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.values import column
-from eventloom.runtime import concurrently
-from eventloom.sources.event_store import EventStore
-from eventloom.sources.results import save_result
+from eventloom.functions.values import any_of, column
+from eventloom.operators.chunking import cluster_by_dataset
+from eventloom.schema import SOURCE_KEY
+from eventloom.sources.ledger import Ledger
 
-TOTALS = "totals"
+_SKIMS, _TOTALS = "skims", "totals"
 
 
-def write_skims(
-    events: DataFrame,
-    selections: Mapping[str, Column],
-    columns: Sequence[str],
-    weight: Column,
-    output: str,
-) -> tuple[dict[str, EventStore], DataFrame]:
-    """Replace one event store per selection, under ``output/skims/<name>``. Selections may overlap.
+class Skims:
+    """Selections of events at ``path``, with a folder per skim and within it one per dataset.
 
-    A skim cannot be normalised from its own events, so each dataset's ``n_before`` and
-    ``sumw_before`` are saved beside the skims as ``totals``. Returns the stores and those totals.
+    A skim cannot be normalised from its own events, so the totals before any cut lie beside it.
     """
-    spark = events.sparkSession
-    stores = {name: EventStore(spark, f"{output}/skims/{name}") for name in selections}
 
-    def write(name: str) -> int:
-        return stores[name].replace(events.where(selections[name]).select(*map(column, columns)))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.ledger = Ledger(spark, path)
 
-    concurrently(spark, write, selections)
-    totals = events.groupBy("dataset").agg(
-        F.count("*").alias("n_before"), F.sum(weight).alias("sumw_before")
-    )
-    return stores, save_result(output, TOTALS, totals)
+    def replace(
+        self,
+        events: DataFrame,
+        selections: Mapping[str, Column],
+        columns: Sequence[str],
+        weight: Column,
+    ) -> None:
+        """Give each skim the source key, dataset and ``columns`` of the events that pass its cut.
+
+        Skims may overlap. An event is read and shuffled once however many it enters, and all skims
+        are published together with their totals.
+        """
+        passed = F.array(*(F.when(cut, name) for name, cut in selections.items()))
+        selected = events.where(any_of(selections.values())).select(
+            *SOURCE_KEY, "dataset", *map(column, columns), passed.alias("skim")
+        )
+        copies = (
+            cluster_by_dataset(selected, SOURCE_KEY)
+            .withColumn("dataset_hash", F.xxhash64("dataset"))
+            .withColumn("skim", F.explode(F.array_compact("skim")))
+        )
+        totals = events.groupBy("dataset").agg(
+            F.count("*").alias("n_before"), F.sum(weight).alias("sumw_before")
+        )
+
+        base = self.ledger.snapshot()
+        part = self.ledger.write(copies, _SKIMS, partition_by=["skim", "dataset_hash"])
+        with_folders = replace(part, schema=f"{part.schema}, skim string, dataset_hash bigint")
+        tables = {_SKIMS: [with_folders], _TOTALS: [self.ledger.write(totals, _TOTALS)]}
+        self.ledger.commit(base, tables)
+
+    def read(self, name: str | None = None, datasets: Collection[str] | None = None) -> DataFrame:
+        """The events of one skim or of all, with their ``skim``. Other folders are not read."""
+        events = self.ledger.read(_SKIMS)
+        if name is not None:
+            events = events.where(F.col("skim") == name)
+        if datasets is not None:
+            in_folders = F.col("dataset_hash").isin([F.xxhash64(F.lit(d)) for d in datasets])
+            events = events.where(in_folders & F.col("dataset").isin(list(datasets)))
+        return events.drop("dataset_hash")
+
+    def totals(self) -> DataFrame:
+        """Each dataset's ``n_before`` and ``sumw_before``."""
+        return self.ledger.read(_TOTALS)

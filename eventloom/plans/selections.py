@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.axes import RegularAxis
 from eventloom.functions.kinematics import boson_match, opposite_jets
 from eventloom.functions.values import all_of, event_weight, finite, named
-from eventloom.jobs import skim
+from eventloom.jobs.skim import Skims
 from eventloom.operators import selections
 from eventloom.operators.catalog import BACKGROUND, SIGNAL, is_kind, of_kind
 from eventloom.operators.histograms import fill_histogram
@@ -26,7 +26,6 @@ from eventloom.schema import (
     SOURCE_KEY,
     WEIGHT,
 )
-from eventloom.sources.ledger import unite
 from eventloom.sources.tables import read_table, read_tables
 
 
@@ -88,13 +87,11 @@ def write_skims(spark: SparkSession, data_dir: str) -> DataFrame:
         "tagged": is_tagged(),
     }
     wide_jet = [name for name in events.columns if name.startswith("ak8puppijet0_")]
-    kept_columns = [*SOURCE_KEY, "dataset", WEIGHT, *wide_jet]
-    folder = work_folder(spark, "write_skims")
-    stores, totals = skim.write_skims(events, regions, kept_columns, event_weight(), folder)
+    skims = Skims(spark, work_folder(spark, "write_skims"))
+    skims.replace(events, regions, [WEIGHT, *wide_jet], event_weight())
 
-    kept = unite(store.scan([WEIGHT]).withColumn("skim", F.lit(n)) for n, store in stores.items())
-    after = fill_histogram(kept, {}, event_weight(), by=["skim", "dataset"]).drop("sumw2")
-    before = totals.withColumn("skim", F.explode(F.lit(list(regions))))
+    after = fill_histogram(skims.read(), {}, event_weight(), by=["skim", "dataset"]).drop("sumw2")
+    before = skims.totals().withColumn("skim", F.explode(F.lit(list(regions))))
     return before.join(after, ["skim", "dataset"], "left").fillna({"n": 0, "sumw": 0.0})
 
 

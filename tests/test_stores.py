@@ -15,7 +15,7 @@ from eventloom.jobs.derive import (
     refresh_fragments,
     view_events,
 )
-from eventloom.jobs.skim import write_skims
+from eventloom.jobs.skim import Skims
 from eventloom.operators.chunks import expand_chunks
 from eventloom.sources.event_store import EventStore
 from eventloom.sources.ledger import Ledger
@@ -140,13 +140,14 @@ def test_numpy_columns_are_appended_and_compaction_folds_them_in(store):
     assert len(store.scan().inputFiles()) == 2
 
 
-def test_a_rerun_replaces_the_skims(frame, tmp_path):
-    events = frame(EVENTS, ROWS)
-    for cut in (0, 1.75):
-        selections = {"high": F.col("a") > cut, "none": F.lit(False)}
-        skims, totals = write_skims(events, selections, events.columns, F.col("a"), tmp_path)
-    assert [skim.scan().count() for skim in skims.values()] == [1, 0]
-    assert_rows(totals, [("007", 2, 2.0), ("sig", 1, 2.0)])
+def test_a_rerun_replaces_the_skims(spark, frame, tmp_path):
+    events = frame(EVENTS, ROWS).toDF("dataset", "file_id", "entry", "a", "b")
+    skims, a = Skims(spark, tmp_path), F.col("a")
+    skims.replace(events, {"high": a > 0, "old": a > 0}, ["a"], a)
+    skims.replace(events, {"high": a > 1.75, "1": a > 1, "none": a > 9}, ["a"], a)
+    assert [skims.read(name).count() for name in ("high", "1", "none", "old")] == [1, 2, 0, 0]
+    assert_rows(skims.read("1", ["007"]), [(0, 1, "007", 1.5, "1")])
+    assert_rows(skims.totals(), [("007", 2, 2.0), ("sig", 1, 2.0)])
 
 
 def test_deriving_twice_gives_the_same_view_and_changes_no_record(fragment_store, tmp_path):
