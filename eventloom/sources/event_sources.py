@@ -45,7 +45,7 @@ class TableSource:
 
     catalog: DataFrame
     events: DataFrame
-    order: ClassVar[ReadOrder] = ReadOrder(("_manifest_id", "_place"), "entry")
+    order: ClassVar[ReadOrder] = ReadOrder(("_manifest_id", "_place", "file_id"), "entry")
 
     def read(self, sample_set: SampleSet, only: DataFrame | None = None) -> DataFrame:
         """Join the events to the set's file list, which is broadcast if it is small."""

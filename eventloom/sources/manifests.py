@@ -80,8 +80,9 @@ class SampleSet:
 
     @cached_property
     def numbered_files(self) -> DataFrame:
-        """``files`` with ``file_pos``, each file's place in its dataset, from 0."""
-        numbered = with_running(self.files, ["dataset"], ["mention"], {"file_pos": rows_before()})
+        """Each dataset's known paths, with their ``file_pos`` in it, from 0."""
+        paths = self.files.select("dataset", "path", "mention").distinct()
+        numbered = with_running(paths, ["dataset"], ["mention"], {"file_pos": rows_before()})
         return numbered.withColumn("file_pos", F.col("file_pos").cast("int"))
 
 
@@ -109,16 +110,22 @@ def audit_manifests(manifests: DataFrame, catalog: DataFrame, events: DataFrame)
     )
     owners = listed.groupBy("sample_set", "path").agg(F.count("*").alias("owners"))
     sizes = events.groupBy("file_id").agg(F.count("*").alias("rows"))
-    files = catalog.join(sizes, "file_id", "left").fillna({"rows": 0})
+    rows = F.col("rows")
+    files = (
+        catalog.join(sizes, "file_id", "left")
+        .fillna({"rows": 0})
+        .groupBy("path")
+        .agg(F.sum(rows).alias("rows"), F.sum("declared_entries").alias("declared_entries"))
+    )
 
-    known, rows = F.col("file_id").isNotNull(), F.col("rows")
+    known = rows.isNotNull()
     return (
         listed.join(owners, ["sample_set", "path"], "left")
         .join(files, "path", "left")
         .groupBy("sample_set", "dataset")
         .agg(
             F.sum("mentions").alias("n_listed"),
-            F.count("file_id").alias("n_files"),
+            F.count_if(known).alias("n_files"),
             F.count_if(F.col("path").isNotNull() & ~known).alias("n_unknown"),
             F.count_if(known & (F.col("owners") > 1)).alias("n_shared"),
             F.count_if(rows == 0).alias("n_empty"),
