@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from eventloom.errors import InputError
+from eventloom.errors import InputError, TooLargeError
 from eventloom.functions.values import column
 from eventloom.operators.accumulators import merge_partials
 from eventloom.operators.chunk_arrays import (

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventloom.functions.values import ColumnOrName, all_of, column
-from eventloom.runtime import measure
+from eventloom.runtime import Measured, measure
 
 _SLICE = "_slice"
 

@@ -24,7 +24,7 @@ from eventloom.functions.kinematics import (
     shifted_jet_pt,
     shifted_met,
 )
-from eventloom.functions.values import any_of, event_weight, finite, holds, ratio, record, within
+from eventloom.functions.values import any_of, event_weight, finite, holds, literal, ratio, within
 from eventloom.operators.catalog import (
     BACKGROUND,
     DATA,
@@ -128,38 +128,32 @@ def select_candidates(events: DataFrame, corrections: DataFrame) -> DataFrame:
         .where(F.col("region").isNotNull())
     )
     corrected = attach_corrections(in_region.withColumn("tag", _tag()), corrections, CORRECTIONS)
+    passes = F.when(
+        F.col("region") == SIGNAL_REGION, (F.col("pt") >= MIN_JET_PT) & (F.col("met") < MAX_MET)
+    ).otherwise(F.col("pt") >= MIN_CONTROL_JET_PT)
+    return _with_variations(corrected).where(passes)
 
+
+def _with_variations(events: DataFrame) -> DataFrame:
+    """Repeat each simulated event per variation, which changes either its weight or its energies.
+
+    The alternatives are computed once per event, and each variation picks its own from them.
+    """
     weights = weight_variations(event_weight(), CORRECTIONS)
-    shifts = [NOMINAL, *(f"{s}_{side}" for s in ENERGY_UNCERTAINTIES for side in ("up", "down"))]
-    suffixes = [shift.replace("_", "") for shift in shifts]
+    shifts = {NOMINAL: NOMINAL}
+    shifts |= {f"{s}_{side}": s + side for s in ENERGY_UNCERTAINTIES for side in ("up", "down")}
+    picks = [{"variation": name, "_w": place, "_e": 0} for place, name in enumerate(weights)]
+    picks += [{"variation": name, "_w": 0, "_e": place} for place, name in enumerate(shifts)][1:]
+    every_pick = literal(picks, "array<struct<variation: string, _w: int, _e: int>>")
+
     alternatives = {
-        "weight": F.array(*weights.values()),
-        "pt": F.array(*map(shifted_jet_pt, suffixes)),
-        "met": F.array(*map(shifted_met, suffixes)),
-    }
-    variations = [
-        record(
-            variation=F.lit(name),
-            weight_place=F.lit(list(weights).index(name) if name in weights else 0),
-            energy_place=F.lit(shifts.index(name) if name in shifts else 0),
-        )
-        for name in dict.fromkeys([*weights, *shifts])
-    ]
-    applicable = F.when(is_kind(DATA), F.array(variations[0])).otherwise(F.array(*variations))
-    chosen = {
-        "weight": F.when(is_kind(DATA), 1.0).otherwise(F.get("weight", "weight_place")),
-        "pt": F.get("pt", "energy_place"),
-        "met": F.get("met", "energy_place"),
+        "weight": F.when(is_kind(DATA), F.lit([1.0])).otherwise(F.array(*weights.values())),
+        "pt": F.array(*map(shifted_jet_pt, shifts.values())),
+        "met": F.array(*map(shifted_met, shifts.values())),
     }
-    passes = F.when(
-        F.col("region") == SIGNAL_REGION, (F.col("pt") >= MIN_JET_PT) & (F.col("met") < MAX_MET)
-    ).otherwise(F.col("pt") >= MIN_CONTROL_JET_PT)
-    return (
-        corrected.withColumns(alternatives)
-        .select("*", F.inline(applicable))
-        .withColumns(chosen)
-        .where(passes)
-    )
+    applicable = F.when(is_kind(DATA), F.slice(every_pick, 1, 1)).otherwise(every_pick)
+    picked = {"weight": F.get("weight", "_w"), "pt": F.get("pt", "_e"), "met": F.get("met", "_e")}
+    return events.withColumns(alternatives).select("*", F.inline(applicable)).withColumns(picked)
 
 
 def _varied_histograms() -> dict[str, Column]:

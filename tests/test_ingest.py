@@ -65,7 +65,9 @@ def site(spark, tmp_path):
     return Site(spark, tmp_path)
 
 
-def test_chunks_follow_the_manifest_and_span_files(site):
+@pytest.mark.parametrize("large_file", [1, 1000], ids=["in_place", "shuffled"])
+def test_chunks_follow_the_manifest_and_span_files(site, monkeypatch, large_file):
+    monkeypatch.setattr("eventloom.operators.chunking.MIN_EVENTS_PER_UNMOVED_FILE", large_file)
     # A deliberately corrupted file, made up for the test, which no manifest lists.
     (site.folder / "files" / "unlisted.parquet").write_text("not Parquet")
     report = site.load(strict=True)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from eventloom.errors import SchemaError, StoreError
+from eventloom.errors import SchemaError, StoreError, TooLargeError
 from eventloom.jobs.analyse import analyse, analyse_events, analyse_resumably
 from eventloom.operators import accumulators, processors
 from eventloom.operators.chunks import element_types, expand_chunks, pack_chunks, unpivot_columns
@@ -132,6 +132,12 @@ def test_a_function_sees_nulls_and_all_integer_bits(frame):
     assert_rows(expand_chunks(mapped), [("d", 0, 0, 2**53 + 3, False), ("d", 0, 1, None, True)])
 
 
+def test_an_oversized_side_input_is_not_broadcast(events, monkeypatch):
+    monkeypatch.setattr(processors, "MAX_BROADCAST_BYTES", 100)
+    with pytest.raises(TooLargeError, match="joined as a table"):
+        processors.run_processor(pack_chunks(events(2), Spectrum.columns), Spectrum(), "x" * 200)
+
+
 def test_a_returned_vector_must_be_as_long_as_its_chunk(events):
     chunks = pack_chunks(events(100).where("dataset = 'sig'"), {"x": "double"})
     short = processors.map_chunks(chunks, lambda c: pd.DataFrame({"y": c["x"][1:]}), "y double")
