@@ -15,6 +15,7 @@ from eventloom.jobs.derive import (
     refresh_fragments,
     view_events,
 )
+from eventloom.jobs.ingest import ingest_new_files
 from eventloom.jobs.skim import Skims
 from eventloom.operators.chunks import expand_chunks
 from eventloom.sources.event_store import EventStore
@@ -131,6 +132,19 @@ def test_chunk_numbers_are_never_given_twice(store, frame):
     assert_rows(store.scan(), [*ROWS, ("sig", 1, 0, 0.0, None)])
 
 
+def test_a_store_refuses_what_it_could_not_keep_consistent(spark, store, frame, tmp_path):
+    unnumbered = frame("dataset string, file_id int, entry int", [("sig", 1, 1)])
+    with pytest.raises(SchemaError, match="keyed by"):
+        store.upsert(unnumbered)
+    with pytest.raises(StoreError, match="no record of the files"):
+        ingest_new_files(unnumbered, store)
+    with pytest.raises(SchemaError, match="events need a dataset"):
+        store.replace(unnumbered.drop("entry"))
+    with pytest.raises(StoreError, match="no event store"):
+        EventStore(spark, tmp_path / "elsewhere").scan()
+    assert_rows(store.scan(), ROWS)
+
+
 def test_numpy_columns_are_appended_and_compaction_folds_them_in(store):
     derive_events(store, ChunkDerivation("sum double", ["a"], lambda c: {"sum": c["a"].cumsum()}))
     expected = [(*row, total) for row, total in zip(ROWS, [0.5, 2.0, 2.0])]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventloom.operators.catalog import of_kind
 from eventloom.operators.histograms import regroup
 from eventloom.plans import wide_jet
 from eventloom.plans.common_sql import WINNERS
@@ -126,6 +127,23 @@ def test_the_search_uses_exactly_the_analysis_columns(spark, standard_tables, ca
     assert set(re.findall(r"(\w+):", read)) == {"dataset", *ANALYSIS_COLUMNS}
 
 
+def test_the_whole_fit_finds_a_signal_mixed_into_the_data(spark, standard_tables, tmp_path):
+    names = ("collisions", "dataset_catalog", "corrections")
+    events, catalog, corrections = read_tables(spark, standard_tables, *names)
+    # Recorded data made up for the test: the simulated background once and the signal twice.
+    simulated = of_kind(events, catalog, "signal", "background").withColumn("scale1fb", F.lit(1.0))
+    mixed = simulated.union(simulated.where("kind = 'signal'"))
+    data = mixed.withColumn("dataset", F.lit(catalog.where("kind = 'data'").first().dataset))
+    tables = simulated.union(data).drop("kind"), catalog, corrections.limit(0)
+    for name, table in zip(names, tables):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    fitted = {row.parameter: row for row in wide_jet.fit_signal_strength(spark, tmp_path).collect()}
+    strength = fitted["signal_strength"]
+    assert strength.estimate == pytest.approx(2, abs=0.01) and 1 < strength.low < strength.high < 3
+    assert fitted["jes"].estimate == pytest.approx(0, abs=0.01)
+
+
 def fit(frame, observed, variance=1e-9, **shifted_background):
     yields = {("data", "nominal"): observed, ("signal", "nominal"): SIGNAL}
     for variation, values in {"nominal": BACKGROUND, **shifted_background}.items():
