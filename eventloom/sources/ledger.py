@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
@@ -25,6 +25,7 @@ from eventloom.sources.files import open_files
 from eventloom.sources.filesystem import Location
 
 DEFAULT_COMPRESSION = "zstd"
+MERGE_WIDTH = 8
 _COMMIT_NAME = re.compile(r"(\d+)\.json")
 
 
@@ -103,6 +104,11 @@ class Ledger:
         parts = concurrently(self.spark, lambda name: [self.write(frames[name], name)], frames)
         return dict(zip(frames, parts))
 
+    def append(self, state: Snapshot, frame: DataFrame, table: str) -> list[Part]:
+        """Write more rows of a growing table and return its parts, small recent ones merged."""
+        parts = [*state.parts(table), self.write(frame, table)]
+        return merge_recent(parts, lambda recent: self.write(unite(self.scans(recent)), table))
+
     def path(self, part: Part) -> str:
         """Where a part's files lie."""
         return part.folder if part.linked else f"{self.root}/{part.folder}"
@@ -148,3 +154,19 @@ class Ledger:
 def unite(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, with nulls where one lacks a column."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def merge_recent(parts: Sequence[Part], merge: Callable[[Sequence[Part]], Part]) -> list[Part]:
+    """Fold the newest parts into one, once ``MERGE_WIDTH`` of them are of comparable size.
+
+    A part is rewritten only with at least as many newer rows. So both the number of parts and the
+    number of times that a row is rewritten grow with the logarithm of the table.
+    """
+    start, newer_rows = len(parts), 0
+    for index in reversed(range(len(parts))):
+        if parts[index].rows <= newer_rows:
+            start = index
+        newer_rows += parts[index].rows
+    if len(parts) - start < MERGE_WIDTH:
+        return list(parts)
+    return [*parts[:start], merge(parts[start:])]
