@@ -16,6 +16,11 @@ from eventloom.session import default_settings
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches exactly this path."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def open_files(
     spark: SparkSession,
     paths: Iterable[str],
@@ -31,7 +36,7 @@ def open_files(
             4 * spark.sparkContext.defaultParallelism
         ),
     }
-    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+    literal_paths = list(map(literal_pattern, paths))
     reader = spark.read.options(mergeSchema=schema is None).options(**(options or {}))
     with default_settings(spark, listing):
         return reader.load(literal_paths, file_format, schema)

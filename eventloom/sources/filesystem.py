@@ -23,6 +23,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here, as opposed to a folder or nothing."""
+        return self.exists() and self._system.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         if not self.exists():
