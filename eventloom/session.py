@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,10 +13,6 @@ from pyspark.sql import SparkSession
 # never, and the stage then runs up to ten times slower than with one small method per operator.
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# Spark weighs an Arrow batch after every row unless the limit is this value. Rows of scalars are
-# bounded by their count alone, and reach Python twice as fast without the weighing.
-SCALAR_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
-
 SETTINGS = {
     **WIDE_ROWS,
     "spark.ui.enabled": "false",
@@ -28,6 +26,21 @@ SETTINGS = {
 }
 
 
+class _Supplied:
+    """How many open blocks, in any thread, rely on each setting that was supplied to a session."""
+
+    def __init__(self) -> None:
+        self.blocks: Counter[tuple[SparkSession, str]] = Counter()
+        self.lock = threading.Lock()
+
+    def __reduce__(self) -> tuple:
+        """Modules of this package travel with tasks that refer to them, but a lock cannot."""
+        return _Supplied, ()
+
+
+_supplied = _Supplied()
+
+
 def build_session(
     name: str = "eventloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -38,12 +51,23 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, supply those of ``settings`` that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """For the length of a block, supply those of ``settings`` that the session leaves open.
+
+    A setting is withdrawn only when the last of the blocks that asked for it ends.
+    """
+    blocks = _supplied.blocks
+    with _supplied.lock:
+        held = [n for n in settings if blocks[spark, n] or spark.conf.get(n, None) is None]
+        for name in held:
+            if not blocks[spark, name]:
+                spark.conf.set(name, settings[name])
+            blocks[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _supplied.lock:
+            for name in held:
+                blocks[spark, name] -= 1
+                if not blocks[spark, name]:
+                    del blocks[spark, name]
+                    spark.conf.unset(name)

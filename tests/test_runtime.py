@@ -1,10 +1,14 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
+from eventloom import session
 from eventloom.errors import EventloomError, TooLargeError
 from eventloom.runtime import collect_bounded, measure, shared_folder
 from eventloom.session import default_settings
+from eventloom.sources.ledger import Part, merge_recent
 
 
 def stub_session(master, setting=None):
@@ -53,3 +57,29 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     with default_settings(spark, {chosen: "99", open_one: "7"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_one)) == ("4", "7")
     assert spark.conf.get(open_one, None) is None
+
+
+def test_a_setting_stays_until_its_last_user_is_done(spark):
+    first, second = (default_settings(spark, {"eventloom.test": "on"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("eventloom.test") == "on"
+    assert spark.conf.get("eventloom.test", None) is None
+
+
+def test_task_code_may_refer_to_whole_modules_of_the_package():
+    assert cloudpickle.dumps(lambda: session.SETTINGS)
+
+
+def test_merging_recent_parts_keeps_them_few_and_rewrites_little():
+    parts, rewritten = [], []
+
+    def merge(recent):
+        rewritten.append(sum(part.rows for part in recent))
+        return Part("", "", rewritten[-1])
+
+    for number in range(5000):
+        parts = merge_recent([*parts, Part("", "", number % 3)], merge)
+        assert len(parts) <= 20
+    assert sum(part.rows for part in parts) == 4999 and sum(rewritten) < 13 * 4999
