@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -22,8 +25,15 @@ log = logging.getLogger(__name__)
 
 MAX_FIT_BINS = 50_000
 SIGNAL_STRENGTH = "signal_strength"
-_RESULT = "parameter string, estimate double, low double, high double"
-_MAX_STEPS = 200
+CONVERGED, AT_ZERO, UNBOUNDED, NOT_CONVERGED = "converged", "at zero", "unbounded", "not converged"
+# A region without any simulated background is given this many events, with as large an error.
+BACKGROUND_FLOOR = 1.0
+MAX_STEPS = 500
+MAX_DOUBLINGS = 20
+
+_RESULT = "parameter string, estimate double, low double, high double, status string, events double"
+# Fewer fitted background events than this in a region count as none.
+_NO_EVENTS = 1e-4
 
 
 def fit_signal_strength(
@@ -34,11 +44,14 @@ def fit_signal_strength(
     ``templates`` has ``kind``, ``variation`` (``nominal``, ``<shift>_up``, ``<shift>_down``), the
     ``region`` and ``bins`` columns, ``sumw`` and ``sumw2``. The background's size floats in each
     region, each shift is a nuisance parameter with a unit Gaussian constraint, and each bin may
-    deviate as far as its limited simulation allows (Barlow and Beeston, 1993). Bins without
-    simulated background predict nothing and are left out, with a warning.
-
-    Returns each parameter's ``estimate`` and 68 % interval: from the profile likelihood for the
-    signal strength and from the curvature for the others. Without any signal there are no rows.
+    deviate as far as its limited simulation allows (Barlow and Beeston, 1993). Every recorded event
+    is used: a bin without positive background, or with negative signal, is merged with the
+    following bins of its region until the sum is usable.
+
+    Returns each parameter's ``estimate`` and 68 % interval, from the profile likelihood for the
+    signal strength and from the curvature for the others, and the recorded ``events`` that bear on
+    it. ``status`` is converged, not converged, unbounded (the interval lacks an end) or at zero (a
+    background that the data do not want, with an upper limit). No signal gives no rows.
     """
 
     def total(kind: str, variation: str, value: str = "sumw") -> Column:
@@ -52,19 +65,64 @@ def fit_signal_strength(
         *(F.array(*(total(k, v) for v in variations)).alias(k) for k in (SIGNAL, BACKGROUND)),
     )
     rows = sorted(collect_bounded(lined_up, MAX_FIT_BINS, "bins to fit"))
-    usable = [row for row in rows if row.background[0] > 0]
-    if left_out := len(rows) - len(usable):
-        log.warning("%d of %d bins have no simulated background", left_out, len(rows))
-    has_signal = any(row.signal[0] > 0 for row in usable)
+    regions = groupby(map(_Bin.of, rows), attrgetter("region"))
+    usable = [merged for _, own in regions for merged in _merge_unusable(own)]
+    has_signal = any(each.signal[0] > 0 for each in usable)
     estimates = _Likelihood(usable, shifts).estimates() if has_signal else []
+    if doubtful := [row[0] for row in estimates if row[4] in (UNBOUNDED, NOT_CONVERGED)]:
+        log.warning("the fit did not settle %s", ", ".join(doubtful))
     return local_frame(templates.sparkSession, estimates, _RESULT)
 
 
+@dataclass(frozen=True)
+class _Bin:
+    """A bin's recorded events, and its simulated yields under each variation, nominal first."""
+
+    region: str
+    observed: float
+    variance: float
+    signal: np.ndarray
+    background: np.ndarray
+
+    @classmethod
+    def of(cls, row: Row) -> _Bin:
+        return cls(row.region, row.observed, row.variance, *np.array([row.signal, row.background]))
+
+    @property
+    def is_usable(self) -> bool:
+        return self.background[0] > 0 and self.signal[0] >= 0
+
+    def __add__(self, other: _Bin) -> _Bin:
+        return _Bin(
+            self.region,
+            self.observed + other.observed,
+            self.variance + other.variance,
+            self.signal + other.signal,
+            self.background + other.background,
+        )
+
+
+def _merge_unusable(bins: Iterable[_Bin]) -> list[_Bin]:
+    """One region's bins, merged forwards and at the end backwards until each is usable."""
+    merged: list[_Bin] = []
+    for each in bins:
+        merged.append(merged.pop() + each if merged and not merged[-1].is_usable else each)
+    while len(merged) > 1 and not merged[-1].is_usable:
+        merged.append(merged.pop() + merged.pop())
+    if merged[0].background[0] > 0:
+        return merged
+    floor = np.full_like(merged[0].background, BACKGROUND_FLOOR)
+    return [replace(merged[0], background=floor, variance=BACKGROUND_FLOOR**2)]
+
+
 class _Template:
-    """Yields per bin that pass through the shifted ones at nuisance values of 1 and -1."""
+    """Yields per bin that pass through the shifted ones at nuisance values of 1 and -1.
+
+    The effects are factors, so a shift has none in a bin where either yield is not positive.
+    """
 
     def __init__(self, variations: Sequence[Sequence[float]]) -> None:
-        yields = np.maximum(np.array(variations), 0.0)
+        yields = np.array(variations)
         self._nominal = yields[:, 0]
         shifted, nominal = yields[:, 1:], yields[:, :1]
         known = (shifted > 0) & (nominal > 0)
@@ -83,7 +141,7 @@ class _Template:
 class _Likelihood:
     """Its parameters are the signal strength, the nuisances and the log of each region's scale."""
 
-    def __init__(self, bins: Sequence[Row], shifts: Sequence[str]) -> None:
+    def __init__(self, bins: Sequence[_Bin], shifts: Sequence[str]) -> None:
         regions, region_of_bin = np.unique([row.region for row in bins], return_inverse=True)
         self._in_region = np.eye(len(regions))[region_of_bin]
         self._observed = np.array([row.observed for row in bins])
@@ -94,16 +152,30 @@ class _Likelihood:
         self._nuisances, self._scales = slice(1, 1 + len(shifts)), slice(1 + len(shifts), None)
         self._constrained = np.zeros(len(self._names))
         self._constrained[self._nuisances] = 1.0
+        self._ran_out_of_steps = False
 
     def estimates(self) -> list[tuple]:
-        """Name, best value and interval ends of every parameter."""
-        best, minimum = self._minimise(np.zeros(len(self._names)), slice(0, None))
+        """Name, best value, interval ends, status and recorded events of every parameter."""
+        best, minimum = self._minimise(np.zeros(len(self._names)))
         errors = np.sqrt(np.abs(np.diag(np.linalg.pinv(self._evaluate(best)[2]))))
         table = np.stack([best, best - errors, best + errors], axis=1)
-        table[0, 1:] = [self._interval_end(best, minimum, side * errors[0]) for side in (-1, 1)]
+        table[0, 1:] = [self._interval_end(0, best, minimum, side * errors[0]) for side in (-1, 1)]
+
+        status = np.full(len(best), CONVERGED, object)
+        simulated = self._background.at(best[self._nuisances])[0] @ self._in_region
+        vanished = np.flatnonzero(simulated * np.exp(best[self._scales]) < _NO_EVENTS)
+        for place in vanished + self._scales.start:
+            table[place] = -math.inf, -math.inf, self._interval_end(place, best, minimum, 1.0)
+            status[place] = AT_ZERO
         with np.errstate(over="ignore"):
             table[self._scales] = np.exp(table[self._scales])
-        return [(name, *values) for name, values in zip(self._names, table)]
+        status[~np.isfinite(table).all(axis=1)] = UNBOUNDED
+        if self._ran_out_of_steps:
+            status[:] = NOT_CONVERGED
+
+        events = np.full(len(best), self._observed.sum())
+        events[self._scales] = self._observed @ self._in_region
+        return list(zip(self._names, *table.T, status, events))
 
     def _evaluate(self, point: np.ndarray) -> tuple[float, np.ndarray | None, np.ndarray | None]:
         """The negative log-likelihood, its gradient and its expected curvature."""
@@ -129,36 +201,42 @@ class _Likelihood:
         curvature = slopes.T / (expected + expected**2 / k) @ slopes + np.diag(self._constrained)
         return per_bin.sum() + pulls @ pulls / 2, gradient, curvature
 
-    def _minimise(self, start: np.ndarray, free: slice) -> tuple[np.ndarray, float]:
-        """Fisher scoring over the ``free`` parameters, halving each step until it helps."""
-        point, (value, gradient, curvature) = start, self._evaluate(start)
-        for _ in range(_MAX_STEPS if math.isfinite(value) else 0):
-            step = np.zeros(len(point))
-            step[free] = -np.linalg.pinv(curvature[free, free]) @ gradient[free]
-            for halvings in range(30):
-                candidate = point + step / 2**halvings
-                with np.errstate(all="ignore"):
+    def _minimise(self, start: np.ndarray, fixed: int | None = None) -> tuple[np.ndarray, float]:
+        """Fisher scoring over all parameters but one, halving each step until it helps."""
+        free = np.arange(len(start)) != fixed
+        with np.errstate(all="ignore"):
+            point, (value, gradient, curvature) = start, self._evaluate(start)
+            if not math.isfinite(value):
+                return point, math.inf
+            for _ in range(MAX_STEPS):
+                step = np.zeros(len(point))
+                step[free] = -np.linalg.pinv(curvature[np.ix_(free, free)]) @ gradient[free]
+                for halvings in range(30):
+                    candidate = point + step / 2**halvings
                     outcome = self._evaluate(candidate)
-                if outcome[0] < value - 1e-10:
-                    point, (value, gradient, curvature) = candidate, outcome
-                    break
-            else:
-                break
+                    if outcome[0] < value - 1e-10:
+                        point, (value, gradient, curvature) = candidate, outcome
+                        break
+                else:
+                    return point, value
+        self._ran_out_of_steps = True
         return point, value
 
-    def _interval_end(self, best: np.ndarray, minimum: float, guess: float) -> float:
-        """The signal strength, on the side of ``guess``, where the profile has risen by a half."""
+    def _interval_end(self, place: int, best: np.ndarray, minimum: float, guess: float) -> float:
+        """Where, on the side of ``guess``, a profile has risen by a half; infinite if nowhere."""
 
         def is_outside(distance: float) -> bool:
-            start = np.concatenate(([best[0] + distance], best[1:]))
-            return self._minimise(start, slice(1, None))[1] > minimum + 0.5
+            start = best + distance * (np.arange(len(best)) == place)
+            return self._minimise(start, place)[1] > minimum + 0.5
 
         inside, outside = 0.0, guess
-        for _ in range(20):
+        for _ in range(MAX_DOUBLINGS):
             if is_outside(outside):
                 break
             inside, outside = outside, 2 * outside
+        else:
+            return math.copysign(math.inf, guess)
         for _ in range(20):
             middle = (inside + outside) / 2
             inside, outside = (inside, middle) if is_outside(middle) else (middle, outside)
-        return best[0] + outside
+        return best[place] + outside
