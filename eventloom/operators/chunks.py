@@ -18,7 +18,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.values import column, literal, named, quoted, record
+from eventloom.functions.values import all_of, column, literal, named, quoted, record
 from eventloom.functions.vectors import elementwise, long_envelope
 from eventloom.operators.columns import (
     Screened,
@@ -62,12 +62,14 @@ def chunk_length() -> Column:
     return F.array_max(F.map_values("sizes"))
 
 
-def chunk_frame(frame: DataFrame, vectors: Mapping[str, Column], length: Column) -> DataFrame:
+def chunk_frame(
+    frame: DataFrame, vectors: Mapping[str, Column], length: Column, *keep: str
+) -> DataFrame:
     """Make a chunk frame from a table with one row per chunk and vectors that share a length."""
     require_distinct_names([*EVENT_KEY, *vectors])
     names = literal(list(vectors), "array<string>")
     sizes = F.map_from_arrays(names, F.array_repeat(length, len(vectors)))
-    return frame.select(*CHUNK_KEY, record(**vectors).alias("columns"), sizes.alias("sizes"))
+    return frame.select(*CHUNK_KEY, record(**vectors).alias("columns"), sizes.alias("sizes"), *keep)
 
 
 def declared_values(columns: Columns) -> list[Column]:
@@ -83,6 +85,18 @@ def with_element_types(chunks: DataFrame, types: Mapping[str, str]) -> DataFrame
     return chunks.withColumn("columns", record(**vectors)).drop("dtypes")
 
 
+def gather_chunks(frame: DataFrame, **gathered: Column) -> DataFrame:
+    """Aggregate by chunk, with each task finishing one chunk before it starts the next.
+
+    Spark's hash aggregate would keep up to 128 unfinished chunks on the heap, whatever their size.
+    It cannot hash text that ignores case, so one such redundant key makes it sort instead, in any
+    session. A sort spills by bytes.
+    """
+    unhashable = F.collate("dataset", "UTF8_LCASE").alias("_unhashable")
+    by_chunk = frame.repartition(*CHUNK_KEY).groupBy(*CHUNK_KEY, unhashable)
+    return by_chunk.agg(*named(gathered)).drop("_unhashable")
+
+
 def pack_chunks(events: DataFrame, columns: Columns) -> DataFrame:
     """Turn ``columns`` of numbered events into a chunk frame.
 
@@ -91,7 +105,7 @@ def pack_chunks(events: DataFrame, columns: Columns) -> DataFrame:
     """
     require_columns(events.columns, [*EVENT_KEY, *columns], "packing")
     rows = F.sort_array(F.collect_list(F.struct("pos", *declared_values(columns))))
-    packed = events.repartition(*CHUNK_KEY).groupBy(*CHUNK_KEY).agg(rows.alias("rows"))
+    packed = gather_chunks(events, rows=rows)
     return chunk_frame(packed, {n: F.col("rows")[n] for n in columns}, F.array_size("rows"))
 
 
@@ -101,17 +115,32 @@ def expand_chunks(chunks: DataFrame, keep: Mapping[str, Column] | None = None) -
     ``keep`` adds values of the chunk to each of its events. Misaligned vectors fail the job; use
     ``screen_chunks`` first to set them aside instead.
     """
-    keep = keep or {}
-    positions = F.when(chunk_length() > 0, F.sequence(F.lit(0), chunk_length() - 1))
+    events = _expand(flag_chunks(chunks), unless_problem(_positions()), keep or {})
+    return events.where(F.col("pos").isNotNull())
+
+
+def expand_flagged(flagged: DataFrame) -> DataFrame:
+    """The events of sound chunks, and a single row for each chunk with a ``problem``.
+
+    A job that saves these rows, or a selection of them, can ``split_on_problem`` afterwards and so
+    gets its result and its report from one read of the vectors.
+    """
+    sound = F.col("problem").isNull()
+    positions = F.when(sound, _positions()).otherwise(F.array(F.lit(0)))
+    events = _expand(flagged, positions, {"problem": F.col("problem")})
+    return events.where(F.col("pos").isNotNull())
+
+
+def _positions() -> Column:
+    return F.when(chunk_length() > 0, F.sequence(F.lit(0), chunk_length() - 1))
+
+
+def _expand(chunks: DataFrame, positions: Column, keep: Mapping[str, Column]) -> DataFrame:
     vectors = (F.coalesce(vector(name), F.array()).alias(name) for name in element_types(chunks))
-    events = F.arrays_zip(unless_problem(positions).alias("pos"), *vectors)
+    events = F.arrays_zip(positions.alias("pos"), *vectors)
     # Ahead of a plain ``inline`` Spark would zip the vectors a second time, to test for emptiness.
-    return (
-        flag_chunks(chunks)
-        .select(*CHUNK_KEY, events.alias("_events"), *named(keep))
-        .select(*CHUNK_KEY, F.inline_outer("_events"), *keep)
-        .where(F.col("pos").isNotNull())
-    )
+    zipped = chunks.select(*CHUNK_KEY, events.alias("_events"), *named(keep))
+    return zipped.select(*CHUNK_KEY, F.inline_outer("_events"), *keep)
 
 
 def problem(column_name: Column, reason: str) -> Column:
@@ -120,11 +149,13 @@ def problem(column_name: Column, reason: str) -> Column:
 
 
 def flag_chunks(chunks: DataFrame, required: Sequence[str] = (), strict: bool = False) -> DataFrame:
-    """Add ``problem``: null for a chunk with all ``required`` vectors and one common length."""
+    """Add ``problem``: null for a chunk with all ``required`` vectors and one common length.
+
+    A mismatch is blamed on the shortest vector, and among those on the first by name.
+    """
     require_columns(element_types(chunks), required, "the chunk check")
     sizes = F.map_values("sizes")
-    place = F.array_position(sizes, F.array_min(sizes)).cast("int")
-    shortest = F.get(F.map_keys("sizes"), place - 1)
+    shortest = F.array_min(F.map_keys(F.map_filter("sizes", lambda _, n: n == F.array_min(sizes))))
     found = F.coalesce(
         *(F.when(size_of(n).isNull(), problem(F.lit(n), MISSING_COLUMN)) for n in required),
         F.when(F.array_min(sizes) < F.array_max(sizes), problem(shortest, LENGTH_MISMATCH)),
@@ -152,8 +183,12 @@ def _problem_text() -> Column:
     return F.format_string(template, "problem.reason", *CHUNK_KEY, "problem.column_name")
 
 
-def split_on_problem(flagged: DataFrame) -> Screened:
-    """Separate sound chunks from a report of chunk, ``column_name`` and ``reason``."""
+def split_on_problem(flagged: DataFrame, strict: bool = False) -> Screened:
+    """Separate sound chunks from a report of chunk, ``column_name`` and ``reason``.
+
+    With ``strict``, reading either fails if any chunk has a problem.
+    """
+    flagged = fail_on_problem(flagged) if strict else flagged
     sound = F.col("problem").isNull()
     return Screened(
         flagged.where(sound).drop("problem"), flagged.where(~sound).select(*CHUNK_KEY, "problem.*")
@@ -168,11 +203,21 @@ def screen_chunks(
 
 
 def derive_vector(
-    chunks: DataFrame, name: str, inputs: Sequence[str], formula: Callable[..., Column]
+    chunks: DataFrame,
+    name: str,
+    inputs: Sequence[str],
+    formula: Callable[..., Column],
+    strict: bool = True,
 ) -> DataFrame:
-    """A chunk frame of only the vector that ``formula`` computes from each event's ``inputs``."""
-    values = unless_problem(elementwise(formula, [vector(n) for n in inputs]))
-    return chunk_frame(flag_chunks(chunks, inputs), {name: values}, size_of(inputs[0]))
+    """A chunk frame of only the vector that ``formula`` computes from each event's ``inputs``.
+
+    A chunk whose inputs are absent or misaligned fails the job, or unless ``strict`` gets no vector
+    and has a ``problem``.
+    """
+    values = elementwise(formula, [vector(n) for n in inputs])
+    values = unless_problem(values) if strict else F.when(F.col("problem").isNull(), values)
+    keep = () if strict else ("problem",)
+    return chunk_frame(flag_chunks(chunks, inputs), {name: values}, size_of(inputs[0]), *keep)
 
 
 def join_chunks(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -216,6 +261,7 @@ def preview_chunks(chunks: DataFrame, n: int = 10) -> DataFrame:
     and only their vectors are assembled.
     """
     filled = screen_chunks(chunks).accepted.where(chunk_length() > 0)
-    first = preview_events(filled.select(*CHUNK_KEY), n, CHUNK_KEY)
-    wanted = chunks.join(F.broadcast(first), list(CHUNK_KEY), "left_semi")
-    return preview_events(expand_chunks(wanted), n)
+    first = preview_events(filled.select(*CHUNK_KEY), n, CHUNK_KEY).collect()
+    # Lists of plain values reach the Parquet reader, which then skips the other row groups.
+    near = all_of(F.col(name).isin(list({row[name] for row in first})) for name in CHUNK_KEY)
+    return preview_events(expand_chunks(filled.where(near)), n)

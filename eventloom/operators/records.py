@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.values import literal, mapping, quoted, record
 from eventloom.functions.vectors import real_length, typed_vector
-from eventloom.operators.chunks import expand_chunks, fail_on_problem, problem, screen_chunks
+from eventloom.operators.chunks import (
+    expand_chunks,
+    fail_on_problem,
+    gather_chunks,
+    problem,
+    screen_chunks,
+)
 from eventloom.operators.columns import require_distinct_names
 from eventloom.runtime import collect_bounded, measure
 from eventloom.schema import CHUNK_KEY, DTYPE_NAMES, EVENT_KEY, RECORD_KEY
@@ -64,6 +70,14 @@ def latest_records(records: DataFrame) -> DataFrame:
     return winners.select("record_id", *RECORD_KEY, "data")
 
 
+def unknown_columns(records: DataFrame, names: Collection[str]) -> list[str]:
+    """The names that no record has, found without reading a vector. No records lack nothing."""
+    name = F.col("column_name")
+    seen = records.select(F.when(name.isin(list(names)), name)).distinct()
+    found = {row[0] for row in collect_bounded(seen, len(names) + 1, "columns")}
+    return [wanted for wanted in names if found and wanted not in found]
+
+
 def stored_types(records: DataFrame, names: Collection[str]) -> dict[str, str]:
     """The element type to read each column in, found without reading a vector.
 
@@ -82,8 +96,8 @@ def stored_types(records: DataFrame, names: Collection[str]) -> dict[str, str]:
 def pivot_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Gather the winning records of ``columns`` (name to element type) into a chunk frame.
 
-    Only those columns are fetched. A task holds one vector per column of a chunk, however often the
-    chunk was written. This works on streams too.
+    Only those columns are fetched. At any width a task holds one chunk at a time, with one vector
+    per column however often the chunk was written. This works on streams too.
     """
     require_distinct_names([*EVENT_KEY, *columns])
     fetched = filter_by_column_name(records, columns)
@@ -101,14 +115,10 @@ def _pivot_by_gathering(winners: DataFrame, columns: Mapping[str, str]) -> DataF
     typed = winners.withColumns({"slots": record(**slots), "length": real_length(data)})
 
     vectors = F.map_from_entries(F.collect_list(F.struct("column_name", "slots")))
-    sizes = F.map_from_entries(F.sort_array(F.collect_list(F.struct("column_name", "length"))))
+    sizes = F.map_from_entries(F.collect_list(F.struct("column_name", "length")))
     picked = {name: F.col(f"vectors.{quoted(name)}.{kind}") for name, kind in columns.items()}
-    return (
-        typed.repartition(*CHUNK_KEY)
-        .groupBy(*CHUNK_KEY)
-        .agg(vectors.alias("vectors"), sizes.alias("sizes"))
-        .select(*CHUNK_KEY, record(**picked).alias("columns"), "sizes")
-    )
+    gathered = gather_chunks(typed, vectors=vectors, sizes=sizes)
+    return gathered.select(*CHUNK_KEY, record(**picked).alias("columns"), "sizes")
 
 
 def _pivot_by_aggregate(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:

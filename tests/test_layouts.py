@@ -156,3 +156,12 @@ def test_decoded_vectors_equal_a_plain_unpacking(spark, request, tables):
                 expected.append((blob["blob_id"], pos, blob["column_name"], *slots))
     assert any(value is not None and math.isfinite(value) for *_, value in expected)
     assert_rows(decode_vectors(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("width", [8, 9])
+def test_a_mismatch_is_blamed_on_the_same_column_at_any_width(frame, width):
+    vectors = {"z": [1.0], "m": [1.0, 2.0], "a": [1.0]}
+    stored = frame(LONG_RECORDS_SCHEMA, [long_record(1, 0, *each) for each in vectors.items()])
+    declared = dict.fromkeys([*vectors, *"bcdefg"][:width], "double")
+    rejected = chunks.screen_chunks(records.pivot_columns(stored, declared)).rejected
+    assert_rows(rejected, [("d", 0, "a", "length mismatch")])

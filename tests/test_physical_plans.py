@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.operators import chunking
-from eventloom.operators.chunks import screen_chunks
+from eventloom.operators.chunks import pack_chunks, screen_chunks
 from eventloom.operators.records import pivot_columns
 from eventloom.plans import find_plans
 from eventloom.plans.processors import ANALYSIS_VECTORS
@@ -101,3 +101,16 @@ def test_one_huge_file_is_numbered_by_all_tasks(spark):
     numbered = chunking.assign_chunks(events)
     loads = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("pos") >= 0)).collect()
     assert len(loads) > 1 and max(n for _, n in loads) < 300_000
+
+
+def test_chunks_are_assembled_one_at_a_time(spark, standard_tables, explain):
+    records = read_table(spark, standard_tables, "column_records")
+    events = records.selectExpr("dataset", "chunkindex", "record_id as pos", "data.size as x")
+    wide, narrow = (pivot_columns(records, c) for c in (ANALYSIS_VECTORS, {"pfmet": "double"}))
+    for chunks in (wide, narrow, pack_chunks(events, ["x"])):
+        aggregates = {name for name in explain(chunks).operators if name.endswith("Aggregate")}
+        assert aggregates == {"SortAggregate"}
+
+
+def test_a_preview_fetches_only_the_chunks_that_it_shows(explain):
+    assert re.search(r"PushedFilters: .*\((chunkindex|dataset),", explain("preview_events").text)
