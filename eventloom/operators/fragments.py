@@ -44,7 +44,15 @@ def merge_fragments(fragments: DataFrame, names: Sequence[str] | None = None) ->
     """
     names = vector_names(fragments) if names is None else names
     require_columns(vector_names(fragments), names, "merging fragments")
-    version = {name: F.when(held(name).isNotNull(), F.col("fragment_id")) for name in names}
+
+    def history(kind: str, name: str, default: Column) -> Column:
+        """A compacted fragment answers for each vector as the fragments that it replaced would."""
+        is_saved = kind in fragments.columns and name in fragments.schema[kind].dataType.names
+        value = F.coalesce(F.col(kind)[name], default) if is_saved else default
+        return F.when(held(name).isNotNull(), value)
+
+    version = {name: history("versions", name, F.col("fragment_id")) for name in names}
+    holders = {name: F.coalesce(history("holders", name, F.lit(1)), F.lit(0)) for name in names}
     sizes = {name: F.max_by(F.array_size(held(name)["data"]), version[name]) for name in names}
 
     def each(aggregate: Callable[[str], Column]) -> Column:
@@ -55,7 +63,7 @@ def merge_fragments(fragments: DataFrame, names: Sequence[str] | None = None) ->
         mapping(**sizes).alias("sizes"),
         each(lambda n: F.max_by(held(n)["dtype"], version[n])).alias("dtypes"),
         each(lambda n: F.max(version[n])).alias("versions"),
-        each(lambda n: F.count(version[n])).alias("holders"),
+        each(lambda n: F.sum(holders[n])).alias("holders"),
     )
 
 

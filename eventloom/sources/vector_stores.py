@@ -19,7 +19,12 @@ from eventloom.operators.fragments import (
     merge_fragments,
     vector_names,
 )
-from eventloom.operators.records import filter_by_column_name, pivot_columns, stored_types
+from eventloom.operators.records import (
+    filter_by_column_name,
+    pivot_columns,
+    stored_types,
+    unknown_columns,
+)
 from eventloom.schema import CHUNK_KEY
 from eventloom.sources.filesystem import Location
 from eventloom.sources.ledger import Ledger, Part, Snapshot, unite
@@ -32,10 +37,13 @@ RECORDS = "records"
 _WRITE_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
 
+def _in_utc(moment: datetime) -> datetime:
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _timestamp(moment: datetime) -> Column:
     """A ``timestamp_ntz`` in UTC that does not depend on the session's time zone."""
-    naive = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-    return F.lit(naive.isoformat()).cast("timestamp_ntz")
+    return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 class _VectorStore:
@@ -50,12 +58,12 @@ class _VectorStore:
 
     def copy_to(self, path: str) -> Self:
         """Start an independent store with the same records. They never change, so none is moved."""
-        copy = type(self)(self.spark, path)
+        copy, state = type(self)(self.spark, path), self.ledger.snapshot()
         links = [
             Part(Location(self.spark, self.ledger.path(p)).qualified(), p.schema, p.rows, True)
-            for p in self._parts(self.ledger.snapshot())
+            for p in self._parts(state)
         ]
-        copy.ledger.commit(copy.ledger.snapshot().emptied(), {RECORDS: links})
+        copy.ledger.commit(copy.ledger.snapshot().emptied(), {RECORDS: links}, state.notes)
         return copy
 
     def records(self) -> DataFrame:
@@ -123,6 +131,10 @@ class LongStore(_VectorStore):
         """The chunk key of every record of these columns, read without its vector."""
         return filter_by_column_name(self.records(), columns).select(*CHUNK_KEY)
 
+    def unknown_columns(self, columns: Collection[str]) -> list[str]:
+        """Those of the names that no record has. Here a name is data, so no schema refuses it."""
+        return unknown_columns(self.records(), columns)
+
 
 class FragmentStore(_VectorStore):
     """Some columns of a chunk per record, as fields that Parquet reads separately."""
@@ -153,6 +165,9 @@ class FragmentStore(_VectorStore):
         """The newest vectors as a chunk frame, or those that were newest just before ``as_of``."""
         fragments = self.fragments(columns)
         if as_of is not None:
+            horizon = self.ledger.snapshot().notes.get("compacted_at")
+            if horizon and _in_utc(as_of) <= datetime.fromisoformat(horizon):
+                raise StoreError(f"{self.ledger.root} has no history up to {horizon} UTC any more")
             fragments = fragments.where(F.col("written_at") < _timestamp(as_of))
         merged = merge_fragments(fragments, list(columns))
         return with_element_types(merged, columns) if isinstance(columns, Mapping) else merged
@@ -164,11 +179,13 @@ class FragmentStore(_VectorStore):
     def compact(self) -> DataFrame:
         """Rewrite the store with one fragment per chunk, and return those.
 
-        Readers see the same vectors before, during and after. Superseded vectors are dropped, so
-        ``as_of`` no longer reaches back beyond this moment.
+        Readers see the same vectors and versions before, during and after. Superseded vectors are
+        dropped, so reading ``as_of`` this moment or an earlier one becomes an error.
         """
         base = self.ledger.snapshot()
         if not base.version:
             raise StoreError(f"{self.ledger.root} is not a writable store; make one with copy_to")
         merged = compact_fragments(self.ledger.read(RECORDS, base))
-        return self._publish(base.emptied(), merged, 0, {})
+        now = _in_utc(datetime.now(UTC))
+        afresh = Snapshot(base.version, notes={"compacted_at": now.isoformat()})
+        return self._publish(afresh, merged.withColumn("written_at", _timestamp(now)), 0, {})
