@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Protocol
+from collections.abc import Mapping, Sequence
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.errors import StoreError
+from eventloom.errors import InputError, StoreError
+from eventloom.functions.fingerprints import fingerprint
 from eventloom.operators.chunking import split_chunks
 from eventloom.operators.chunks import Columns, split_on_problem
-from eventloom.operators.corrections import load_corrections
 from eventloom.operators.processors import (
     HistogramProcessor,
     Processor,
     chunk_outcomes,
     partial_results,
-    run_on_events,
+    process_events,
     run_together,
 )
-from eventloom.runtime import checkpoint, lookup_side
+from eventloom.operators.side_inputs import load_side_inputs
+from eventloom.runtime import checkpoint, local_frame, lookup_side
 from eventloom.schema import CHUNK_KEY
-from eventloom.session import SCALAR_ROWS, default_settings
 from eventloom.sources.event_store import EventStore
 from eventloom.sources.ledger import Ledger
-from eventloom.sources.results import save_result, save_results
+from eventloom.sources.results import save_results
+from eventloom.sources.vector_stores import LongStore
 
-RESULT, CHUNK_RESULTS = "result", "chunk_results"
+CHUNK_RESULTS = "chunk_results"
 
 
 class ChunkStore(Protocol):
@@ -42,26 +43,42 @@ class ChunkStore(Protocol):
         """The keys of those chunks, possibly repeated."""
 
 
-def analyse(
+def analyse_all(
     store: ChunkStore,
     processor: Processor,
     output: str,
     corrections: DataFrame | None = None,
     strict: bool = False,
-) -> DataFrame:
-    """Run a processor on every chunk, save the merged ``result`` and return it as read back.
+    side_inputs: Mapping[str, Any] | None = None,
+) -> dict[str, DataFrame]:
+    """Run a processor on every chunk, save its merged results by name and return them as read back.
 
-    The store is read once, and only for the declared columns. Chunks that lack a required column or
-    are misaligned are saved as ``rejected_chunks``, or with ``strict`` fail the job. The processor
-    finds the corrections, by name, in ``chunk.side_input``.
+    Vectors are read once, and only for the declared columns. Chunks that lack a required
+    column or are misaligned are saved as ``rejected_chunks``, and declared columns or corrections
+    that occur nowhere as ``unknown_names``. With ``strict``, either fails the job.
+
+    The processor finds the corrections and side inputs that it declares, by name, in
+    ``chunk.side_input``. A side input is a table, which it gets as an Arrow table, or any object.
     """
-    side_input = None if corrections is None else load_corrections(corrections)
+    shared = load_side_inputs(processor, corrections, side_inputs or {})
+    unknown = _unknown_names(store, processor, shared, strict)
     if isinstance(store, EventStore) and not processor.needs_whole_chunks:
-        merged = run_on_events(store.scan(list(processor.columns)), processor, side_input)
-        with default_settings(store.spark, SCALAR_ROWS):
-            return save_result(output, RESULT, merged)
-    outcomes = chunk_outcomes(store.chunks(processor.columns), processor, side_input, strict)
-    return _merge_and_save(checkpoint(outcomes), processor, output)
+        partials = process_events(store.scan(list(processor.columns)), processor, shared)
+        return save_results(output, processor.merge_all(checkpoint(partials)), unknown)
+    outcomes = chunk_outcomes(store.chunks(processor.columns), processor, shared, strict)
+    return _merge_and_save(checkpoint(outcomes), processor, output, strict, unknown)
+
+
+def analyse(
+    store: ChunkStore,
+    processor: Processor,
+    output: str,
+    corrections: DataFrame | None = None,
+    strict: bool = False,
+    side_inputs: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """``analyse_all``, returning only the first result. A plain processor has just ``result``."""
+    return _first(analyse_all(store, processor, output, corrections, strict, side_inputs))
 
 
 def analyse_resumably(
@@ -70,13 +87,15 @@ def analyse_resumably(
     output: str,
     corrections: DataFrame | None = None,
     strict: bool = False,
+    side_inputs: Mapping[str, Any] | None = None,
     instalments: int = 16,
     stop_after: int | None = None,
 ) -> DataFrame | None:
     """Like ``analyse``, but process only the chunks that have no saved outcome in ``output`` yet.
 
     They are worked off in ranges of chunk keys, and each range's outcomes are published when it is
-    done, so a restart counts every chunk exactly once. Returns None if chunks remain. An outcome
+    done, so a restart counts every chunk exactly once. Returns None if chunks remain. A restart
+    with another store, processor, setting of it, correction or side input is refused. An outcome
     is kept even if its chunk is rewritten later; take a new ``output`` to start afresh.
 
     Args:
@@ -84,9 +103,16 @@ def analyse_resumably(
     """
     ledger = Ledger(store.ledger.spark, output)
     state = ledger.snapshot()
-    identity = [store.ledger.root, type(processor).__qualname__, processor.schema]
-    if state.notes.get("analysis", identity) != identity:
-        raise StoreError(f"{output} belongs to another analysis: {state.notes['analysis']}")
+    shared = load_side_inputs(processor, corrections, side_inputs or {})
+    unknown = _unknown_names(store, processor, shared, strict)
+    identity = {
+        "store": store.ledger.root,
+        "processor": fingerprint(processor),
+        "side input": fingerprint(shared),
+    }
+    earlier = state.notes.get("analysis", identity)
+    if changed := [name for name, value in identity.items() if earlier[name] != value]:
+        raise StoreError(f"{output} belongs to another analysis: the {changed[0]} differs")
 
     keys, chunks = store.chunk_keys(processor.columns), store.chunks(processor.columns)
     if state.parts(CHUNK_RESULTS):
@@ -96,20 +122,42 @@ def analyse_resumably(
     if instalments > 1:
         batches = [share.select(chunks) for share in split_chunks(keys, instalments)]
 
-    side_input = None if corrections is None else load_corrections(corrections)
     for batch in batches[:stop_after]:
-        part = ledger.write(chunk_outcomes(batch, processor, side_input, strict), CHUNK_RESULTS)
+        part = ledger.write(chunk_outcomes(batch, processor, shared, strict), CHUNK_RESULTS)
         saved = [*state.parts(CHUNK_RESULTS), part]
         state = ledger.commit(state, {CHUNK_RESULTS: saved}, {"analysis": identity})
     if stop_after is not None and stop_after < len(batches):
         return None
-    return _merge_and_save(ledger.read(CHUNK_RESULTS, state), processor, output)
+    outcomes = ledger.read(CHUNK_RESULTS, state)
+    return _first(_merge_and_save(outcomes, processor, output, strict, unknown))
+
+
+def _unknown_names(
+    store: ChunkStore, processor: Processor, shared: Mapping[str, Any], strict: bool
+) -> dict[str, DataFrame]:
+    """Report what is probably misspelt. Other layouts refuse an unknown column by their schema."""
+    columns = store.unknown_columns(processor.columns) if isinstance(store, LongStore) else []
+    unknown = [("column", name) for name in columns]
+    unknown += [("correction", name) for name in processor.corrections if not shared[name]]
+    if strict and unknown:
+        raise InputError(", ".join(f"unknown {kind} '{name}'" for kind, name in unknown))
+    return {"unknown_names": local_frame(store.ledger.spark, unknown, "kind string, name string")}
+
+
+def _merge_and_save(
+    outcomes: DataFrame,
+    processor: Processor,
+    output: str,
+    strict: bool,
+    reports: Mapping[str, DataFrame],
+) -> dict[str, DataFrame]:
+    processed, rejected = split_on_problem(outcomes, strict)
+    merged = processor.merge_all(partial_results(processed))
+    return save_results(output, merged, {"rejected_chunks": rejected, **reports})
 
 
-def _merge_and_save(outcomes: DataFrame, processor: Processor, output: str) -> DataFrame:
-    processed, rejected = split_on_problem(outcomes)
-    merged = processor.merge(partial_results(processed))
-    return save_result(output, RESULT, merged, rejected_chunks=rejected)
+def _first(results: Mapping[str, DataFrame]) -> DataFrame:
+    return next(iter(results.values()))
 
 
 def analyse_events(

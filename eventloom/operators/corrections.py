@@ -6,24 +6,32 @@ the highest ``correction_id`` wins. An event outside all cells, or without finit
 
 from __future__ import annotations
 
+import logging
 import math
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.errors import TooLargeError
 from eventloom.functions.kinematics import NOMINAL
 from eventloom.functions.values import ColumnOrName, all_of, column, finite, literal
-from eventloom.runtime import broadcast_if_small, collect_bounded
+from eventloom.runtime import MAX_BROADCAST_BYTES, broadcast_if_small
+
+log = logging.getLogger(__name__)
 
 # A correction within both bounds is compiled into the query; a larger one is joined instead.
 MAX_LOCAL_CELLS = 20_000
 MAX_GRID_SQUARES = 250_000
 JOIN_SLOTS_PER_AXIS = 256
+# Processors get as many cells, of eight numbers each, as a broadcast holds.
+MAX_SHARED_CELLS = MAX_BROADCAST_BYTES // 64
 
 FACTORS = ("factor", "factor_up", "factor_down")
 _AXES = ("x", "y")
@@ -33,52 +41,100 @@ _RESULT_TYPE = "struct<correction_id:bigint,factor:double,factor_up:double,facto
 _NEUTRAL = {"correction_id": None, **dict.fromkeys(FACTORS, 1.0)}
 
 
+class Grid(NamedTuple):
+    """The edges of each axis, from -inf to inf, and the place of each square's winning cell."""
+
+    edges: list[np.ndarray]
+    winners: np.ndarray
+
+    def places(self, point: Sequence[np.ndarray]) -> np.ndarray:
+        """The winner for each event, given its finite values on all axes."""
+        slots = (np.searchsorted(e, values, "right") - 1 for e, values in zip(self.edges, point))
+        return self.winners[tuple(slots)]
+
+
 class Correction:
-    """One correction in memory. All cell bounds together form a grid with one winner per square."""
+    """One correction in memory, as a column of values for each of ``_RESULT`` and ``_BOUNDS``."""
+
+    def __init__(self, cells: pa.Table) -> None:
+        ordered = cells.sort_by("correction_id")
+        self.cells = {name: ordered[name].to_numpy() for name in (*_RESULT, *_BOUNDS)}
+        self._grids: dict[int, Grid | None] = {}
 
-    def __init__(self, cells: Iterable[Row] = ()) -> None:
-        self._cells = sorted((cell.asDict() for cell in cells), key=lambda c: c["correction_id"])
-        self.results = [_NEUTRAL, *({name: cell[name] for name in _RESULT} for cell in self._cells)]
-        self._factors = {name: np.array([r[name] for r in self.results]) for name in FACTORS}
-        self._grids: dict[int, tuple[list[np.ndarray], np.ndarray]] = {}
+    def __len__(self) -> int:
+        return len(self.cells["correction_id"])
 
-    def grid(self, dimensions: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """The edges of each axis, from -inf to inf, and each square's place in ``results``."""
+    def results(self) -> list[dict[str, float]]:
+        """What an event gets at each place: 0 outside all cells, then the cells by age."""
+        rows = zip(*(self.cells[name].tolist() for name in _RESULT))
+        return [_NEUTRAL, *(dict(zip(_RESULT, row)) for row in rows)]
+
+    def grid(self, dimensions: int) -> Grid | None:
+        """The grid that all cell bounds form together, unless it has too many squares."""
         if dimensions not in self._grids:
-            bounds = [
-                np.reshape([(c[f"{axis}_low"], c[f"{axis}_high"]) for c in self._cells], (-1, 2))
-                for axis in _AXES[:dimensions]
-            ]
-            edges = [_edges(pairs.ravel()) for pairs in bounds]
-            shape = [len(axis) - 1 for axis in edges]
-            if math.prod(shape) > MAX_GRID_SQUARES:
-                raise TooLargeError(f"more than {MAX_GRID_SQUARES} squares in a correction's grid")
-            winners = np.zeros(shape, np.int32)
-            spans = [np.searchsorted(axis, pairs) for axis, pairs in zip(edges, bounds)]
-            for place, cell_spans in enumerate(zip(*spans), 1):
-                winners[tuple(slice(*span) for span in cell_spans)] = place
-            self._grids[dimensions] = edges, winners
+            everything = np.arange(len(self))
+            self._grids[dimensions] = self._paint(everything, _AXES[:dimensions], MAX_GRID_SQUARES)
         return self._grids[dimensions]
 
     def lookup(self, *inputs: np.ndarray, factor: str = "factor") -> np.ndarray:
         """The factor for each event of a chunk. With one input, the cells' ``y`` is ignored."""
-        edges, winners = self.grid(len(inputs))
         usable = np.logical_and.reduce([np.isfinite(values) for values in inputs])
-        square = tuple(
-            np.searchsorted(axis, np.where(usable, values, 0.0), side="right") - 1
-            for axis, values in zip(edges, inputs)
-        )
-        return self._factors[factor][np.where(usable, winners[square], 0)]
-
-
-def load_corrections(table: DataFrame, names: Iterable[str] | None = None) -> dict[str, Correction]:
-    """Read a bounded number of cells into memory. A name without cells corrects nothing."""
-    if names is not None:
-        table = table.where(F.col("correction").isin(list(names)))
-    cells = defaultdict(list)
-    for cell in collect_bounded(_closed_cells(table), MAX_LOCAL_CELLS, "correction cells"):
-        cells[cell.correction].append(cell)
-    return defaultdict(Correction, {name: Correction(rows) for name, rows in cells.items()})
+        point = [np.where(usable, values, 0.0) for values in inputs]
+        grid = self.grid(len(inputs))
+        places = np.where(usable, grid.places(point) if grid else self._search_strips(point), 0)
+        factors = np.ones(len(places))
+        factors[places > 0] = self.cells[factor][places[places > 0] - 1]
+        return factors
+
+    def _search_strips(self, point: Sequence[np.ndarray]) -> np.ndarray:
+        """Without a grid: the cells that share an interval of x are matched to the events in it."""
+        by_x = np.argsort(point[0])
+        intervals, members = self._strips
+        spans = np.searchsorted(point[0][by_x], intervals)
+        places = np.zeros(len(by_x), np.int32)
+        for strip in np.flatnonzero(spans[:, 0] < spans[:, 1]):
+            events = by_x[slice(*spans[strip])]
+            across = self._paint(members[strip], _AXES[1 : len(point)], math.inf)
+            found = across.places([values[events] for values in point[1:]])
+            places[events] = np.maximum(places[events], found)
+        return places
+
+    @cached_property
+    def _strips(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        intervals, strip = np.unique(self._bounds("x", slice(None)), axis=0, return_inverse=True)
+        by_strip = np.argsort(strip, kind="stable")
+        return intervals, np.split(by_strip, np.cumsum(np.bincount(strip))[:-1])
+
+    def _paint(self, rows: np.ndarray, axes: Sequence[str], most_squares: float) -> Grid | None:
+        bounds = [self._bounds(axis, rows) for axis in axes]
+        edges = [_edges(pairs.ravel()) for pairs in bounds]
+        shape = [len(axis) - 1 for axis in edges]
+        if math.prod(shape) > most_squares:
+            return None
+        winners = np.zeros(shape, np.int32)
+        spans = [np.searchsorted(axis, pairs) for axis, pairs in zip(edges, bounds)]
+        for row, *cell_spans in zip(rows, *spans):
+            winners[tuple(slice(*span) for span in cell_spans)] = row + 1
+        return Grid(edges, winners)
+
+    def _bounds(self, axis: str, rows: np.ndarray | slice) -> np.ndarray:
+        return np.stack([self.cells[f"{axis}_{end}"][rows] for end in ("low", "high")], axis=1)
+
+
+def load_corrections(
+    table: DataFrame, names: Collection[str], max_cells: int = MAX_SHARED_CELLS
+) -> dict[str, Correction]:
+    """Read the cells of the named corrections, and no others, into memory.
+
+    A name without cells corrects nothing, which is logged as a warning.
+    """
+    wanted = _closed_cells(table.where(F.col("correction").isin(list(names))))
+    cells = wanted.limit(max_cells + 1).toArrow()
+    if len(cells) > max_cells:
+        raise TooLargeError(f"more than {max_cells} correction cells; use attach_corrections")
+    loaded = {name: Correction(cells.filter(pc.field("correction") == name)) for name in names}
+    _warn_of_absent(name for name in names if not loaded[name])
+    return loaded
 
 
 def attach_corrections(
@@ -89,22 +145,27 @@ def attach_corrections(
     Each adds a struct ``<name>_correction`` of ``correction_id`` and the three factors. Corrections
     of the usual size cost a binary search per axis and no join; larger ones are joined.
     """
+    cells_of = {name: table.where(F.col("correction") == name) for name in inputs}
     try:
-        loaded = load_corrections(table, inputs)
-        for name, values in inputs.items():
-            loaded[name].grid(len(values))
+        loaded = load_corrections(table, inputs, MAX_LOCAL_CELLS)
     except TooLargeError:
-        loaded = None
+        loaded = {}
+        _warn_of_absent(name for name, cells in cells_of.items() if cells.isEmpty())
     for name, values in inputs.items():
         point = [finite(value) for value in values]
-        if loaded is None:
-            matched = _match_by_join(events, table.where(F.col("correction") == name), point)
-        else:
+        if name in loaded and loaded[name].grid(len(point)):
             matched = _match_in_grid(events, loaded[name], point)
+        else:
+            matched = _match_by_join(events, cells_of[name], point)
         events = matched.withColumnRenamed("_match", f"{name}_correction").drop("_x", "_y")
     return events
 
 
+def _warn_of_absent(names: Iterable[str]) -> None:
+    for name in names:
+        log.warning("the correction '%s' has no cells, so all its factors are 1", name)
+
+
 def weight_variations(weight: Column, names: Collection[str]) -> dict[str, Column]:
     """``weight`` times all attached corrections: ``nominal``, ``<name>_up`` and ``<name>_down``."""
 
@@ -147,7 +208,7 @@ def _match_in_grid(events: DataFrame, correction: Correction, point: Sequence[Co
         events = _with_slot(events, f"_{axis}", value, axis_edges)
         square = square * size + F.col(f"_{axis}")
     place = F.coalesce(F.get(literal(winners.ravel().tolist(), "array<int>"), square), F.lit(0))
-    results = literal(correction.results, f"array<{_RESULT_TYPE}>")
+    results = literal(correction.results(), f"array<{_RESULT_TYPE}>")
     return events.withColumn("_match", F.get(results, place))
 
 

@@ -6,12 +6,10 @@ expressions, needs neither chunks nor Python workers, and is the faster choice w
 
 from __future__ import annotations
 
-import operator
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -40,10 +38,11 @@ from eventloom.operators.chunks import (
 )
 from eventloom.operators.columns import require_columns, require_distinct_names
 from eventloom.operators.histograms import Fill, fill_many
-from eventloom.runtime import MAX_BROADCAST_BYTES, collect_bounded
+from eventloom.operators.objects import OBJECTS_SCHEMA, fold_objects, merge_objects
+from eventloom.runtime import MAX_BROADCAST_BYTES
 from eventloom.schema import CHUNK_KEY
 
-FINAL_MERGE_FAN_IN = 32
+RESULT = "result"
 
 
 class Processor(ABC):
@@ -55,6 +54,8 @@ class Processor(ABC):
         schema: the columns that ``process`` returns, in DDL
         keys: the columns, ``dataset`` among them if wanted, by which ``merge`` groups
         needs_whole_chunks: false if the merged result is the same however events are divided
+        corrections: the binned corrections that it looks up in ``chunk.side_input``, by name
+        side_inputs: the other tables or objects that it needs there
     """
 
     columns: Columns
@@ -62,6 +63,8 @@ class Processor(ABC):
     schema: str
     keys: Sequence[str] = ("dataset",)
     needs_whole_chunks: bool = True
+    corrections: Sequence[str] = ()
+    side_inputs: Sequence[str] = ()
 
     @abstractmethod
     def process(self, chunk: Chunk) -> Table:
@@ -72,6 +75,10 @@ class Processor(ABC):
         measures = [n for n in partials.columns if n not in (*self.keys, *CHUNK_KEY)]
         return merge_partials(partials, self.keys, measures)
 
+    def merge_all(self, partials: DataFrame) -> dict[str, DataFrame]:
+        """Every table that the analysis job saves, by name."""
+        return {RESULT: self.merge(partials)}
+
 
 def chunk_outcomes(
     chunks: DataFrame,
@@ -111,6 +118,11 @@ def run_on_events(events: DataFrame, processor: Processor, side_input: Any = Non
 
     No event is shuffled, so this suits every processor that does not need whole chunks.
     """
+    return processor.merge(process_events(events, processor, side_input))
+
+
+def process_events(events: DataFrame, processor: Processor, side_input: Any = None) -> DataFrame:
+    """The unmerged rows of ``run_on_events``, each with its dataset."""
     if processor.needs_whole_chunks:
         raise ValueError("this processor needs whole chunks; pack the events and use run_processor")
     require_columns(events.columns, processor.columns, "the processor")
@@ -126,16 +138,22 @@ def run_on_events(events: DataFrame, processor: Processor, side_input: Any = Non
 
     output = T.StructType().add("dataset", "string").add("rows", T.ArrayType(row_type))
     called = events.select("dataset", *declared_values(processor.columns)).mapInArrow(call, output)
-    return processor.merge(called.select("dataset", F.inline("rows")))
+    return called.select("dataset", F.inline("rows"))
 
 
 def map_chunks(
-    chunks: DataFrame, function: Callable[[Chunk], Table], schema: str, side_input: Any = None
+    chunks: DataFrame,
+    function: Callable[[Chunk], Table],
+    schema: str,
+    side_input: Any = None,
+    required: Sequence[str] = (),
+    strict: bool = True,
 ) -> DataFrame:
     """A chunk frame of the new vectors that ``function`` returns for each chunk.
 
     ``schema`` gives their names and element types. A vector of another length than its chunk fails
-    the job, since positions are all that ties values to events.
+    the job, since positions are all that ties values to events. So does a chunk that is misaligned
+    or lacks a ``required`` vector; unless ``strict``, it has a ``problem`` instead.
     """
     names = T.StructType.fromDDL(schema).names
 
@@ -149,8 +167,10 @@ def map_chunks(
                 )
         return vectors
 
-    mapped = _call_on_chunks(_all_sound(chunks), checked, schema, side_input)
-    return chunk_frame(mapped, {name: F.col("rows")[name] for name in names}, F.array_size("rows"))
+    flagged = (_all_sound if strict else flag_chunks)(chunks, required)
+    mapped = _call_on_chunks(flagged, checked, schema, side_input)
+    vectors = {name: F.col("rows")[name] for name in names}
+    return chunk_frame(mapped, vectors, F.array_size("rows"), *(() if strict else ("problem",)))
 
 
 def reduce_chunks(
@@ -158,27 +178,18 @@ def reduce_chunks(
 ) -> Any:
     """Add up results that are not tables, but picklable objects with ``+=``; None without chunks.
 
-    Each task folds its own chunks and a second stage folds those, so only a few objects come back.
-    The sum must not depend on order and must fit in one process; tables have no such limit.
+    The objects are added on the executors, and only their sum comes back. It must not depend on
+    order and must fit in one process; tables have no such limit.
     """
     fetch_side_input = _share(chunks.sparkSession, side_input)
 
     def process_and_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = fetch_side_input()
-        return _fold(process(chunk) for batch in batches for chunk in chunks_of(batch, shared))
-
-    def fold_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _fold(pickle.loads(blob.as_py()) for batch in batches for blob in batch[0])
+        return fold_objects(("", process(c)) for batch in batches for c in chunks_of(batch, shared))
 
-    folded = (
-        _all_sound(chunks)
-        .select(*CHUNK_KEY, "problem", "columns")
-        .mapInArrow(process_and_fold, "result binary")
-        .repartition(FINAL_MERGE_FAN_IN)
-        .mapInArrow(fold_again, "result binary")
-    )
-    rows = collect_bounded(folded, FINAL_MERGE_FAN_IN, "folded results")
-    return reduce(operator.iadd, (pickle.loads(row.result) for row in rows)) if rows else None
+    sound = _all_sound(chunks).select(*CHUNK_KEY, "problem", "columns")
+    rows = merge_objects(sound.mapInArrow(process_and_fold, OBJECTS_SCHEMA)).collect()
+    return pickle.loads(rows[0].pickled) if rows else None
 
 
 def _all_sound(chunks: DataFrame, required: Sequence[str] = ()) -> DataFrame:
@@ -197,12 +208,6 @@ def _share(spark: SparkSession, value: Any) -> Callable[[], Any]:
     return lambda: pickle.loads(shared.value)
 
 
-def _fold(results: Iterator[Any]) -> Iterator[pa.RecordBatch]:
-    for first in results:
-        total = reduce(operator.iadd, results, first)
-        yield pa.record_batch({"result": [cloudpickle.dumps(total)]})
-
-
 def _call_on_chunks(
     flagged: DataFrame,
     function: Callable[[Chunk], Table],

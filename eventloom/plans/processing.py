@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.values import record
 from eventloom.functions.vectors import checksum
-from eventloom.jobs.analyse import analyse, analyse_events, analyse_resumably
+from eventloom.jobs.analyse import analyse, analyse_all, analyse_events, analyse_resumably
 from eventloom.jobs.derive import derive_fragments
 from eventloom.operators import accumulators, chunks, columns, processors
 from eventloom.operators.catalog import with_process
 from eventloom.operators.histograms import cumulative, regroup
+from eventloom.operators.objects import describe_objects
 from eventloom.plans.processors import (
     LOG_AND_RANK,
     HardJetSummary,
     JetMassSpectrum,
     MissingMomentumSpectrum,
+    SelectionOverview,
     object_histograms,
 )
 from eventloom.runtime import checkpoint, work_folder
@@ -44,6 +46,23 @@ def analyse_column_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def analyse_named_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one processor that returns two tables and two objects; save each and list them all."""
+    output = work_folder(spark, "analyse_named_results")
+    saved = analyse_all(_long_store(spark, data_dir), SelectionOverview(), output)
+    listed = {
+        "cutflow": saved["cutflow"].toDF("dataset", "item", "n", "value"),
+        "momentum": saved["momentum"].toDF("dataset", "item", "n", "value"),
+        "runs": describe_objects(saved["runs"], lambda runs: {"item": list(runs)}, "item bigint"),
+        "hardest": describe_objects(
+            saved["hardest"],
+            lambda top: {"item": range(1, len(top.values) + 1), "value": top.values},
+            "item bigint, value double",
+        ),
+    }
+    return unite(table.select(F.lit(n).alias("result_name"), "*") for n, table in listed.items())
+
+
 def resume_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram the missing momentum in two runs: one stops halfway, the other does the rest."""
     store, output = _long_store(spark, data_dir), work_folder(spark, "resume_analysis")

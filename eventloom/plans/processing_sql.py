@@ -133,3 +133,30 @@ FLATTEN_NESTED_SQL = " UNION ALL ".join(
     """
     for place, (leaf, numbers) in enumerate(_LEAVES.items(), start=5)
 )
+
+ANALYSE_NAMED_RESULTS_SQL = f"""
+WITH {long_chunks(pts="ak8puppijet0_pt", mets="pfmet", runs="runnum", weights="scale1fb")},
+stored AS (
+    SELECT dataset, unnest(pts) AS pt, unnest(mets) AS met, unnest(weights) AS x,
+           unnest(data.ints) AS int_run, unnest(data.floats) AS float_run
+    FROM chunks JOIN winners USING (dataset, chunkindex)
+    WHERE column_name = 'runnum' AND pts IS NOT NULL AND mets IS NOT NULL),
+events AS (
+    SELECT dataset, pt, if(isfinite(x), x, 1) AS w,
+           coalesce(int_run, try_cast(if(float_run = floor(float_run), float_run, NULL) AS BIGINT))
+               AS run,
+           if(isfinite(pt) AND pt >= 450, if(isfinite(met) AND met < 140, 2, 1), 0) AS reached
+    FROM stored),
+selected AS (FROM events WHERE reached = 2)
+SELECT 'cutflow' AS result_name, dataset, step AS item, count(*) AS n, sum(w) AS value
+FROM events, range(3) AS steps(step) WHERE step <= reached GROUP BY ALL
+UNION ALL
+SELECT 'momentum', dataset, least(floor(pt / 50), 24)::BIGINT, count(*), sum(w)
+FROM selected GROUP BY ALL
+UNION ALL
+SELECT DISTINCT 'runs', dataset, run, NULL, NULL FROM selected WHERE run IS NOT NULL
+UNION ALL
+SELECT 'hardest', dataset, row_number() OVER (PARTITION BY dataset ORDER BY pt DESC) AS place,
+       NULL, pt
+FROM selected QUALIFY place <= 5
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from eventloom.functions.values import event_weight, finite
 from eventloom.jobs.derive import ChunkDerivation
 from eventloom.operators.chunk_arrays import Chunk, Table
 from eventloom.operators.histograms import Fill, fill_arrays
+from eventloom.operators.named_results import MultiProcessor, ObjectResult, TableResult
+from eventloom.operators.objects import Highest, Members
 from eventloom.operators.processors import HistogramProcessor, Processor
 from eventloom.plans.common import MASS_AXIS, MAX_MET, MET_AXIS, MIN_JET_MASS, MIN_JET_PT, PHOTONS
 from eventloom.schema import (
@@ -49,6 +53,7 @@ class JetMassSpectrum(Processor):
     schema = HISTOGRAM_SCHEMA
     keys = ("dataset", "bin")
     needs_whole_chunks = False
+    corrections = ("pileup",)
 
     def process(self, chunk: Chunk) -> Table:
         weights = _weights(chunk, chunk.side_input["pileup"].lookup(chunk.get(PILEUP)))
@@ -123,6 +128,59 @@ class VectorSummary(Processor):
         }
 
 
+class StoredEventCensus(Processor):
+    """The jet mass histogram, with sums that show whether every value was stored in its place."""
+
+    columns = ANALYSIS_VECTORS
+    schema = "bin int, n bigint, n_chunks bigint, sum_pos bigint, n_finite bigint, sumw double"
+    keys = ("dataset", "bin")
+
+    def process(self, chunk: Chunk) -> Table:
+        bins, places = np.unique(MASS_AXIS.locate(chunk[JET_MASS]), return_inverse=True)
+        n_finite = sum(
+            np.isfinite(np.ma.getdata(values)) & ~chunk.is_null(name)
+            for name, values in chunk.columns.items()
+        )
+        return {
+            "bin": bins,
+            "n": np.bincount(places),
+            "n_chunks": np.ones(len(bins), np.int64),
+            "sum_pos": np.bincount(places, np.arange(chunk.size)).astype(np.int64),
+            "n_finite": np.bincount(places, n_finite).astype(np.int64),
+            "sumw": np.bincount(places, _weights(chunk)),
+        }
+
+
+class SelectionOverview(MultiProcessor):
+    """A cutflow, and of the selected events the momentum histogram, the runs and the hardest."""
+
+    columns = {JET_PT: "double", MET: "double", "runnum": "bigint", WEIGHT: "double"}
+    required = (JET_PT, MET, "runnum")
+    results = {
+        "cutflow": TableResult("step int, n bigint, sumw double", ("dataset", "step")),
+        "momentum": TableResult("bin int, n bigint, sumw double", ("dataset", "bin")),
+        "runs": ObjectResult(),
+        "hardest": ObjectResult(),
+    }
+
+    def process_all(self, chunk: Chunk) -> dict[str, Any]:
+        weights, hard = _weights(chunk), _has_hard_jet(chunk)
+        selected = hard & np.isfinite(chunk[MET]) & (chunk[MET] < MAX_MET)
+        steps, events = np.nonzero([np.ones(chunk.size, bool), hard, selected])
+        pt = chunk[JET_PT][selected]
+        return {
+            "cutflow": _tally("step", steps, weights[events]),
+            "momentum": _tally("bin", np.minimum(np.floor(pt / 50), 24), weights[selected]),
+            "runs": Members(np.ma.compressed(chunk["runnum"][selected]).tolist()),
+            "hardest": Highest(5, pt.tolist()),
+        }
+
+
+def _tally(name: str, items: np.ndarray, weights: np.ndarray) -> Table:
+    distinct, places = np.unique(items.astype(np.int32), return_inverse=True)
+    return {name: distinct, "n": np.bincount(places), "sumw": np.bincount(places, weights)}
+
+
 def momentum_log_and_rank(chunk: Chunk) -> Table:
     """Each jet's log momentum, and its rank in the chunk: shared on ties, 0 if unmeasured."""
     pt = chunk[JET_PT].astype(np.float64)

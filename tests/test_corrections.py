@@ -28,7 +28,7 @@ def test_a_correction_too_large_to_compile_is_joined(spark, awkward_tables, monk
         assert_matches_sql(plan(spark, awkward_tables), sql, awkward_tables)
 
 
-def test_numpy_and_spark_find_the_same_cell(frame):
+def test_numpy_and_spark_find_the_same_cell(frame, caplog):
     table = frame(
         CELLS,
         [
@@ -40,9 +40,10 @@ def test_numpy_and_spark_find_the_same_cell(frame):
     values = [-1e300, -0.0, 1.0, 2.0, 5.0, math.nan, -math.inf]
     expected = [2.5, 3.0, 2.5, 1.0, 1.0, 1.0, 1.0]
 
-    loaded = corrections.load_corrections(table)
+    loaded = corrections.load_corrections(table, ["c", "absent"])
     assert loaded["c"].lookup(np.array(values), factor="factor_up").tolist() == expected
     assert loaded["absent"].lookup(np.array(values)).tolist() == [1.0] * 7
+    assert "'absent' has no cells" in caplog.text
     events = frame("x double", [(value,) for value in values])
     inputs = {"c": ["x"], "absent": ["x"]}
     attached = corrections.attach_corrections(events, table, inputs).collect()
@@ -50,6 +51,18 @@ def test_numpy_and_spark_find_the_same_cell(frame):
     assert {row.absent_correction.factor for row in attached} == {1.0}
 
 
+@pytest.mark.parametrize("dimensions", [1, 2])
+def test_a_lookup_without_a_grid_finds_the_same_cells(frame, monkeypatch, dimensions):
+    draw = np.random.default_rng(dimensions)
+    bounds = draw.integers(-4, 5, (60, 4)).astype(float).tolist()
+    table = frame(CELLS, [(n, "c", *row, n + 2.0, None, None) for n, row in enumerate(bounds)])
+    point = draw.choice([*np.arange(-5, 5, 0.5), math.nan], (dimensions, 500))
+    with_grid = corrections.load_corrections(table, ["c"])["c"].lookup(*point)
+    monkeypatch.setattr(corrections, "MAX_GRID_SQUARES", 1)
+    without = corrections.load_corrections(table, ["c"])["c"].lookup(*point)
+    assert without.tolist() == with_grid.tolist() and len(set(without)) > 3
+
+
 def test_datasets_that_cannot_be_normalised_are_explained(frame):
     weights = {"data": -1.0, "fine": 0.5, "unlisted": 1.0, "no_xsec": 1.0, "cancels": 0.0}
     catalog = [("data", "data", None), ("fine", None, 2.0), ("no_xsec", "signal", math.nan)]

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from eventloom.errors import SchemaError, StoreError, TooLargeError
-from eventloom.jobs.analyse import analyse, analyse_events, analyse_resumably
+from eventloom.errors import InputError, SchemaError, StoreError, TooLargeError
+from eventloom.jobs.analyse import analyse, analyse_all, analyse_events, analyse_resumably
 from eventloom.operators import accumulators, processors
 from eventloom.operators.chunks import element_types, expand_chunks, pack_chunks, unpivot_columns
 from eventloom.operators.fragments import to_fragments
-from eventloom.operators.histograms import Fill
+from eventloom.operators.histograms import Fill, fill_arrays
+from eventloom.operators.named_results import MultiProcessor, ObjectResult, TableResult
+from eventloom.operators.objects import Highest, load_objects
 from eventloom.operators.processors import HistogramProcessor
 from eventloom.schema import LONG_RECORDS_SCHEMA
 from eventloom.sources.event_store import EventStore
@@ -120,6 +122,81 @@ def test_a_restart_processes_each_chunk_once(spark, store, tmp_path):
         analyse_resumably(store, type("Other", (Spectrum,), {})(), output)
 
 
+class Corrected(Spectrum):
+    corrections = ("used",)
+
+    def process(self, chunk):
+        x = chunk["x"]
+        return fill_arrays(AXIS, x, chunk.side_input["used"].lookup(x, x))
+
+
+def diagonal_cells(spark, count, name, factor):
+    ends = {"x_low": 0, "x_high": 1, "y_low": 0, "y_high": 1}
+    bounds = [f"double(id + {step}) as {end}" for end, step in ends.items()]
+    factors = [f"double({factor}) as {n}" for n in ("factor", "factor_up", "factor_down")]
+    return spark.range(count).selectExpr(
+        "id as correction_id", f"'{name}' as correction", *bounds, *factors
+    )
+
+
+def test_corrections_may_be_large_whether_they_are_used_or_not(spark, store, tmp_path):
+    table = diagonal_cells(spark, 30_000, "used", 2).union(diagonal_cells(spark, 2_000_000, "x", 9))
+    assert_rows(analyse(store, Corrected(), tmp_path / "out", table), [("d", 1, 13, 26.0, 52.0)])
+
+
+def test_a_restart_must_be_the_same_analysis(spark, store, tmp_path):
+    def restart(factor=2, strict=False, **settings):
+        processor, cells = Corrected(), diagonal_cells(spark, 1, "used", factor)
+        vars(processor).update(settings)
+        return analyse_resumably(store, processor, tmp_path / "out", cells, strict, instalments=1)
+
+    restart()
+    for change in ({"factor": 3}, {"columns": {"x": "double"}}, {"threshold": 5}):
+        with pytest.raises(StoreError, match="another analysis"):
+            restart(**change)
+    with pytest.raises(PySparkException, match="dataset 'd', chunk (2|9)"):
+        restart(strict=True)
+
+
+def test_misspelt_names_are_reported_or_in_strict_mode_refused(spark, store, tmp_path):
+    processor, cells = Corrected(), diagonal_cells(spark, 1, "Used", 2)
+    processor.columns = {"x": "double", "ww": "double"}
+    analyse(store, processor, tmp_path / "out", cells)
+    unknown = load_result(spark, tmp_path / "out", "unknown_names")
+    assert_rows(unknown, [("column", "ww"), ("correction", "used")])
+    with pytest.raises(InputError, match="unknown column 'ww', unknown correction 'used'"):
+        analyse(store, processor, tmp_path / "out", cells, strict=True)
+
+
+class Overview(MultiProcessor):
+    columns = {"x": "double"}
+    side_inputs = ("scales", "label")
+    results = {
+        "histogram": TableResult(Spectrum.schema, Spectrum.keys),
+        "sizes": ObjectResult(),
+        "tally": ObjectResult(per_dataset=False),
+    }
+
+    def process_all(self, chunk):
+        weights = np.full(chunk.size, chunk.side_input["scales"]["scale"][0].as_py())
+        return {
+            "histogram": fill_arrays(AXIS, chunk["x"], weights),
+            "sizes": Highest(2, [chunk.size]),
+            "tally": Counter({chunk.side_input["label"]: 1}),
+        }
+
+
+def test_one_processor_returns_tables_and_objects_from_side_inputs(spark, store, frame, tmp_path):
+    with pytest.raises(InputError, match="missing: scales"):
+        analyse_all(store, Overview(), tmp_path / "out", side_inputs={"label": "chunks"})
+    side_inputs = {"scales": frame("scale double", [(0.5,)]), "label": "chunks"}
+    analyse_all(store, Overview(), tmp_path / "out", side_inputs=side_inputs)
+    histogram, sizes, tally = (load_result(spark, tmp_path / "out", n) for n in Overview.results)
+    assert_rows(histogram, [("d", 1, 15, 7.5, 3.75)])
+    assert dict(load_objects(sizes))["d"].values == [5, 4]
+    assert dict(load_objects(tally)) == {None: Counter(chunks=6)}
+
+
 def test_a_function_sees_nulls_and_all_integer_bits(frame):
     rows = [("d", 0, 0, 2**53 + 1, math.nan), ("d", 0, 1, None, None)]
     events = frame("dataset string, chunkindex int, pos int, k bigint, x double", rows)
