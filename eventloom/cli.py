@@ -11,11 +11,17 @@ from collections.abc import Callable, Sequence
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from eventloom.errors import EventloomError
-from eventloom.jobs.analyse import RESULT, analyse, analyse_resumably
-from eventloom.jobs.derive import derive_events, derive_fragments
-from eventloom.jobs.ingest import ResumableLoad, ingest
+from eventloom.errors import EventloomError, InputError
+from eventloom.jobs.analyse import analyse, analyse_resumably
+from eventloom.jobs.derive import (
+    derive_events,
+    derive_fragments,
+    derive_new_events,
+    refresh_fragments,
+)
+from eventloom.jobs.ingest import ResumableLoad, ingest, ingest_long
 from eventloom.operators.chunks import preview_chunks, preview_events
+from eventloom.operators.processors import RESULT
 from eventloom.plans import find_plans
 from eventloom.schema import (
     COLLISIONS_SCHEMA,
@@ -27,7 +33,7 @@ from eventloom.schema import (
 from eventloom.session import build_session
 from eventloom.sources.event_sources import FileSource, catalog_of_folder
 from eventloom.sources.event_store import EventStore
-from eventloom.sources.results import save_result
+from eventloom.sources.results import load_result, save_result
 from eventloom.sources.vector_stores import FragmentStore, LongStore
 from eventloom.streaming.base import read_arrivals
 from eventloom.streaming.chunks import ChunkAssembly, LiveDerivation, RunningTotals
@@ -52,15 +58,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load a sample set's files into an event store."""
+    """Load a sample set's files into a store."""
     if options.catalog:
         catalog = spark.read.parquet(options.catalog)
     else:
         catalog = catalog_of_folder(spark, options.files)
     source = FileSource(catalog, options.files, options.format)
-    store = EventStore(spark, options.store)
+    store = LAYOUTS[options.layout](spark, options.store)
     load = options.manifest, options.sample_set, source, store, options.chunk_size
-    if options.instalments:
+    if options.layout == "long":
+        if options.instalments or options.upsert:
+            raise InputError("a long store is loaded in one go, as a whole")
+        print(f"stored {ingest_long(*load, strict=options.strict).events} events")
+    elif options.instalments:
         ResumableLoad(*load, options.instalments, options.strict, options.label).run()
     else:
         print(f"stored {ingest(*load, strict=options.strict, upsert=options.upsert).events} events")
@@ -74,6 +84,7 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
         "output": options.output,
         "corrections": spark.read.parquet(options.corrections) if options.corrections else None,
         "strict": options.strict,
+        "side_inputs": {name: load_result(spark, path, name) for name, path in options.side_input},
     }
     if options.instalments:
         analyse_resumably(**job, instalments=options.instalments).show()
@@ -84,7 +95,10 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 def _derive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append a derived column to a store."""
     if options.layout == "events":
-        derive_events(EventStore(spark, options.store), options.derivation)
+        derive = derive_new_events if options.only_new else derive_events
+        derive(EventStore(spark, options.store), options.derivation)
+    elif options.only_new:
+        refresh_fragments(FragmentStore(spark, options.store), options.derivation)
     else:
         derive_fragments(FragmentStore(spark, options.store), options.derivation, options.strict)
 
@@ -151,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     strict = {"action": "store_true", "help": "fail on damaged input instead of reporting it"}
     instalments = {"type": int, "help": "work in so many parts, so that a rerun can resume"}
 
-    sub = command(_ingest, "events")
+    sub = command(_ingest, "events", "long")
     sub.add_argument("--manifest", required=True, help="a JSON file, or a folder of them")
     sub.add_argument("--sample-set", required=True)
     sub.add_argument("--files", required=True, help="the folder that the listed paths start from")
@@ -168,11 +182,20 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--processor", required=True, type=_user_code, help="module:ProcessorClass")
     sub.add_argument("--output", required=True)
     sub.add_argument("--corrections", help="a table of correction cells")
+    sub.add_argument(
+        "--side-input",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "FOLDER"),
+        help="a table that an earlier job saved under this name",
+    )
     sub.add_argument("--strict", **strict)
     sub.add_argument("--instalments", **instalments)
 
     sub = command(_derive, "events", "fragments")
     sub.add_argument("--derivation", required=True, type=_user_code, help="module:DERIVATION")
+    sub.add_argument("--only-new", action="store_true", help="skip what is derived already")
     sub.add_argument("--strict", **strict)
 
     sub = command(_view, *LAYOUTS)

@@ -15,12 +15,13 @@ from eventloom.operators.chunks import (
     expand_chunks,
     pack_chunks,
     screen_chunks,
+    split_on_problem,
     version_of,
 )
 from eventloom.operators.columns import Screened, derive_column
 from eventloom.operators.fragments import CREATED, REFRESHED, refresh_action, to_fragments
 from eventloom.operators.processors import map_chunks
-from eventloom.runtime import measure
+from eventloom.runtime import checkpoint, measure
 from eventloom.schema import CHUNK_KEY, EVENT_KEY
 from eventloom.sources.event_store import EventStore
 from eventloom.sources.vector_stores import FragmentStore
@@ -34,9 +35,14 @@ class Derivation:
     inputs: Sequence[str]
     formula: Callable[..., Column]
 
-    def vectors(self, chunks: DataFrame) -> DataFrame:
-        """A chunk frame of only the new column."""
-        return derive_vector(chunks, self.name, self.inputs, self.formula)
+    @property
+    def names(self) -> list[str]:
+        """The columns that this makes."""
+        return [self.name]
+
+    def vectors(self, chunks: DataFrame, strict: bool = True) -> DataFrame:
+        """A chunk frame of only the new column; unless ``strict``, with each ``problem``."""
+        return derive_vector(chunks, self.name, self.inputs, self.formula, strict)
 
     def events(self, inputs: DataFrame) -> DataFrame:
         """The events with the new column in place of its inputs."""
@@ -52,9 +58,14 @@ class ChunkDerivation:
     inputs: Sequence[str]
     function: Callable[[Chunk], Table]
 
-    def vectors(self, chunks: DataFrame) -> DataFrame:
-        """A chunk frame of only the new columns."""
-        return map_chunks(chunks, self.function, self.schema)
+    @property
+    def names(self) -> list[str]:
+        """The columns that this makes."""
+        return T.StructType.fromDDL(self.schema).names
+
+    def vectors(self, chunks: DataFrame, strict: bool = True) -> DataFrame:
+        """A chunk frame of only the new columns; unless ``strict``, with each ``problem``."""
+        return map_chunks(chunks, self.function, self.schema, None, self.inputs, strict)
 
     def events(self, inputs: DataFrame) -> DataFrame:
         """The numbered events with the new columns in place of their inputs."""
@@ -71,16 +82,30 @@ def derive_events(
     return store.append_columns(derivation.events(store.scan(derivation.inputs, datasets)))
 
 
+def derive_new_events(store: EventStore, derivation: Derivation | ChunkDerivation) -> int | None:
+    """Read, derive and append only the events that no earlier append of the columns covers.
+
+    Returns the new version, or None if there were no such events.
+    """
+    backlog = store.backlog(derivation.names)
+    if not backlog.events and set(derivation.names) <= set(store.column_names()):
+        return None
+    inputs = store.scan(derivation.inputs, backlog=backlog)
+    return store.append_columns(derivation.events(inputs), backlog)
+
+
 def derive_fragments(
     store: FragmentStore, derivation: Derivation | ChunkDerivation, strict: bool = False
 ) -> DataFrame:
     """Append the column to every chunk of a fragment store, and return the new fragments.
 
     Chunks whose inputs are absent or misaligned get nothing. They are listed in the store's
-    ``rejected_chunks``, or with ``strict`` fail the job, which then appends nothing at all.
+    ``rejected_chunks``, or with ``strict`` fail the job, which then appends nothing at all. The
+    inputs are read once for both.
     """
-    sound, rejected = screen_chunks(store.chunks(derivation.inputs), derivation.inputs, strict)
-    return store.append(to_fragments(derivation.vectors(sound)), rejected_chunks=rejected)
+    outcomes = derivation.vectors(store.chunks(derivation.inputs), strict=False)
+    derived, rejected = split_on_problem(checkpoint(outcomes), strict)
+    return store.append(to_fragments(derived), rejected_chunks=rejected)
 
 
 def refresh_fragments(store: FragmentStore, derivation: Derivation) -> DataFrame:

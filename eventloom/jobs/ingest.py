@@ -1,4 +1,4 @@
-"""Loading sample sets and late files into an event store."""
+"""Loading sample sets and late files into a store."""
 
 from __future__ import annotations
 
@@ -18,9 +18,10 @@ from eventloom.operators.chunking import (
     number_events,
     split_chunks,
 )
-from eventloom.operators.columns import select_flat_columns
+from eventloom.operators.chunks import pack_chunks, unpivot_columns
+from eventloom.operators.columns import select_flat_columns, times_as_numbers
 from eventloom.runtime import measure
-from eventloom.schema import DEFAULT_CHUNK_SIZE
+from eventloom.schema import DEFAULT_CHUNK_SIZE, DTYPE_NAMES, EVENT_KEY
 from eventloom.sources.event_sources import EventSource
 from eventloom.sources.event_store import EVENTS, EventStore
 from eventloom.sources.ledger import Snapshot
@@ -31,6 +32,7 @@ from eventloom.sources.manifests import (
     unreadable_manifests,
 )
 from eventloom.sources.results import warn_about
+from eventloom.sources.vector_stores import LongStore
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +80,34 @@ def ingest(
     return IngestReport(written, skipped, store.ledger.read(PROBLEMS, snapshot))
 
 
+def ingest_long(
+    manifests: str | DataFrame,
+    sample_set: str,
+    source: EventSource,
+    store: LongStore,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+    strict: bool = False,
+) -> IngestReport:
+    """Like ``ingest``, but replace a long store: one record per dataset, chunk and column.
+
+    Nulls keep their places, and times are stored as microseconds since 1970. A record holds only
+    numbers, so text columns are skipped and reported like lists.
+    """
+    resolved, problems = _resolve(manifests, sample_set, source, strict)
+    events, skipped = _flat(source.read(resolved))
+    events = assign_chunks(events, chunk_size, source.order).drop(*_helpers(source))
+    events = times_as_numbers(events)
+    types = {name: kind for name, kind in events.dtypes if name not in EVENT_KEY}
+    if unfit := [name for name, kind in types.items() if kind not in DTYPE_NAMES]:
+        log.warning("columns that are not numbers are not stored: %s", ", ".join(unfit))
+
+    packed = pack_chunks(events, [name for name in types if name not in unfit])
+    stored = store.replace(unpivot_columns(packed), **{PROBLEMS: problems})
+    values = stored.agg(F.sum("data.size")).first()[0] or 0
+    n_events = values // (len(types) - len(unfit))
+    return IngestReport(n_events, [*skipped, *unfit], store.ledger.read(PROBLEMS))
+
+
 class ResumableLoad:
     """A load of a sample set in instalments, which survives being stopped.
 
@@ -148,12 +178,13 @@ class ResumableLoad:
 
 
 def ingest_new_files(
-    events: DataFrame, store: EventStore, chunk_size: int = DEFAULT_CHUNK_SIZE
+    events: DataFrame, store: EventStore, chunk_size: int | None = DEFAULT_CHUNK_SIZE
 ) -> int:
     """Add the events of files that no earlier call loaded, and return how many there were.
 
     Their chunks are numbered on from each dataset's last, and stored chunks stay as they are. The
     record of loaded files is published with the events, so offering a file again adds nothing.
+    Without a ``chunk_size``, events keep their own key of file and entry.
     """
     ledger, state = store.ledger, store.ledger.snapshot()
     loads = state.parts(LOADED_FILES)
@@ -168,9 +199,10 @@ def ingest_new_files(
 
     flat, _ = _flat(events)
     new_events = flat.join(new_files.join_side(), "file_id")
-    numbered = assign_chunks(new_events, chunk_size, first_chunks=store.next_chunks())
+    if chunk_size is not None:
+        new_events = assign_chunks(new_events, chunk_size, first_chunks=store.next_chunks())
     record = [*loads, ledger.write(new_files.frame, LOADED_FILES)]
-    return store.extend(numbered, {LOADED_FILES: record})
+    return store.extend(new_events, {LOADED_FILES: record})
 
 
 def _resolve(
@@ -196,6 +228,9 @@ def _flat(events: DataFrame) -> tuple[DataFrame, list[str]]:
     return flat, skipped
 
 
+def _helpers(source: EventSource) -> list[str]:
+    return [name for name in source.order.files if name.startswith("_")]
+
+
 def _labelled(events: DataFrame, source: EventSource, sample_set: SampleSet) -> DataFrame:
-    helpers = [name for name in source.order.files if name.startswith("_")]
-    return events.drop(*helpers).select("*", F.lit(sample_set.name).alias("sample_set"))
+    return events.drop(*_helpers(source)).select("*", F.lit(sample_set.name).alias("sample_set"))

@@ -53,6 +53,16 @@ def select_flat_columns(frame: DataFrame) -> tuple[DataFrame, list[str]]:
     return frame.drop(*skipped), skipped
 
 
+def times_as_numbers(frame: DataFrame) -> DataFrame:
+    """Turn timestamps into microseconds since 1970, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    convert = {
+        "timestamp": F.unix_micros,
+        "timestamp_ntz": lambda time: F.timestamp_diff("MICROSECOND", epoch, time),
+    }
+    return frame.withColumns({n: convert[k](column(n)) for n, k in frame.dtypes if k in convert})
+
+
 def unsigned_as_signed(frame: DataFrame) -> DataFrame:
     """Turn unsigned 64-bit columns, which Spark reads as decimals, into bigints of equal bits."""
     half, whole = (F.lit(Decimal(2**bits)) for bits in (63, 64))

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from eventloom.errors import UnknownSampleSet
 from eventloom.functions.axes import RegularAxis
 from eventloom.functions.values import as_double, event_weight, finite
-from eventloom.jobs.analyse import analyse_events
-from eventloom.jobs.derive import Derivation, derive_events
-from eventloom.jobs.ingest import ResumableLoad, ingest, ingest_new_files
+from eventloom.jobs.analyse import analyse, analyse_events
+from eventloom.jobs.derive import Derivation, derive_events, derive_new_events
+from eventloom.jobs.ingest import ResumableLoad, ingest, ingest_long, ingest_new_files
 from eventloom.operators.catalog import SIGNAL, is_kind, recorded
 from eventloom.operators.columns import select_flat_columns
 from eventloom.operators.histograms import Fill
 from eventloom.operators.processors import HistogramProcessor
 from eventloom.plans.common import ANGLE_PLUS_PHOTONS, DERIVED, MAIN_SAMPLE_SET, SMALL_CHUNK_SIZE
+from eventloom.plans.processors import StoredEventCensus
 from eventloom.runtime import collect_bounded, lookup_side, work_folder
 from eventloom.schema import CHUNK_KEY, JET_PT, MET, SOURCE_KEY, WEIGHT
 from eventloom.sources import manifests
@@ -26,6 +27,7 @@ from eventloom.sources.event_sources import TableSource
 from eventloom.sources.event_store import MAX_DATASETS, EventStore
 from eventloom.sources.results import save_reports
 from eventloom.sources.tables import read_table, read_tables
+from eventloom.sources.vector_stores import LongStore
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +51,13 @@ def _load_in_turn(
             log.warning("store left as it was: %s", refusal)
 
 
+def _offers_with_late_files(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The events of the files that arrived on time, then twice all events."""
+    files, events = read_tables(spark, data_dir, "source_files", "collisions")
+    on_time = files.where(F.col("arrived_at") < F.lit(FIRST_LOAD_CUTOFF).cast("timestamp_ntz"))
+    return [events.join(lookup_side(on_time), "file_id", "left_semi"), events, events]
+
+
 def _end_event(end: str) -> list[Column]:
     """Aggregates naming the ``first`` or ``last`` event of a chunk by its file and entry."""
     pick = F.min_by if end == "first" else F.max_by
@@ -111,10 +120,8 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files that arrived before May, then twice offer all, and list the stored chunks."""
-    files, events = read_tables(spark, data_dir, "source_files", "collisions")
-    on_time = files.where(F.col("arrived_at") < F.lit(FIRST_LOAD_CUTOFF).cast("timestamp_ntz"))
     store = EventStore(spark, work_folder(spark, "ingest_late_files"))
-    for offered in (events.join(lookup_side(on_time), "file_id", "left_semi"), events, events):
+    for offered in _offers_with_late_files(spark, data_dir):
         ingest_new_files(offered, store, SMALL_CHUNK_SIZE)
     return (
         store.scan([*SOURCE_KEY, "load_number"])
@@ -123,6 +130,29 @@ def ingest_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def derive_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep an appended column complete as files arrive late, deriving only their events.
+
+    Returns every stored event with its derived value and the run that wrote it.
+    """
+    store = EventStore(spark, work_folder(spark, "derive_late_files"))
+    for offered in _offers_with_late_files(spark, data_dir):
+        ingest_new_files(offered, store, chunk_size=None)
+        derive_new_events(store, ANGLE_PLUS_PHOTONS)
+    return store.scan([MET, DERIVED], with_versions=True).select(
+        *SOURCE_KEY, "dataset", MET, DERIVED, F.col(f"{DERIVED}_version").alias("derive_run")
+    )
+
+
+def ingest_long_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a sample set straight into the long layout, then analyse all 64 columns from there."""
+    folder = work_folder(spark, "ingest_long_analyse")
+    store = LongStore(spark, f"{folder}/store")
+    bodies, source = _sample_inputs(spark, data_dir)
+    ingest_long(bodies, MAIN_SAMPLE_SET, source, store)
+    return analyse(store, StoredEventCensus(), f"{folder}/results")
+
+
 def ingest_derive_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole life of a store: load a sample set, append a column, and save its histogram."""
     folder = work_folder(spark, "ingest_derive_analyse")

@@ -1,6 +1,7 @@
 """What the plans in ``loading`` return, in DuckDB SQL."""
 
 from eventloom.plans.common_sql import EVENTS, SAMPLES, SUMS, WEIGHT, bin_of
+from eventloom.schema import ANALYSIS_COLUMNS
 
 AUDIT_MANIFESTS_SQL = f"""
 WITH {SAMPLES},
@@ -100,3 +101,21 @@ SELECT dataset, count(*) AS n_events, count(*) FILTER (isfinite(x)) AS n_derived
        sum(x) FILTER (isfinite(x)) AS sum_derived
 FROM (SELECT dataset, ak4puppijet1_dphi08::DOUBLE + npholoose AS x FROM collisions) GROUP BY ALL
 """
+
+DERIVE_LATE_FILES_SQL = """
+SELECT file_id, entry, dataset, pfmet, ak4puppijet1_dphi08::DOUBLE + npholoose AS derived,
+       if(arrived_at < TIMESTAMP '2024-05-01', 1, 2) AS derive_run
+FROM collisions LEFT JOIN source_files USING (file_id)
+"""
+
+INGEST_LONG_ANALYSE_SQL = f"""
+WITH {SAMPLES},
+loaded AS (
+    SELECT dataset, ordinal, ak8puppijet0_msd::DOUBLE AS mass, {WEIGHT} AS w,
+           len([x FOR x IN [{", ".join(ANALYSIS_COLUMNS)}]::DOUBLE[] IF isfinite(x)]) AS finite
+    FROM samples WHERE sample_set = 'test_skim')
+SELECT dataset, {bin_of("mass", 40, 10)} AS bin, count(*) AS n,
+       count(DISTINCT ordinal // 500000) AS n_chunks, sum(ordinal % 500000)::BIGINT AS sum_pos,
+       sum(finite)::BIGINT AS n_finite, sum(w) AS sumw
+FROM loaded GROUP BY ALL
+"""

@@ -7,8 +7,11 @@ only for readers that ask for it.
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,18 @@ from eventloom.functions.values import column
 from eventloom.operators.chunking import cluster_by_dataset
 from eventloom.operators.chunks import Columns, pack_chunks
 from eventloom.operators.columns import require_columns, require_distinct_names
-from eventloom.runtime import collect_bounded, local_frame
+from eventloom.runtime import broadcast_if_small, collect_bounded, local_frame, lookup_side
 from eventloom.schema import CHUNK_KEY, EVENT_KEY, SOURCE_KEY
-from eventloom.sources.ledger import DEFAULT_COMPRESSION, Ledger, Part, Snapshot, unite
+from eventloom.sources.ledger import (
+    DEFAULT_COMPRESSION,
+    Ledger,
+    Part,
+    Snapshot,
+    merge_recent,
+    unite,
+)
+
+log = logging.getLogger(__name__)
 
 EVENTS, COLUMNS = "events", "columns"
 MAX_DATASETS = 100_000
@@ -31,6 +43,14 @@ _FOLDER = "dataset_hash"
 _Tables = Mapping[str, Sequence[Part]]
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """Uncovered ``events`` per dataset: those loaded ``after`` a commit, or else all of them."""
+
+    events: Mapping[str, int]
+    after: Mapping[str, int]
+
+
 class EventStore:
     """Events at ``path``, keyed by dataset, chunk and position, or by dataset, file and entry.
 
@@ -61,58 +81,83 @@ class EventStore:
         return part.rows
 
     def extend(self, events: DataFrame, tables: _Tables | None = None) -> int:
-        """Add events with new keys. Chunks must be numbered on from ``next_chunks``."""
+        """Add events, unless that would store a key twice.
+
+        Chunks must be numbered on from ``next_chunks``.
+        """
         base = self.ledger.snapshot()
-        extended = self.write_extension(events, base)
-        self.ledger.commit(base, {**extended, **(tables or {})})
-        return extended[EVENTS][-1].rows
+        part = self._write_load(events, base)
+        self._require_new_keys(part, base)
+        self.ledger.commit(base, {EVENTS: self._with_load(base, part), **(tables or {})})
+        return part.rows
 
-    def append_columns(self, columns: DataFrame) -> int:
+    def append_columns(self, columns: DataFrame, backlog: Backlog | None = None) -> int:
         """Store new columns, or newer values of old ones, and return their version, from 1.
 
-        ``columns`` has the key and the new values of every stored event of the datasets it covers.
+        ``columns`` has the key and the new values of every stored event of the datasets it covers,
+        or of just the events of ``backlog`` in those.
         """
         base = self._loaded_snapshot()
         self._require_same_key(columns, base)
         part = self.write_part(columns, COLUMNS, clustered=True)
+        after = backlog.after if backlog else {}
+        covered = _loaded_after(base.parts(EVENTS), after)
         for name in _datasets(part):
-            if _fingerprint([part], name) != _fingerprint(base.parts(EVENTS), name):
+            if _fingerprint([part], name) != _fingerprint(covered, name):
                 raise StoreError(f"the new columns do not match the stored events of '{name}'")
         version = base.notes.get("column_version", 0) + 1
-        versioned = replace(part, details={**part.details, "version": version})
+        versioned = _with_details(part, version=version, after=after, until=base.version)
         self.ledger.commit(
             base, {COLUMNS: [*base.parts(COLUMNS), versioned]}, {"column_version": version}
         )
         return version
 
+    def backlog(self, names: Sequence[str]) -> Backlog:
+        """The events that appends of these columns do not cover yet, known without reading any."""
+        return _backlog(self._loaded_snapshot(), names)
+
     def compact(self) -> int:
-        """Rewrite many small loads and all appended columns as one part, which reads the same."""
+        """Rewrite all loads and appended columns as one part, which reads the same.
+
+        The columns then count as loaded, so the next ``backlog`` of one holds all events.
+        """
         base = self._loaded_snapshot()
         part = self.write_part(self.scan(), clustered=False)
         self.ledger.commit(base, {EVENTS: [part], COLUMNS: []})
         return part.rows
 
+    def column_names(self) -> list[str]:
+        """The names of all stored and appended columns."""
+        snapshot = self._loaded_snapshot()
+        return _column_names([*snapshot.parts(EVENTS), *snapshot.parts(COLUMNS)])
+
     def scan(
         self,
         columns: Sequence[str] | None = None,
         datasets: Collection[str] | None = None,
         with_versions: bool = False,
+        backlog: Backlog | None = None,
     ) -> DataFrame:
-        """Read the key and ``columns`` of ``datasets``; by default all of either.
+        """Read the key and ``columns`` of ``datasets`` or of a ``backlog``; by default everything.
 
-        For each dataset a column comes from the newest append that has it. ``with_versions`` adds
-        ``<column>_version`` for appended columns. An unknown column is an error, while an unknown
-        dataset matches nothing.
+        For each event a column comes from the newest append that covers it, and a warning counts
+        the events that none covers. ``with_versions`` adds ``<column>_version`` for appended
+        columns. An unknown column is an error, while an unknown dataset matches nothing.
         """
         snapshot = self._loaded_snapshot()
-        key, appended = _key_of(snapshot), snapshot.parts(COLUMNS)
-        known = _column_names([*snapshot.parts(EVENTS), *appended])
+        key, loads, appended = _key_of(snapshot), snapshot.parts(EVENTS), snapshot.parts(COLUMNS)
+        known = _column_names([*loads, *appended])
         wanted = [name for name in (known if columns is None else columns) if name not in key]
         require_columns(known, wanted, f"a scan of {self.ledger.root}")
+        if backlog is not None:
+            loads, datasets = _loaded_after(loads, backlog.after), backlog.events
 
-        events = self._read(snapshot.parts(EVENTS), datasets)
+        events = self._read(loads, datasets)
         for names, parts in _by_history(wanted, appended):
-            newest = self._newest_values(parts, key, names, datasets)
+            uncovered = _backlog(snapshot, names[:1]).events.items()
+            if count := sum(n for name, n in uncovered if datasets is None or name in datasets):
+                log.warning("%d events have no appended %s yet", count, ", ".join(names))
+            newest = lookup_side(self._newest_values(parts, key, names, datasets))
             events = _overlay(events.join(newest, key, "left"), names, with_versions)
             if with_versions:
                 wanted += [f"{name}_version" for name in names]
@@ -158,14 +203,40 @@ class EventStore:
         return replace(part, details={"datasets": datasets})
 
     def write_extension(self, events: DataFrame, base: Snapshot) -> _Tables:
-        """Write further events, and return the tables that a commit on ``base`` must list."""
+        """Write newly numbered events, and return what a commit on ``base`` must list."""
+        return {EVENTS: self._with_load(base, self._write_load(events, base))}
+
+    def _write_load(self, events: DataFrame, base: Snapshot) -> Part:
         self._require_same_key(events, base)
         part = self.write_part(events)
         taken = _next_chunks(base)
         for name, facts in _datasets(part).items():
             if facts.get("first_chunk", 0) < taken.get(name, 0):
                 raise StoreError(f"dataset '{name}' already has a chunk {facts['first_chunk']}")
-        return {EVENTS: [*base.parts(EVENTS), part]}
+        return _with_details(part, load=base.version + 1)
+
+    def _require_new_keys(self, part: Part, base: Snapshot) -> None:
+        """Compare a load's keys with each other, and with the stored ones of the same files."""
+        key = _key_for(_column_names([part]))
+        keys = self._read([part], None).select(key)
+        if "file_id" in key and base.parts(EVENTS):
+            files = broadcast_if_small(keys.select("file_id").distinct())
+            stored = self._read(base.parts(EVENTS), _datasets(part))
+            keys = keys.unionByName(stored.select(key).join(files, "file_id", "left_semi"))
+        if twice := keys.groupBy(key).count().where(F.col("count") > 1).select(key).first():
+            raise StoreError(f"the load would store the event {twice.asDict()} twice")
+
+    def _with_load(self, base: Snapshot, part: Part) -> list[Part]:
+        """All loads, with small recent ones merged. Those that an append covers stay apart."""
+
+        def merge(recent: Sequence[Part]) -> Part:
+            merged = self.write_part(self._read(recent, None), clustered=False)
+            return _with_details(merged, load=_load(part))
+
+        covered = max((append.details["until"] for append in base.parts(COLUMNS)), default=0)
+        settled = [load for load in base.parts(EVENTS) if _load(load) <= covered]
+        recent = [load for load in base.parts(EVENTS) if _load(load) > covered]
+        return [*settled, *merge_recent([*recent, part], merge)]
 
     def _loaded_snapshot(self) -> Snapshot:
         snapshot = self.ledger.snapshot()
@@ -196,7 +267,7 @@ class EventStore:
         names: Sequence[str],
         datasets: Collection[str] | None,
     ) -> DataFrame:
-        """Each dataset's ``_new`` values from the newest part that has it, and its ``_version``."""
+        """Each event's ``_new`` values from the newest part that has it, and its ``_version``."""
         open_datasets = {n for part in parts for n in _datasets(part)}
         if datasets is not None:
             open_datasets &= set(datasets)
@@ -205,10 +276,44 @@ class EventStore:
             values = F.struct(*map(column, names)).alias("_new")
             version = F.lit(part.details["version"]).alias("_version")
             pieces.append(self._read([part], open_datasets).select(*key, values, version))
-            open_datasets = open_datasets - _datasets(part).keys()
+            open_datasets = open_datasets - (_datasets(part).keys() - part.details["after"].keys())
         return unite(pieces)
 
 
+def _load(part: Part) -> int:
+    """The commit that added these events. The events that begin a dataset count as the first."""
+    return part.details.get("load", 1)
+
+
+def _with_details(part: Part, **details: Any) -> Part:
+    return replace(part, details={**part.details, **details})
+
+
+def _loaded_after(loads: Iterable[Part], after: Mapping[str, int]) -> list[Part]:
+    """The loads, each cut down to the datasets for which it comes after the given one."""
+
+    def later(part: Part) -> Part:
+        kept = {n: facts for n, facts in _datasets(part).items() if _load(part) > after.get(n, 0)}
+        return _with_details(part, datasets=kept)
+
+    return list(map(later, loads))
+
+
+def _backlog(snapshot: Snapshot, names: Sequence[str]) -> Backlog:
+    """Appends cover a dataset's loads up to some commit. If columns differ in that, none count."""
+    covered: dict[str, dict[str, int]] = {name: {} for name in names}
+    for append in snapshot.parts(COLUMNS):
+        for name in covered.keys() & _column_names([append]):
+            covered[name] |= dict.fromkeys(_datasets(append), append.details["until"])
+    first, *others = covered.values()
+    after = {d: load for d, load in first.items() if all(o.get(d) == load for o in others)}
+
+    events: Counter[str] = Counter()
+    for part in _loaded_after(snapshot.parts(EVENTS), after):
+        events.update({name: facts["events"] for name, facts in _datasets(part).items()})
+    return Backlog(dict(events), {name: after[name] for name in events.keys() & after})
+
+
 def _by_history(names: Iterable[str], parts: Sequence[Part]) -> list[tuple[list[str], list[Part]]]:
     """Group the appended ones among ``names`` by the parts that hold them, for one join a group."""
     holdings = [_column_names([part]) for part in parts]
@@ -258,7 +363,7 @@ def _without(parts: Iterable[Part], datasets: Collection[str]) -> list[Part]:
     for part in parts:
         rest = {name: facts for name, facts in _datasets(part).items() if name not in datasets}
         if rest:
-            kept.append(replace(part, details={**part.details, "datasets": rest}))
+            kept.append(_with_details(part, datasets=rest))
     return kept
 
 

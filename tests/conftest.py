@@ -59,3 +59,25 @@ def any_join_strategy(request, monkeypatch):
     """Runs a test as usual, and again as if no computed table were small enough to broadcast."""
     if request.param == "shuffle":
         monkeypatch.setattr("eventloom.runtime.MAX_BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def count_reads(spark, monkeypatch):
+    """Makes a kind of store count every chunk that it delivers, each time that it does."""
+
+    def watch(kind):
+        delivered, chunks = spark.sparkContext.accumulator(0), kind.chunks
+
+        def count(batches):
+            for batch in batches:
+                delivered.add(batch.num_rows)
+                yield batch
+
+        def counted(*arguments):
+            frame = chunks(*arguments)
+            return frame.mapInArrow(count, frame.schema)
+
+        monkeypatch.setattr(kind, "chunks", counted)
+        return delivered
+
+    return watch

@@ -12,6 +12,7 @@ from eventloom.jobs.derive import (
     Derivation,
     derive_events,
     derive_fragments,
+    derive_new_events,
     refresh_fragments,
     view_events,
 )
@@ -132,6 +133,31 @@ def test_chunk_numbers_are_never_given_twice(store, frame):
     assert_rows(store.scan(), [*ROWS, ("sig", 1, 0, 0.0, None)])
 
 
+@pytest.mark.parametrize("load", [[("d", 1, 1)], [("d", 2, 0), ("d", 2, 0)]])
+def test_an_event_key_is_never_stored_twice(spark, frame, tmp_path, load):
+    schema, store = "dataset string, file_id int, entry int", EventStore(spark, tmp_path)
+    store.extend(frame(schema, [("d", 1, 0), ("d", 1, 1)]))
+    with pytest.raises(StoreError, match="twice"):
+        store.extend(frame(schema, load))
+    assert store.scan().count() == 2
+
+
+def test_only_events_that_came_later_are_derived(store, frame, caplog):
+    assert derive_new_events(store, TOTAL) == 1
+    old_files = set(store.scan(["a"]).inputFiles())
+    store.extend(frame(EVENTS, [("sig", 1, 0, 1.0, 5), ("new", 0, 0, 1.0, 6)]))
+    assert store.scan(["total"]).where("total is null").count() == 3
+    assert "2 events have no appended total" in caplog.text
+    assert not old_files & set(store.scan(["a"], backlog=store.backlog(["total"])).inputFiles())
+
+    assert [derive_new_events(store, TOTAL) for _ in range(2)] == [2, None]
+    found = store.scan(["total"], with_versions=True).select("total", "total_version")
+    assert_rows(found, [(1.5, 1), (None, 1), (4.0, 1), (6.0, 2), (7.0, 2)])
+    derive_events(store, TOTAL, ["sig"])
+    found = store.scan(["total"], with_versions=True).select("total", "total_version")
+    assert_rows(found, [(1.5, 1), (None, 1), (4.0, 3), (6.0, 3), (7.0, 2)])
+
+
 def test_a_store_refuses_what_it_could_not_keep_consistent(spark, store, frame, tmp_path):
     unnumbered = frame("dataset string, file_id int, entry int", [("sig", 1, 1)])
     with pytest.raises(SchemaError, match="keyed by"):
@@ -202,6 +228,23 @@ def test_compaction_changes_nothing_that_readers_see(fragment_store):
         assert_rows(view_events(fragment_store, VIEW).accepted, before)
 
 
+@pytest.mark.parametrize("compactions", [1, 2])
+def test_compaction_keeps_what_is_stale_and_refuses_to_fake_the_past(fragment_store, compactions):
+    for _ in range(compactions):
+        fragment_store.compact()
+    actions = [row.action for row in sorted(refresh_fragments(fragment_store, TOTAL).collect())]
+    assert actions == ["refreshed", "blocked", "kept"]
+    with pytest.raises(StoreError, match="no history"):
+        fragment_store.chunks(["a"], as_of=datetime(2024, 5, 1))
+    assert fragment_store.chunks(["a", "total"], as_of=datetime(9999, 1, 1)).count() == 3
+
+
+def test_a_derivation_reads_its_inputs_once(fragment_store, count_reads):
+    reads = count_reads(FragmentStore)
+    derive_fragments(fragment_store, TOTAL)
+    assert reads.value == 3
+
+
 def test_the_past_ends_just_before_the_given_moment(fragment_store):
     then = fragment_store.chunks(["a", "b"], as_of=datetime(2024, 2, 1))
     assert_rows(expand_chunks(then), [("d", 0, 0, 0.5, None), ("d", 0, 1, 1.5, None)])
