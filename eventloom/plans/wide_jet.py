@@ -34,7 +34,7 @@ from eventloom.operators.catalog import (
     with_kind,
     with_process,
 )
-from eventloom.operators.chunks import expand_chunks, screen_chunks
+from eventloom.operators.chunks import expand_flagged, flag_chunks, split_on_problem
 from eventloom.operators.corrections import attach_corrections, weight_variations
 from eventloom.operators.histograms import fill_histogram
 from eventloom.operators.triggers import with_trigger_flags
@@ -49,7 +49,7 @@ from eventloom.plans.common import (
     is_tagged,
 )
 from eventloom.plans.processors import ANALYSIS_VECTORS
-from eventloom.runtime import work_folder
+from eventloom.runtime import checkpoint, work_folder
 from eventloom.schema import (
     ABSENT,
     JET_BB_SCORE,
@@ -83,9 +83,9 @@ MIN_CONTROL_JET_PT = 400
 FIT_PT_AXIS = Axis([MIN_CONTROL_JET_PT, 600])
 
 
-def _region() -> Column:
-    """The region that an event can enter, judged by what no energy shift changes; else null."""
-    good_jet = (
+def _has_good_jet() -> Column:
+    """What both regions ask for."""
+    return (
         (F.col("passjson") == 1)
         & (F.col("ak8puppijet0_istightvjet") == 1)
         & (F.abs(JET_ETA) < MAX_JET_ETA)
@@ -94,6 +94,10 @@ def _region() -> Column:
         & (F.col("neleloose") == 0)
         & (F.col("ntau") == 0)
     )
+
+
+def _region() -> Column:
+    """The region that an event can enter, judged by what no energy shift changes; else null."""
     no_top_quark = (F.col("nmuloose") == 0) & ~holds(opposite_jets().best_score >= MIN_B_SCORE)
     separate_b_jet = any_of(
         within(f"ak4puppijet{jet}_pt", 50, math.inf)
@@ -107,7 +111,7 @@ def _region() -> Column:
         & within(angle_between("vmuoloose0_phi", JET_PHI), math.tau / 3, math.inf)
     )
     region = F.when(no_top_quark, SIGNAL_REGION).when(recoiling_muon & separate_b_jet, MUON_REGION)
-    return F.when(good_jet, region)
+    return F.when(_has_good_jet(), region)
 
 
 def _tag() -> Column:
@@ -217,8 +221,12 @@ def _absent_as_null(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def full_wide_jet_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole search on the 64 analysis columns of the long store; save its histograms."""
     store = LongStore(spark, table_path(data_dir, "column_records"))
-    sound, rejected = screen_chunks(store.chunks(ANALYSIS_VECTORS), required=[JET_PT, JET_MASS])
-    events = _absent_as_null(expand_chunks(sound), ANALYSIS_VECTORS)
+    rows = expand_flagged(flag_chunks(store.chunks(ANALYSIS_VECTORS), [JET_PT, JET_MASS]))
+    # One read of the vectors leaves the few events with a good jet, and the rejected chunks.
+    skim, rejected = split_on_problem(
+        checkpoint(rows.where(F.col("problem").isNotNull() | _has_good_jet()))
+    )
+    events = _absent_as_null(skim, ANALYSIS_VECTORS)
     side_inputs = read_tables(spark, data_dir, "dataset_catalog", "corrections", "trigger_menu")
     return save_result(
         work_folder(spark, "full_wide_jet_analysis"),

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventloom.operators.catalog import of_kind
-from eventloom.operators.histograms import regroup
 from eventloom.plans import wide_jet
 from eventloom.plans.common_sql import WINNERS
 from eventloom.schema import ANALYSIS_COLUMNS
 from eventloom.sources.tables import read_tables
+from eventloom.sources.vector_stores import LongStore
 from eventloom.stats.likelihood import fit_signal_strength
 from tests.comparison import assert_rows, connect
 
@@ -87,6 +87,55 @@ def variations_of(e, cells):
         yield f"{source}_{side}" if side else source, pt, met, float(weight)
 
 
+def tag_of(e):
+    if e[JET + "deepdoubleb"] >= 0.75:
+        return "bb"
+    is_charm = e[JET + "deepdoublec"] >= 0.75 and e[JET + "deepdoublecvb"] >= 0.5
+    return "cc" if is_charm else "untagged"
+
+
+def angle(first, second):
+    return math.nan if math.isnan(first - second) else abs(math.remainder(first - second, math.tau))
+
+
+def boson_of(e):
+    if e[JET + "ishadronicv"] != 1 or math.isnan(e["genvpt"] + e["genvphi"] + e["genvmass"]):
+        return "no_boson"
+    if math.isnan(e[JET + "pt"] + e[JET + "phi"]):
+        return "no_jet"
+    if angle(e[JET + "phi"], e["genvphi"]) >= 0.8:
+        return "far"
+    same_pt = abs(e[JET + "pt"] - e["genvpt"]) < e["genvpt"] / 2
+    same_mass = abs(e[JET + "msd"] - e["genvmass"]) < e["genvmass"] / 4
+    return "matched" if same_pt and same_mass else "partial"
+
+
+def bins_of(e, pt, met, is_nominal):
+    """The event's bin in each histogram that is filled under this variation."""
+    third = e["ak8puppijet1_e3_v1_sdb1"]
+    axes = {
+        "jet_mass": (e[JET + "msd"], 20, 40, 240),
+        "jet_pt": (pt, 16, 400, 1200),
+        "met": (met, 20, 0, 200),
+    }
+    if is_nominal:
+        axes |= {
+            "jet_eta": (e[JET + "eta"], 20, -2.5, 2.5),
+            "jet_n2": (e[JET + "n2sdb1"], 15, 0, 0.3),
+            "jet_bb_score": (e[JET + "deepdoubleb"], 20, 0, 1),
+            "narrow_jets": (e["nak4puppijetspt30"], 10, 0, 10),
+            "pileup": (e["npu"], 16, 0, 80),
+            "second_jet_mass": (e["ak8puppijet1_msd"], 20, 0, 300),
+            "second_jet_tau32": (e["ak8puppijet1_tau32"], 20, 0, 1),
+            "second_jet_n3": (e["ak8puppijet1_e4_v2_sdb1"] / (third**2 or math.nan), 20, 0, 5),
+            "second_jet_angle": (angle(e["ak8puppijet1_phi"], e[JET + "phi"]), 16, 0, 3.2),
+        }
+    return {
+        name: n + 2 if math.isnan(x) else sum(low + (high - low) * k / n <= x for k in range(n + 1))
+        for name, (x, n, low, high) in axes.items()
+    }
+
+
 def test_the_search_equals_a_loop_over_events(spark, standard_tables):
     catalog, cells, menu = (
         pq.read_table(f"{standard_tables}/{name}.parquet").to_pylist()
@@ -106,20 +155,28 @@ def test_the_search_equals_a_loop_over_events(spark, standard_tables):
         is_data, process = catalog[dataset]["kind"] == "data", catalog[dataset]["process"]
         for name, pt, met, weight in as_recorded if is_data else variations_of(e, cells):
             if (pt >= 450 and met < 140) if region == "signal" else pt >= 400:
-                mass_bin = int(e[JET + "msd"] // 10) - 3
-                expected[process or "unknown", region, name, mass_bin].append(weight)
+                labels = process or "unknown", region, tag_of(e), boson_of(e), name
+                for cell in bins_of(e, pt, met, name == "nominal").items():
+                    expected[*labels, *cell].append(weight)
 
     histograms = wide_jet.full_wide_jet_analysis(spark, standard_tables)
-    cell = ["process", "region", "variation", "bin"]
-    mass = regroup(histograms.where("histogram = 'jet_mass'"), cell)
     assert {key[1] for key in expected} == {"signal", "muon"}
-    assert_rows(mass, [(*k, len(w), sum(w), sum(x * x for x in w)) for k, w in expected.items()])
+    assert len({key[2] for key in expected}) == 3 <= len({key[3] for key in expected})
+    sums = [(*key, len(w), sum(w), sum(x * x for x in w)) for key, w in expected.items()]
+    assert_rows(histograms, sums)
 
     nominal = histograms.where("variation = 'nominal'")
     entries = nominal.groupBy("histogram").agg(F.sum("n")).collect()
     assert len(entries) == 12 and len({total for _, total in entries}) == 1
 
 
+def test_the_search_reads_each_chunk_once(spark, awkward_tables, count_reads):
+    store = LongStore(spark, f"{awkward_tables}/column_records.parquet")
+    reads = count_reads(LongStore)
+    wide_jet.full_wide_jet_analysis(spark, awkward_tables)
+    assert reads.value == store.chunk_keys(ANALYSIS_COLUMNS).distinct().count()
+
+
 def test_the_search_uses_exactly_the_analysis_columns(spark, standard_tables, capsys):
     names = ("collisions", "dataset_catalog", "corrections", "trigger_menu")
     wide_jet.wide_jet_histograms(*read_tables(spark, standard_tables, *names)).explain("formatted")
@@ -177,3 +234,36 @@ def test_systematic_shifts_and_scarce_simulation_widen_the_interval(frame):
 
     like_signal = {"shape_up": BACKGROUND + SIGNAL, "shape_down": BACKGROUND - SIGNAL}
     assert min(width(**like_signal), width(variance=900.0)) > 1.5 * width()
+
+
+def test_the_fit_uses_events_in_bins_and_regions_without_background(frame):
+    yields = {
+        "r": {
+            "data": [3, 400, 7, 360, 2],
+            "background": [0, 400, -1, 300, 0],
+            "signal": [1, 0, 5, 50, -1],
+        },
+        "bare": {"data": [4], "signal": [1]},
+        "empty": {"background": [2]},
+    }
+    rows = [
+        (kind, "nominal", region, k, float(y), 1e-3)
+        for region, kinds in yields.items()
+        for kind, values in kinds.items()
+        for k, y in enumerate(values)
+    ]
+    fitted = fit_signal_strength(frame(TEMPLATES, rows), ["region"], ["bin"], []).collect()
+    assert {row.parameter: (row.events, row.status) for row in fitted} == {
+        "signal_strength": (776, "converged"),
+        "background_scale_r": (772, "converged"),
+        "background_scale_bare": (4, "converged"),
+        "background_scale_empty": (0, "at zero"),
+    }
+    # Without any recorded event, half an expected one raises the likelihood by a half.
+    (empty,) = (row for row in fitted if row.status == "at zero")
+    assert empty[1:4] == pytest.approx((0, 0, 0.25), abs=1e-3)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(frame, monkeypatch):
+    monkeypatch.setattr("eventloom.stats.likelihood.MAX_STEPS", 1)
+    assert fit(frame, 2 * SIGNAL + 1.5 * BACKGROUND)["signal_strength"].status == "not converged"
