@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventloom.functions.vectors import elementwise
 from eventloom.jobs.derive import Derivation
-from eventloom.operators.accumulators import CELL_KEY, CELL_SUMS, counting_attempts, merge_partials
+from eventloom.operators.accumulators import CELL_KEY, CELL_SUMS, merge_partials
 from eventloom.operators.chunks import MISSING_COLUMN, vector
 from eventloom.operators.fragments import filter_has_any_column, inputs_ready, merge_fragments
 from eventloom.operators.processors import Processor, chunk_outcomes
 from eventloom.operators.records import pivot_columns
-from eventloom.runtime import checkpoint, measure
 from eventloom.schema import CHUNK_KEY
 from eventloom.sources.ledger import Ledger, Snapshot, unite
 from eventloom.streaming.base import STATE_ON_DISK, KeyedTable, StreamJob, Tables
@@ -87,50 +89,66 @@ class RunningTotals(StreamJob):
 
     A newer good attempt adds its cells and takes back those of the attempt it replaces. Totals
     count their terms, so a cell vanishes with its last one. They are also kept apart by magnitude,
-    so that taking back a wildly wrong value cannot wipe out the small ones it was added to.
+    so that taking back a wildly wrong value cannot wipe out the small ones it was added to. Each
+    chunk's counting attempt lies in keyed state, so a batch looks up only its own chunks.
     """
 
+    output_mode = "update"
+    settings = STATE_ON_DISK
+
     _BAND_BITS = 16
     _BANDS = tuple(f"{name}_band" for name in CELL_SUMS)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(Ledger(spark, output))
-        self._counting = KeyedTable(self.ledger, "counting_attempts", CHUNK_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        payload = F.struct("payload.cells").alias("payload")
-        return stream.select(*CHUNK_KEY, "result_id", "status", payload)
-
-    def apply(self, batch: DataFrame, state: Snapshot) -> Tables:
-        offered = measure(counting_attempts(batch, ["cells"]))
-        accepted, terms = offered.frame, []
-        if self._counting.exists(state):
-            former = self._counting.read(state, offered.join_side()).withColumnsRenamed(
-                {"result_id": "former_id", "cells": "former_cells"}
+        good = stream.where(F.col("status") == "ok")
+        good = good.select(*CHUNK_KEY, "result_id", "payload.cells")
+        # The cells pass through the state as one opaque value, which Python never unpacks.
+        changes = (
+            good.withColumn("cells", F.coalesce(F.to_json("cells"), F.lit("[]")))
+            .groupBy(*CHUNK_KEY)
+            .applyInPandasWithState(
+                _replace_attempt,
+                "dataset string, sign bigint, cells string",
+                "result_id bigint, cells string",
+                self.output_mode,
+                GroupStateTimeout.NoTimeout,
             )
-            is_newer = F.col("former_id").isNull() | (F.col("former_id") < F.col("result_id"))
-            accepted = checkpoint(accepted.join(former, list(CHUNK_KEY), "left").where(is_newer))
-            terms = [self.ledger.read("totals", state), self._terms(accepted, "former_cells", -1)]
+        )
+        return changes.withColumn("cells", F.from_json("cells", good.schema["cells"].dataType))
 
+    def apply(self, batch: DataFrame, state: Snapshot) -> Tables:
+        earlier = self.ledger.scans(state.parts("totals"))
         totals = merge_partials(
-            unite([*terms, self._terms(accepted, "cells", 1)]),
+            unite([self._terms(batch), *earlier]),
             ["dataset", *CELL_KEY, *self._BANDS],
             ["terms", *CELL_SUMS],
         )
-        return {
-            "totals": [self.ledger.write(totals.where(F.col("terms") > 0), "totals")],
-            **self._counting.upsert(state, accepted.select(*offered.frame.columns)),
-        }
+        return {"totals": [self.ledger.write(totals.where(F.col("terms") > 0), "totals")]}
 
     def read(self) -> DataFrame:
         return merge_partials(self.ledger.read("totals"), ["dataset", *CELL_KEY], CELL_SUMS)
 
-    def _terms(self, attempts: DataFrame, cells: str, sign: int) -> DataFrame:
+    def _terms(self, changes: DataFrame) -> DataFrame:
         bands = (F.floor(F.log2(F.abs(name)) / self._BAND_BITS) for name in CELL_SUMS)
-        return attempts.select("dataset", F.inline(cells)).select(
+        return changes.select("dataset", "sign", F.inline("cells")).select(
             "dataset",
             *CELL_KEY,
             *(band.alias(name) for band, name in zip(bands, self._BANDS)),
-            F.lit(sign).alias("terms"),
-            *((F.col(name) * sign).alias(name) for name in CELL_SUMS),
+            F.col("sign").alias("terms"),
+            *((F.col(name) * F.col("sign")).alias(name) for name in CELL_SUMS),
         )
+
+
+def _replace_attempt(
+    chunk: tuple[str, int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """If a chunk has a newer good attempt, emit its cells and, negated, those that it replaces."""
+    newest = (rows.loc[rows["result_id"].idxmax()] for rows in arrivals)
+    result_id, cells = max((int(row["result_id"]), row["cells"]) for row in newest)
+    former_id, former_cells = state.get if state.exists else (None, "[]")
+    if former_id is None or former_id < result_id:
+        state.update((result_id, cells))
+        yield pd.DataFrame({"dataset": chunk[0], "sign": [1, -1], "cells": [cells, former_cells]})

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import replace
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.values import finite, ratio
-from eventloom.operators.accumulators import merge_partials
+from eventloom.functions.values import finite
 from eventloom.operators.chunking import assign_chunks
 from eventloom.operators.columns import select_flat_columns
-from eventloom.runtime import measure
 from eventloom.schema import COLLISION_ID, DEFAULT_CHUNK_SIZE, MET
 from eventloom.sources.event_store import EventStore
 from eventloom.sources.ledger import Ledger, Snapshot, unite
-from eventloom.streaming.base import KeyedTable, StreamJob, Tables
+from eventloom.streaming.base import STATE_ON_DISK, KeyedTable, StreamJob, Tables
 
 _HOUR = ["dataset", "hour_start"]
 _COLLISION = [*_HOUR, *COLLISION_ID]
-_HOURLY_SUMS = ("n_events", "n_collisions", "n_measured", "sum_met")
 
 
 class ContinuousIngest(StreamJob):
@@ -68,58 +64,38 @@ class LiveHistogram(StreamJob):
 class HourlyMonitor(StreamJob):
     """Counts events, distinct collisions and failed measurements per dataset and hour of recording.
 
-    Exact distinct counts need every identifier ever seen. They are kept in a Parquet table sorted
-    by hour, not in executor state, and a batch consults only the hours that it touches.
+    Exact distinct counts need every identifier ever seen. Those and each hour's sums lie in keyed
+    state on disk, so a batch looks up only its own keys however late its rows are.
     """
 
+    output_mode = "update"
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(Ledger(spark, output))
         self._hours = KeyedTable(self.ledger, "hours", _HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = _start_of_hour(F.col("recorded_at")).alias("hour_start")
         timed = stream.where(F.col("recorded_at").isNotNull())
-        return timed.select("dataset", hour, *COLLISION_ID, finite(MET).alias("met"))
+        timed = timed.withColumn("hour_start", _start_of_hour(F.col("recorded_at")))
+        events = timed.select(*_HOUR, F.lit(True).alias("is_event"), finite(MET).alias("met"))
+        first_seen = timed.select(_COLLISION).dropna().dropDuplicates().select(_HOUR)
+        return (
+            unite([events, first_seen])
+            .groupBy(_HOUR)
+            .agg(
+                F.count("is_event").alias("n_events"),
+                F.count_if(F.col("is_event").isNull()).alias("n_collisions"),
+                (F.count("is_event") - F.count("met")).alias("n_failed"),
+                F.avg("met").alias("mean_met"),
+            )
+        )
 
     def apply(self, batch: DataFrame, state: Snapshot) -> Tables:
-        sums = batch.groupBy(_COLLISION).agg(
-            F.count("*").alias("n_events"),
-            F.count("met").alias("n_measured"),
-            F.sum("met").alias("sum_met"),
-        )
-        hour = F.col("hour_start")
-        arrived = measure(sums, first=F.min(hour).cast("string"), last=F.max(hour).cast("string"))
-        touched = arrived.join_side(arrived.frame.select(_HOUR).distinct())
-
-        unseen, terms = arrived.frame.select(_COLLISION).dropna(), [arrived.frame]
-        if self._hours.exists(state):
-            terms.append(self._hours.read(state, touched))
-        if nearby := [p for p in state.parts("collisions") if _overlap(p.details, arrived.metrics)]:
-            span = (F.lit(arrived.metrics[end]).cast("timestamp_ntz") for end in ("first", "last"))
-            seen = unite(self.ledger.scans(nearby)).where(hour.between(*span))
-            unseen = unseen.join(seen.join(touched, _HOUR, "left_semi"), _COLLISION, "left_anti")
-
-        written = self.ledger.write(unseen.sortWithinPartitions(hour), "collisions")
-        part = replace(written, details=arrived.metrics)
-        terms.append(self.ledger.scans([part])[0].withColumn("n_collisions", F.lit(1)))
-        return {
-            "collisions": [*state.parts("collisions"), part],
-            **self._hours.upsert(state, merge_partials(unite(terms), _HOUR, _HOURLY_SUMS)),
-        }
+        return self._hours.upsert(state, batch)
 
     def read(self) -> DataFrame:
-        return self._hours.read().select(
-            *_HOUR,
-            "n_events",
-            F.coalesce("n_collisions", F.lit(0)).alias("n_collisions"),
-            (F.col("n_events") - F.col("n_measured")).alias("n_failed"),
-            ratio("sum_met", "n_measured").alias("mean_met"),
-        )
-
-
-def _overlap(a: Mapping[str, str | None], b: Mapping[str, str | None]) -> bool:
-    """Whether two spans of hours share one. The span of an empty batch has no ends."""
-    return bool(a["first"] and b["first"]) and a["first"] <= b["last"] and b["first"] <= a["last"]
+        return self._hours.read()
 
 
 def _start_of_hour(moment: Column) -> Column:

@@ -4,6 +4,7 @@ import math
 import operator
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -162,3 +163,56 @@ def test_merging_the_parts_of_a_keyed_table_changes_no_row(spark, frame, tmp_pat
         assert dict(table.read().collect()) == expected
         assert len(state.parts("rows")) <= 2
     assert len(state.parts("rows")) == 1
+
+
+def run_many_batches(spark, tmp_path, make_job, schema, batches):
+    """Deliver one file per batch, and return the job with each batch's state operators."""
+    session, inbox = spark.newSession(), tmp_path / "inbox"
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    inbox.mkdir()
+    rows = local_frame(spark, [row for batch in batches for row in batch], schema).toArrow()
+    for number, batch in enumerate(batches):
+        pq.write_table(rows.slice(number * len(batch), len(batch)), inbox / f"{number:03}.parquet")
+    job = make_job(session, tmp_path / "out")
+    query = job.start(base.read_arrivals(session, str(inbox), schema, 1))
+    query.awaitTermination()
+    assert len(query.recentProgress) == len(batches)
+    return job, [progress.stateOperators for progress in query.recentProgress]
+
+
+def assert_lookups_do_not_grow(states):
+    lookups = [sum(op.customMetrics["rocksdbGetCount"] for op in batch) for batch in states]
+    assert 0 < max(lookups[-10:]) <= max(lookups[:10])
+
+
+def test_the_monitor_looks_up_only_the_keys_of_each_batch(spark, tmp_path):
+    schema = """
+        dataset string, recorded_at timestamp_ntz, runnum int, lumisec int, evtnum int, pfmet float
+    """
+    times = [datetime(2024, 3, 1), datetime(2024, 6, 1)]
+    batches = [[("d", time, 1, 1, n // 2, 1.0) for time in times] for n in range(48)]
+    job, states = run_many_batches(spark, tmp_path, HourlyMonitor, schema, batches)
+    assert_lookups_do_not_grow(states)
+    assert sum(map(len, job.ledger.snapshot().tables.values())) <= base.MAX_PARTS
+    assert_rows(job.read(), [("d", time, 48, 24, 0, 1.0) for time in times])
+
+
+def test_running_totals_look_up_only_the_chunks_of_each_batch(spark, tmp_path):
+    payload = {"cells": [("h", 1, 0, 0.1, 1.0)]}
+    batches = [[(n, "d", n // 2, "ok", None, payload)] for n in range(48)]
+    job, states = run_many_batches(spark, tmp_path, RunningTotals, PARTIAL_RESULTS_SCHEMA, batches)
+    assert_lookups_do_not_grow(states)
+    assert sum(map(len, job.ledger.snapshot().tables.values())) == 1
+    assert_rows(job.read(), [("d", "h", 1, 0, 2.4, 24.0)])
+
+
+def test_continuous_ingest_merges_its_small_parts(spark, tmp_path, monkeypatch):
+    def make_job(session, output):
+        return ContinuousIngest(EventStore(session, output))
+
+    monkeypatch.setattr("eventloom.sources.ledger.MERGE_WIDTH", 3)
+    schema, batches = "dataset string, file_id int, entry int", [[("d", n, 0)] for n in range(12)]
+    job, _ = run_many_batches(spark, tmp_path, make_job, schema, batches)
+    assert len(job.ledger.snapshot().parts("events")) <= 4
+    for name in ("chunkindex", "file_id"):
+        assert_rows(job.read().select(name), [(n,) for n in range(12)])
