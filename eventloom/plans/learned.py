@@ -24,6 +24,7 @@ from eventloom.schema import (
     PILEUP,
     SOURCE_KEY,
 )
+from eventloom.sources.results import save_result
 from eventloom.sources.tables import read_table, read_tables
 
 ANOMALIES_PER_DATASET = 25
@@ -100,8 +101,13 @@ def learn_simulation_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.select(*SOURCE_KEY, "learned_weight")
 
 
-def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recorded dataset's most unusual events, with what makes them so, for inspection."""
+def score_anomalies(
+    spark: SparkSession, data_dir: str, per_dataset: int = ANOMALIES_PER_DATASET
+) -> DataFrame:
+    """Each recorded dataset's most unusual events, with what makes them so, for inspection.
+
+    Every event's score is saved as ``scores``, and the highest ``per_dataset`` are returned.
+    """
     events = recorded(*read_tables(spark, data_dir, "collisions", "dataset_catalog"))
     # Roots and logarithms shorten the natural tails. The failure marker -1 becomes null.
     features = {
@@ -114,7 +120,9 @@ def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         "narrow_jets": finite("nak4puppijetspt30"),
         "narrow_jet_pt": F.log(finite("ak4puppijet0_pt")),
     }
-    scored = anomalies.score_anomalies(events, features, work_folder(spark, "score_anomalies"))
-    return top_events(scored, "anomaly_score", ANOMALIES_PER_DATASET, SOURCE_KEY).select(
-        "dataset", "place", *SOURCE_KEY, *COLLISION_ID, "anomaly_score", "main_cause"
-    )
+    folder = work_folder(spark, "score_anomalies")
+    shown = [*SOURCE_KEY, *COLLISION_ID, "anomaly_score", "main_cause"]
+    scored = anomalies.score_anomalies(events, features, folder).select("dataset", *shown)
+    saved = save_result(folder, "scores", scored)
+    ranked = top_events(saved, "anomaly_score", per_dataset, SOURCE_KEY)
+    return ranked.select("dataset", "place", *shown)
