@@ -33,7 +33,7 @@ def check_definition(definition: str) -> None:
         for token in settings["added_tokens"]
     )
     if settings["normalizer"] or not splits_words or spans_words:
-        raise InputError("the tokenizer must be byte-level BPE that splits words and keeps the text")
+        raise InputError("the tokenizer must be byte-level BPE on words, with no normaliser")
 
 
 class ByteBpe:

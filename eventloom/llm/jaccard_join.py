@@ -19,12 +19,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm import shingle_routing as routing
 from eventloom.llm.batches import arrow_schema, text_slices
 from eventloom.llm.components import connected_components
 from eventloom.llm.count_tree import CountTree
 from eventloom.llm.expressions import document_key, or_empty
 from eventloom.llm.groups import attach_groups, shuffle_partitions
+from eventloom.llm.shingle_routing import (
+    RECURRING,
+    assign_tiles,
+    common_shingles,
+    recurring_shingles,
+    shared_signatures,
+)
 from eventloom.llm.shingles import shingle_sets
 from eventloom.runtime import Measured, broadcast_if_small, checkpoint, measure
 
@@ -33,7 +39,7 @@ MIN_PERCENT = 75
 
 _SUMMARIES = (
     "document struct<no_id: boolean, doc_id: bigint, text_hash: bigint>, "
-    f"n_shingles bigint, digest binary, recurring {routing.RECURRING}"
+    f"n_shingles bigint, digest binary, recurring {RECURRING}"
 )
 _FOREST = "node bigint, root bigint, links bigint"
 
@@ -111,7 +117,7 @@ def _summarise(texts: DataFrame, width: int) -> DataFrame:
             sizes = [len(tokens) for tokens in sets]
             digests = [xxhash.xxh3_128_digest(tokens) for tokens in sets]
             markers = batch["document"].field("text_hash").to_numpy()
-            found = routing.recurring_shingles(sets, markers)
+            found = recurring_shingles(sets, markers)
             recurring = pa.ListArray.from_arrays([0] + [len(found)] * len(sets), found)
             columns = [batch["document"], sizes, digests, recurring]
             yield pa.record_batch(columns, names=schema.names).cast(schema)
@@ -135,15 +141,15 @@ def _search(
 ) -> DataFrame:
     """Run every tile's search. Texts are shingled again, which costs less than storing sets."""
     numbered = texts.join(nodes.join_side(nodes.frame.select("document", "node")), "document")
-    signatures = routing.shared_signatures(
+    signatures = shared_signatures(
         numbered.select("node", "text"),
         width,
         nodes.metrics["shingles"] or 0,
-        routing.common_shingles(summaries.select(F.inline("recurring"))),
+        common_shingles(summaries.select(F.inline("recurring"))),
     )
     sizes = nodes.join_side(nodes.frame.select("node", "n_shingles"))
     itineraries = (
-        routing.assign_tiles(signatures, sizes, percent)
+        assign_tiles(signatures, sizes, percent)
         .groupBy("node")
         .agg(F.collect_list(F.struct("tile", "is_indexed")).alias("stops"))
         .join(nodes.frame.select("node", "document", "copies"), "node")

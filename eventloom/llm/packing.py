@@ -48,7 +48,8 @@ def cut_documents(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     check_definition(definition)
-    shipped, schema = documents.sparkSession.sparkContext.broadcast(definition), arrow_schema(_PIECES)
+    shipped = documents.sparkSession.sparkContext.broadcast(definition)
+    schema = arrow_schema(_PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteBpe(shipped.value)
@@ -121,9 +122,8 @@ def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window)
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
     padded = F.call_function("rpad", ids, (_ID_BYTES * padded_length).cast("int"), padding)
-    return sequences.select(
-        "sequence_id", "n_tokens", F.col("pieces.length").alias("piece_lengths"), padded.alias("ids")
-    )
+    piece_lengths = F.col("pieces.length").alias("piece_lengths")
+    return sequences.select("sequence_id", "n_tokens", piece_lengths, padded.alias("ids"))
 
 
 def _cut(ids: pa.ListArray, window: int, end_id: int) -> list[np.ndarray | pa.Array]:
@@ -138,7 +138,8 @@ def _cut(ids: pa.ListArray, window: int, end_id: int) -> list[np.ndarray | pa.Ar
     lengths = np.minimum(sizes[rows] - starts, window)
     offsets = (_ID_BYTES * np.append(0, np.cumsum(lengths))).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(flat)]
-    return [rows, starts, lengths, sizes[rows], pa.Array.from_buffers(pa.binary(), len(rows), buffers)]
+    pieces = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+    return [rows, starts, lengths, sizes[rows], pieces]
 
 
 def _slots(plan: Plan) -> Iterator[tuple[int, int, int, int, int]]:

@@ -63,7 +63,7 @@ ALLOW_LIST = (
     r"^[0-9_+/-]+$",  # numbers and dates
     r"^(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})$",  # UUIDs
     r"^(?:[A-Z]?[a-z_+/-]+|[A-Z_+/-]+)$",  # words, slugs, paths and constants
-    r"^(?:[A-Z]?[a-z]{3,}+|[_+/-]++[0-9]*+)++[0-9]*$",  # camel case and numbered names
+    r"^(?:[A-Z]?[a-z]{2,}+|[_+/-]++[0-9]*+)++[0-9]*$",  # camel case and numbered names
     r"^sha(?:256|384|512)-",  # integrity hashes of scripts
     r"(?i:example|placeholder|abcdefghij|0123456789)",  # samples and alphabets
 )
@@ -146,13 +146,10 @@ def peak_entropy(value: Column, alphabet: str, window: int, enough: float | None
             gained = growth[counts[entering] - (entering == leaving).cast("int")]
             total = state["total"] - lost + gained
             bits = F.when(i >= window - 1, log2(window) - total / window)
-            moved = record(
-                counts=F.transform(
-                    counts, lambda n, k: n + (k == entering).cast("int") - (k == leaving).cast("int")
-                ),
-                total=total,
-                peak=F.greatest(state["peak"], bits),
+            recounted = F.transform(
+                counts, lambda n, k: n + (k == entering).cast("int") - (k == leaving).cast("int")
             )
+            moved = record(counts=recounted, total=total, peak=F.greatest(state["peak"], bits))
             if enough is None:
                 return moved
             return F.when(state["peak"] >= enough, state).otherwise(moved)

@@ -11,8 +11,8 @@ so there a step scores nothing or is forbidden, and the same search gives exactl
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from functools import lru_cache, partial
 from itertools import pairwise
 
 from eventloom.llm.piece_model import BYTE, NORMAL, UNKNOWN, PieceModel
@@ -31,12 +31,12 @@ class StreamingViterbi:
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         self._unknown_id = model.kinds.index(UNKNOWN)
         self._byte_ids = {int(piece[1:-1], 16): i for piece, i in model.ids_of(BYTE).items()}
-        self._unfinished = {piece[:end] for piece in self._ids for end in range(len(piece))}
         self._is_bpe = model.is_bpe
         self.max_piece_length = max(map(len, self._ids))
 
-        self._advance = lru_cache(_CACHE_ENTRIES)(self._advance)
-        self._may_follow = lru_cache(_CACHE_ENTRIES)(self._may_follow)
+        unfinished = {piece[:end] for piece in self._ids for end in range(len(piece))}
+        self._advance = lru_cache(_CACHE_ENTRIES)(partial(_advance, self._ids, unfinished))
+        self._may_follow = lru_cache(_CACHE_ENTRIES)(partial(_may_follow, self._scores))
 
     def encode(self, characters: Iterable[str]) -> Iterator[int]:
         """Yield ids as soon as they are certain.
@@ -79,22 +79,26 @@ class StreamingViterbi:
                 due = len(last) + self.max_piece_length
         yield from _path_to(last, len(last) - 1)
 
-    def _advance(self, tail: str, character: str) -> tuple[str, tuple[str, ...]]:
-        """The longest suffix that may still grow into a piece, and the pieces that end here."""
-        text = tail + character
-        suffixes = [text[start:] for start in range(len(text) + 1)]
-        endings = (*(piece for piece in suffixes[:-2] if piece in self._ids), character)
-        return next(suffix for suffix in suffixes if suffix in self._unfinished), endings
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Whether BPE, given the characters of both pieces, ends with exactly these two."""
-        symbols, scores = list(left + right), self._scores
-        while merges := [
-            (-scores[a + b], i) for i, (a, b) in enumerate(pairwise(symbols)) if a + b in scores
-        ]:
-            _, i = min(merges)
-            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
-        return symbols == ([left, right] if left else [right])
+
+def _advance(
+    pieces: Collection[str], unfinished: Collection[str], tail: str, character: str
+) -> tuple[str, tuple[str, ...]]:
+    """The longest suffix that may still grow into a piece, and the pieces that end here."""
+    text = tail + character
+    suffixes = [text[start:] for start in range(len(text) + 1)]
+    endings = (*(piece for piece in suffixes[:-2] if piece in pieces), character)
+    return next(suffix for suffix in suffixes if suffix in unfinished), endings
+
+
+def _may_follow(scores: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether BPE, given the characters of both pieces, ends with exactly these two."""
+    symbols = list(left + right)
+    while merges := [
+        (-scores[a + b], i) for i, (a, b) in enumerate(pairwise(symbols)) if a + b in scores
+    ]:
+        _, i = min(merges)
+        symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+    return symbols == ([left, right] if left else [right])
 
 
 def _meeting_point(last: list[str], open_characters: int) -> int:
