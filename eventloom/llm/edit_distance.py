@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,31 +23,61 @@ def segment_keys(text: Column, max_edits: int) -> Column:
     be such a segment of a string that is as long or shorter. Each key includes the length of the
     indexed string and the segment's number, which gives every length an index of its own.
     """
-    segments = max_edits + 1
 
     def keys(length: Column) -> Column:
-        def key(shorter_by: int, segment: int, shift: int) -> Column:
-            indexed = (length - shorter_by).cast("long")
-            start, end = ((indexed * k / segments).cast("int") for k in (segment, segment + 1))
-            piece = F.substring(text, start + shift + 1, end - start)
-            return F.xxhash64(indexed, F.lit(segment), piece)
+        def key(probe: _Probe) -> Column:
+            piece = F.substring(text, *probe.span(length, max_edits))
+            return F.xxhash64(length - probe.shorter_by, F.lit(probe.segment), piece)
 
-        own = [(0, segment, 0) for segment in range(segments)]
-        probes = [probe for probe in _probes(max_edits) if probe not in own]
-        return F.array(*(key(*probe) for probe in own + probes))
+        return F.array(*map(key, _probes(max_edits)))
 
     return let(F.length(text), keys)
 
 
-def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
-    """Multi-match-aware selection (Li et al., 2011): some intact segment i has at most i edits to
-    its left and ``max_edits - i`` to its right, which bounds how far it can have moved."""
-    for shorter_by in range(max_edits + 1):
-        for segment in range(max_edits + 1):
-            right = max_edits - segment
-            low, high = max(-segment, shorter_by - right), min(segment, shorter_by + right)
-            for shift in range(low, high + 1):
-                yield shorter_by, segment, shift
+def without_segment(text: Column, number: Column, max_edits: int) -> Column:
+    """The text without the substring behind one of its ``segment_keys``.
+
+    Two close strings have a shared key whose substring they can both lose and stay as close.
+    """
+
+    def span(length: Column) -> Column:
+        return F.array(*(F.array(*p.span(length, max_edits)) for p in _probes(max_edits)))[number]
+
+    return let(let(F.length(text), span), lambda at: F.overlay(text, F.lit(""), at[0], at[1]))
+
+
+class _Probe(NamedTuple):
+    """A ``segment`` of a string that is ``shorter_by`` so much, looked for ``shift`` places on."""
+
+    shorter_by: int
+    segment: int
+    shift: int
+
+    def span(self, length: Column, max_edits: int) -> tuple[Column, Column]:
+        """The start, from 1, and the size of that substring in a string of this length."""
+        indexed = (length - self.shorter_by).cast("long")
+        start, end = ((indexed * (self.segment + k) / (max_edits + 1)).cast("int") for k in (0, 1))
+        return start + self.shift + 1, end - start
+
+
+def _probes(max_edits: int) -> list[_Probe]:
+    """A string's own segments, then the multi-match-aware selection of Li et al. (2011).
+
+    Some intact segment i has at most i edits to its left and ``max_edits - i`` to its right, which
+    bounds how far it can have moved.
+    """
+    probes = []
+    for shorter_by, segment in product(range(max_edits + 1), repeat=2):
+        right = max_edits - segment
+        low, high = max(-segment, shorter_by - right), min(segment, shorter_by + right)
+        probes += (_Probe(shorter_by, segment, shift) for shift in range(low, high + 1))
+    return sorted(probes, key=lambda probe: bool(probe.shorter_by or probe.shift))
+
+
+def shared_prefix_length(first: Column, second: Column) -> Column:
+    """How many characters two strings begin with in common."""
+    same = F.zip_with(_characters(first), _characters(second), lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
 
 def bigram_parity(text: Column) -> Column:

@@ -20,13 +20,20 @@ from eventloom.llm.edit_distance import (
     bigram_parity,
     parities_allow,
     segment_keys,
+    shared_prefix_length,
+    without_segment,
 )
 from eventloom.llm.expressions import WORD, document_key, indices, let, or_empty
 from eventloom.llm.groups import attach_groups, shuffle_partitions
-from eventloom.runtime import broadcast_if_small, checkpoint
+from eventloom.runtime import broadcast_if_small, checkpoint, measure
+from eventloom.sources.ledger import unite
 
+MAX_BUCKET_LINES = 4096
 LINES_PER_TILE = 128
 
+_LINE = ("place", "digest", "line", "parity")
+_MEMBERSHIP = ("bucket", "bucket_size", "is_indexed")
+
 
 @dataclass(frozen=True)
 class LineRules:
@@ -91,7 +98,8 @@ def repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) -> Data
         )
     )
 
-    near = _close_to_earlier(_bucket_entries(distinct, occurrences, rules), rules.max_edits)
+    entries = _split_crowded(_bucket_entries(distinct, occurrences, rules), rules.max_edits)
+    near = _close_to_earlier(entries, rules.max_edits)
     near = broadcast_if_small(near.withColumn("is_near", F.lit(True)))
     repeated = (
         distinct.drop("keys")
@@ -116,27 +124,81 @@ def _occurrences(documents: DataFrame, rules: LineRules) -> DataFrame:
 
 
 def _bucket_entries(distinct: DataFrame, occurrences: DataFrame, rules: LineRules) -> DataFrame:
-    """One row, with its text, per line and bucket in which an indexed line meets another."""
+    """One row per line and shared bucket, with its text and the ``rest`` beside the segment."""
     entries = distinct.select("first", F.posexplode("keys").alias("number", "bucket")).select(
         "bucket",
+        "number",
         F.col("first").alias("place"),
         (F.col("number") <= rules.max_edits).alias("is_indexed"),
     )
+    candidates = (
+        _in_shared_buckets(entries)
+        .groupBy("place")
+        .agg(F.collect_list(F.struct(*_MEMBERSHIP, "number")).alias("buckets"))
+    )
+    fetched = occurrences.join(broadcast_if_small(candidates), "place")
+    fetched = checkpoint(fetched.withColumn("parity", bigram_parity(F.col("line"))))
+    rest = without_segment(F.col("line"), F.col("number"), rules.max_edits)
+    return fetched.select(*_LINE, F.inline("buckets")).withColumn("rest", rest).drop("number")
+
+
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """Keep the entries of buckets in which an indexed line meets another; add ``bucket_size``."""
     shared = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("bucket_size"), F.max("is_indexed").alias("has_index"))
         .where(F.col("has_index") & (F.col("bucket_size") > 1))
         .drop("has_index")
     )
-    candidates = (
-        attach_groups(entries, shared, ["bucket"], "bucket_size", spread_by="place")
-        .where(F.col("bucket_size").isNotNull())
-        .groupBy("place")
-        .agg(F.collect_list(F.struct("bucket", "bucket_size", "is_indexed")).alias("buckets"))
+    sized = attach_groups(entries, shared, ["bucket"], "bucket_size", spread_by="place")
+    return sized.where(F.col("bucket_size").isNotNull())
+
+
+def _split_crowded(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Partition the lines of crowded buckets again, by the ``rest`` that they do not all share.
+
+    Lines made from one template share segments without being close, and comparing them would take
+    the square of their number. Every round shortens the rests, so the rounds come to an end.
+    """
+    settled = []
+    while (crowded := measure(_crowded_buckets(entries, max_edits))).rows:
+        marked = attach_groups(entries, crowded.frame, ["bucket"], "members", spread_by="place")
+        settled.append(marked.where(F.col("members").isNull()).select(entries.columns))
+
+        core = F.substring("rest", F.col("prefix") + 1, F.length("rest") - F.col("shared"))
+        cores = marked.where(F.col("members").isNotNull()).withColumn("core", core)
+        keys = F.posexplode(segment_keys(F.col("core"), max_edits)).alias("number", "key")
+        finer = cores.select("*", keys).select(
+            *_LINE,
+            F.xxhash64("bucket", "key").alias("bucket"),
+            (F.col("is_indexed") & (F.col("number") <= max_edits)).alias("is_indexed"),
+            without_segment(F.col("core"), F.col("number"), max_edits).alias("rest"),
+        )
+        entries = checkpoint(_in_shared_buckets(finer))
+    return unite([*settled, entries])
+
+
+def _crowded_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Per crowded bucket, how many characters its rests can lose at the front and in all.
+
+    Cutting what all strings begin or end with changes no distance. Enough is left to cut segments.
+    """
+
+    def common(text: Column) -> Column:
+        return shared_prefix_length(F.min(text), F.max(text))
+
+    spare = F.min(F.length("rest")) - (max_edits + 1)
+    prefix, suffix = common(F.col("rest")), common(F.reverse("rest"))
+    return (
+        entries.where(F.col("bucket_size") > MAX_BUCKET_LINES)
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("members"),
+            F.least(prefix, spare).alias("prefix"),
+            F.least(prefix + suffix, spare).alias("shared"),
+        )
+        .where(F.col("shared") >= 0)
     )
-    fetched = occurrences.join(broadcast_if_small(candidates), "place")
-    fetched = checkpoint(fetched.withColumn("parity", bigram_parity(F.col("line"))))
-    return fetched.select("place", "digest", "line", "parity", F.inline("buckets"))
 
 
 def _close_to_earlier(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -152,8 +214,7 @@ def _close_to_earlier(entries: DataFrame, max_edits: int) -> DataFrame:
 
     def side(name: str, row: str, across: str) -> DataFrame:
         tile = record(bucket=column("bucket"), row=column(row), across=column(across))
-        fields = ("place", "digest", "line", "parity", "is_indexed")
-        return tiled.select(tile.alias("tile"), *fields).alias(name)
+        return tiled.select(tile.alias("tile"), *_LINE, "is_indexed").alias(name)
 
     def both(field: str) -> tuple[Column, Column]:
         return F.col(f"later.{field}"), F.col(f"earlier.{field}")

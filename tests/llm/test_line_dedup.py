@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eventloom.llm import line_dedup
 from eventloom.llm.edit_distance import (
     banded_edit_distance,
     bigram_parity,
@@ -69,6 +70,24 @@ def test_texts_match_comparing_all_lines(documents, hot_groups, monkeypatch):
     assert_rows(remove_repeated_lines(documents(enumerate(texts))), documents(expected).collect())
 
 
+def test_crowded_buckets_are_split_without_losing_a_repeat(documents, monkeypatch):
+    draw, compared, verify = random.Random(8), [], line_dedup._close_to_earlier
+    monkeypatch.setattr(line_dedup, "MAX_BUCKET_LINES", 25)
+    monkeypatch.setattr(
+        line_dedup, "_close_to_earlier", lambda *given: compared.append(given[0]) or verify(*given)
+    )
+
+    def field():
+        return "".join(draw.choices("012345😀", k=draw.randint(3, 4)))
+
+    texts = [f"Order number {field()}{field()} has been sent" for _ in range(100)]
+    texts += [f"{field()} wrote to the list on day {field()}" for _ in range(100)]
+    texts += [with_edits(text, 2, draw) for text in texts[::10]]
+    expected = list(enumerate(without_repeats(texts, LineRules())))
+    assert_rows(remove_repeated_lines(documents(enumerate(texts))), documents(expected).collect())
+    assert compared[0].agg(F.max("bucket_size")).first()[0] <= 25
+
+
 def test_odd_rows(documents):
     line, long_line = prose(1, 8), prose(2, 20_000)
     table = documents(
