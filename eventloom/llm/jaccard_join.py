@@ -133,7 +133,8 @@ def _distinct_sets(summaries: DataFrame) -> Measured:
         .agg(F.min("document").alias("document"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    return measure(nodes, shingles=F.sum("n_shingles"))
+    size = F.col("n_shingles")
+    return measure(nodes, shingles=F.sum(size), with_copies=F.sum(size * F.col("copies")))
 
 
 def _search(
@@ -145,7 +146,7 @@ def _search(
         numbered.select("node", "text"),
         width,
         nodes.metrics["shingles"] or 0,
-        common_shingles(summaries.select(F.inline("recurring"))),
+        common_shingles(summaries.select(F.inline("recurring")), nodes.metrics["with_copies"] or 0),
     )
     sizes = nodes.join_side(nodes.frame.select("node", "n_shingles"))
     itineraries = (

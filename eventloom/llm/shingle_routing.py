@@ -33,7 +33,7 @@ SETS_PER_CELL = 1024
 # from the batches in which they recur. All others are counted in the buckets.
 MIN_SETS_IN_BATCH = 4
 MIN_COMMON_SETS = 256
-MAX_COMMON_SHINGLES = 1 << 18
+MAX_COMMON_SHINGLES = 1 << 20
 
 RECURRING = "array<struct<shingle: bigint, frequency: bigint, marker: bigint>>"
 _POSTINGS = "is_common boolean, bucket bigint, nodes binary, tokens binary"
@@ -66,14 +66,13 @@ def recurring_shingles(sets: Sequence[np.ndarray], markers: np.ndarray) -> pa.St
     )
 
 
-def common_shingles(recurring: DataFrame) -> CommonShingles:
-    """Add up the batches' ``recurring_shingles`` and fetch the most frequent."""
+def common_shingles(recurring: DataFrame, total_shingles: int) -> CommonShingles:
+    """Add up the batches' ``recurring_shingles``, and fetch those with a fixed share of all."""
+    least = max(MIN_COMMON_SETS, total_shingles / MAX_COMMON_SHINGLES)
     table = (
         recurring.groupBy("shingle")
         .agg(F.sum("frequency").alias("frequency"), F.min("marker").alias("marker"))
-        .where(F.col("frequency") >= MIN_COMMON_SETS)
-        .orderBy(F.desc("frequency"), "shingle")
-        .limit(MAX_COMMON_SHINGLES)
+        .where(F.col("frequency") >= least)
         .toArrow()
         .sort_by("shingle")
     )

@@ -76,7 +76,7 @@ def test_components_and_links_match_all_pairs(documents, monkeypatch, as_if_huge
             "SETS_PER_CELL": 4,
             "MIN_SETS_IN_BATCH": 2,
             "MIN_COMMON_SETS": 5,
-            "MAX_COMMON_SHINGLES": 100,
+            "MAX_COMMON_SHINGLES": 1000,
             "ROWS_PER_SALT": 5,
         }
         for name, value in limits.items():
