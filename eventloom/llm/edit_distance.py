@@ -13,6 +13,7 @@ from eventloom.functions.values import record
 from eventloom.llm.expressions import indices, let
 
 MAX_EDITS = 30
+_CHAR_BYTES = 4
 
 
 def segment_keys(text: Column, max_edits: int) -> Column:
@@ -76,8 +77,13 @@ def _probes(max_edits: int) -> list[_Probe]:
 
 def shared_prefix_length(first: Column, second: Column) -> Column:
     """How many characters two strings begin with in common."""
-    same = F.zip_with(_characters(first), _characters(second), lambda a, b: a.eqNullSafe(b))
-    return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+    def count(pair: Column) -> Column:
+        a, b = pair["first"], pair["second"]
+        same = F.transform(indices(_size(a)), lambda i: _at(a, i) == _at(b, i))
+        return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+    return let(record(first=_fixed_width(first), second=_fixed_width(second)), count)
 
 
 def bigram_parity(text: Column) -> Column:
@@ -85,12 +91,12 @@ def bigram_parity(text: Column) -> Column:
 
     def fold(chars: Column) -> Column:
         def flip(bits: Column, i: Column) -> Column:
-            place = F.hash(chars[i], chars[i + 1]).bitwiseAND(63)
+            place = F.hash(_at(chars, i, 2)).bitwiseAND(63)
             return bits.bitwiseXOR(F.call_function("shiftleft", _long(1), place))
 
-        return F.aggregate(indices(F.size(chars) - 1), _long(0), flip)
+        return F.aggregate(indices(_size(chars) - 1), _long(0), flip)
 
-    return let(F.split(text, ""), fold)
+    return let(_fixed_width(text), fold)
 
 
 def parities_allow(first: Column, second: Column, max_edits: int) -> Column:
@@ -115,7 +121,7 @@ def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Colum
 
     def walk(chars: Column) -> Column:
         rows, columns = chars["rows"], chars["columns"]
-        surplus = F.size(rows) - F.size(columns)
+        surplus = _size(rows) - max_edits - _size(columns)
 
         def advance(state: Column, j: Column) -> Column:
             up, down = state["up"], state["down"]
@@ -134,7 +140,7 @@ def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Colum
                 )
 
             matches = (
-                F.when(F.get(rows, j + (k - max_edits)) == columns[j], _long(1 << k)).otherwise(0)
+                F.when(_at(rows, j + k) == _at(columns, j), _long(1 << k)).otherwise(0)
                 for k in range(width)
             )
             return let(let(reduce(lambda a, b: a.bitwiseOR(b), matches), free_diagonals), shifted)
@@ -148,14 +154,25 @@ def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Colum
             down=_long(0),
             score=F.greatest(surplus, F.lit(0)),
         )
-        score = F.aggregate(indices(F.size(columns)), start, until_too_far)["score"]
+        score = F.aggregate(indices(_size(columns)), start, until_too_far)["score"]
         return F.least(F.when(F.abs(surplus) <= max_edits, score), F.lit(max_edits + 1))
 
-    return let(record(rows=_characters(first), columns=_characters(second)), walk)
+    # The band begins above the first row, with rows that match no character.
+    padded = F.concat(F.lit(b"\xff" * _CHAR_BYTES * max_edits), _fixed_width(first))
+    return let(record(rows=padded, columns=_fixed_width(second)), walk)
+
+
+def _fixed_width(text: Column) -> Column:
+    """In this form any character is reached at once, in far less memory than an array takes."""
+    return F.encode(text, "UTF-32")
+
+
+def _size(chars: Column) -> Column:
+    return (F.length(chars) / _CHAR_BYTES).cast("int")
 
 
-def _characters(text: Column) -> Column:
-    return F.when(text != "", F.split(text, "")).otherwise(F.array())
+def _at(chars: Column, index: Column, count: int = 1) -> Column:
+    return F.substring(chars, _CHAR_BYTES * index + 1, _CHAR_BYTES * count)
 
 
 def _long(value: int) -> Column:

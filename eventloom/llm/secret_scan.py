@@ -131,9 +131,9 @@ def secret_spans(text: ColumnOrName, rules: SecretRules = SecretRules()) -> Colu
 def peak_entropy(value: Column, alphabet: str, window: int, enough: float | None = None) -> Column:
     """The highest entropy, in bits per character, of any ``window`` characters in a row.
 
-    ``value`` has at least ``window`` characters, all of ``alphabet``. Each step moves one character
-    out of the counts and one in, and corrects the sum of c log c by those two terms. The scan stops
-    at the first window that has ``enough``.
+    ``value`` has at least ``window`` characters, all of the ASCII ``alphabet``. Each step moves one
+    character out of the counts and one in, and corrects the sum of c log c by those two terms. The
+    scan stops at the first window that has ``enough``.
     """
     weights = [count * log2(count) if count else 0.0 for count in range(window + 1)]
     growth = F.array(*(F.lit(weights[count + 1] - weights[count]) for count in range(window)))
@@ -158,7 +158,13 @@ def peak_entropy(value: Column, alphabet: str, window: int, enough: float | None
         start = record(counts=zeros, total=F.lit(0.0), peak=F.lit(0.0))
         return F.aggregate(indices(F.size(codes)), start, slide)["peak"]
 
-    return let(F.transform(F.split(value, ""), lambda c: F.instr(F.lit(alphabet), c) - 1), scan)
+    def encode(data: Column) -> Column:
+        def code(i: Column) -> Column:
+            return F.instr(F.lit(alphabet), F.substring(data, i + 1, 1).cast("string")) - 1
+
+        return F.transform(indices(F.length(data)), code)
+
+    return let(let(value.cast("binary"), encode), scan)
 
 
 def _random_kind(value: Column, rules: SecretRules) -> Column:

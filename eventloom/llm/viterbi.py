@@ -1,8 +1,9 @@
-"""Segmenting a stream of characters into pieces, with memory that does not grow with the text.
+"""Segmenting a stream of characters into pieces, committing ids long before the text ends.
 
 Each boundary between characters keeps one backpointer: the last piece of the best path to it. Only
 boundaries within a piece's length of the front can still be extended. Once the paths to all of them
 meet in one boundary, nothing that follows can change the ids before it, and these are committed.
+Paths that stay apart, as they can in a long run of one letter, are held until they meet.
 
 For a unigram model the best path has the highest sum of scores. BPE scores are merge ranks, whose
 sum means nothing. But BPE's output is the only path in which each piece may follow the one before,
@@ -76,7 +77,7 @@ class StreamingViterbi:
                 meeting = _meeting_point(last, len(tail))
                 yield from _path_to(last, meeting)
                 del last[:meeting], totals[:meeting]
-                due = len(last) + self.max_piece_length
+                due = 2 * len(last) + self.max_piece_length
         yield from _path_to(last, len(last) - 1)
 
 

@@ -82,6 +82,11 @@ def test_ids_are_committed_before_an_endless_text_ends(model_file):
     assert len(read) - len(committed) <= 4 * viterbi.max_piece_length
 
 
+def test_paths_that_never_meet_still_take_linear_time():
+    model = PieceModel(b"", ["?", "a", "aa"], [0, -2, -1], [UNKNOWN, NORMAL, NORMAL], False, False)
+    assert list(StreamingViterbi(model).encode("a" * 200_001)) == [1] + [2] * 100_000
+
+
 def test_documents_come_back(documents, model_file, codecs):
     rows = [(1, None), (2, ""), (None, "  a 🦑\n"), (3, "x"), (3, "x"), (4, prose(1, 60_000))]
     encoded = encode_documents(documents(rows), model_file)
