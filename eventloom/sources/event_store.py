@@ -64,10 +64,15 @@ class EventStore:
         self.spark = spark
         self.ledger = Ledger(spark, path, {"compression": compression})
 
-    def replace(self, events: DataFrame, tables: _Tables | None = None) -> int:
-        """Make ``events`` the store's whole content, and return how many there are."""
+    def replace(
+        self, events: DataFrame, tables: _Tables | None = None, clustered: bool | None = None
+    ) -> int:
+        """Make ``events`` the store's whole content, and return how many there are.
+
+        Events that already lie ``clustered`` by dataset are written without a shuffle.
+        """
         base = self.ledger.snapshot().emptied()
-        part = self.write_part(events)
+        part = self.write_part(events, clustered=clustered)
         self.ledger.commit(base, {EVENTS: [part], **(tables or {})})
         return part.rows
 
