@@ -26,5 +26,6 @@ def find_plans() -> dict[str, Plan]:
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
+        and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
