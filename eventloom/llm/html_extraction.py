@@ -50,20 +50,22 @@ def main_text(html: str) -> str:
     Of nodes with equal density sums, the innermost and then the first is taken.
     """
     page = ScoredPage(parse_page(html))
-    heart = page.densest_subtree()
+    heart = page.nearer_to_headline(page.densest_subtree())
     path = list(_path_to_body(heart))
     threshold = min(page.density[node] for node in path)
 
     article = next((node for node in path if node.is_article), None)
-    regions = [article] if article else [heart, *page.continuations(heart, threshold)]
+    regions = [article] if article else [*_trimmed(heart), *page.continuations(heart, threshold)]
 
     def belongs(node: Node) -> bool:
         lists_links = node.link_tags > 1 and node.link_chars >= _LINK_LIST_SHARE * node.chars
         return not node.is_furniture and not (lists_links and page.density[node] < threshold)
 
+    regions = [region for region in regions if region in (article, heart) or belongs(region)]
     chosen = {node for region in regions for node in _descend(region, belongs)}
-    if not any(node.tag == "h1" for node in chosen) and (headline := page.headline_before(heart)):
-        chosen.update(_descend(headline, belongs))
+    opening = next((node for node in page.nodes if node.text and node in chosen), None)
+    if page.headline and not (opening and opening.parent.tag in HEADINGS):
+        chosen.update(_descend(page.headline, belongs))
     return "\n\n".join(node.text for node in page.nodes if node.text and node in chosen)
 
 
@@ -89,6 +91,9 @@ class ScoredPage:
         self._settle_furniture()
         self._add_up_counts()
 
+        headlines = (node for node in nodes if node.tag == "h1" and _plain_chars(node))
+        self.headline = max(headlines, key=_plain_chars, default=None)
+
         body = nodes[0]
         link_share = body.link_chars / max(body.chars, 1)
         self.density = {node: composite_density(node, link_share) for node in nodes}
@@ -116,6 +121,18 @@ class ScoredPage:
             heart = inner[0]
         return heart
 
+    def nearer_to_headline(self, heart: Node) -> Node:
+        """A short article can lose to a wrapper or a list of comments, which has no prose itself.
+
+        Then the element is taken that holds the first paragraph after the headline.
+        """
+        if not self.headline:
+            return heart
+        later = self.nodes[self.nodes.index(self.headline) :]
+        lead = next((node.parent for node in later if _is_paragraph(node)), heart)
+        is_only_a_part = heart in _path_to_body(lead) and lead is not self.headline.parent
+        return lead if not is_only_a_part and _own_prose(lead) > _own_prose(heart) else heart
+
     def continuations(self, heart: Node, threshold: float) -> Iterator[Node]:
         """Subtrees that reach the threshold and carry on an article which has no element.
 
@@ -129,7 +146,8 @@ class ScoredPage:
                 return is_sibling and node.tag in _PROSE
             is_weighty = self.density_sum[node] >= _CONTINUATION_SHARE * self.density_sum[heart]
             has_prose = any(child.tag in _PROSE for child in node.children)
-            return bool(node.css_class) or (is_sibling and is_weighty and has_prose)
+            is_part = is_sibling and has_prose and (is_weighty or node.tag == "section")
+            return bool(node.css_class) or is_part
 
         def is_dense(node: Node) -> bool:
             return self.density[node] >= threshold or node.tag in HEADINGS
@@ -142,11 +160,6 @@ class ScoredPage:
             elif node is not heart:
                 pending += (c for c in node.children if not c.is_furniture and is_dense(c))
 
-    def headline_before(self, heart: Node) -> Node | None:
-        """The last top-level heading before the heart."""
-        earlier = reversed(self.nodes[: self.nodes.index(heart)])
-        return next((node for node in earlier if node.tag == "h1" and not node.is_furniture), None)
-
     def _settle_furniture(self) -> None:
         """Labels pass to descendants, unless they wrap the headline and most paragraph text."""
         prose = dict.fromkeys(self.nodes, 0)
@@ -171,6 +184,30 @@ class ScoredPage:
             total.link_tags += node.link_tags
 
 
+def _plain_chars(node: Node) -> int:
+    return 0 if node.is_furniture else node.chars - node.link_chars
+
+
+def _is_paragraph(node: Node) -> bool:
+    """Whether this is a text, or an element of nothing but texts, that is no heading or link."""
+    is_heading = node.tag in HEADINGS or node.parent.tag in HEADINGS
+    return _plain_chars(node) > 0 and not is_heading and not any(c.tag for c in node.children)
+
+
+def _own_prose(node: Node) -> int:
+    return sum(map(_plain_chars, filter(_is_paragraph, node.children)))
+
+
+def _trimmed(heart: Node) -> list[Node]:
+    """An article that lies directly in the body reaches from its first to its last paragraph."""
+    places = [place for place, child in enumerate(heart.children) if child.tag in _PROSE]
+    has_paragraphs = any(child.tag == "p" for child in heart.children)
+    if heart.parent or not has_paragraphs:
+        return [heart]
+    texts = [child for child in heart.children if child.text]
+    return [*heart.children[places[0] : places[-1] + 1], *texts]
+
+
 def _path_to_body(node: Node | None) -> Iterator[Node]:
     while node:
         yield node

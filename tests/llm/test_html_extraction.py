@@ -37,6 +37,8 @@ LAYOUTS = {
         <tr><td>{NOTICE}</table>""",
     "sections": f"""<ul>{LINKS * 2}</ul><div>{TITLE}<div class="part">{paragraphs(PARAGRAPHS[:2])}
         </div><div class="part">{paragraphs(PARAGRAPHS[2:])}</div></div><div>{NOTICE}</div>""",
+    "no wrapper": f"<ul>{LINKS}</ul><div>{NOTICE}</div>{TITLE}{BODY}<div>{NOTICE}</div>",
+    "outweighed": f"<ul>{LINKS}</ul><div>{TITLE}{BODY}</div><div>" + f"<div>{REMARK}</div>" * 5,
     "one form": f"<form><nav>{LINKS}</nav><div>{TITLE}{BODY}</div></form>",
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}<p><b>" + "<br><p><b>".join(PARAGRAPHS),
 }
