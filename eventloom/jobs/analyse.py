@@ -136,12 +136,14 @@ def _unknown_names(
     store: ChunkStore, processor: Processor, shared: Mapping[str, Any], strict: bool
 ) -> dict[str, DataFrame]:
     """Report what is probably misspelt. Other layouts refuse an unknown column by their schema."""
-    columns = store.unknown_columns(processor.columns) if isinstance(store, LongStore) else []
-    unknown = [("column", name) for name in columns]
-    unknown += [("correction", name) for name in processor.corrections if not shared[name]]
-    if strict and unknown:
-        raise InputError(", ".join(f"unknown {kind} '{name}'" for kind, name in unknown))
-    return {"unknown_names": local_frame(store.ledger.spark, unknown, "kind string, name string")}
+    absent = [("correction", name) for name in processor.corrections if not shared[name]]
+    unknown = local_frame(store.ledger.spark, absent, "kind string, name string")
+    if isinstance(store, LongStore):
+        columns = store.unknown_columns(processor.columns)
+        unknown = unknown.union(columns.select(F.lit("column"), "name"))
+    if strict and (rows := sorted(unknown.collect())):
+        raise InputError(", ".join(f"unknown {kind} '{name}'" for kind, name in rows))
+    return {"unknown_names": unknown}
 
 
 def _merge_and_save(

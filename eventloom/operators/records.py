@@ -70,12 +70,12 @@ def latest_records(records: DataFrame) -> DataFrame:
     return winners.select("record_id", *RECORD_KEY, "data")
 
 
-def unknown_columns(records: DataFrame, names: Collection[str]) -> list[str]:
-    """The names that no record has, found without reading a vector. No records lack nothing."""
-    name = F.col("column_name")
-    seen = records.select(F.when(name.isin(list(names)), name)).distinct()
-    found = {row[0] for row in collect_bounded(seen, len(names) + 1, "columns")}
-    return [wanted for wanted in names if found and wanted not in found]
+def unknown_columns(records: DataFrame, names: Collection[str]) -> DataFrame:
+    """Each ``name`` that no record has, found without reading a vector. No records lack nothing."""
+    name, wanted = F.col("column_name"), literal(list(names), "array<string>")
+    missing = F.array_except(wanted, F.collect_set(F.when(name.isin(list(names)), name)))
+    found = records.agg(F.when(F.count("*") > 0, missing).alias("names"))
+    return found.select(F.explode("names").alias("name"))
 
 
 def stored_types(records: DataFrame, names: Collection[str]) -> dict[str, str]:

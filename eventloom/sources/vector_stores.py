@@ -131,7 +131,7 @@ class LongStore(_VectorStore):
         """The chunk key of every record of these columns, read without its vector."""
         return filter_by_column_name(self.records(), columns).select(*CHUNK_KEY)
 
-    def unknown_columns(self, columns: Collection[str]) -> list[str]:
+    def unknown_columns(self, columns: Collection[str]) -> DataFrame:
         """Those of the names that no record has. Here a name is data, so no schema refuses it."""
         return unknown_columns(self.records(), columns)
 
