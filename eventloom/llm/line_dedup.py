@@ -47,14 +47,18 @@ class LineRules:
         if self.min_chars_for_edits <= 2 * self.max_edits:
             raise ValueError("lines compared by edits must be longer than twice max_edits")
 
+    def counts(self, line: Column) -> Column:
+        """Whether a line is substantial enough to repeat another or to be repeated."""
+        return (F.length(line) >= self.min_chars) & line.rlike(WORD)
+
 
 def remove_repeated_lines(
     documents: DataFrame, rules: LineRules = LineRules(), drop_emptied: bool = False
 ) -> DataFrame:
     """Take the ``repeated_lines`` out of ``text``; all other columns and lines stay as they are.
 
-    With ``drop_emptied``, a document that thereby loses its last word goes too. Null and empty
-    texts stay null and empty, and no rows give no rows.
+    With ``drop_emptied``, a document goes too if that leaves it only lines too short to count. Null
+    and empty texts stay null and empty, and no rows give no rows.
     """
     removals = repeated_lines(documents, rules).groupBy("document").agg(
         F.collect_list("line_number").alias("removed")
@@ -71,7 +75,8 @@ def remove_repeated_lines(
     new = F.when(untouched, old).otherwise(let(F.split(or_empty(old), "\n"), remaining))
     rows = rows.withColumn("row", F.col("row").withField("text", new))
     if drop_emptied:
-        rows = rows.where(untouched | F.col("row")["text"].rlike(WORD))
+        lines = F.split(F.col("row")["text"], "\n")
+        rows = rows.where(untouched | F.exists(lines, rules.counts))
     return rows.select("row.*")
 
 
@@ -116,7 +121,7 @@ def _occurrences(documents: DataFrame, rules: LineRules) -> DataFrame:
         "document", F.posexplode(F.split(or_empty("text"), "\n")).alias("line_number", "line")
     )
     line = F.col("line")
-    return lines.where((F.length(line) >= rules.min_chars) & line.rlike(WORD)).select(
+    return lines.where(rules.counts(line)).select(
         F.struct("document", "line_number").alias("place"),
         F.unhex(F.substring(F.sha2(line, 256), 1, 32)).alias("digest"),
         line,

@@ -93,14 +93,16 @@ def test_odd_rows(documents):
     table = documents(
         [
             *[(1, f"{line}\n{long_line}")] * 2,
-            (None, f"{line}\nshort"),
+            (None, f"{line}\na line of its own"),
+            (6, f"{line}\nshort"),
             (2, f"{line}\n"),
-            (3, f"x{long_line}y\nend"),
+            (3, f"x{long_line}y\nend\nof the long one"),
             (4, None),
             (5, ""),
         ]
     )
-    expected = [*[(1, f"{line}\n{long_line}")] * 2, (None, "short"), (3, "end"), (4, None), (5, "")]
+    expected = [(1, f"{line}\n{long_line}")] * 2
+    expected += [(None, "a line of its own"), (3, "end\nof the long one"), (4, None), (5, "")]
     assert_rows(remove_repeated_lines(table, drop_emptied=True), documents(expected).collect())
 
 
