@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.functions.values import column
 from eventloom.session import WIDE_ROWS, default_settings
-from eventloom.sources.ledger import Ledger, Part, Snapshot, unite
+from eventloom.sources.ledger import Ledger, Part, Snapshot, merge_recent, unite
 
 Tables = Mapping[str, Sequence[Part]]
 
@@ -103,7 +103,7 @@ class KeyedTable:
     """A table whose rows are inserted, replaced or removed by key.
 
     A batch writes only its own rows, and readers take each key's newest. When parts pile up the
-    newer ones are merged, and the oldest is rewritten only once they have outgrown it.
+    newer ones are merged, and an older one is rewritten only once they have outgrown it.
     """
 
     def __init__(self, ledger: Ledger, name: str, key: Sequence[str]) -> None:
@@ -124,15 +124,16 @@ class KeyedTable:
         """Write ``rows``, one per key. Those that meet ``removed`` take their key out."""
         stamped = rows.withColumns({"_sequence": F.lit(state.version), "_removed": F.lit(removed)})
         parts = [*state.parts(self._name), self._ledger.write(stamped, self._name)]
-        return {self._name: self._merged(parts) if len(parts) > MAX_PARTS else parts}
-
-    def _merged(self, parts: Sequence[Part]) -> list[Part]:
-        oldest, *newer = parts
-        if sum(part.rows for part in newer) < oldest.rows:
-            rows = self._newest(unite(self._ledger.scans(newer)))
-            return [oldest, self._ledger.write(rows, self._name)]
-        rows = self._newest(unite(self._ledger.scans(parts))).where(~F.col("_removed"))
-        return [self._ledger.write(rows, self._name)]
+
+        def merge(recent: Sequence[Part]) -> Part:
+            merged = self._newest(unite(self._ledger.scans(recent)))
+            if len(recent) == len(parts):
+                # No older part is left in which a removed key could reappear.
+                merged = merged.where(~F.col("_removed"))
+            return self._ledger.write(merged, self._name)
+
+        fewer = [merge(parts)] if len(parts) > MAX_PARTS else merge_recent(parts, merge)
+        return {self._name: fewer}
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(column(name) for name in rows.columns if name not in self._key))
