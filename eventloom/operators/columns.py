@@ -58,7 +58,7 @@ def times_as_numbers(frame: DataFrame) -> DataFrame:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     convert = {
         "timestamp": F.unix_micros,
-        "timestamp_ntz": lambda time: F.timestamp_diff("MICROSECOND", epoch, time),
+        "timestamp_ntz": lambda time: ((time - epoch).cast("decimal(20, 6)") * 10**6).cast("long"),
     }
     return frame.withColumns({n: convert[k](column(n)) for n, k in frame.dtypes if k in convert})
 

@@ -20,3 +20,12 @@ class Spectrum(Processor):
 
     def process(self, chunk):
         return fill_arrays(AXIS, chunk["x"], np.nan_to_num(chunk.get("w"), nan=1.0))
+
+
+class AboveCut(Processor):
+    columns = ("pfmet",)
+    side_inputs = ("cut",)
+    schema = "n bigint"
+
+    def process(self, chunk):
+        return {"n": [np.sum(chunk["pfmet"] > chunk.side_input["cut"]["id"][0].as_py())]}

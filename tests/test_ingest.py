@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,11 +7,13 @@ import pytest
 
 from eventloom import cli
 from eventloom.errors import InputError, SchemaError, StoreError, UnknownSampleSet
-from eventloom.jobs.ingest import ResumableLoad, ingest, ingest_new_files
+from eventloom.jobs.ingest import ResumableLoad, ingest, ingest_long, ingest_new_files
+from eventloom.operators.chunks import expand_chunks
 from eventloom.session import default_settings
 from eventloom.sources.event_sources import FileSource, catalog_of_folder
 from eventloom.sources.event_store import EventStore
-from eventloom.sources.results import load_result
+from eventloom.sources.results import load_result, save_result
+from eventloom.sources.vector_stores import LongStore
 from tests.builders import files_below
 from tests.comparison import assert_rows
 
@@ -169,6 +172,31 @@ def test_late_files_get_new_chunks_once(spark, frame, tmp_path):
     )
 
 
+def test_a_long_store_gets_every_number_in_its_place(spark, site):
+    # This time does not exist in the session's time zone, which skips it for summer time.
+    times = [datetime(2024, 3, 10, 2, 30), None]
+    site.write_file(C, {"k": [2**62 + 1, 1], "pfmet": [-1.0, 1.0], "at": times, "note": ["a", "b"]})
+    site.store = LongStore(spark, site.folder / "long")
+    report = site.load(job=ingest_long)
+    assert (report.events, report.skipped_columns) == (7, ["jagged", "note"])
+    expected = [(*row, None) for row in STORED]
+    expected[5] = ("bkg", 0, 0, -1.0, 2**62 + 1, 1_710_037_800_000_000)
+    with pytest.raises(UnknownSampleSet):
+        site.load("absent", ingest_long)
+    assert_rows(expand_chunks(site.store.chunks(["pfmet", "k", "at"])), expected)
+
+
+def test_the_command_line_analyses_a_long_store_with_a_side_input(spark, site, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    store, output = ["--store", str(site.folder / "long"), "--layout", "long"], site.folder / "out"
+    sources = ["--manifest", site.manifests, "--files", site.files]
+    cli.main(["ingest", *store, *sources, "--sample-set", "main"])
+    save_result(output, "cut", spark.range(1, 2))
+    processor = ["--processor", "tests.examples:AboveCut", "--side-input", "cut", str(output)]
+    cli.main(["analyse", *store, *processor, "--output", str(output)])
+    assert_rows(load_result(spark, output, "result"), [("sig", 3), ("bkg", 0)])
+
+
 def test_the_command_line_loads_analyses_and_shows(spark, site, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     store, output = ["--store", site.store.ledger.root], str(site.folder / "output")
@@ -179,6 +207,8 @@ def test_the_command_line_loads_analyses_and_shows(spark, site, capsys, monkeypa
         cli.main(["analyse", *store, "--processor", processor, "--output", output])
 
     cli.main(["derive", *store, "--derivation", "tests.examples:HALF_WEIGHT"])
+    cli.main(["derive", *store, "--derivation", "tests.examples:HALF_WEIGHT", "--only-new"])
+    assert len(site.store.ledger.snapshot().parts("columns")) == 1
     cli.main(["analyse", *store, "--processor", processor, "--output", output])
     assert_rows(
         load_result(spark, output, "result").drop("sumw2"),
