@@ -69,7 +69,9 @@ class RegularAxis(Axis):
         # Division alone can carry a value across an edge, so the nearest edge is compared exactly.
         low = self.edges[0]
         nearest = F.rint((x - low) / self.width)
-        return nearest.cast("int") + (x >= nearest * self.width + low).cast("int")
+        index = nearest.cast("int") + (x >= nearest * self.width + low).cast("int")
+        # The last edge is given, and may lie a rounding error above the computed one.
+        return F.least(index, F.lit(self.bins))
 
 
 def clamped_bin(value: ColumnOrName, width: float, last: int, origin: float = 0.0) -> Column:

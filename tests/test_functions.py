@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ def test_edges_and_failed_values_have_their_own_bins(spark, axis):
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(st.integers(1, 60), st.floats(-1e3, 1e3), st.floats(1e-3, 1e3))
+@example(7, 0.0, 61.0)
 def test_spark_and_numpy_agree_on_both_sides_of_every_edge(spark, bins, low, span):
     axis = RegularAxis(bins, low, low + span)
     edges = np.array(axis.edges)
