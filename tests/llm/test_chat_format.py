@@ -25,7 +25,7 @@ PIECES = ["### ", "#", "</turn>", "<", ": ", ":", "\\", "&", "\n", "[", "<|end|>
 HOSTILE = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, max_examples=500, derandomize=True, database=None)
 @given(st.sampled_from(TEMPLATES), st.lists(st.tuples(HOSTILE, HOSTILE), max_size=4))
 def test_any_turns_parse_back(template, turns):
     rendered = "".join(template.render(role, text)[0] for role, text in turns)

@@ -77,7 +77,7 @@ def test_composite_density_follows_its_formula():
 FRAGMENTS = "< > </ <! <![ <!-- --> &# ; p a h1 div article nav script li br x \" = href".split()
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=300, derandomize=True, database=None)
 @given(st.lists(st.sampled_from([*FRAGMENTS, " ", "<p>", "</p>", "<a href>", "<b>"]), max_size=40))
 def test_any_markup_gives_trimmed_blocks(fragments):
     text = main_text("".join(fragments))

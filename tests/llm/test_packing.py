@@ -26,7 +26,7 @@ def tokenizers():
     return Tokenizer.from_file(path), ByteBpe(Path(path).read_text(encoding="utf-8"))
 
 
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, max_examples=500, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(tokenizers, texts):
     whole, by_word = tokenizers
@@ -45,7 +45,7 @@ def test_repeats_meet_the_conditions_of_the_optimum(seed):
     assert gradient.min() > -1e-4 and np.abs(gradient[repeats > 0]).max() < 1e-4
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**12]), min_size=1, max_size=24))
 def test_a_plan_places_every_item_once(counts):
     placed = Counter()

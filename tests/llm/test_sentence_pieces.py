@@ -37,7 +37,7 @@ def encode(codec, texts):
     return [ids for _, run in codec.encode(pa.array(texts)) for ids in run.to_pylist()]
 
 
-@settings(deadline=None, max_examples=400)
+@settings(deadline=None, max_examples=400, derandomize=True, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_bpe_ids_are_those_of_the_package(codecs, texts):
     package, codec = codecs
@@ -56,7 +56,7 @@ def test_unigram_ids_are_those_of_the_package(model_file):
         assert sum(map(package.get_score, ids)) == sum(map(package.get_score, package.encode(text)))
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True, database=None)
 @given(
     st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-9, -1)),
     st.text("ab", max_size=60),
