@@ -33,7 +33,7 @@ from eventloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, Pie
 from eventloom.llm.viterbi import StreamingViterbi
 
 # The more text is encoded at once, the more of its words are repeats.
-TEXT_BYTES_AT_ONCE = 12 << 20
+TEXT_BYTES_AT_ONCE = 32 << 20
 UNKNOWN_SURFACE = " ⁇ "
 
 _ENCODED = "doc_id bigint, ids array<int>, is_lossless boolean"
@@ -126,6 +126,16 @@ class PieceCodec:
         pieces = self._model.ids_of(NORMAL)
         return SPACE not in pieces or any(SPACE in piece.lstrip(SPACE) for piece in pieces)
 
+    @cached_property
+    def _never_joined(self) -> np.ndarray:
+        """For two bytes, whether they are known ASCII characters that no piece has side by side."""
+        pieces = self._model.ids_of(NORMAL)
+        is_known = np.array([code < 128 and chr(code) in pieces for code in range(256)])
+        apart = np.outer(is_known, is_known)
+        spelled = np.frombuffer(SPACE.join(pieces).encode(), np.uint8)
+        apart[spelled[:-1], spelled[1:]] = False
+        return apart
+
     @cached_property
     def _is_visible(self) -> np.ndarray:
         return np.array(self._model.kinds) != CONTROL
@@ -138,12 +148,13 @@ class PieceCodec:
         return pa.array(map(_surface, pieces, 2 * model.kinds), pa.binary())
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """All paths meet before a run of spaces, unless the model has pieces that span words."""
+        """Where all paths meet because no piece reaches across: mostly at spaces and commas."""
         starts = np.zeros(len(data), bool)
         if not self._pieces_span_words:
             first, second, third = SPACE.encode()
             starts[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
             starts[3:] &= ~starts[:-3]
+        starts[1:] |= self._never_joined[data[:-1], data[1:]]
         return starts
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
