@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-from itertools import groupby
+from collections.abc import Iterable, Mapping
+from itertools import chain, groupby
 from operator import itemgetter
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -15,37 +17,55 @@ _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint"
 )
+_DIGESTS_OR_PARTS = (
+    f"{_DIGESTS}, section bigint, part int, text string, "
+    "loss_spans array<struct<start: bigint, end: bigint>>"
+)
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse the output of ``format_conversations`` and digest it, one row per conversation.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be split, so a
-    conversation's parts pass through one task, but one at a time.
+    ``loss_sha256`` cover the unescaped text under the loss mask. A whole conversation is digested
+    where it lies. SHA-256 cannot be split, so the parts of any other pass through one task, but one
+    at a time.
     """
 
-    def digest(rows: Rows) -> Rows:
+    def digest_whole(rows: Rows) -> Rows:
+        for row in rows:
+            yield _digest(row["conv_id"], [row], template) if row["is_whole"] else row
+
+    def digest_split(rows: Rows) -> Rows:
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for part in parts:
-                formatted_chars += len(part["text"])
-                for turn in template.parse(part["text"]):
-                    turns.update(f"{turn.role}\n{turn.text}\n".encode())
-                    n_turns += 1
-                for span in part["loss_spans"]:
-                    learned = unescape(part["text"][span["start"] : span["end"]])
-                    loss.update(learned.encode())
-                    loss_chars += len(learned)
-            yield {
-                "conv_id": conv_id,
-                "n_turns": n_turns,
-                "turns_sha256": turns.hexdigest(),
-                "loss_chars": loss_chars,
-                "loss_sha256": loss.hexdigest(),
-                "formatted_chars": formatted_chars,
-            }
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return map_rows(ordered.select("conv_id", "text", "loss_spans"), digest, _DIGESTS)
+            first = next(parts)
+            is_digested = first["text"] is None
+            yield first if is_digested else _digest(conv_id, chain([first], parts), template)
+
+    mixed = map_rows(formatted, digest_whole, _DIGESTS_OR_PARTS)
+    ordered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return map_rows(ordered, digest_split, _DIGESTS)
+
+
+def _digest(
+    conv_id: int | None, parts: Iterable[Mapping[str, Any]], template: ChatTemplate
+) -> dict[str, Any]:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        formatted_chars += len(part["text"])
+        for turn in template.parse(part["text"]):
+            turns.update(f"{turn.role}\n{turn.text}\n".encode())
+            n_turns += 1
+        for span in part["loss_spans"]:
+            learned = unescape(part["text"][span["start"] : span["end"]])
+            loss.update(learned.encode())
+            loss_chars += len(learned)
+    return {
+        "conv_id": conv_id,
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ _ESCAPE = re.compile(r"\\(?:&|(\\))")
 
 _PARTS = (
     "conv_id bigint, section bigint, part int, text string, n_turns bigint, n_escaped bigint, "
-    "loss_spans array<struct<start: bigint, end: bigint>>"
+    "loss_spans array<struct<start: bigint, end: bigint>>, is_whole boolean"
 )
 
 Turn = tuple[str, str]
@@ -140,36 +140,44 @@ def format_conversations(
     turns_per_section: int = TURNS_PER_SECTION,
     chars_per_part: int = CHARS_PER_PART,
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, with one shuffle.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, shuffling each text once.
 
     Returns ``conv_id``, ``section``, ``part``, ``text``, ``n_turns``, ``n_escaped`` and
     ``loss_spans``, the code points of ``text`` that trained roles said. A conversation is one row
     unless it is huge: each ``turns_per_section`` turn numbers go to a task of their own, which ends
     a part after ``chars_per_part``. The texts joined by section and part are the whole rendering.
+    ``is_whole`` marks a row of section 0 that is its conversation's only one and needs no joining.
 
     A null role or text is empty, and a null turn comes last. Ties go by role, then text, and a
     repeated row is a further turn. Rows without a ``conv_id`` form one conversation. No turn is
     ever cut, other columns are ignored, and no rows give no rows.
     """
     section = F.coalesce(F.floor(F.col("turn") / turns_per_section), F.lit(2**63 - 1))
+    said = turns.select(
+        F.col("conv_id").cast("long"),
+        section.alias("section"),
+        "turn",
+        or_empty("role").alias("role"),
+        or_empty("text").alias("text"),
+    )
+    # A notice has no text. It comes first in section 0, and tells it that there are others.
+    notices = said.where(F.col("section") != 0).select("conv_id", F.lit(0).alias("section"))
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            section.alias("section"),
-            "turn",
-            or_empty("role").alias("role"),
-            or_empty("text").alias("text"),
-        )
+        said.unionByName(notices.distinct(), allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+        .sortWithinPartitions("conv_id", "section", F.isnotnull("text"), "turn", "role", "text")
     )
 
     def render(rows: Rows) -> Rows:
         for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
-            parts = _parts(map(itemgetter("role", "text"), members), chars_per_part)
-            for number, part in enumerate(parts):
+            first = next(members)
+            is_alone = section == 0 and first["text"] is not None
+            spoken = members if first["text"] is None else chain([first], members)
+            parts = _parts(map(itemgetter("role", "text"), spoken), chars_per_part)
+            for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
                 key = {"conv_id": conv_id, "section": section, "part": number}
-                yield key | _render_part(part, template)
+                is_whole = is_alone and number == 0 and following is None
+                yield key | _render_part(part, template) | {"is_whole": is_whole}
 
     return map_rows(ordered, render, _PARTS)
 

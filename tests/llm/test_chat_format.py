@@ -79,5 +79,15 @@ def test_a_huge_conversation_is_split_without_changing(frame):
     assert audit_conversations(split).collect() == audit_conversations(whole).collect()
 
 
+def test_only_a_conversation_in_one_row_is_whole(frame):
+    numbers = {1: [0, 1], 2: [0, 4], 3: [5], 4: [0, None], 5: [0, 1, 2], None: [-1, 0]}
+    rows = [(conv_id, n, "user", "hello") for conv_id, turns in numbers.items() for n in turns]
+    formatted = format_conversations(frame(SCHEMA, rows), turns_per_section=4, chars_per_part=20)
+    assert [row.conv_id for row in formatted.where("is_whole").collect()] == [1]
+    counted = audit_conversations(formatted).select("conv_id", "n_turns").collect()
+    assert len(counted) == len(numbers)
+    assert dict(counted) == {conv_id: len(turns) for conv_id, turns in numbers.items()}
+
+
 def test_no_turns_give_no_conversations(frame):
     assert audit_conversations(format_conversations(frame(SCHEMA, []))).isEmpty()
