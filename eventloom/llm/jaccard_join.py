@@ -28,8 +28,10 @@ from eventloom.llm.shingle_routing import (
     RECURRING,
     assign_tiles,
     common_shingles,
+    prefix_signatures,
     recurring_shingles,
     shared_signatures,
+    trial_tiles,
 )
 from eventloom.llm.shingles import shingle_sets
 from eventloom.runtime import Measured, broadcast_if_small, checkpoint, measure
@@ -45,22 +47,27 @@ _FOREST = "node bigint, root bigint, links bigint"
 
 
 def jaccard_components(
-    documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
+    documents: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose ``shingle_sets`` are at least ``percent`` similar.
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
-    to, its own included) and ``n_links`` (the other rows that it is linked with).
+    to, its own included) and ``n_links`` (the other rows that it is linked with). Counting those
+    compares every pair in a group of different near copies. Without ``count_links`` that column is
+    left out, and the same components are found in time linear in the size of such a group.
 
     Whole texts count, however long. A null or wordless text is linked with nothing. Every row is a
     document, so a repeated row is linked with its twin. A null id is never the smallest of several.
     Other columns are ignored, and no rows give no rows.
     """
-    return _link(documents, width, percent).select(
+    return _link(documents, width, percent, count_links).select(
         "document.doc_id",
         "n_shingles",
         F.col("leader")["doc_id"].alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -72,7 +79,7 @@ def keep_one_per_component(
     If that row is repeated, one of its copies stays. Wordless rows all stay.
     """
     surplus = (
-        _link(documents, width, percent)
+        _link(documents, width, percent, count_links=False)
         .where(F.col("n_links") > 0)
         .groupBy("document", (F.col("document") == F.col("leader")).alias("leads"))
         .count()
@@ -88,14 +95,29 @@ def keep_one_per_component(
     return kept.select("row.*")
 
 
-def _link(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: its ``document`` key, ``n_shingles``, ``n_links`` and its component's ``leader``."""
+def _link(documents: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
+    """Per row: its ``document`` key, ``n_shingles``, ``n_links`` and its component's ``leader``.
+
+    Without ``count_links``, ``n_links`` tells only whether there are any.
+    """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity lies above 0 and up to 100")
     texts = documents.select(document_key().alias("document"), or_empty("text").alias("text"))
     summaries = checkpoint(_summarise(texts, width))
     nodes = _distinct_sets(summaries)
-    forests = checkpoint(_search(texts, summaries, nodes, width, percent))
+    prefixes = checkpoint(_prefixes(texts, summaries, nodes, width, percent))
+
+    def search(tiles: DataFrame) -> DataFrame:
+        return checkpoint(_search(texts, nodes.frame, tiles, width, percent))
+
+    if count_links or (trial := trial_tiles(prefixes)) is None:
+        forests = search(assign_tiles(prefixes))
+    else:
+        found = search(trial)
+        roots = connected_components(found.select("node", "root"))
+        stars = found.drop("root").join(roots, "node", "left")
+        stars = stars.withColumn("root", F.coalesce("root", "node"))
+        forests = checkpoint(search(assign_tiles(prefixes, roots)).unionByName(stars))
 
     outcomes = _outcomes(nodes.frame, forests)
     rows = attach_groups(summaries.drop("recurring"), outcomes, ["digest"], "copies", "document")
@@ -137,10 +159,10 @@ def _distinct_sets(summaries: DataFrame) -> Measured:
     return measure(nodes, shingles=F.sum(size), with_copies=F.sum(size * F.col("copies")))
 
 
-def _search(
+def _prefixes(
     texts: DataFrame, summaries: DataFrame, nodes: Measured, width: int, percent: int
 ) -> DataFrame:
-    """Run every tile's search. Texts are shingled again, which costs less than storing sets."""
+    """What each node is routed by. Texts are shingled again, which costs less than storing sets."""
     numbered = texts.join(nodes.join_side(nodes.frame.select("document", "node")), "document")
     signatures = shared_signatures(
         numbered.select("node", "text"),
@@ -149,11 +171,17 @@ def _search(
         common_shingles(summaries.select(F.inline("recurring")), nodes.metrics["with_copies"] or 0),
     )
     sizes = nodes.join_side(nodes.frame.select("node", "n_shingles"))
+    return prefix_signatures(signatures, sizes, percent)
+
+
+def _search(
+    texts: DataFrame, nodes: DataFrame, tiles: DataFrame, width: int, percent: int
+) -> DataFrame:
+    """Send each set to its tiles, and run every tile's search."""
     itineraries = (
-        assign_tiles(signatures, sizes, percent)
-        .groupBy("node")
+        tiles.groupBy("node")
         .agg(F.collect_list(F.struct("tile", "is_indexed")).alias("stops"))
-        .join(nodes.frame.select("node", "document", "copies"), "node")
+        .join(nodes.select("node", "document", "copies"), "node")
     )
     travellers = texts.join(broadcast_if_small(itineraries), "document").drop("document")
     members = _with_sets(travellers, width).select("node", "copies", "tokens", F.inline("stops"))
@@ -164,8 +192,8 @@ def _search(
         return pa.Table.from_arrays(_search_tile(tile, percent), schema=schema)
 
     # A tile's work is not in proportion to its bytes, so Spark must not merge small partitions.
-    tiles = members.repartition(shuffle_partitions(members), "tile").groupBy("tile")
-    return tiles.applyInArrow(search, _FOREST)
+    by_tile = members.repartition(shuffle_partitions(members), "tile").groupBy("tile")
+    return by_tile.applyInArrow(search, _FOREST)
 
 
 def _with_sets(rows: DataFrame, width: int) -> DataFrame:

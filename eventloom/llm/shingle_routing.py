@@ -7,6 +7,10 @@ ordered from rare to common, two similar sets share one among their first few.
 Shingles are ordered by a *signature*: in how many sets they occur, then the first of those sets.
 All shingles of a shared passage have the same one, so a set is described by a few weighted
 signatures. A set that shares too little with all others together is in no cell at all.
+
+A crowd of near copies fills many cells, and each of its sets would visit them all. Where only the
+components are wanted, a *trial* first connects the crowd in linear time, and its sets then skip
+each other. Every other pair is still searched, so the trial decides only how much work is saved.
 """
 
 from __future__ import annotations
@@ -23,11 +27,16 @@ from eventloom.llm.batches import arrow_schema, text_slices
 from eventloom.llm.expressions import indices
 from eventloom.llm.groups import ROWS_PER_SALT, attach_groups
 from eventloom.llm.shingles import run_starts, shingle_sets
-from eventloom.runtime import checkpoint
+from eventloom.runtime import checkpoint, measure
 
 POSTINGS_PER_BUCKET = 1 << 20
 SHINGLES_PER_CELL = 1 << 20
 SETS_PER_CELL = 1024
+# In a trial, one set in this many joins a second tile and so ties the two together.
+SETS_PER_ENVOY = 8
+# The component of a set that is not known to lie in a large one. No node has this number.
+_UNKNOWN = -1
+_SIGNATURE = ("frequency", "marker")
 
 # A shingle in very many sets would overload its bucket, so such shingles are counted beforehand,
 # from the batches in which they recur. All others are counted in the buckets.
@@ -115,49 +124,93 @@ def shared_signatures(
     return postings.groupBy("is_common", "bucket").applyInArrow(count, _SIGNATURES)
 
 
-def assign_tiles(signatures: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+def trial_tiles(prefixes: DataFrame) -> DataFrame | None:
+    """Tiles in which the sets of each crowd meet a bounded number of the others; None if no crowd.
+
+    Returns rows like those of ``assign_tiles``, with each set in one or two tiles.
+    """
+    sets = prefixes.groupBy("node", "n_shingles").agg(F.min("marker").alias("anchor"))
+    crowds = measure(_crowds(sets, "anchor"))
+    if not crowds.rows:
+        return None
+    shares = F.col("shares")
+    home, away = F.pmod(F.xxhash64("node"), shares), F.pmod(F.hash("node"), shares * SETS_PER_ENVOY)
+    joined = F.when((away < shares) & (away != home), F.array(home, away)).otherwise(F.array(home))
+    return (
+        attach_groups(sets, crowds.frame, ["anchor"], "members", spread_by="node")
+        .where(shares.isNotNull())
+        .withColumn("share", F.explode(joined))
+        .withColumn("is_indexed", F.explode(F.lit([True, False])))
+        .select("node", F.struct("anchor", "share").alias("tile"), "is_indexed")
+    )
+
+
+def assign_tiles(prefixes: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Rows of ``node``, ``tile`` and ``is_indexed``; a tile is one task's bounded share of work.
 
-    For any two sets that are ``percent`` similar, exactly one tile has the smaller as indexed and
-    the larger as a visitor. ``sizes`` has ``node`` and ``n_shingles``.
+    For any two similar sets, exactly one tile has the smaller as indexed and the larger as a
+    visitor. Two that ``roots``, a result of ``connected_components``, already unites may have none.
     """
-    prefixes = checkpoint(_prefixes(signatures, sizes, percent))
+    prefixes = _with_components(prefixes, roots)
     indexed = prefixes.where("is_indexed")
     # Sets with the same anchor overlap, so they tend to be wanted by the same visitors.
-    homes = indexed.groupBy("node", "n_shingles").agg(F.min("marker").alias("anchor"))
-    homes = _deal(homes, "anchor").select(
-        "node", "n_shingles", F.struct("anchor", "share").alias("cell")
+    homes = indexed.groupBy("node", "n_shingles").agg(
+        F.min(F.struct("marker", "component")).alias("anchor")
     )
-    homes = checkpoint(homes)
-
-    salts = F.ceil(F.col("frequency") / ROWS_PER_SALT).cast("int")
-    directory = (
-        indexed.join(homes, "node")
-        .select("frequency", "marker", "cell")
-        .distinct()
-        .withColumn("salt", F.explode(indices(salts)))
+    homes = checkpoint(
+        _deal(homes, "anchor").select("node", F.struct("anchor", "share").alias("cell"))
     )
-    visits = (
-        prefixes.withColumn("salt", F.pmod(F.hash("node"), salts))
-        .join(directory, ["frequency", "marker", "salt"])
-        .select("node", "n_shingles", "cell")
-        .distinct()
-    )
-    visits = _deal(checkpoint(visits), "cell")
+
+    directory = indexed.join(homes, "node").select(*_SIGNATURE, "component", "cell").distinct()
+    callers = prefixes.withColumnRenamed("component", "own")
+    visits = (_look_up if roots is None else _look_up_elsewhere)(callers, directory)
+    visits = _deal(checkpoint(visits.select("node", "n_shingles", "cell").distinct()), "cell")
     hosts = homes.join(visits.select("cell", "share").distinct(), "cell")
 
     def members(rows: DataFrame, is_indexed: bool) -> DataFrame:
-        tile = F.struct("cell", "share").alias("tile")
+        tile = F.struct("cell.anchor.*", F.col("cell.share").alias("lot"), "share").alias("tile")
         return rows.select("node", tile, F.lit(is_indexed).alias("is_indexed"))
 
     return members(hosts, True).unionByName(members(visits, False))
 
 
-def _prefixes(signatures: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+def _with_components(prefixes: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Add each set's ``component`` if that outgrows a cell; smaller ones go on sharing cells."""
+    if roots is None:
+        return prefixes.withColumn("component", F.lit(_UNKNOWN))
+    sets = prefixes.select("node", "n_shingles").distinct().join(roots, "node", "left")
+    sets = sets.select("node", "n_shingles", F.coalesce("root", "node").alias("component"))
+    sized = attach_groups(sets, _crowds(sets, "component"), ["component"], "members", "node")
+    large = sized.where(F.col("shares").isNotNull()).select("node", "component")
+    return checkpoint(prefixes.join(large, "node", "left").fillna({"component": _UNKNOWN}))
+
+
+def _look_up(callers: DataFrame, directory: DataFrame) -> DataFrame:
+    """Join by signature, dealing a frequent one over several tasks by ``salt``."""
+    salts = F.ceil(F.col("frequency") / ROWS_PER_SALT).cast("int")
+    copies = directory.withColumn("salt", F.explode(indices(salts)))
+    salted = callers.withColumn("salt", F.pmod(F.hash("node"), salts))
+    return salted.join(copies, [*_SIGNATURE, "salt"])
+
+
+def _look_up_elsewhere(callers: DataFrame, directory: DataFrame) -> DataFrame:
+    """``_look_up`` without the cells of each caller's ``own`` component.
+
+    Components are chosen before their cells, so the visits that are skipped are never listed.
+    """
+    directory, address, own = checkpoint(directory), [*_SIGNATURE, "component"], F.col("own")
+    calls = _look_up(callers, directory.select(address).distinct())
+    calls = calls.where((own == _UNKNOWN) | (own != F.col("component")))
+    routes = calls.select(*address, "salt").distinct().join(directory, address)
+    return calls.join(routes, [*address, "salt"])
+
+
+def prefix_signatures(signatures: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """The signatures that could be the rarest one that a set shares with a similar set.
 
     From there on, enough shingles must remain for the whole overlap. That is more where the other
     set is at least as large, so a set is indexed under fewer signatures than it searches by.
+    ``sizes`` has ``node`` and ``n_shingles``.
     """
     commonest_first = (
         Window.partitionBy("node")
@@ -177,16 +230,20 @@ def _prefixes(signatures: DataFrame, sizes: DataFrame, percent: int) -> DataFram
     )
 
 
-def _deal(sets: DataFrame, key: str) -> DataFrame:
-    """Add ``share``, which splits the sets of each ``key`` into lots that fit one cell."""
+def _crowds(sets: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` whose ``members`` overfill a cell, and in how many ``shares`` they would fit."""
     load = F.greatest(F.col("n_shingles") / SHINGLES_PER_CELL, F.lit(1 / SETS_PER_CELL))
-    crowded = (
+    return (
         sets.groupBy(key)
         .agg(F.ceil(F.sum(load)).alias("shares"), F.count("*").alias("members"))
         .where(F.col("shares") > 1)
     )
+
+
+def _deal(sets: DataFrame, key: str) -> DataFrame:
+    """Add ``share``, which splits the sets of each ``key`` into lots that fit one cell."""
     share = F.pmod(F.xxhash64("node", key), F.coalesce("shares", F.lit(1)))
-    dealt = attach_groups(sets, crowded, [key], "members", spread_by="node")
+    dealt = attach_groups(sets, _crowds(sets, key), [key], "members", spread_by="node")
     return dealt.withColumn("share", share).drop("shares", "members")
 
 

@@ -1,13 +1,14 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from eventloom.llm import shingle_routing
+from eventloom.llm import jaccard_join, shingle_routing
 from eventloom.llm.count_tree import CountTree
 from eventloom.llm.jaccard_join import jaccard_components, keep_one_per_component
 from eventloom.llm.shingles import shingle_sets
@@ -28,7 +29,8 @@ def components_by_all_pairs(texts):
     sets = list(map(shingles, texts))
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if is_similar(sets[a], sets[b])]
     labels = smallest_reachable(range(len(sets)), links)
-    return [(n, len(sets[n]), labels[n], sum(n in link for link in links)) for n in labels]
+    degrees = Counter(n for link in links for n in link)
+    return [(n, len(sets[n]), labels[n], degrees[n]) for n in labels]
 
 
 def tangled_corpus():
@@ -85,6 +87,26 @@ def test_components_and_links_match_all_pairs(documents, monkeypatch, as_if_huge
     assert_rows(jaccard_components(documents(enumerate(texts))), components_by_all_pairs(texts))
 
 
+def test_a_crowd_is_connected_without_visiting_all_its_cells(documents, monkeypatch):
+    for name, value in {"SETS_PER_CELL": 12, "SETS_PER_ENVOY": 2, "ROWS_PER_SALT": 40}.items():
+        monkeypatch.setattr(shingle_routing, name, value)
+    sent, search = [], jaccard_join._search
+
+    def counting_search(texts, nodes, tiles, *settings):
+        sent.append(tiles.count())
+        return search(texts, nodes, tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting_search)
+    base = prose(70, 64)
+    crowd = [f"{base} copy{n}" for n in range(600)]
+    # These are similar to one member of the crowd only, which a trial is unlikely to find.
+    fringe = [f"{crowd[n]} {prose(200 + n, 20)}" for n in range(6)]
+    texts = [*tangled_corpus(), *crowd, *fringe, f"{base} {prose(300, 21)}"]
+    found = jaccard_components(documents(enumerate(texts)), count_links=False)
+    assert_rows(found, [row[:3] for row in components_by_all_pairs(texts)])
+    assert len(sent) == 2 and sum(sent) < 8 * len(texts)
+
+
 def test_one_row_of_each_component_stays(documents):
     first, second, long_text = prose(1, 60), prose(2, 60), prose(3, 150_000)
     stay = [(1, first), (None, second), (5, long_text), (7, None), (7, None), (1, "other text")]
