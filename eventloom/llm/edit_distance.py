@@ -24,15 +24,16 @@ def segment_keys(text: Column, max_edits: int) -> Column:
     be such a segment of a string that is as long or shorter. Each key includes the length of the
     indexed string and the segment's number, which gives every length an index of its own.
     """
+    # Outside any array function, a projection compiles this and converts the text only once.
+    chars = _fixed_width(text)
+    length = _size(chars)
 
-    def keys(length: Column) -> Column:
-        def key(probe: _Probe) -> Column:
-            piece = F.substring(text, *probe.span(length, max_edits))
-            return F.xxhash64(length - probe.shorter_by, F.lit(probe.segment), piece)
+    def key(probe: _Probe) -> Column:
+        start, size = probe.span(length, max_edits)
+        piece = _at(chars, start - 1, size)
+        return F.xxhash64(length - probe.shorter_by, F.lit(probe.segment), piece)
 
-        return F.array(*map(key, _probes(max_edits)))
-
-    return let(F.length(text), keys)
+    return F.array(*map(key, _probes(max_edits)))
 
 
 def without_segment(text: Column, number: Column, max_edits: int) -> Column:
@@ -171,7 +172,7 @@ def _size(chars: Column) -> Column:
     return (F.length(chars) / _CHAR_BYTES).cast("int")
 
 
-def _at(chars: Column, index: Column, count: int = 1) -> Column:
+def _at(chars: Column, index: Column, count: Column | int = 1) -> Column:
     return F.substring(chars, _CHAR_BYTES * index + 1, _CHAR_BYTES * count)
 
 

@@ -23,7 +23,7 @@ from eventloom.llm.edit_distance import (
     shared_prefix_length,
     without_segment,
 )
-from eventloom.llm.expressions import WORD, document_key, indices, let, or_empty
+from eventloom.llm.expressions import WHITE_SPACE, document_key, indices, let, or_empty
 from eventloom.llm.groups import attach_groups, shuffle_partitions
 from eventloom.runtime import broadcast_if_small, checkpoint, measure
 from eventloom.sources.ledger import unite
@@ -49,7 +49,8 @@ class LineRules:
 
     def counts(self, line: Column) -> Column:
         """Whether a line is substantial enough to repeat another or to be repeated."""
-        return (F.length(line) >= self.min_chars) & line.rlike(WORD)
+        # Unlike counting its characters, this looks at the start of a line only.
+        return line.rlike(f"(?s)^(?=.{{{self.min_chars}}})[{WHITE_SPACE}]*+.")
 
 
 def remove_repeated_lines(
@@ -91,11 +92,11 @@ def repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) -> Data
     Returns ``document`` (its ``document_key``), ``line_number`` from 0, and ``is_exact``.
     """
     occurrences = _occurrences(documents, rules)
-    line = F.col("line")
-    keys = F.when(F.length(line) >= rules.min_chars_for_edits, segment_keys(line, rules.max_edits))
+    allows_edits = F.col("line").rlike(f"(?s)^.{{{rules.min_chars_for_edits}}}")
+    keys = segment_keys(F.col("line"), rules.max_edits)
     distinct = checkpoint(
-        occurrences.select("digest", "place", keys.alias("keys"))
-        .groupBy("digest")
+        occurrences.withColumns({"allows_edits": allows_edits, "keys": keys})
+        .groupBy("digest", "allows_edits")
         .agg(
             F.min("place").alias("first"),
             F.count("*").alias("copies"),
@@ -107,7 +108,7 @@ def repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) -> Data
     near = _close_to_earlier(entries, rules.max_edits)
     near = broadcast_if_small(near.withColumn("is_near", F.lit(True)))
     repeated = (
-        distinct.drop("keys")
+        distinct.drop("allows_edits", "keys")
         .join(near, "digest", "left")
         .where(F.col("is_near") | (F.col("copies") > 1))
     )
@@ -130,7 +131,8 @@ def _occurrences(documents: DataFrame, rules: LineRules) -> DataFrame:
 
 def _bucket_entries(distinct: DataFrame, occurrences: DataFrame, rules: LineRules) -> DataFrame:
     """One row per line and shared bucket, with its text and the ``rest`` beside the segment."""
-    entries = distinct.select("first", F.posexplode("keys").alias("number", "bucket")).select(
+    editable = distinct.where("allows_edits")
+    entries = editable.select("first", F.posexplode("keys").alias("number", "bucket")).select(
         "bucket",
         "number",
         F.col("first").alias("place"),
@@ -172,8 +174,8 @@ def _split_crowded(entries: DataFrame, max_edits: int) -> DataFrame:
 
         core = F.substring("rest", F.col("prefix") + 1, F.length("rest") - F.col("shared"))
         cores = marked.where(F.col("members").isNotNull()).withColumn("core", core)
-        keys = F.posexplode(segment_keys(F.col("core"), max_edits)).alias("number", "key")
-        finer = cores.select("*", keys).select(
+        keyed = cores.withColumn("keys", segment_keys(F.col("core"), max_edits))
+        finer = keyed.select("*", F.posexplode("keys").alias("number", "key")).select(
             *_LINE,
             F.xxhash64("bucket", "key").alias("bucket"),
             (F.col("is_indexed") & (F.col("number") <= max_edits)).alias("is_indexed"),

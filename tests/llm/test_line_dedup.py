@@ -106,5 +106,11 @@ def test_odd_rows(documents):
     assert_rows(remove_repeated_lines(table, drop_emptied=True), documents(expected).collect())
 
 
+def test_a_line_counts_by_its_code_points_and_needs_a_word(frame):
+    lines = ["😀" * 9, "😀" * 10, " \t\r\x0b\x0c" * 2, " " * 9 + "x", "\u2028" * 10, "x", ""]
+    found = frame("line string", zip(lines)).select("line", LineRules().counts(F.col("line")))
+    assert_rows(found, [(line, len(line) >= 10 and bool(WORD.search(line))) for line in lines])
+
+
 def test_no_documents(documents):
     assert remove_repeated_lines(documents([])).isEmpty()
