@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -44,7 +45,7 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
         """Yield the ids of consecutive runs of texts, each with the number of its first row."""
-        return encode_by_word(texts, _word_starts, self._encode_words)
+        return encode_by_word(texts, self._word_starts, self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -63,26 +64,39 @@ class ByteBpe:
             sizes[token_id] = len(token.content.encode())
         return sizes
 
+    @cached_property
+    def _always_apart(self) -> np.ndarray:
+        """For two bytes, whether they are a letter and a mark that no added token joins."""
+        apart = np.zeros((256, 256), bool)
+        letters, marks = string.ascii_letters.encode(), f"{string.punctuation}\n".encode()
+        apart[np.ix_(list(letters), list(marks))] = True
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            spelled = np.frombuffer(token.content.encode(), np.uint8)
+            apart[spelled[:-1], spelled[1:]] = False
+            # Whether the token counts as one may depend on the characters beside it.
+            apart[:, spelled[:1]] = apart[spelled[-1:]] = False
+        return apart
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Words begin at a space before anything but white space, and at a mark after a letter."""
+        starts = data == ord(" ")
+        starts[:-1] &= ~_MAY_BEGIN_SPACE[data[1:]]
+        starts[-1:] = False
+        starts[1:] |= self._always_apart[data[:-1], data[1:]]
+        return starts
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, and deal the ids back by the bytes that they cover."""
         data, offsets = utf8_view(words)
-        # The first word of a text could merge with the word before it, so it begins a call.
-        stands_apart = _word_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        # A word that could merge with the one before it here begins a call of its own.
+        stands_apart = self._word_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         calls = [start for start, _ in ranges_of_size(offsets, _CALL_BYTES)]
         calls = np.union1d(np.array(calls, np.intp), np.flatnonzero(~stands_apart))
 
-        ids = [np.zeros(0, np.int32)]
+        ids, encode = [np.zeros(0, np.int32)], self._tokenizer.encode_batch_fast
         for text in np.split(data, offsets[calls[1:]]):
-            encoding = self._tokenizer.encode(text.tobytes().decode(), add_special_tokens=False)
+            (encoding,) = encode([text.tobytes().decode()], add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
         ids = np.concatenate(ids)
         borders = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
         return pa.ListArray.from_arrays(borders.astype(np.int32), ids)
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """A space before something other than white space always begins a new word."""
-    starts = data == ord(" ")
-    starts[:-1] &= ~_MAY_BEGIN_SPACE[data[1:]]
-    starts[-1:] = False
-    return starts

@@ -18,6 +18,7 @@ from eventloom.llm.queries import BYTE_BPE_FILE, tokenizer_file
 from tests.llm.texts import prose
 
 PIECES = [" ", " ", "\n", "\xa0", "\u3000", "\x1c", *"the 's é я 😀 1 . <|endoftext|>".split()]
+PIECES += ["'", "s", ",", "<|", "endoftext", "|>"]
 
 
 @pytest.fixture(scope="module")
