@@ -7,7 +7,6 @@ no shuffle. The model file is read where the job is submitted and travels with i
 from __future__ import annotations
 
 import codecs
-from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -30,7 +29,7 @@ from eventloom.llm.batches import (
 )
 from eventloom.llm.expressions import or_empty
 from eventloom.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel
-from eventloom.llm.viterbi import StreamingViterbi
+from eventloom.llm.viterbi_batch import BatchViterbi
 
 # The more text is encoded at once, the more of its words are repeats.
 TEXT_BYTES_AT_ONCE = 32 << 20
@@ -95,7 +94,7 @@ class PieceCodec:
         """Yield the ids of consecutive runs of texts, each with the number of its first row."""
         normalised = (self._normaliser.normalize(text.as_py()).encode() for text in texts)
         return encode_by_word(
-            pa.array(normalised, pa.string()), self._word_starts, self._encode_words
+            pa.array(normalised, pa.string()), self._word_starts, self._viterbi.encode
         )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -118,8 +117,8 @@ class PieceCodec:
         return SentencePieceProcessor(model_proto=self._model.serialized)
 
     @cached_property
-    def _viterbi(self) -> StreamingViterbi:
-        return StreamingViterbi(self._model)
+    def _viterbi(self) -> BatchViterbi:
+        return BatchViterbi(self._model)
 
     @cached_property
     def _pieces_span_words(self) -> bool:
@@ -128,9 +127,9 @@ class PieceCodec:
 
     @cached_property
     def _never_joined(self) -> np.ndarray:
-        """For two bytes, whether they are known ASCII characters that no piece has side by side."""
-        pieces = self._model.ids_of(NORMAL)
-        is_known = np.array([code < 128 and chr(code) in pieces for code in range(256)])
+        """For two bytes, whether they are ASCII with ids of their own that no piece joins."""
+        pieces, has_bytes = self._model.ids_of(NORMAL), BYTE in self._model.kinds
+        is_known = np.array([c < 128 and (has_bytes or chr(c) in pieces) for c in range(256)])
         apart = np.outer(is_known, is_known)
         spelled = np.frombuffer(SPACE.join(pieces).encode(), np.uint8)
         apart[spelled[:-1], spelled[1:]] = False
@@ -157,13 +156,6 @@ class PieceCodec:
         starts[1:] |= self._never_joined[data[:-1], data[1:]]
         return starts
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, borders, encode = array("i"), array("i", [0]), self._viterbi.encode
-        for word in words.to_numpy(zero_copy_only=False):
-            ids.extend(encode(word))
-            borders.append(len(ids))
-        return pa.ListArray.from_arrays(np.array(borders, np.int32), np.array(ids, np.int32))
-
 
 def _surface(piece: str, kind: int) -> bytes:
     if kind == BYTE:

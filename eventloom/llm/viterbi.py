@@ -36,8 +36,8 @@ class StreamingViterbi:
         self.max_piece_length = max(map(len, self._ids))
 
         unfinished = {piece[:end] for piece in self._ids for end in range(len(piece))}
-        self._advance = lru_cache(_CACHE_ENTRIES)(partial(_advance, self._ids, unfinished))
-        self._may_follow = lru_cache(_CACHE_ENTRIES)(partial(_may_follow, self._scores))
+        self.advance = lru_cache(_CACHE_ENTRIES)(partial(_advance, self._ids, unfinished))
+        self.may_follow = lru_cache(_CACHE_ENTRIES)(partial(_may_follow, self._scores))
 
     def encode(self, characters: Iterable[str]) -> Iterator[int]:
         """Yield ids as soon as they are certain.
@@ -57,7 +57,7 @@ class StreamingViterbi:
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the pieces of the best path. Of equal paths, the longer last piece wins."""
-        advance, may_follow, score_of = self._advance, self._may_follow, self._scores.get
+        advance, may_follow, score_of = self.advance, self.may_follow, self._scores.get
         # The window: for each boundary since the last commit, its last piece and its path's score.
         last, totals, tail, due = [""], [0.0], "", self.max_piece_length
 

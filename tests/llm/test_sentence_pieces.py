@@ -14,6 +14,7 @@ from eventloom.llm.piece_model import NORMAL, UNKNOWN, PieceModel
 from eventloom.llm.queries import PIECE_MODEL_FILE, tokenizer_file
 from eventloom.llm.sentence_pieces import PieceCodec, decode_documents, encode_documents
 from eventloom.llm.viterbi import StreamingViterbi
+from eventloom.llm.viterbi_batch import BatchViterbi
 from tests.llm.texts import prose
 
 # Appended to a model file, these bytes overwrite its type with unigram.
@@ -74,6 +75,20 @@ def test_committing_early_loses_no_score(scores, text):
     assert list(StreamingViterbi(model).encode("xyaz")) == [0, 1, 0]
 
 
+@settings(deadline=None, max_examples=300, derandomize=True, database=None)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-9, -1)),
+    st.lists(st.text("ab", max_size=12) | st.text("abx", max_size=4), max_size=20),
+    st.booleans(),
+)
+def test_words_side_by_side_get_the_ids_that_each_gets_alone(scores, words, is_bpe):
+    scores = {"a": -4, "b": -5, **scores}
+    kinds = [UNKNOWN] + [NORMAL] * len(scores)
+    model = PieceModel(b"", ["?", *scores], [0, *scores.values()], kinds, is_bpe, False)
+    alone = [list(StreamingViterbi(model).encode(word)) for word in words]
+    assert BatchViterbi(model).encode(pa.array(words, pa.string())).to_pylist() == alone
+
+
 def test_ids_are_committed_before_an_endless_text_ends(model_file):
     viterbi = StreamingViterbi(PieceModel.parse(Path(model_file).read_bytes()))
     read = []
