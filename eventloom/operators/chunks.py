@@ -97,16 +97,39 @@ def gather_chunks(frame: DataFrame, **gathered: Column) -> DataFrame:
     return by_chunk.agg(*named(gathered)).drop("_unhashable")
 
 
-def pack_chunks(events: DataFrame, columns: Columns) -> DataFrame:
+def pack_chunks(
+    events: DataFrame, columns: Columns, overlays: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Turn ``columns`` of numbered events into a chunk frame.
 
     Whole rows are collected and sorted together, so nulls keep their places and vectors stay
     aligned in whatever order the shuffle delivers events. The chunk size bounds every group.
+
+    Each of the ``overlays`` has further or newer columns, for all events of a chunk or for none.
+    They meet the events in the one shuffle that gathers the chunks, so nothing is joined.
     """
-    require_columns(events.columns, [*EVENT_KEY, *columns], "packing")
-    rows = F.sort_array(F.collect_list(F.struct("pos", *declared_values(columns))))
-    packed = gather_chunks(events, rows=rows)
-    return chunk_frame(packed, {n: F.col("rows")[n] for n in columns}, F.array_size("rows"))
+    offered = [name for table in (events, *overlays) for name in table.columns]
+    require_columns(offered, [*EVENT_KEY, *columns], "packing")
+    values = dict(zip(columns, declared_values(columns)))
+
+    def rows_of(table: DataFrame, slot: str) -> tuple[DataFrame, dict[str, Column]]:
+        held = set(table.columns)
+        names = [name for name in columns if name in held]
+        rows = F.struct("pos", *(values[name] for name in names)).alias(slot)
+        return table.select(*CHUNK_KEY, rows), {name: F.col(slot)[name] for name in names}
+
+    stacked, vectors = rows_of(events, "rows")
+    length = F.array_size("rows")
+    slots = [f"overlay{place}" for place in range(len(overlays))]
+    for overlay, slot in zip(overlays, slots):
+        rows, newer = rows_of(overlay, slot)
+        stacked = stacked.unionByName(rows, allowMissingColumns=True)
+        for name, new in newer.items():
+            old = vectors.get(name, F.array_repeat(F.lit(None), length))
+            vectors[name] = F.when(F.array_size(slot) > 0, new).otherwise(old)
+
+    gathered = {slot: F.sort_array(F.collect_list(slot)) for slot in ("rows", *slots)}
+    return chunk_frame(gather_chunks(stacked, **gathered), {n: vectors[n] for n in columns}, length)
 
 
 def expand_chunks(chunks: DataFrame, keep: Mapping[str, Column] | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """The event store: one Parquet row per event, in one folder per dataset.
 
 Parquet keeps each column compressed and separately readable, so a scan touches only the datasets
-and columns it names. A derived column is stored apart, with just the event key, and joined back
-only for readers that ask for it.
+and columns it names. A derived column is stored apart, with just the event key. It is joined back
+only for readers of events that ask for it beside other columns.
 """
 
 from __future__ import annotations
@@ -157,20 +157,30 @@ class EventStore:
         if backlog is not None:
             loads, datasets = _loaded_after(loads, backlog.after), backlog.events
 
-        events = self._read(loads, datasets)
-        for names, parts in _by_history(wanted, appended):
-            uncovered = _backlog(snapshot, names[:1]).events.items()
-            if count := sum(n for name, n in uncovered if datasets is None or name in datasets):
-                log.warning("%d events have no appended %s yet", count, ", ".join(names))
-            newest = lookup_side(self._newest_values(parts, key, names, datasets))
-            events = _overlay(events.join(newest, key, "left"), names, with_versions)
-            if with_versions:
-                wanted += [f"{name}_version" for name in names]
+        events, histories = self._read(loads, datasets), _by_history(wanted, appended)
+        for names, parts in histories:
+            newest = self._newest_values(parts, key, names, datasets)
+            if _check_coverage(snapshot, names, datasets) and names == wanted and backlog is None:
+                # The append has every event's key, so the loads only lend their column types.
+                paired = newest.unionByName(events.limit(0), allowMissingColumns=True)
+            else:
+                paired = events.join(lookup_side(newest), key, "left")
+            events = _overlay(paired, names, with_versions)
+        if with_versions:
+            wanted += [f"{name}_version" for names, _ in histories for name in names]
         return events.select(*key, *map(column, wanted))
 
     def chunks(self, columns: Columns) -> DataFrame:
-        """The given columns as a chunk frame."""
-        return pack_chunks(self.scan(list(columns)), columns)
+        """The given columns as a chunk frame. Appended ones are paired by chunk, with no join."""
+        snapshot = self._loaded_snapshot()
+        key, loads, appended = _key_of(snapshot), snapshot.parts(EVENTS), snapshot.parts(COLUMNS)
+        known = _column_names([*loads, *appended])
+        require_columns(known, columns, f"a scan of {self.ledger.root}")
+        overlays = []
+        for names, parts in _by_history((name for name in columns if name not in key), appended):
+            _check_coverage(snapshot, names, None)
+            overlays.append(self._newest_values(parts, key, names, None).select(*key, "_new.*"))
+        return pack_chunks(self._read(loads, None), columns, overlays)
 
     def chunk_keys(self, columns: Iterable[str]) -> DataFrame:
         """The key of every chunk, once per event. All chunks have all columns."""
@@ -319,6 +329,16 @@ def _backlog(snapshot: Snapshot, names: Sequence[str]) -> Backlog:
     return Backlog(dict(events), {name: after[name] for name in events.keys() & after})
 
 
+def _check_coverage(
+    snapshot: Snapshot, names: Sequence[str], datasets: Collection[str] | None
+) -> bool:
+    """Whether columns that were appended together cover all events; if not, warn."""
+    uncovered = _backlog(snapshot, names[:1]).events.items()
+    if count := sum(n for name, n in uncovered if datasets is None or name in datasets):
+        log.warning("%d events have no appended %s yet", count, ", ".join(names))
+    return not count
+
+
 def _by_history(names: Iterable[str], parts: Sequence[Part]) -> list[tuple[list[str], list[Part]]]:
     """Group the appended ones among ``names`` by the parts that hold them, for one join a group."""
     holdings = [_column_names([part]) for part in parts]
