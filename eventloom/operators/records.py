@@ -116,9 +116,11 @@ def _pivot_by_gathering(winners: DataFrame, columns: Mapping[str, str]) -> DataF
 
     vectors = F.map_from_entries(F.collect_list(F.struct("column_name", "slots")))
     sizes = F.map_from_entries(F.collect_list(F.struct("column_name", "length")))
-    picked = {name: F.col(f"vectors.{quoted(name)}.{kind}") for name, kind in columns.items()}
+    picked = ", ".join(
+        f"vectors.{quoted(name)}.{quoted(kind)} AS {quoted(name)}" for name, kind in columns.items()
+    )
     gathered = gather_chunks(typed, vectors=vectors, sizes=sizes)
-    return gathered.select(*CHUNK_KEY, record(**picked).alias("columns"), "sizes")
+    return gathered.select(*CHUNK_KEY, F.expr(f"struct({picked})").alias("columns"), "sizes")
 
 
 def _pivot_by_aggregate(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,10 +107,12 @@ class _VectorStore:
 
     def _parts(self, snapshot: Snapshot) -> list[Part]:
         """The published parts. A plain Parquet path counts as a read-only store of one part."""
-        if snapshot.version:
-            return snapshot.parts(RECORDS)
+        return snapshot.parts(RECORDS) if snapshot.version else [self._plain_part]
+
+    @cached_property
+    def _plain_part(self) -> Part:
         schema = self.spark.read.parquet(self.ledger.root).schema
-        return [Part(self.ledger.root, schema.toDDL(), linked=True)]
+        return Part(self.ledger.root, schema.toDDL(), linked=True)
 
     def _scans(self) -> list[DataFrame]:
         return self.ledger.scans(self._parts(self.ledger.snapshot()))
