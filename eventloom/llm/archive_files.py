@@ -30,7 +30,10 @@ _ARC_HEADERS = {
     1: re.compile(_SHARED_FIELDS + _LENGTH_FIELD, re.ASCII),
 }
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_NOT_PADDING = re.compile(rb"[^\0]")
 _READ_BYTES = 1 << 20
+# Deflate expands by a factor of about a thousand at most, so one step yields under 10 MB.
+_INFLATE_BYTES = 8 << 10
 
 _RECORD = "archive string, offset bigint, http_headers binary, payload binary, problem string"
 _ARC_RECORD = (
@@ -92,17 +95,45 @@ def _read(
         for file in files:
             stream = io.BytesIO(file["content"])
             if file["content"].startswith(b"\x1f\x8b"):
-                stream = gzip.GzipFile(fileobj=stream)
+                stream = io.BufferedReader(_Joined(_inflate(file["content"])))
             try:
                 for found in parse(stream):
                     yield {"archive": file["path"], **found}
-            except (EOFError, gzip.BadGzipFile, zlib.error):
+            except (EOFError, zlib.error):
                 yield {"archive": file["path"], "problem": "broken compression"}
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return map_rows(files.select("path", "content"), unpack, schema)
 
 
+def _inflate(packed: bytes) -> Iterator[bytes]:
+    """Unpack gzip members in steps. With a member per record, ``GzipFile`` takes twice as long."""
+    position = 0
+    while start := _NOT_PADDING.search(packed, position):
+        position, member = start.start(), zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+        while not member.eof:
+            if not (step := packed[position : position + _INFLATE_BYTES]):
+                raise EOFError("the last gzip member is cut off")
+            yield member.decompress(step)
+            position += len(step) - len(member.unused_data)
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes, read as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        piece = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(piece), len(buffer))
+        buffer[:size], self._rest = piece[:size], piece[size:]
+        return size
+
+
 def _arc_records(stream: BinaryIO) -> Records:
     version, offset, is_lost = None, 0, False
     while line := stream.readline():

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import uuid
 import zlib
 
@@ -89,6 +90,19 @@ def test_both_versions_become_standard_records(spark, source, tmp_path):
     assert headers["WARC-IP-Address"] == "192.0.2.1"
 
 
+def test_members_may_be_long_empty_padded_or_fail_their_checksum(spark, source):
+    payloads = [random.Random(1).randbytes(50_000), bytes(3_000_000), b"short"]
+    records = arc_file(1, *(arc_record(1, "ftp://a.example/", payload) for payload in payloads))
+    members = [gzip.compress(record) + gzip.compress(b"") + bytes(9) for record in records]
+    flipped = bytearray(gzip.compress(arc_record(1, "ftp://b.example/", b"lost")))
+    flipped[-5] ^= 1
+    (source / "one.arc.gz").write_bytes(b"".join([*members, flipped]))
+
+    _, *sound, broken = read_arc(spark, str(source)).collect()
+    assert [(row.payload, row.problem) for row in sound] == [(p, None) for p in payloads]
+    assert broken.problem == "broken compression"
+
+
 def test_equal_payloads_revisit_the_earliest(spark, source, tmp_path, hot_groups):
     def capture(year, payload):
         head = f"HTTP/1.0 200 OK\nX-Year: {year}\n\n".encode()
