@@ -14,6 +14,8 @@ from eventloom.llm.expressions import indices, let
 
 MAX_EDITS = 30
 _CHAR_BYTES = 4
+_NARROW_BAND_FROM_CHARS = 2000
+_NARROW_BAND_EDITS = 2
 
 
 def segment_keys(text: Column, max_edits: int) -> Column:
@@ -163,6 +165,32 @@ def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Colum
     return let(record(rows=padded, columns=_fixed_width(second)), walk)
 
 
+def within_edits(first: Column, second: Column, edits: Column) -> Column:
+    """Whether the Levenshtein distance is at most ``edits``, which may be any number in any row.
+
+    Spark's own distance takes the square of the length, so long strings try a narrow band first.
+    """
+    is_long = F.length(first) >= _NARROW_BAND_FROM_CHARS
+    narrow = F.when(is_long, banded_edit_distance(first, second, _NARROW_BAND_EDITS))
+    wide = F.call_function("levenshtein", first, second, edits)
+    return F.when(narrow <= F.least(edits, F.lit(_NARROW_BAND_EDITS)), True).otherwise(wide >= 0)
+
+
+def overlapping_pieces(text: Column, step: Column) -> Column:
+    """Twice ``step`` characters from every ``step``-th place, in the form for ``substring_key``."""
+
+    def cut(chars: Column) -> Column:
+        starts = F.sequence(F.lit(0), _size(chars), step)
+        return F.transform(starts, lambda start: _at(chars, start, 2 * step))
+
+    return let(_fixed_width(text), cut)
+
+
+def substring_key(piece: Column, start: Column, size: Column) -> Column:
+    """A hash of ``size`` characters of one of the ``overlapping_pieces``; ``start`` is from 0."""
+    return F.xxhash64(_at(piece, start, size))
+
+
 def _fixed_width(text: Column) -> Column:
     """In this form any character is reached at once, in far less memory than an array takes."""
     return F.encode(text, "UTF-32")

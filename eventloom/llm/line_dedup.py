@@ -2,8 +2,9 @@
 
 Equal lines are first reduced to one. The distinct lines then meet in a segment-partition edit join:
 only their segment hashes are shuffled, texts are fetched for the few that share a bucket, and a
-semi-join asks of each whether an earlier line is close, so no pair is ever written out. Everything
-here is a Spark expression.
+semi-join asks of each whether an earlier line is close, so no pair is ever written out. Long lines
+may differ in proportion to their length, and meet in ``long_lines``. Everything here is a Spark
+expression.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from eventloom.llm.edit_distance import (
 )
 from eventloom.llm.expressions import WHITE_SPACE, document_key, indices, let, or_empty
 from eventloom.llm.groups import attach_groups, shuffle_partitions
+from eventloom.llm.long_lines import close_long_lines
 from eventloom.runtime import broadcast_if_small, checkpoint, measure
 from eventloom.sources.ledger import unite
 
@@ -37,15 +39,27 @@ _MEMBERSHIP = ("bucket", "bucket_size", "is_indexed")
 
 @dataclass(frozen=True)
 class LineRules:
-    """Which lines count as repeats. Short lines resemble each other by chance."""
+    """Which lines count as repeats. Short lines resemble each other by chance.
+
+    Two lines may differ by ``max_edits``, or by one edit per ``chars_per_edit`` of the shorter if
+    that is more.
+    """
 
     max_edits: int = 2
     min_chars: int = 10
     min_chars_for_edits: int = 24
+    chars_per_edit: int = 20
 
     def __post_init__(self) -> None:
         if self.min_chars_for_edits <= 2 * self.max_edits:
             raise ValueError("lines compared by edits must be longer than twice max_edits")
+        if self.chars_per_edit < 2:
+            raise ValueError("chars_per_edit must be at least 2")
+
+    @property
+    def long_chars(self) -> int:
+        """The length from which lines may differ by more than ``max_edits``."""
+        return max(self.chars_per_edit * (self.max_edits + 1), self.min_chars_for_edits)
 
     def counts(self, line: Column) -> Column:
         """Whether a line is substantial enough to repeat another or to be repeated."""
@@ -82,7 +96,7 @@ def remove_repeated_lines(
 
 
 def repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """List the lines that equal an earlier one, or are within ``max_edits`` of one.
+    """List the lines that equal an earlier one, or are as close to one as the ``rules`` allow.
 
     Texts of any length are split at line feeds. Earlier means a smaller ``doc_id`` (null last, ties
     by a hash of the text), then a smaller line number; the earlier line may itself be a repeat.
@@ -92,11 +106,14 @@ def repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) -> Data
     Returns ``document`` (its ``document_key``), ``line_number`` from 0, and ``is_exact``.
     """
     occurrences = _occurrences(documents, rules)
-    allows_edits = F.col("line").rlike(f"(?s)^.{{{rules.min_chars_for_edits}}}")
-    keys = segment_keys(F.col("line"), rules.max_edits)
+    length = F.col("length")
+    # A line that is just long can still be within ``max_edits`` of a short one.
+    meets_short = length.between(rules.min_chars_for_edits, rules.long_chars + rules.max_edits - 1)
+    keys = F.when(meets_short, segment_keys(F.col("line"), rules.max_edits))
     distinct = checkpoint(
-        occurrences.withColumns({"allows_edits": allows_edits, "keys": keys})
-        .groupBy("digest", "allows_edits")
+        occurrences.withColumn("length", F.length("line"))
+        .withColumn("keys", keys)
+        .groupBy("digest", "length")
         .agg(
             F.min("place").alias("first"),
             F.count("*").alias("copies"),
@@ -105,10 +122,13 @@ def repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) -> Data
     )
 
     entries = _split_crowded(_bucket_entries(distinct, occurrences, rules), rules.max_edits)
-    near = _close_to_earlier(entries, rules.max_edits)
-    near = broadcast_if_small(near.withColumn("is_near", F.lit(True)))
+    long_lines = _first_occurrences(distinct, occurrences, rules.long_chars)
+    near = _close_to_earlier(entries, rules.max_edits).union(
+        close_long_lines(long_lines, rules.chars_per_edit, rules.long_chars)
+    )
+    near = broadcast_if_small(near.distinct().withColumn("is_near", F.lit(True)))
     repeated = (
-        distinct.drop("allows_edits", "keys")
+        distinct.drop("length", "keys")
         .join(near, "digest", "left")
         .where(F.col("is_near") | (F.col("copies") > 1))
     )
@@ -129,10 +149,17 @@ def _occurrences(documents: DataFrame, rules: LineRules) -> DataFrame:
     )
 
 
+def _first_occurrences(distinct: DataFrame, occurrences: DataFrame, min_chars: int) -> DataFrame:
+    """The first occurrence of every line that has at least ``min_chars``."""
+    copied = distinct.where((F.col("copies") > 1) & (F.col("length") >= min_chars))
+    lines = occurrences.where(F.length("line") >= min_chars)
+    marked = attach_groups(lines, copied.drop("length", "keys"), ["digest"], "copies", "place")
+    return marked.where(F.col("place") == F.coalesce("first", "place")).select(occurrences.columns)
+
+
 def _bucket_entries(distinct: DataFrame, occurrences: DataFrame, rules: LineRules) -> DataFrame:
     """One row per line and shared bucket, with its text and the ``rest`` beside the segment."""
-    editable = distinct.where("allows_edits")
-    entries = editable.select("first", F.posexplode("keys").alias("number", "bucket")).select(
+    entries = distinct.select("first", F.posexplode("keys").alias("number", "bucket")).select(
         "bucket",
         "number",
         F.col("first").alias("place"),

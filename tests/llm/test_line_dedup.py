@@ -42,8 +42,8 @@ def without_repeats(texts, rules):
     def repeats(line, earlier):
         if min(len(line), len(earlier)) < rules.min_chars_for_edits:
             return line == earlier
-        close_in_length = abs(len(line) - len(earlier)) <= rules.max_edits
-        return close_in_length and edit_distance(line, earlier) <= rules.max_edits
+        edits = max(rules.max_edits, min(len(line), len(earlier)) // rules.chars_per_edit)
+        return abs(len(line) - len(earlier)) <= edits and edit_distance(line, earlier) <= edits
 
     seen = set()
     for text in texts:
@@ -70,6 +70,35 @@ def test_texts_match_comparing_all_lines(documents, hot_groups, monkeypatch):
     assert_rows(remove_repeated_lines(documents(enumerate(texts))), documents(expected).collect())
 
 
+def test_long_lines_repeat_with_a_word_or_two_changed(documents):
+    # The paragraphs and their changed words are made up for this test.
+    def changed(line, *places):
+        return " ".join("XXXXX" if i in places else word for i, word in enumerate(line.split()))
+
+    short, medium, long = prose(1, 30), prose(2, 110), prose(3, 600)
+    kept = [short, medium, long, changed(short, 0, 5, 10, 20)]
+    repeats = [changed(short, 15), changed(medium, 0, 70), changed(long, *range(0, 600, 40))]
+    found = remove_repeated_lines(documents(enumerate(kept + repeats)), drop_emptied=True)
+    assert_rows(found, documents(enumerate(kept)).collect())
+
+
+def test_edits_grow_with_length_as_in_comparing_all_lines(documents, hot_groups):
+    # Made-up lines at the borders of the bands, corrupted up to their allowance and just beyond.
+    draw, texts = random.Random(5), []
+    for length in (58, 59, 60, 61, 79, 80, 119, 120, 179, 180, 379):
+        line, allowed = prose(length, length)[:length], max(2, length // 20)
+        texts += [line, "X" * allowed + line, with_edits(line, allowed + 1, draw)]
+        for edits, mark, removed in [(allowed, "😀", 0), (allowed, "Y", 1), (allowed + 1, "Z", 1)]:
+            chars = list(line)
+            for i in reversed(range(edits)):
+                place = i * (length // (allowed + 1)) + 7
+                chars[place : place + removed] = mark
+            texts.append("".join(chars))
+    draw.shuffle(texts)
+    expected = list(enumerate(without_repeats(texts, LineRules())))
+    assert_rows(remove_repeated_lines(documents(enumerate(texts))), documents(expected).collect())
+
+
 def test_crowded_buckets_are_split_without_losing_a_repeat(documents, monkeypatch):
     draw, compared, verify = random.Random(8), [], line_dedup._close_to_earlier
     monkeypatch.setattr(line_dedup, "MAX_BUCKET_LINES", 25)

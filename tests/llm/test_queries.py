@@ -78,6 +78,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, documents):
         (None, f"{second} password=hunter22\n{footer}!"),
         (4, f"{first} and some more words"),
         (5, first),
+        (6, f"{first} {prose(4, 40)}"),
     ]
     docs = documents(rows).withColumns({"source": F.lit(None), "n_chars": F.lit(-1).cast("long")})
     survivors = []
@@ -86,7 +87,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, documents):
         assert result.dtypes == docs.dtypes
         docs = result
         survivors.append(sorted(row.doc_id or 0 for row in docs.collect()))
-    assert survivors == [[0, 1, 1, 4, 5], [0, 1, 1, 4], [0, 1], [0, 1]]
+    assert survivors == [[0, 1, 1, 4, 5, 6], [0, 1, 1, 6], [0, 1], [0, 1]]
     expected = [f"{first}\n{footer}", f"{second} password=[SECRET]"]
     assert set(docs.select("text", "n_chars").collect()) == {(t, len(t)) for t in expected}
 
