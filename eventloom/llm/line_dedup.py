@@ -39,14 +39,14 @@ _MEMBERSHIP = ("bucket", "bucket_size", "is_indexed")
 
 @dataclass(frozen=True)
 class LineRules:
-    """Which lines count as repeats. Short lines resemble each other by chance.
+    """Which lines count as repeats.
 
     Two lines may differ by ``max_edits``, or by one edit per ``chars_per_edit`` of the shorter if
-    that is more.
+    that is more. Lines under ``min_chars_for_edits`` resemble each other by chance, so they must
+    be equal.
     """
 
     max_edits: int = 2
-    min_chars: int = 10
     min_chars_for_edits: int = 24
     chars_per_edit: int = 20
 
@@ -62,9 +62,8 @@ class LineRules:
         return max(self.chars_per_edit * (self.max_edits + 1), self.min_chars_for_edits)
 
     def counts(self, line: Column) -> Column:
-        """Whether a line is substantial enough to repeat another or to be repeated."""
-        # Unlike counting its characters, this looks at the start of a line only.
-        return line.rlike(f"(?s)^(?=.{{{self.min_chars}}})[{WHITE_SPACE}]*+.")
+        """Whether a line has a word, without which it neither repeats nor is repeated."""
+        return line.rlike(f"[^{WHITE_SPACE}]")
 
 
 def remove_repeated_lines(
@@ -72,7 +71,7 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Take the ``repeated_lines`` out of ``text``; all other columns and lines stay as they are.
 
-    With ``drop_emptied``, a document goes too if that leaves it only lines too short to count. Null
+    With ``drop_emptied``, a document goes too if that leaves it only lines without a word. Null
     and empty texts stay null and empty, and no rows give no rows.
     """
     removals = repeated_lines(documents, rules).groupBy("document").agg(
@@ -100,8 +99,8 @@ def repeated_lines(documents: DataFrame, rules: LineRules = LineRules()) -> Data
 
     Texts of any length are split at line feeds. Earlier means a smaller ``doc_id`` (null last, ties
     by a hash of the text), then a smaller line number; the earlier line may itself be a repeat.
-    Lines without a word or under ``min_chars`` never count, and edits are allowed only between
-    lines of ``min_chars_for_edits``. Rows equal in id and text are one document.
+    Lines without a word never count, and edits are allowed only between lines of
+    ``min_chars_for_edits``. Rows equal in id and text are one document.
 
     Returns ``document`` (its ``document_key``), ``line_number`` from 0, and ``is_exact``.
     """

@@ -49,7 +49,7 @@ def without_repeats(texts, rules):
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            counts = len(line) >= rules.min_chars and WORD.search(line)
+            counts = WORD.search(line)
             if not (counts and any(repeats(line, earlier) for earlier in seen)):
                 kept.append(line)
             if counts:
@@ -124,6 +124,7 @@ def test_odd_rows(documents):
             *[(1, f"{line}\n{long_line}")] * 2,
             (None, f"{line}\na line of its own"),
             (6, f"{line}\nshort"),
+            (7, f"{line}\nshort\n "),
             (2, f"{line}\n"),
             (3, f"x{long_line}y\nend\nof the long one"),
             (4, None),
@@ -132,13 +133,20 @@ def test_odd_rows(documents):
     )
     expected = [(1, f"{line}\n{long_line}")] * 2
     expected += [(None, "a line of its own"), (3, "end\nof the long one"), (4, None), (5, "")]
+    expected += [(6, "short")]
     assert_rows(remove_repeated_lines(table, drop_emptied=True), documents(expected).collect())
 
 
-def test_a_line_counts_by_its_code_points_and_needs_a_word(frame):
+def test_equal_lines_repeat_however_short(documents):
+    rows = [(1, "Share\nx\n\nx\n"), (2, "Share\nShares\n\nLog in"), (3, "Log in\nx")]
+    expected = [(1, "Share\nx\n\n"), (2, "Shares\n\nLog in"), (3, "")]
+    assert_rows(remove_repeated_lines(documents(rows)), documents(expected).collect())
+
+
+def test_a_line_counts_if_it_has_a_word(frame):
     lines = ["😀" * 9, "😀" * 10, " \t\r\x0b\x0c" * 2, " " * 9 + "x", "\u2028" * 10, "x", ""]
     found = frame("line string", zip(lines)).select("line", LineRules().counts(F.col("line")))
-    assert_rows(found, [(line, len(line) >= 10 and bool(WORD.search(line))) for line in lines])
+    assert_rows(found, [(line, bool(WORD.search(line))) for line in lines])
 
 
 def test_no_documents(documents):
