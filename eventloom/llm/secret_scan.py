@@ -1,8 +1,9 @@
 """Finding and redacting credentials, by known shapes and by entropy, with Spark functions alone.
 
 A random key stands out from words by its Shannon entropy. That is measured in a sliding window, so
-a key is found inside a longer dull string too, and against a threshold for the string's character
-class, because hexadecimal can never reach the entropy of base64. Nothing is shuffled.
+a key is found inside a longer dull string too. The runs of each character class are held to a
+threshold of their own, because hexadecimal can never reach the entropy of base64. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ KNOWN_SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 3.0),
     CharacterClass("entropy_base36", string.digits + string.ascii_uppercase, 3.5),
+    CharacterClass("entropy_base36_lower", string.digits + string.ascii_lowercase, 3.5),
     CharacterClass("entropy_base64", string.digits + string.ascii_letters + "+/_-", 3.75),
 )
 
@@ -71,7 +73,10 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What to look for. The allow-list suppresses finds by entropy, never a known shape."""
+    """What to look for. The allow-list suppresses finds by entropy, never a known shape.
+
+    It is tried on the run of a class, and on the run of all classes' characters around that.
+    """
 
     shapes: Sequence[KnownShape] = KNOWN_SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
@@ -116,14 +121,10 @@ def secret_spans(text: ColumnOrName, rules: SecretRules = SecretRules()) -> Colu
 
         return _locate(text, shape.lead, shape.value, rank, kind)
 
-    def by_entropy(text: Column) -> Column:
-        characters = sorted({c for each in rules.classes for c in each.alphabet})
-        candidate = "[" + "".join(rf"\x{ord(c):02x}" for c in characters) + f"]{{{rules.window},}}"
-        return _locate(text, "", candidate, len(rules.shapes), lambda v: _random_kind(v, rules))
-
     def spans(text: Column) -> Column:
         found = [of_shape(text, rank, shape) for rank, shape in enumerate(rules.shapes)]
-        return F.sort_array(F.concat(*found, *([by_entropy(text)] if rules.classes else [])))
+        by_entropy = [_random_spans(text, rules)] if rules.classes else []
+        return F.sort_array(F.concat(*found, *by_entropy))
 
     return let(or_empty(text), spans)
 
@@ -167,13 +168,59 @@ def peak_entropy(value: Column, alphabet: str, window: int, enough: float | None
     return let(let(value.cast("binary"), encode), scan)
 
 
-def _random_kind(value: Column, rules: SecretRules) -> Column:
-    """The narrowest class of a candidate string if it is random enough for that, else null."""
-    kind = F.when(any_of(value.rlike(pattern) for pattern in rules.allow_list), F.lit(None))
-    for each in rules.classes:
-        bits = peak_entropy(value, each.alphabet, rules.window, each.min_bits)
-        in_class = F.btrim(value, F.lit(each.alphabet)) == ""
-        kind = kind.when(in_class, F.when(bits >= each.min_bits, each.kind))
+def _random_spans(text: Column, rules: SecretRules) -> Column:
+    """Spans of the runs of each class that are random enough for it.
+
+    The text is searched once, for candidates of all classes' characters, and only those per class.
+    """
+
+    def runs_of(alphabet: str) -> str:
+        characters = "".join(rf"\x{ord(c):02x}" for c in sorted(set(alphabet)))
+        return f"[{characters}]{{{rules.window},}}"
+
+    def is_suspect(value: Column) -> Column:
+        return ~any_of(value.rlike(pattern) for pattern in rules.allow_list)
+
+    def of_class(value: Column, number: int) -> Column:
+        def kind(run: Column) -> Column:
+            return F.when(is_suspect(run), _random_kind(run, number, rules))
+
+        pattern = runs_of(rules.classes[number].alphabet)
+        return _locate(value, "", pattern, len(rules.shapes) + number, kind)
+
+    def inside(data: Column, candidate: Column) -> Column:
+        def moved(span: Column) -> Column:
+            for origin, end in (("start", "end"), ("byte_start", "byte_end")):
+                span = span.withField(origin, span[origin] + candidate[origin]).withField(
+                    end, span[end] + candidate[origin]
+                )
+            return span
+
+        def of_all_classes(value: Column) -> Column:
+            return F.concat(*(of_class(value, number) for number in range(len(rules.classes))))
+
+        start, end = candidate["byte_start"], candidate["byte_end"]
+        value = F.substring(data, start + 1, end - start).cast("string")
+        return F.transform(let(value, of_all_classes), moved)
+
+    widest = runs_of("".join(each.alphabet for each in rules.classes))
+    candidates = _locate(text, "", widest, 0, lambda value: F.when(is_suspect(value), "candidate"))
+    return F.flatten(
+        let(text.cast("binary"), lambda data: F.transform(candidates, lambda c: inside(data, c)))
+    )
+
+
+def _random_kind(run: Column, number: int, rules: SecretRules) -> Column:
+    """The kind of the class with this number if its run is random enough for it, else null.
+
+    A run that a narrower class holds whole, to a threshold no higher, is left to that class.
+    """
+    own = rules.classes[number]
+    bits = peak_entropy(run, own.alphabet, rules.window, own.min_bits)
+    kind = F.when(bits >= own.min_bits, own.kind)
+    for narrower in rules.classes[:number]:
+        if narrower.min_bits <= own.min_bits:
+            kind = F.when(F.btrim(run, F.lit(narrower.alphabet)) != "", kind)
     return kind
 
 
