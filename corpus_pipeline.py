@@ -45,7 +45,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token a place in a sequence; one row per piece of a document."""
+    """Write the sequences to the shared folder; return one row per piece of a document."""
     return packing_layout(docs)
 
 

@@ -8,7 +8,7 @@ the pieces of its length.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import ceil
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from eventloom.llm.byte_bpe import ByteBpe, check_definition
 from eventloom.llm.expressions import or_empty
 from eventloom.llm.packing_plan import Plan, plan_windows
 from eventloom.operators.running import rows_before, with_running
-from eventloom.runtime import checkpoint, collect_bounded, local_frame
+from eventloom.runtime import broadcast_if_small, checkpoint, collect_bounded, local_frame
 
 WINDOW = 1024
 END_OF_DOCUMENT = 0
@@ -31,7 +31,7 @@ MAX_LENGTH_CLASSES = 1024
 # The more text is tokenised at once, the more of its words are repeats.
 TEXT_BYTES_AT_ONCE = 32 << 20
 
-_ID_BYTES = 4
+ID_BYTES = 4
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOTS = "units int, first_rank bigint, end_rank bigint, per_sequence int, first_sequence bigint"
 
@@ -106,24 +106,30 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     placed = F.col("piece")
     for name in ("sequence_id", "offset"):
         placed = placed.withField(name, F.col(name))
-    return numbered.join(places, "number").select(placed.alias("piece")).select("piece.*")
+    joined = numbered.join(broadcast_if_small(places), "number")
+    return joined.select(placed.alias("piece")).select("piece.*")
 
 
-def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, window: int = WINDOW, pad_id: int = 0, carry: Sequence[str] = ()
+) -> DataFrame:
     """Join placed pieces into ``sequence_id``, ``n_tokens``, ``piece_lengths`` and ``ids``.
 
-    The ids are padded to ``window``, unless their number is a power of two already.
+    The ids are padded to ``window``, unless their number is a power of two already. Each ``carry``
+    column becomes an array with a value per piece, in the order of ``piece_lengths``.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    fields = dict.fromkeys(["offset", "length", "ids", *carry])
+    pieces = F.sort_array(F.collect_list(F.struct(*fields)))
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), pieces.alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window)
-    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
-    padded = F.call_function("rpad", ids, (_ID_BYTES * padded_length).cast("int"), padding)
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    padded = F.call_function("rpad", ids, (ID_BYTES * padded_length).cast("int"), padding)
     piece_lengths = F.col("pieces.length").alias("piece_lengths")
-    return sequences.select("sequence_id", "n_tokens", piece_lengths, padded.alias("ids"))
+    carried = (F.col("pieces")[name].alias(name) for name in carry)
+    return sequences.select("sequence_id", "n_tokens", piece_lengths, padded.alias("ids"), *carried)
 
 
 def _cut(ids: pa.ListArray, window: int, end_id: int) -> list[np.ndarray | pa.Array]:
@@ -136,7 +142,7 @@ def _cut(ids: pa.ListArray, window: int, end_id: int) -> list[np.ndarray | pa.Ar
     rows = np.repeat(np.arange(len(sizes)), counts)
     starts = window * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
     lengths = np.minimum(sizes[rows] - starts, window)
-    offsets = (_ID_BYTES * np.append(0, np.cumsum(lengths))).astype(np.int32)
+    offsets = (ID_BYTES * np.append(0, np.cumsum(lengths))).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(flat)]
     pieces = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
     return [rows, starts, lengths, sizes[rows], pieces]

@@ -14,7 +14,7 @@ from eventloom.llm.host_quality import judge_documents
 from eventloom.llm.html_extraction import extract_main_text
 from eventloom.llm.jaccard_join import jaccard_components
 from eventloom.llm.line_dedup import remove_repeated_lines
-from eventloom.llm.packing import cut_documents, place_pieces
+from eventloom.llm.packing import ID_BYTES, assemble_sequences, cut_documents, place_pieces
 from eventloom.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from eventloom.llm.sentence_pieces import encode_documents
 from eventloom.runtime import work_folder
@@ -65,11 +65,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Pack documents, and describe each piece by the checksum of its ids."""
-    pieces = cut_documents(documents, tokenizer_file(BYTE_BPE_FILE))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+def packing_layout(documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the padded training sequences, and describe each piece as it lies in those files.
+
+    ``folder`` must not exist yet. By default it is a new one in the shared scratch space.
+    """
+    spark = documents.sparkSession
+    folder = folder or work_folder(spark, "sequences")
+    placed = place_pieces(cut_documents(documents, tokenizer_file(BYTE_BPE_FILE)))
+    carried = ["doc_id", "start", "doc_tokens", "offset"]
+    sequences = assemble_sequences(placed, carry=carried)
+    sequences.write.parquet(folder, compression="zstd")
+
+    written = spark.read.schema(sequences.schema).parquet(folder)
+    outlines = F.arrays_zip(F.col("piece_lengths").alias("length"), *carried)
+    own_ids = F.substring("ids", ID_BYTES * F.col("offset") + 1, ID_BYTES * F.col("length"))
+    checksum = F.crc32(own_ids).alias("ids_crc32")
+    return written.select("sequence_id", "ids", F.inline(outlines)).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,21 @@ def test_packed_pieces_cover_all_ids_with_little_padding(spark, standard_tables,
     assert 1024 * len({piece.sequence_id for piece in pieces}) < 1.02 * total
 
 
+def test_packing_writes_the_padded_sequences(documents, tmp_path):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_BPE_FILE))
+    texts = {None: prose(1, 30), 1: prose(2, 700), 2: "", 3: prose(3, 90)}
+    ids = {n: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for n, t in texts.items()}
+    folder = str(tmp_path / "sequences")
+    pieces = queries.packing_layout(documents(texts.items()), folder).orderBy("offset").collect()
+    sequences = pq.read_table(folder).to_pylist()
+    assert sum(sequence["n_tokens"] for sequence in sequences) == sum(map(len, ids.values()))
+    for sequence in sequences:
+        own = (piece for piece in pieces if piece.sequence_id == sequence["sequence_id"])
+        tokens = [i for p in own for i in ids[p.doc_id][p.start : p.start + p.length]]
+        padding = [] if len(tokens).bit_count() == 1 else [0] * (1024 - len(tokens))
+        assert np.frombuffer(sequence["ids"], "<u4").tolist() == tokens + padding
+
+
 def test_piece_ids_are_those_of_the_package(spark, standard_tables, texts):
     package = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL_FILE))
     found = queries.piece_ids(spark, standard_tables).where("is_lossless").select("doc_id", "ids")
