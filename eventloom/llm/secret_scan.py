@@ -23,7 +23,7 @@ from eventloom.llm.expressions import indices, let, or_empty, running
 
 @dataclass(frozen=True)
 class KnownShape:
-    """A secret that is a ``value`` of at least ``min_chars`` right after a match of ``lead``."""
+    """A ``value`` of at least ``min_chars`` right after a match of ``lead``; its span has both."""
 
     kind: str
     lead: str
@@ -98,28 +98,33 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each secret in ``text``, or each run of overlapping ones, with ``placeholder``.
 
-    All rows and all other columns stay as they are, and a null text stays null.
+    A lead such as ``password=`` stays. So do all rows and all other columns, and a null text stays
+    null.
     """
 
     def redact(text: Column) -> Column:
-        return let(secret_spans(text, rules), lambda spans: _replace(text, spans, placeholder))
+        values = secret_spans(text, rules, with_leads=False)
+        return let(values, lambda spans: _replace(text, spans, placeholder))
 
     redacted = F.when(F.col("text").isNotNull(), let(or_empty("text"), redact))
     return documents.withColumn("text", redacted)
 
 
-def secret_spans(text: ColumnOrName, rules: SecretRules = SecretRules()) -> Column:
+def secret_spans(
+    text: ColumnOrName, rules: SecretRules = SecretRules(), with_leads: bool = True
+) -> Column:
     """An array of the secrets in a text, by ``start`` and then by the ``rank`` of their rule.
 
     Each has a ``kind``, ``start`` and exclusive ``end`` in code points, and ``byte_start`` and
-    ``byte_end`` in UTF-8. Spans of one kind never overlap; those of different kinds may.
+    ``byte_end`` in UTF-8. Spans of one kind never overlap; those of different kinds may. The span
+    of a known shape is its whole match, or without ``with_leads`` its value alone.
     """
 
     def of_shape(text: Column, rank: int, shape: KnownShape) -> Column:
         def kind(value: Column) -> Column:
             return F.when(F.length(value) >= shape.min_chars, shape.kind)
 
-        return _locate(text, shape.lead, shape.value, rank, kind)
+        return _locate(text, shape.lead, shape.value, rank, kind, with_leads)
 
     def spans(text: Column) -> Column:
         found = [of_shape(text, rank, shape) for rank, shape in enumerate(rules.shapes)]
@@ -225,25 +230,30 @@ def _random_kind(run: Column, number: int, rules: SecretRules) -> Column:
 
 
 def _locate(
-    text: Column, lead: str, value: str, rank: int, kind_of: Callable[[Column], Column]
+    text: Column,
+    lead: str,
+    value: str,
+    rank: int,
+    kind_of: Callable[[Column], Column],
+    with_lead: bool = False,
 ) -> Column:
-    """Spans of the values to which ``kind_of`` gives a kind.
+    """Spans of the values to which ``kind_of`` gives a kind, from their lead if ``with_lead``.
 
     Spark returns matches without their places, so these are added up from the lengths of the
     matches and of the gaps between them.
     """
     pattern = f"{lead}({value})"
 
-    def place(values: Column, stretches: Column) -> Column:
+    def place(values: Column, covered: Column, stretches: Column) -> Column:
         def spans(ends: Column) -> Column:
             def span(found: Column, i: Column) -> Column:
                 end, byte_end = ends["chars"][i], ends["bytes"][i]
                 return record(
-                    start=end - F.length(found),
+                    start=end - F.length(covered[i]),
                     rank=F.lit(rank),
                     end=end,
                     kind=kind_of(found),
-                    byte_start=byte_end - F.octet_length(found),
+                    byte_start=byte_end - F.octet_length(covered[i]),
                     byte_end=byte_end,
                 )
 
@@ -256,9 +266,12 @@ def _locate(
         return let(ends, spans)
 
     def if_any(values: Column) -> Column:
-        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if lead else values
-        stretches = F.zip_with(F.split(text, pattern), matches, lambda gap, m: F.concat(gap, m))
-        placed = let(stretches, lambda bound: place(values, bound))
+        def of_matches(matches: Column) -> Column:
+            covered = matches if with_lead else values
+            stretches = F.zip_with(F.split(text, pattern), matches, lambda gap, m: F.concat(gap, m))
+            return let(stretches, lambda bound: place(values, covered, bound))
+
+        placed = let(F.regexp_extract_all(text, F.lit(pattern), 0) if lead else values, of_matches)
         return F.when(F.size(values) > 0, placed).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 1), if_any)
