@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.llm import line_dedup
+from eventloom.llm import line_dedup, long_lines
 from eventloom.llm.edit_distance import (
     banded_edit_distance,
     bigram_parity,
@@ -99,6 +99,41 @@ def test_edits_grow_with_length_as_in_comparing_all_lines(documents, hot_groups)
     assert_rows(remove_repeated_lines(documents(enumerate(texts))), documents(expected).collect())
 
 
+@pytest.mark.parametrize("lengths", [(62, 68, 70, 85, 88, 108), (100,)])
+def test_passes_lose_no_repeat_with_or_without_spaces(documents, monkeypatch, lengths):
+    monkeypatch.setattr(long_lines, "MIN_CHARS_PER_PASS", 1)
+    monkeypatch.setattr(long_lines, "PASSES", 3)
+    # Made-up lines with no, few and many spaces, corrupted up to their allowance and just beyond.
+    draw, texts = random.Random(9), []
+    for length in lengths * (6 // len(lengths)):
+        for spaces in (0, 1, 2, 4):
+            line = "".join(draw.choices("abcdefgé😀" + " " * spaces, k=length))
+            texts += [line, line.replace(" ", "", length // 20)]
+            texts += [with_edits(line, length // 20 + more, draw) for more in (0, 1)]
+    draw.shuffle(texts)
+    expected = list(enumerate(without_repeats(texts, LineRules())))
+    assert_rows(remove_repeated_lines(documents(enumerate(texts))), documents(expected).collect())
+
+
+def test_no_pass_takes_much_more_than_its_share():
+    chars = {band: 10**9 for band in range(20)} | {7: 10**11}
+    passes = list(long_lines._plan_passes(chars))
+    sizes = [sum(chars[band] for band in each.bands) / each.parts for each in passes]
+    assert sum(sizes) == pytest.approx(sum(chars.values()))
+    assert max(sizes) <= 1.5 * sum(sizes) / long_lines.PASSES
+
+
+def test_a_crowd_of_near_copies_lists_few_pairs(documents, monkeypatch):
+    listed, order = [], long_lines._in_order_of_promise
+    monkeypatch.setattr(
+        long_lines, "_in_order_of_promise", lambda *given: listed.append(given[0]) or order(*given)
+    )
+    texts = [f"{prose(1, 60)} {n:03d}" for n in range(400)]
+    found = remove_repeated_lines(documents(enumerate(texts)), drop_emptied=True)
+    assert_rows(found, documents([(0, texts[0])]).collect())
+    assert listed[0].count() < len(texts)
+
+
 def test_crowded_buckets_are_split_without_losing_a_repeat(documents, monkeypatch):
     draw, compared, verify = random.Random(8), [], line_dedup._close_to_earlier
     monkeypatch.setattr(line_dedup, "MAX_BUCKET_LINES", 25)
