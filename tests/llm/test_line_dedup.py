@@ -9,6 +9,7 @@ from eventloom.llm import line_dedup, long_lines
 from eventloom.llm.edit_distance import (
     banded_edit_distance,
     bigram_parity,
+    edits_by_word,
     parities_allow,
     segment_keys,
 )
@@ -38,6 +39,18 @@ def test_distance_and_filters_match_the_full_table(frame, max_edits):
         assert distance > max_edits or (allowed and (meet or len(shorter) <= 2 * max_edits))
 
 
+def test_edits_by_word_never_understate_and_are_exact_for_changed_words(frame):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("ab😀  ", k=draw.randint(0, 24))) for _ in range(500)]
+    pairs = [(text, with_edits(text, draw.randint(0, 4), draw)) for text in texts]
+    changed = ("one two three four", "one too three fours")
+    a, b = F.col("a"), F.col("b")
+    found = frame("a string, b string", [*pairs, changed]).select(a, b, edits_by_word(a, b))
+    bounds = {(first, second): bound for first, second, bound in found.collect()}
+    assert all(bound >= edit_distance(*pair) for pair, bound in bounds.items())
+    assert bounds[changed] == 2
+
+
 def without_repeats(texts, rules):
     def repeats(line, earlier):
         if min(len(line), len(earlier)) < rules.min_chars_for_edits:
