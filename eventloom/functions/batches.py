@@ -8,6 +8,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
+from eventloom.session import SMALL_BATCH_BYTES
+
+
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``SMALL_BATCH_BYTES``, or of one row if that is more."""
+    for batch in batches:
+        step = max(1, batch.num_rows * SMALL_BATCH_BYTES // max(batch.get_total_buffer_size(), 1))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
+
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     """Float columns as the rows of a matrix, with NaN for null."""

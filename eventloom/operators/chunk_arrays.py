@@ -70,13 +70,16 @@ class _Vectors:
     """One column of a batch of chunks: all values end to end, and each chunk's span of them."""
 
     def __init__(self, lists: pa.ListArray) -> None:
-        values, self.nulls = lists.values, None
+        offsets = lists.offsets.to_numpy()
+        # The ``values`` of a slice are still those of the whole batch.
+        values, self.nulls = lists.values[offsets[0] : offsets[-1]], None
         if values.null_count:
             self.nulls = values.is_null().to_numpy(zero_copy_only=False, writable=True)
             if not pa.types.is_floating(values.type):
                 values = values.fill_null(pa.scalar(0).cast(values.type))
         self.values = values.to_numpy(zero_copy_only=False, writable=True)
-        ends = zip(itertools.pairwise(lists.offsets.to_pylist()), lists.is_valid().to_pylist())
+        borders = (offsets - offsets[0]).tolist()
+        ends = zip(itertools.pairwise(borders), lists.is_valid().to_pylist())
         self.spans = [slice(*span) if present else None for span, present in ends]
 
 

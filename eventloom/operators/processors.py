@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventloom.errors import InputError, TooLargeError
+from eventloom.functions.batches import small_batches
 from eventloom.functions.values import column
 from eventloom.operators.accumulators import merge_partials
 from eventloom.operators.chunk_arrays import (
@@ -185,7 +186,8 @@ def reduce_chunks(
 
     def process_and_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = fetch_side_input()
-        return fold_objects(("", process(c)) for batch in batches for c in chunks_of(batch, shared))
+        parts = small_batches(batches)
+        return fold_objects(("", process(c)) for batch in parts for c in chunks_of(batch, shared))
 
     sound = _all_sound(chunks).select(*CHUNK_KEY, "problem", "columns")
     rows = merge_objects(sound.mapInArrow(process_and_fold, OBJECTS_SCHEMA)).collect()
@@ -223,7 +225,7 @@ def _call_on_chunks(
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = fetch_side_input()
-        for batch in batches:
+        for batch in small_batches(batches):
             sound = batch["problem"].is_null().to_pylist()
             chunks = chunks_of(batch, shared)
             tables = (function(chunk) if ok else None for chunk, ok in zip(chunks, sound))

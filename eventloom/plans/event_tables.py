@@ -18,8 +18,9 @@ from eventloom.plans.common import (
     SMALL_CHUNK_SIZE,
 )
 from eventloom.plans.processors import VectorSummary
-from eventloom.runtime import work_folder
+from eventloom.runtime import stage, work_folder
 from eventloom.schema import ANALYSIS_COLUMNS, DTYPE_NAMES, EVENT_KEY, SOURCE_KEY
+from eventloom.session import VECTOR_ROWS, default_settings
 from eventloom.sources.results import save_reports, save_result
 from eventloom.sources.tables import read_table
 from eventloom.sources.vector_stores import LongStore
@@ -80,7 +81,8 @@ def pack_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = chunking.assign_chunks(read_table(spark, data_dir, "collisions"), SMALL_CHUNK_SIZE)
     packed = chunks.pack_chunks(numbered, ANALYSIS_COLUMNS)
     written = save_result(work_folder(spark, "pack_chunks"), "chunks", packed)
-    return process_chunks(written, VectorSummary())
+    with default_settings(spark, VECTOR_ROWS):
+        return stage(process_chunks(written, VectorSummary()), "vector_summaries")
 
 
 def export_long_store(spark: SparkSession, data_dir: str) -> DataFrame:

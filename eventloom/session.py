@@ -16,6 +16,12 @@ WIDE_ROWS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodL
 # Shuffle files otherwise stay on disk until Spark happens to collect their plan as garbage.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A Python worker holds several copies of a batch, which Spark would let grow to 64 MB.
+SMALL_BATCH_BYTES = 2 << 20
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SMALL_BATCH_BYTES)}
+# The Parquet reader would decode 4096 rows at once, however long their vectors are.
+VECTOR_ROWS = {**SMALL_BATCHES, "spark.sql.parquet.columnarReaderBatchSize": "4"}
+
 SETTINGS = {
     **WIDE_ROWS,
     "spark.ui.enabled": "false",
