@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
@@ -18,17 +18,21 @@ from eventloom.operators.processors import (
     chunk_outcomes,
     partial_results,
     process_events,
+    record_outcomes,
     run_together,
 )
 from eventloom.operators.side_inputs import load_side_inputs
 from eventloom.runtime import checkpoint, local_frame, lookup_side
 from eventloom.schema import CHUNK_KEY
+from eventloom.session import SMALL_BATCHES, VECTOR_ROWS, default_settings
 from eventloom.sources.event_store import EventStore
 from eventloom.sources.ledger import Ledger
 from eventloom.sources.results import save_results
 from eventloom.sources.vector_stores import LongStore
 
 CHUNK_RESULTS = "chunk_results"
+# Larger chunks of a long store reach the processor vector by vector.
+MAX_VALUES_PER_ROW = 1 << 20
 
 
 class ChunkStore(Protocol):
@@ -65,8 +69,10 @@ def analyse_all(
     if isinstance(store, EventStore) and not processor.needs_whole_chunks:
         partials = process_events(store.scan(list(processor.columns)), processor, shared)
         return save_results(output, processor.merge_all(checkpoint(partials)), unknown)
-    outcomes = chunk_outcomes(store.chunks(processor.columns), processor, shared, strict)
-    return _merge_and_save(checkpoint(outcomes), processor, output, strict, unknown)
+    chunks, outcomes_of, settings = _fetch(store, processor.columns)
+    with default_settings(store.ledger.spark, settings):
+        outcomes = checkpoint(outcomes_of(chunks, processor, shared, strict))
+    return _merge_and_save(outcomes, processor, output, strict, unknown)
 
 
 def analyse(
@@ -114,7 +120,8 @@ def analyse_resumably(
     if changed := [name for name, value in identity.items() if earlier[name] != value]:
         raise StoreError(f"{output} belongs to another analysis: the {changed[0]} differs")
 
-    keys, chunks = store.chunk_keys(processor.columns), store.chunks(processor.columns)
+    keys = store.chunk_keys(processor.columns)
+    chunks, outcomes_of, settings = _fetch(store, processor.columns)
     if state.parts(CHUNK_RESULTS):
         done = lookup_side(ledger.read(CHUNK_RESULTS, state).select(*CHUNK_KEY))
         keys, chunks = (rows.join(done, list(CHUNK_KEY), "left_anti") for rows in (keys, chunks))
@@ -123,7 +130,8 @@ def analyse_resumably(
         batches = [share.select(chunks) for share in split_chunks(keys, instalments)]
 
     for batch in batches[:stop_after]:
-        part = ledger.write(chunk_outcomes(batch, processor, shared, strict), CHUNK_RESULTS)
+        with default_settings(ledger.spark, settings):
+            part = ledger.write(outcomes_of(batch, processor, shared, strict), CHUNK_RESULTS)
         saved = [*state.parts(CHUNK_RESULTS), part]
         state = ledger.commit(state, {CHUNK_RESULTS: saved}, {"analysis": identity})
     if stop_after is not None and stop_after < len(batches):
@@ -132,6 +140,16 @@ def analyse_resumably(
     return _first(_merge_and_save(outcomes, processor, output, strict, unknown))
 
 
+def _fetch(
+    store: ChunkStore, columns: Columns
+) -> tuple[DataFrame, Callable[..., DataFrame], Mapping[str, str]]:
+    """The vectors by chunk key, the function that processes them, and the settings to run it in."""
+    if isinstance(store, LongStore):
+        if store.longest_vector(columns) * len(columns) > MAX_VALUES_PER_ROW:
+            return store.vectors(columns), record_outcomes, VECTOR_ROWS
+    return store.chunks(columns), chunk_outcomes, SMALL_BATCHES
+
+
 def _unknown_names(
     store: ChunkStore, processor: Processor, shared: Mapping[str, Any], strict: bool
 ) -> dict[str, DataFrame]:

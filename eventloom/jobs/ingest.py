@@ -18,10 +18,11 @@ from eventloom.operators.chunking import (
     number_events,
     split_chunks,
 )
-from eventloom.operators.chunks import pack_chunks, unpivot_columns
 from eventloom.operators.columns import select_flat_columns, times_as_numbers
+from eventloom.operators.records import events_to_records
 from eventloom.runtime import measure
 from eventloom.schema import DEFAULT_CHUNK_SIZE, DTYPE_NAMES, EVENT_KEY
+from eventloom.session import RELEASE_SHUFFLES, VECTOR_ROWS, default_settings
 from eventloom.sources.event_sources import EventSource
 from eventloom.sources.event_store import EVENTS, EventStore
 from eventloom.sources.ledger import Snapshot
@@ -101,8 +102,9 @@ def ingest_long(
     if unfit := [name for name, kind in types.items() if kind not in DTYPE_NAMES]:
         log.warning("columns that are not numbers are not stored: %s", ", ".join(unfit))
 
-    packed = pack_chunks(events, [name for name in types if name not in unfit])
-    stored = store.replace(unpivot_columns(packed), **{PROBLEMS: problems})
+    records = events_to_records(events, [name for name in types if name not in unfit])
+    with default_settings(store.spark, {**VECTOR_ROWS, **RELEASE_SHUFFLES}):
+        stored = store.replace(records, **{PROBLEMS: problems})
     values = stored.agg(F.sum("data.size")).first()[0] or 0
     n_events = values // (len(types) - len(unfit))
     return IngestReport(n_events, [*skipped, *unfit], store.ledger.read(PROBLEMS))

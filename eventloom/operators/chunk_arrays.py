@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -66,6 +66,25 @@ def chunks_of(batch: pa.RecordBatch, side_input: Any) -> Iterator[Chunk]:
         yield Chunk(*key, columns, side_input, nulls)
 
 
+def chunks_of_records(
+    batches: Iterable[pa.RecordBatch], names: Collection[str], side_input: Any
+) -> Iterator[Chunk]:
+    """Unite consecutive rows of a chunk, whose ``columns`` hold the one vector ``column_name``."""
+
+    def unite(key: tuple[str, int], own: Iterable[tuple[str, Chunk]]) -> Chunk:
+        found = dict(own)
+        parts = [(name, found[name]) for name in names if name in found]
+        columns = {name: values for name, part in parts for values in part.columns.values()}
+        nulls = {name: marks for name, part in parts for marks in part.nulls.values()}
+        return Chunk(*key, columns, side_input, nulls)
+
+    rows = itertools.chain.from_iterable(
+        zip(batch["column_name"].to_pylist(), chunks_of(batch, None)) for batch in batches
+    )
+    by_chunk = itertools.groupby(rows, lambda row: (row[1].dataset, row[1].chunkindex))
+    return itertools.starmap(unite, by_chunk)
+
+
 class _Vectors:
     """One column of a batch of chunks: all values end to end, and each chunk's span of them."""
 

@@ -13,8 +13,10 @@ column name, null where the chunk lacks that column:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,15 +87,15 @@ def with_element_types(chunks: DataFrame, types: Mapping[str, str]) -> DataFrame
     return chunks.withColumn("columns", record(**vectors)).drop("dtypes")
 
 
-def gather_chunks(frame: DataFrame, **gathered: Column) -> DataFrame:
+def gather_chunks(frame: DataFrame, *within: str, **gathered: Column) -> DataFrame:
     """Aggregate by chunk, with each task finishing one chunk before it starts the next.
 
     Spark's hash aggregate would keep up to 128 unfinished chunks on the heap, whatever their size.
     It cannot hash text that ignores case, so one such redundant key makes it sort instead, in any
-    session. A sort spills by bytes.
+    session. A sort spills by bytes. The columns ``within`` divide each chunk into smaller groups.
     """
     unhashable = F.collate("dataset", "UTF8_LCASE").alias("_unhashable")
-    by_chunk = frame.repartition(*CHUNK_KEY).groupBy(*CHUNK_KEY, unhashable)
+    by_chunk = frame.repartition(*CHUNK_KEY, *within).groupBy(*CHUNK_KEY, *within, unhashable)
     return by_chunk.agg(*named(gathered)).drop("_unhashable")
 
 
@@ -132,6 +134,32 @@ def pack_chunks(
     return chunk_frame(gather_chunks(stacked, **gathered), {n: vectors[n] for n in columns}, length)
 
 
+def pack_slices(events: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Like ``pack_chunks``, but with a row for each run of neighbouring events, from ``pos`` on.
+
+    Nothing is shuffled, and no row outgrows an Arrow batch. Events may come in any order; that of
+    ``assign_chunks`` gives the fewest rows.
+    """
+    names = list(columns)
+    require_columns(events.columns, [*EVENT_KEY, *names], "packing")
+    require_distinct_names([*EVENT_KEY, *names])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            dataset = batch["dataset"].dictionary_encode(null_encoding="encode").indices
+            same_chunk = (np.diff(dataset) == 0) & (np.diff(batch["chunkindex"]) == 0)
+            follows = same_chunk & (np.diff(batch["pos"]) == 1)
+            borders = pa.array([0, *(np.flatnonzero(~follows) + 1), len(batch)], pa.int32())
+            vectors = [pa.ListArray.from_arrays(borders, batch[name]) for name in names]
+            keys = batch.select(EVENT_KEY).take(borders[:-1])
+            yield keys.append_column("columns", pa.StructArray.from_arrays(vectors, names))
+
+    rows = events.select(*EVENT_KEY, *declared_values(names))
+    lists = record(**{name: F.array(column(name)) for name in names}).alias("columns")
+    packed = rows.mapInArrow(pack, rows.select(*EVENT_KEY, lists).schema.toNullable())
+    return chunk_frame(packed, {n: vector(n) for n in names}, F.array_size(vector(names[0])), "pos")
+
+
 def expand_chunks(chunks: DataFrame, keep: Mapping[str, Column] | None = None) -> DataFrame:
     """Turn aligned chunks into event rows, without a shuffle. An absent vector gives nulls.
 

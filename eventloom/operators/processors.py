@@ -27,13 +27,17 @@ from eventloom.operators.chunk_arrays import (
     Chunk,
     Table,
     chunks_of,
+    chunks_of_records,
     events_as_chunks,
     lists_of_rows,
 )
 from eventloom.operators.chunks import (
+    LENGTH_MISMATCH,
+    MISSING_COLUMN,
     Columns,
     chunk_frame,
     declared_values,
+    fail_on_problem,
     flag_chunks,
     unless_problem,
 )
@@ -41,7 +45,7 @@ from eventloom.operators.columns import require_columns, require_distinct_names
 from eventloom.operators.histograms import Fill, fill_many
 from eventloom.operators.objects import OBJECTS_SCHEMA, fold_objects, merge_objects
 from eventloom.runtime import MAX_BROADCAST_BYTES
-from eventloom.schema import CHUNK_KEY
+from eventloom.schema import CHUNK_KEY, RECORD_KEY
 
 RESULT = "result"
 
@@ -99,6 +103,47 @@ def chunk_outcomes(
     return _call_on_chunks(flagged, processor.process, processor.schema, side_input, keep)
 
 
+def record_outcomes(
+    records: DataFrame, processor: Processor, side_input: Any = None, strict: bool = False
+) -> DataFrame:
+    """``chunk_outcomes`` from ``typed_records``, for chunks that are too large for one Spark row.
+
+    Every step of a plan keeps its own copy of a row. Here vectors travel singly, sorted by chunk,
+    and a chunk is whole only once: as the arrays that the processor gets.
+    """
+    row_type = T.StructType.fromDDL(processor.schema)
+    require_columns(processor.columns, processor.required, "the chunk check")
+    require_distinct_names([*CHUNK_KEY, *row_type.names])
+    problem_type = T.StructType.fromDDL("column_name string, reason string")
+    head = T.StructType(list(records.select(*CHUNK_KEY).schema)).add("problem", problem_type)
+    head_schema, fields = to_arrow_schema(head), list(to_arrow_schema(row_type))
+    fetch_side_input = _share(records.sparkSession, side_input)
+
+    def outcome(chunk: Chunk) -> pa.RecordBatch:
+        problem = _problem_of(chunk, processor.required)
+        rows = lists_of_rows([None if problem else processor.process(chunk)], fields)
+        values = [[chunk.dataset], [chunk.chunkindex], [problem]]
+        return pa.record_batch(values, schema=head_schema).append_column("rows", rows)
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(outcome, chunks_of_records(batches, processor.columns, fetch_side_input()))
+
+    vectors = records.select(*RECORD_KEY, F.col("slots").alias("columns"))
+    by_chunk = vectors.repartition(*CHUNK_KEY).sortWithinPartitions(*CHUNK_KEY)
+    outcomes = by_chunk.mapInArrow(call, head.add("rows", T.ArrayType(row_type)))
+    return fail_on_problem(outcomes) if strict else outcomes
+
+
+def _problem_of(chunk: Chunk, required: Sequence[str]) -> dict[str, str] | None:
+    """The ``problem`` that ``flag_chunks`` would find."""
+    if missing := [name for name in required if name not in chunk]:
+        return {"column_name": missing[0], "reason": MISSING_COLUMN}
+    sizes = sorted((len(values), name) for name, values in chunk.columns.items())
+    if sizes and sizes[0][0] < sizes[-1][0]:
+        return {"column_name": sizes[0][1], "reason": LENGTH_MISMATCH}
+    return None
+
+
 def partial_results(outcomes: DataFrame) -> DataFrame:
     """The rows inside chunk outcomes, each under its chunk's key."""
     return outcomes.select(*CHUNK_KEY, F.inline("rows"))

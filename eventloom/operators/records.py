@@ -17,8 +17,10 @@ from eventloom.operators.chunks import (
     expand_chunks,
     fail_on_problem,
     gather_chunks,
+    pack_slices,
     problem,
     screen_chunks,
+    unpivot_columns,
 )
 from eventloom.operators.columns import require_distinct_names
 from eventloom.runtime import collect_bounded, measure
@@ -29,6 +31,25 @@ from eventloom.schema import CHUNK_KEY, DTYPE_NAMES, EVENT_KEY, RECORD_KEY
 MAX_COLUMNS_IN_ONE_AGGREGATE = 8
 
 
+def events_to_records(events: DataFrame, columns: Collection[str]) -> DataFrame:
+    """One long record (``column_name``, ``data``) per chunk and column of numbered events.
+
+    Slices are packed where they lie, and then joined end to end column by column. So a task holds
+    all columns of one slice or one column of a chunk, never the whole chunk.
+    """
+    long = unpivot_columns(pack_slices(events, columns), {"pos": lambda _: F.col("pos")})
+    slices = long.select(*RECORD_KEY, F.struct("pos", "data.*").alias("slice"))
+    in_order, size = F.sort_array(F.collect_list("slice")), F.sum("slice.size").cast("int")
+    data = record(
+        size=F.col("size"),
+        dtype=F.col("slices")[0]["dtype"],
+        ints=F.flatten("slices.ints"),
+        floats=F.flatten("slices.floats"),
+    )
+    gathered = gather_chunks(slices, "column_name", slices=in_order, size=size)
+    return gathered.select(*RECORD_KEY, data.alias("data"))
+
+
 def filter_by_column_name(records: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep the records of exactly the named columns. Unknown names match nothing."""
     return records.where(F.col("column_name").isin(list(names)))
@@ -100,20 +121,25 @@ def pivot_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     per column however often the chunk was written. This works on streams too.
     """
     require_distinct_names([*EVENT_KEY, *columns])
-    fetched = filter_by_column_name(records, columns)
     if records.isStreaming or len(columns) <= MAX_COLUMNS_IN_ONE_AGGREGATE:
-        return _pivot_by_aggregate(fetched, columns)
-    return _pivot_by_gathering(latest_records(fetched), columns)
+        return _pivot_by_aggregate(filter_by_column_name(records, columns), columns)
+    return _pivot_by_gathering(typed_records(records, columns), columns)
+
 
+def typed_records(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The winning records of ``columns`` (name to element type), with their real ``length``.
 
-def _pivot_by_gathering(winners: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    # Each record's vector is converted before the shuffle, into a slot named after its type.
+    Each vector is converted, ahead of any shuffle, into the one of ``slots`` named after its type.
+    """
+    winners = latest_records(filter_by_column_name(records, columns))
     data = F.col("data")
     wanted_type = literal(dict(columns), "map<string,string>")[F.col("column_name")]
     types = sorted(set(columns.values()))
     slots = {kind: F.when(wanted_type == kind, typed_vector(data, kind)) for kind in types}
-    typed = winners.withColumns({"slots": record(**slots), "length": real_length(data)})
+    return winners.withColumns({"slots": record(**slots), "length": real_length(data)})
+
 
+def _pivot_by_gathering(typed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     vectors = F.map_from_entries(F.collect_list(F.struct("column_name", "slots")))
     sizes = F.map_from_entries(F.collect_list(F.struct("column_name", "length")))
     picked = ", ".join(

@@ -24,6 +24,7 @@ from eventloom.operators.records import (
     filter_by_column_name,
     pivot_columns,
     stored_types,
+    typed_records,
     unknown_columns,
 )
 from eventloom.schema import CHUNK_KEY
@@ -47,6 +48,10 @@ def _timestamp(moment: datetime) -> Column:
     return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
+def _element_types(records: DataFrame, columns: Columns) -> Mapping[str, str]:
+    return columns if isinstance(columns, Mapping) else stored_types(records, columns)
+
+
 class _VectorStore:
     """Records that are only ever added. ``reports`` are published together with a change."""
 
@@ -127,8 +132,17 @@ class LongStore(_VectorStore):
     def chunks(self, columns: Columns) -> DataFrame:
         """The newest vectors of the given columns as a chunk frame."""
         records = self.records()
-        types = columns if isinstance(columns, Mapping) else stored_types(records, columns)
-        return pivot_columns(records, types)
+        return pivot_columns(records, _element_types(records, columns))
+
+    def vectors(self, columns: Columns) -> DataFrame:
+        """The same vectors as ``typed_records``, for chunks that are too large for one row."""
+        records = self.records()
+        return typed_records(records, _element_types(records, columns))
+
+    def longest_vector(self, columns: Collection[str]) -> int:
+        """The largest size that a record of these columns declares, read without any vector."""
+        records = filter_by_column_name(self.records(), columns)
+        return records.agg(F.max("data.size")).first()[0] or 0
 
     def chunk_keys(self, columns: Collection[str]) -> DataFrame:
         """The chunk key of every record of these columns, read without its vector."""

@@ -1,11 +1,21 @@
-"""What a task holds at once must not grow with the number of chunks."""
+"""What a task holds at once must not grow with the number of chunks, nor copy a large one."""
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from eventloom.functions.batches import small_batches
+from eventloom.jobs.analyse import analyse, analyse_resumably
+from eventloom.operators import records
 from eventloom.operators.chunk_arrays import chunks_of
+from eventloom.operators.chunks import chunk_length, pack_chunks, unpivot_columns
+from eventloom.operators.processors import Processor
+from eventloom.schema import LONG_RECORDS_SCHEMA, RECORD_KEY
 from eventloom.session import SMALL_BATCH_BYTES
+from eventloom.sources.results import load_result
+from eventloom.sources.vector_stores import LongStore
+from tests.builders import long_record
+from tests.comparison import assert_rows
 
 
 def test_a_large_batch_becomes_arrays_a_few_chunks_at_a_time():
@@ -21,3 +31,62 @@ def test_a_large_batch_becomes_arrays_a_few_chunks_at_a_time():
         assert chunk["x"].base.nbytes <= SMALL_BATCH_BYTES
         np.testing.assert_array_equal(chunk["x"], np.where(own % 7 == 0, np.nan, own))
         np.testing.assert_array_equal(chunk.is_null("x"), own % 7 == 0)
+
+
+def test_long_records_are_joined_from_slices(frame, monkeypatch):
+    packed = []
+    monkeypatch.setattr(
+        records, "unpivot_columns", lambda slices: packed.append(slices) or unpivot_columns(slices)
+    )
+    rows = [
+        (dataset, n // 50, n % 50, n / 4 if n % 3 else None, 2**62 + n, None)
+        for dataset in "dD"
+        for n in sorted(range(73), key=lambda n: -(n // 4))
+    ]
+    events = frame("dataset string, chunkindex int, pos int, x float, big bigint, no int", rows)
+    names = ["x", "big", "no"]
+    found = records.events_to_records(events, names)
+    whole = unpivot_columns(pack_chunks(events, names))
+    assert found.dtypes == whole.dtypes
+    assert found.orderBy(*RECORD_KEY).collect() == whole.orderBy(*RECORD_KEY).collect()
+    assert packed[0].where(chunk_length() > 4).isEmpty()
+
+
+@pytest.mark.parametrize("job", [analyse, analyse_resumably])
+def test_large_chunks_reach_the_processor_whole_without_being_one_row(
+    spark, frame, tmp_path, monkeypatch, job
+):
+    class Echo(Processor):
+        columns = {"b": "int", "a": "double"}
+        required = ("a",)
+        schema = "seen string, n bigint"
+        keys = ("dataset", "seen")
+
+        def process(self, chunk):
+            seen = {name: values.tolist() for name, values in chunk.columns.items()}
+            return {"seen": [str(seen)], "n": [chunk.is_null("a").sum()]}
+
+    store = LongStore(spark, str(tmp_path / "store"))
+    rows = [
+        long_record(1, 0, "a", [9.0]),
+        long_record(2, 0, "a", [1.0, None]),
+        long_record(3, 0, "b", [None, 4]),
+        long_record(4, 0, "a", [5.0], dataset="D"),
+        long_record(5, 1, "b", [6]),
+        long_record(6, 2, "a", [7.0, 8.0]),
+        long_record(7, 2, "b", [9]),
+        long_record(8, 0, "other", [1]),
+    ]
+    store.replace(frame(LONG_RECORDS_SCHEMA, rows))
+    monkeypatch.setattr("eventloom.jobs.analyse.MAX_VALUES_PER_ROW", 3)
+    monkeypatch.delattr(LongStore, "chunks")
+
+    output = str(tmp_path / "output")
+    expected = [("d", "{'b': [None, 4], 'a': [1.0, nan]}", 1), ("D", "{'a': [5.0]}", 0)]
+    assert_rows(job(store, Echo(), output), expected)
+    assert_rows(
+        load_result(spark, output, "rejected_chunks"),
+        [("d", 1, "a", "missing column"), ("d", 2, "b", "length mismatch")],
+    )
+    with pytest.raises(Exception, match="(missing column|length mismatch) in dataset 'd'"):
+        job(store, Echo(), str(tmp_path / "strict"), strict=True)
