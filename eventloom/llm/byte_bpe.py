@@ -37,6 +37,11 @@ def check_definition(definition: str) -> None:
         raise InputError("the tokenizer must be byte-level BPE on words, with no normaliser")
 
 
+def largest_id(definition: str) -> int:
+    """The highest id that a ``tokenizers`` file can give."""
+    return max(Tokenizer.from_str(definition).get_vocab().values())
+
+
 class ByteBpe:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster."""
 

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.batches import arrow_schema, text_slices
-from eventloom.llm.byte_bpe import ByteBpe, check_definition
+from eventloom.llm.byte_bpe import ByteBpe, check_definition, largest_id
 from eventloom.llm.expressions import or_empty
 from eventloom.llm.packing_plan import Plan, plan_windows
 from eventloom.operators.running import rows_before, with_running
-from eventloom.runtime import broadcast_if_small, checkpoint, collect_bounded, local_frame
+from eventloom.runtime import broadcast_if_small, collect_bounded, local_frame, stage
 
 WINDOW = 1024
 END_OF_DOCUMENT = 0
@@ -36,18 +36,29 @@ _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids bi
 _SLOTS = "units int, first_rank bigint, end_rank bigint, per_sequence int, first_sequence bigint"
 
 
+def fits_short_ids(tokenizer_file: str, end_id: int = END_OF_DOCUMENT) -> bool:
+    """Whether pieces can travel with ``short_ids``, which halves their size."""
+    return max(largest_id(Path(tokenizer_file).read_text(encoding="utf-8")), end_id) < 1 << 16
+
+
 def cut_documents(
-    documents: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_OF_DOCUMENT
+    documents: DataFrame,
+    tokenizer_file: str,
+    window: int = WINDOW,
+    end_id: int = END_OF_DOCUMENT,
+    short_ids: bool = False,
 ) -> DataFrame:
     """Tokenise each ``text``, append ``end_id``, and cut the ids after every ``window``.
 
     Returns per piece ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, as
     little-endian 32-bit integers. A null or empty text is the end id alone, and no text is too
     long. Repeated rows and null ids pass through, other columns are ignored, and no rows give no
-    rows. The file is read here and travels with the job.
+    rows. The file is read here and travels with the job. With ``short_ids`` the ids have 16 bits.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     check_definition(definition)
+    if short_ids and not fits_short_ids(tokenizer_file, end_id):
+        raise ValueError("these ids do not fit in 16 bits")
     shipped = documents.sparkSession.sparkContext.broadcast(definition)
     schema = arrow_schema(_PIECES)
 
@@ -55,7 +66,7 @@ def cut_documents(
         tokenizer = ByteBpe(shipped.value)
         for batch in text_slices(batches, TEXT_BYTES_AT_ONCE):
             for first, ids in tokenizer.encode(batch["text"]):
-                rows, *columns = _cut(ids, window, end_id)
+                rows, *columns = _cut(ids, window, end_id, "<u2" if short_ids else "<u4")
                 yield pa.record_batch([batch["doc_id"].take(first + rows), *columns], schema=schema)
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
@@ -74,13 +85,14 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     length = F.col("length")
     units = F.when(length.between(1, window), F.least(F.ceil(length / unit), F.lit(capacity)))
     units = units.otherwise(F.raise_error(f"a piece must have 1 to {window} tokens")).cast("int")
-    # Tokenising is done once, and the checkpoint keeps the numbers when an executor is lost.
-    numbered = checkpoint(
+    # Tokenising is done once, and the files keep the numbers when an executor is lost.
+    numbered = stage(
         pieces.select(
             F.monotonically_increasing_id().alias("number"),
             units.alias("units"),
             F.struct("*").alias("piece"),
-        )
+        ),
+        "pieces",
     )
 
     histogram = np.zeros(capacity + 1, np.int64)
@@ -111,12 +123,17 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def assemble_sequences(
-    placed: DataFrame, window: int = WINDOW, pad_id: int = 0, carry: Sequence[str] = ()
+    placed: DataFrame,
+    window: int = WINDOW,
+    pad_id: int = 0,
+    carry: Sequence[str] = (),
+    short_ids: bool = False,
 ) -> DataFrame:
     """Join placed pieces into ``sequence_id``, ``n_tokens``, ``piece_lengths`` and ``ids``.
 
     The ids are padded to ``window``, unless their number is a power of two already. Each ``carry``
-    column becomes an array with a value per piece, in the order of ``piece_lengths``.
+    column becomes an array with a value per piece, in the order of ``piece_lengths``. Sequences
+    have 32-bit ids, even if the pieces were cut with ``short_ids``.
     """
     fields = dict.fromkeys(["offset", "length", "ids", *carry])
     pieces = F.sort_array(F.collect_list(F.struct(*fields)))
@@ -124,6 +141,8 @@ def assemble_sequences(
         F.sum("length").alias("n_tokens"), pieces.alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
+    if short_ids:
+        ids = F.arrow_udf(_widened, "binary")(ids)
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window)
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     padded = F.call_function("rpad", ids, (ID_BYTES * padded_length).cast("int"), padding)
@@ -132,17 +151,22 @@ def assemble_sequences(
     return sequences.select("sequence_id", "n_tokens", piece_lengths, padded.alias("ids"), *carried)
 
 
-def _cut(ids: pa.ListArray, window: int, end_id: int) -> list[np.ndarray | pa.Array]:
+def _widened(ids: pa.Array) -> pa.Array:
+    wide = (np.frombuffer(own.as_buffer(), "<u2").astype("<u4").tobytes() for own in ids)
+    return pa.array(wide, pa.binary())
+
+
+def _cut(ids: pa.ListArray, window: int, end_id: int, dtype: str) -> list[np.ndarray | pa.Array]:
     """Per piece: the row of its text, start, length, the text's length and the piece's bytes."""
     borders = ids.offsets.to_numpy().astype(np.int64)
-    flat = np.insert(ids.values.to_numpy(), borders[1:], end_id).astype("<u4")
+    flat = np.insert(ids.values.to_numpy(), borders[1:], end_id).astype(dtype)
     sizes = np.diff(borders) + 1
 
     counts = -(-sizes // window)
     rows = np.repeat(np.arange(len(sizes)), counts)
     starts = window * (np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts))
     lengths = np.minimum(sizes[rows] - starts, window)
-    offsets = (ID_BYTES * np.append(0, np.cumsum(lengths))).astype(np.int32)
+    offsets = (flat.itemsize * np.append(0, np.cumsum(lengths))).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(flat)]
     pieces = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
     return [rows, starts, lengths, sizes[rows], pieces]

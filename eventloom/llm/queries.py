@@ -14,7 +14,13 @@ from eventloom.llm.host_quality import judge_documents
 from eventloom.llm.html_extraction import extract_main_text
 from eventloom.llm.jaccard_join import jaccard_components
 from eventloom.llm.line_dedup import remove_repeated_lines
-from eventloom.llm.packing import ID_BYTES, assemble_sequences, cut_documents, place_pieces
+from eventloom.llm.packing import (
+    ID_BYTES,
+    assemble_sequences,
+    cut_documents,
+    fits_short_ids,
+    place_pieces,
+)
 from eventloom.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from eventloom.llm.sentence_pieces import encode_documents
 from eventloom.runtime import work_folder
@@ -72,9 +78,11 @@ def packing_layout(documents: DataFrame, folder: str | None = None) -> DataFrame
     """
     spark = documents.sparkSession
     folder = folder or work_folder(spark, "sequences")
-    placed = place_pieces(cut_documents(documents, tokenizer_file(BYTE_BPE_FILE)))
+    vocabulary = tokenizer_file(BYTE_BPE_FILE)
+    short_ids = fits_short_ids(vocabulary)
+    placed = place_pieces(cut_documents(documents, vocabulary, short_ids=short_ids))
     carried = ["doc_id", "start", "doc_tokens", "offset"]
-    sequences = assemble_sequences(placed, carry=carried)
+    sequences = assemble_sequences(placed, carry=carried, short_ids=short_ids)
     sequences.write.parquet(folder, compression="zstd")
 
     written = spark.read.schema(sequences.schema).parquet(folder)

@@ -86,6 +86,19 @@ def test_sequences_give_back_every_document(documents, tokenizers, window):
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * padding
 
 
+def test_short_ids_halve_the_pieces_and_give_the_same_sequences(documents):
+    table = documents(enumerate([None, *(prose(n, 9 * n) for n in range(12))]))
+    sizes, sequences = [], []
+    for short_ids in (False, True):
+        pieces = cut_documents(table, tokenizer_file(BYTE_BPE_FILE), 50, 65_535, short_ids)
+        sizes.append(sum(len(piece.ids) for piece in pieces.collect()))
+        assembled = assemble_sequences(place_pieces(pieces, 50), 50, 70_000, short_ids=short_ids)
+        sequences.append(sorted(assembled.collect()))
+    assert sizes[0] == 2 * sizes[1] and sequences[0] == sequences[1]
+    with pytest.raises(ValueError, match="16 bits"):
+        cut_documents(table, tokenizer_file(BYTE_BPE_FILE), end_id=65_536, short_ids=True)
+
+
 def test_repeated_rows_and_null_ids_get_places_of_their_own(documents):
     table = documents([(1, ""), (1, ""), (None, None)])
     pieces = cut_documents(table, tokenizer_file(BYTE_BPE_FILE))
