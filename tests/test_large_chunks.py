@@ -36,7 +36,7 @@ def test_a_large_batch_becomes_arrays_a_few_chunks_at_a_time():
 def test_long_records_are_joined_from_slices(frame, monkeypatch):
     packed = []
     monkeypatch.setattr(
-        records, "unpivot_columns", lambda slices: packed.append(slices) or unpivot_columns(slices)
+        records, "unpivot_columns", lambda *args: packed.append(args[0]) or unpivot_columns(*args)
     )
     rows = [
         (dataset, n // 50, n % 50, n / 4 if n % 3 else None, 2**62 + n, None)
