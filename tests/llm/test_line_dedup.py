@@ -147,6 +147,12 @@ def test_a_crowd_of_near_copies_lists_few_pairs(documents, monkeypatch):
     assert listed[0].count() < len(texts)
 
 
+def test_a_repeated_row_in_a_crowd_does_not_repeat_itself(documents, monkeypatch):
+    monkeypatch.setattr(long_lines, "SAMPLE_EVERY", 1)
+    table = documents([(1, prose(1, 60))] * 5)
+    assert_rows(remove_repeated_lines(table), table.collect())
+
+
 def test_crowded_buckets_are_split_without_losing_a_repeat(documents, monkeypatch):
     draw, compared, verify = random.Random(8), [], line_dedup._close_to_earlier
     monkeypatch.setattr(line_dedup, "MAX_BUCKET_LINES", 25)
