@@ -147,6 +147,31 @@ def test_a_crowd_of_near_copies_lists_few_pairs(documents, monkeypatch):
     assert listed[0].count() < len(texts)
 
 
+def test_a_line_in_many_pairs_is_broadcast_once(spark):
+    def broadcast_rows(node):
+        if node.nodeName() == "BroadcastExchange":
+            yield node.metrics().apply("numOutputRows").value()
+        elif node.nodeName().endswith("QueryStage"):
+            yield from broadcast_rows(node.plan())
+        else:
+            for i in range(node.children().size()):
+                yield from broadcast_rows(node.children().apply(i))
+
+    lines = spark.range(1000).selectExpr("id as number", "-id as place")
+    pairs = spark.range(2500).selectExpr("id % 50 as number", "id div 50 as other")
+    fetched = long_lines._with_both(pairs, lines, "place")
+    found = sorted((r.number, r.other, r.place, r.other_place) for r in fetched.collect())
+    assert found == [(a, b, -a, -b) for a in range(50) for b in range(50)]
+    assert max(broadcast_rows(fetched._jdf.queryExecution().executedPlan().executedPlan())) == 50
+
+
+def test_many_lines_are_fetched_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "MAX_BROADCAST_LINES", 9)
+    found = long_lines._among(spark.range(99).toDF("number"), spark.range(10).toDF("number"))
+    assert sorted(row.number for row in found.collect()) == list(range(10))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_repeated_row_in_a_crowd_does_not_repeat_itself(documents, monkeypatch):
     monkeypatch.setattr(long_lines, "SAMPLE_EVERY", 1)
     table = documents([(1, prose(1, 60))] * 5)
