@@ -1,6 +1,7 @@
 """The edit join of lines against comparing all pairs."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from eventloom.llm.edit_distance import (
     edits_by_word,
     parities_allow,
     segment_keys,
+    within_edits,
 )
 from eventloom.llm.line_dedup import LineRules, remove_repeated_lines
 from tests.comparison import assert_rows
@@ -51,6 +53,31 @@ def test_edits_by_word_never_understate_and_are_exact_for_changed_words(frame):
     assert bounds[changed] == 2
 
 
+def test_any_allowance_of_edits_matches_the_full_table(frame):
+    # Made-up strings, corrupted at random; the small alphabets give runs on many diagonals.
+    draw, expected = random.Random(4), []
+    for alphabet in ["a", "ab", "ab😀 ", "abcdefghé  "] * 150:
+        text, unrelated = ("".join(draw.choices(alphabet, k=draw.randint(0, 70))) for _ in range(2))
+        other = unrelated if draw.random() < 0.2 else with_edits(text, draw.randint(0, 9), draw)
+        distance = edit_distance(text, other)
+        for edits in {0, max(distance - 1, 0), distance, distance + 3}:
+            is_close = distance <= edits
+            expected += [(text, other, edits, is_close), (other, text, edits, is_close)]
+    table = frame("a string, b string, edits int", [row[:3] for row in expected])
+    assert_rows(table.select("*", within_edits(*map(F.col, table.columns))), expected)
+
+
+def test_a_few_edits_in_a_long_line_do_not_take_the_square_of_its_length(frame):
+    # A made-up line whose words are put out of step by five inserted characters.
+    line = prose(1, 60_000)
+    other = f"X {line[:100]}X{line[100:3000]}X{line[3000:200_000]}X{line[200_000:]}"
+    table = frame("a string, b string, edits int", [(line, other, n) for n in (4, 5, 1000)])
+    began = time.monotonic()
+    found = table.select("edits", within_edits(*map(F.col, table.columns)))
+    assert_rows(found, [(4, False), (5, True), (1000, True)])
+    assert time.monotonic() - began < 60
+
+
 def without_repeats(texts, rules):
     def repeats(line, earlier):
         if min(len(line), len(earlier)) < rules.min_chars_for_edits:
@@ -165,6 +192,15 @@ def test_a_line_in_many_pairs_is_broadcast_once(spark):
     assert max(broadcast_rows(fetched._jdf.queryExecution().executedPlan().executedPlan())) == 50
 
 
+def test_both_ends_of_the_pairs_share_one_scan(spark):
+    lines = spark.range(100).selectExpr("id as number", "-id as place")
+    pairs = spark.range(20).selectExpr("id as number", "id + 1 as other")
+    fetched = long_lines._with_both(pairs, lines, "place")
+    assert_rows(fetched, [(n, n + 1, -n, -n - 1) for n in range(20)])
+    final_plan = fetched._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert final_plan.count("Range (0, 100") == 1
+
+
 def test_many_lines_are_fetched_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(long_lines, "MAX_BROADCAST_LINES", 9)
     found = long_lines._among(spark.range(99).toDF("number"), spark.range(10).toDF("number"))
