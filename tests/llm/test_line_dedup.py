@@ -1,6 +1,7 @@
 """The edit join of lines against comparing all pairs."""
 
 import random
+import re
 import time
 
 import pytest
@@ -214,6 +215,14 @@ def test_no_repeat_is_lost_within_or_between_crowds(documents, hot_groups, monke
     assert_rows(remove_repeated_lines(documents(enumerate(texts))), documents(expected).collect())
 
 
+def test_lines_that_share_only_a_phrase_are_not_paired(documents, listed_pairs):
+    # Made-up lines of one length, too few for a crowd, that go on in a letter of their own.
+    texts = [prose(1, 10) + f" {letter * 5}" * 6 for letter in "etaonisr"]
+    table = documents(enumerate(texts))
+    assert_rows(remove_repeated_lines(table), table.collect())
+    assert listed_pairs() == 0
+
+
 def test_counts_of_characters_allow_every_close_pair(frame):
     # Made-up strings, long enough for their counts to wrap around, corrupted at random.
     draw, rows = random.Random(1), []
@@ -227,6 +236,13 @@ def test_counts_of_characters_allow_every_close_pair(frame):
     assert frame("a string, b string, edits int", rows).where(allowed).count() == len(rows)
 
 
+def test_segments_start_where_a_plain_search_finds_them(frame):
+    lines = [prose(words, words) for words in (40, 300, 550, 600, 650, 2000)]
+    found = long_lines._segmented(frame("line string", zip(lines)), 20).select("line", "starts")
+    starts = {line: [match.start() for match in re.finditer(".{4} .{9}", line)] for line in lines}
+    assert dict(found.collect()) == starts
+
+
 def test_a_line_in_many_pairs_is_broadcast_once(spark):
     def broadcast_rows(node):
         if node.nodeName() == "BroadcastExchange":
