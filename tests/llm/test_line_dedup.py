@@ -243,6 +243,65 @@ def test_segments_start_where_a_plain_search_finds_them(frame):
     assert dict(found.collect()) == starts
 
 
+def test_segments_of_odd_lines_start_where_a_plain_search_finds_them(frame):
+    # Made-up lines with runs of spaces, and one whose long tail has none to end a search.
+    draw = random.Random(10)
+    lines = ["".join(draw.choices("a\r😀 ", k=length)) for length in range(300, 4000, 97)]
+    lines.append(" " * 900_000 + "x" * 300_000)
+    began = time.monotonic()
+    found = long_lines._segmented(frame("line string", zip(lines)), 20).select("line", "starts")
+    starts = {line: [match.start() for match in re.finditer(".{4} .{9}", line)] for line in lines}
+    assert dict(found.collect()) == starts
+    assert time.monotonic() - began < 60
+
+
+def test_no_band_is_sought_with_more_keys_than_were_counted(frame):
+    # Made-up lines with no, few and many spaces, and with all their spaces at one end.
+    draw, texts = random.Random(11), []
+    for length in range(60, 400, 7):
+        texts += ["".join(draw.choices("abcdefg😀" + " " * n, k=length)) for n in (0, 1, 4)]
+        texts.append(" " * (length // 2) + "x" * (length // 2))
+    lines = long_lines._segmented(frame("line string", zip(texts)), 20)
+    chars, sought = long_lines._band_sizes(lines, 20)
+    seeks = long_lines._entries(long_lines._in_reached_bands(lines, 20), 20, 60, seeks=True)
+    keys = dict(seeks.groupBy("band").count().collect())
+    assert sum(chars.values()) == sum(map(len, texts))
+    assert all(keys[band] <= sought[band] for band in chars)
+
+
+@pytest.mark.parametrize("keys_fit", [True, False])
+def test_keys_are_sorted_only_if_too_many_to_hash(frame, monkeypatch, keys_fit):
+    passes, match = [], long_lines._matches
+    monkeypatch.setattr(
+        long_lines, "_matches", lambda *given: passes.append(match(*given)) or passes[-1]
+    )
+    if not keys_fit:
+        monkeypatch.setattr(long_lines, "MAX_HASHED_KEYS", 1)
+    texts = [prose(1, 40), prose(2, 40), f"X {prose(1, 40)}"]
+    lines = frame("place int, line string", enumerate(texts)).withColumn("digest", F.col("place"))
+    assert_rows(long_lines.close_long_lines(lines, 20, 60), [(2,)])
+    plan = passes[0]._jdf.queryExecution().executedPlan().toString()
+    assert ("ShuffledHashJoin [bucket" in plan) == keys_fit
+    assert ("SortMergeJoin [bucket" in plan) != keys_fit
+
+
+def test_repeats_are_found_in_two_readings_of_the_texts(spark, frame):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    short, long = prose(1, 20)[:40], prose(2, 40)
+    rows = [(1, f"{short}\n{long}"), (2, f"X{short}\nX{long}\n{long}")]
+    table = frame("doc_id bigint, text string", rows)
+    found = line_dedup.repeated_lines(table.mapInArrow(count, table.schema))
+    repeats = sorted((r.document.doc_id, r.line_number, r.is_exact) for r in found.collect())
+    assert repeats == [(2, 0, False), (2, 1, False), (2, 2, True)]
+    assert read.value == 2 * len(rows)
+
+
 def test_a_line_in_many_pairs_is_broadcast_once(spark):
     def broadcast_rows(node):
         if node.nodeName() == "BroadcastExchange":
